@@ -27,7 +27,8 @@ def daily_user_sketches(bronze: DataFrame) -> DataFrame:
     events = user_events(bronze.where(F.isnotnull("source_ts")), "source_ts")
     # The sketch would skip an empty string, so it is given the key's hash.
     users = F.hll_sketch_agg(F.xxhash64("_id"), _SKETCH_PRECISION)
-    return events.groupBy(F.to_date("source_ts").alias("day")).agg(F.count("*").alias("row_count"), users.alias("users"))
+    days = events.groupBy(F.to_date("source_ts").alias("day"))
+    return days.agg(F.count("*").alias("row_count"), users.alias("users"))
 
 
 def changed_users_between(sketches: DataFrame, first: date, last: date) -> DataFrame:

@@ -1,5 +1,6 @@
 WITH days AS (
-    SELECT CAST(unnest(generate_series(date_trunc('day', min(source_ts)), max(source_ts), INTERVAL 1 DAY)) AS DATE) AS day
+    SELECT
+        CAST(unnest(generate_series(date_trunc('day', min(source_ts)), max(source_ts), INTERVAL 1 DAY)) AS DATE) AS day
     FROM user_changes
 ),
 alive AS (SELECT day, _id FROM days JOIN states ON live AND source_ts < day + 1 AND day + 1 <= state_until),

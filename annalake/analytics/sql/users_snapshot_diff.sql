@@ -1,4 +1,5 @@
-WITH earlier AS (FROM states WHERE live AND source_ts <= TIMESTAMP '2026-01-01' AND TIMESTAMP '2026-01-01' < state_until),
+WITH
+earlier AS (FROM states WHERE live AND source_ts <= TIMESTAMP '2026-01-01' AND TIMESTAMP '2026-01-01' < state_until),
 later AS (FROM states WHERE live AND source_ts <= TIMESTAMP '2026-02-01' AND TIMESTAMP '2026-02-01' < state_until)
 SELECT
     _id,

@@ -78,7 +78,10 @@ def with_state_at(facts: DataFrame, user: str, time: str, events: DataFrame) ->
         "_id", "source_ts", F.struct("position", *details).alias("event"), F.lit(False).alias("is_fact")
     )
     probes = facts.select(
-        F.col(user).alias("_id"), F.col(time).alias("source_ts"), F.struct("*").alias("fact"), F.lit(True).alias("is_fact")
+        F.col(user).alias("_id"),
+        F.col(time).alias("source_ts"),
+        F.struct("*").alias("fact"),
+        F.lit(True).alias("is_fact"),
     )
     timeline = changes.unionByName(probes, allowMissingColumns=True)
     carried = with_windows(timeline, ["_id"], ["source_ts", "is_fact"], state=running_max(F.col("event")))

@@ -26,9 +26,10 @@ def period_states(bronze: DataFrame, period: Column, names: Sequence[str] = (),
         *(total.alias(name) for name, total in totals.items()),
     )
     earlier = Window.partitionBy("_id").orderBy("period").rowsBetween(Window.unboundedPreceding, -1)
-    states = periods.withColumn("before", F.max("latest").over(earlier)).withColumn("state", F.greatest("before", "latest"))
-    return states.withColumns(
-        {"is_live": is_live(F.col("state.is_deleted")), "was_live": is_live(F.col("before.is_deleted"))}
+    return (
+        periods.withColumn("before", F.max("latest").over(earlier))
+        .withColumn("state", F.greatest("before", "latest"))
+        .withColumns({"is_live": is_live(F.col("state.is_deleted")), "was_live": is_live(F.col("before.is_deleted"))})
     )
 
 
@@ -50,7 +51,8 @@ def daily_balance(bronze: DataFrame) -> DataFrame:
         }
     )
     days = stretches.withColumn("day", F.explode(F.sequence("period", "last_day")))
-    movements = [F.when(F.col("day") == F.col("period"), F.col(name)).otherwise(0).alias(name) for name in ("gained", "lost")]
+    is_busy = F.col("day") == F.col("period")
+    movements = [F.when(is_busy, F.col(name)).otherwise(0).alias(name) for name in ("gained", "lost")]
     return days.select("day", "active_users", *movements)
 
 

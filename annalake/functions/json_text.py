@@ -42,7 +42,7 @@ def sole_object(text: Column) -> Column:
 
 def shield_numbers(text: Column) -> Column:
     """Turn numbers into tagged strings if parsing would rewrite any; `as_written` undoes it."""
-    up_to_next_number = rf'\G((?:"{_STRING_BODY}"|[^"\d-]++)*+)({_NUMBER})'
+    up_to_next_number = rf'\G((?:"{_STRING_BODY}"|[^"\d-]++)*+)({_NUMBER})(?!\s*:)'
     shielded = F.regexp_replace(text, up_to_next_number, f'$1"{_NUMBER_TAG}$2"')
     return F.when(text.rlike(_FRAGILE_NUMBER), shielded).otherwise(text)
 

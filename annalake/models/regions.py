@@ -30,16 +30,15 @@ def locations(bronze: DataFrame) -> DataFrame:
 
 def learn_centres(points: DataFrame, regions: int) -> list[Centre]:
     """At most `regions` centres. Each step is one aggregate that returns a row per region."""
-    ranked = with_windows(points.select("longitude", "latitude"), [], ["longitude", "latitude"], rank=row_number(), size=key_count())
+    west_to_east = ["longitude", "latitude"]
+    ranked = with_windows(points.select(west_to_east), [], west_to_east, rank=row_number(), size=key_count())
     bands = ranked.groupBy(F.floor((F.col("rank") - 1) * regions / F.col("size")))
     centres = sorted({(band[1], band[2]) for band in bands.avg("latitude", "longitude").collect()})
     while centres:
-        clusters = (
-            points.withColumn("nearest", _nearest(centres))
-            .groupBy("nearest.cluster")
-            .agg(F.avg("latitude"), F.avg("longitude"), F.count("*").alias("users"), F.sum("nearest.cost").alias("cost"))
-            .collect()
-        )
+        assigned = points.withColumn("nearest", _nearest(centres)).groupBy("nearest.cluster")
+        clusters = assigned.agg(
+            F.avg("latitude"), F.avg("longitude"), F.count("*").alias("users"), F.sum("nearest.cost").alias("cost")
+        ).collect()
         means = {row.cluster: (row[1], row[2]) for row in clusters}
         gain = sum(row.users * _squared_distance(means[row.cluster], centres[row.cluster]) for row in clusters)
         if gain <= sum(_TOLERANCE * row.cost + _NEGLIGIBLE_GAIN_PER_USER * row.users for row in clusters):

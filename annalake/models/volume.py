@@ -61,7 +61,7 @@ def forecast_week(volume: DataFrame, cutoff: datetime) -> DataFrame:
 
 
 def publish_forecast(lake: Lake, cutoff: datetime) -> Figures:
-    """Store the forecast for the week from the cutoff, and record its error beside that of the week before as a guess."""
+    """Store the forecast for the week from the cutoff; record its error beside that of repeating last week."""
 
     def mean_error(guess: str) -> Column:
         return F.avg(F.abs(F.col(guess) - F.col("actual_events")))

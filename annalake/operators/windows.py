@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from annalake.functions.ordering import all_of
+from annalake.operators.columns import with_columns_once
 from annalake.operators.joins import join_null_safe
 from annalake.session import shuffle_partitions
 from annalake.storage.scratch import stage_and_measure
@@ -132,7 +133,7 @@ class SlicedRows:
             order, count = [*order, _ROW_ID], figures["rows"]
         slices = slice_count(rows.sparkSession, count)
         cuts = _quantiles(rows.select(*order), count, slices)
-        sliced = rows.withColumn(_SLICE, _cuts_passed(F.struct(*order), cuts, slices))
+        sliced = _with_slice(rows, F.struct(*order), cuts, slices)
         return cls(sliced, sliced, tuple(order), cuts, slices)
 
     @property
@@ -225,11 +226,13 @@ def _quantiles(sort_keys: DataFrame, count: int, slices: int) -> Column:
     return F.sort_array(F.from_json(F.lit(cuts), ArrayType(sort_keys.schema), _MICROSECONDS))
 
 
-def _cuts_passed(sort_key: Column, cuts: Column, slices: int) -> Column:
-    """How many cuts lie at or before a sort key, by binary search."""
-    strides = F.lit([1 << power for power in reversed(range(max(1, (slices - 1).bit_length())))])
-    return F.aggregate(
-        strides,
-        F.lit(0),
-        lambda passed, stride: F.when(F.get(cuts, passed + stride - 1) <= sort_key, passed + stride).otherwise(passed),
-    )
+def _with_slice(rows: DataFrame, sort_key: Column, cuts: Column, slices: int) -> DataFrame:
+    """Add the number of cuts at or before each row, by a binary search with one projection per step."""
+
+    def advanced(passed: Column, stride: int) -> Column:
+        return F.when(F.get(cuts, passed + (stride - 1)) <= sort_key, passed + stride).otherwise(passed)
+
+    passed = F.lit(0)
+    for power in range((slices - 1).bit_length() - 1, 0, -1):
+        rows, passed = rows.withColumn("_passed", advanced(passed, 1 << power)), F.col("_passed")
+    return with_columns_once(rows, **{_SLICE: advanced(passed, 1)}).drop("_passed")

@@ -15,14 +15,13 @@ from annalake.functions.ordering import differs
 from annalake.functions.times import instant, to_naive_utc
 from annalake.operators.history import validity, with_valid_to_as_text
 from annalake.operators.joins import join_null_safe
-from annalake.operators.picks import last_per
 from annalake.operators.windows import SlicedRows, following, key_min, row_number, with_windows
 from annalake.plans.gold import reference_year, without_personal_data
 from annalake.plans.silver import ATTRIBUTES, VALIDITY_COLUMNS
 from annalake.sources.events import all_user_events, first_deliveries
 from annalake.storage.keyed import KeyedTable
-from annalake.storage.lake import BRONZE_TABLE, Lake, lake_over
-from annalake.storage.layer import Commit, Figures
+from annalake.storage.lake import BRONZE_TABLE, GOLD_TABLE, Lake, lake_over
+from annalake.storage.layer import Commit, Figures, Snapshot
 from annalake.storage.scratch import stage
 
 SILVER_VERSIONS = KeyedTable("user_versions", ("_id", "version_key"))
@@ -69,13 +68,13 @@ def merge_events(commit: Commit, bronze_rows: DataFrame) -> Figures:
     )
 
 
-def merge_batch(lake: Lake, read_before: datetime | None = None) -> Figures | None:
+def merge_batch(lake: Lake, read_before: datetime | None = None, **labels: object) -> Figures | None:
     """Merge the bronze rows that the history lacks, or only those read before a time; None if there are none.
 
     Progress is committed with the rows, so a batch that is applied again changes nothing. If bronze
     was rewritten since, as by an erasure, the history is built anew.
     """
-    with lake.silver.commit() as commit:
+    with lake.silver.commit(**labels) as commit:
         progress = commit.marks.get(SILVER_VERSIONS.name, {"merged": 0})
         bronze = lake.bronze.snapshot(progress.get("merging"))
         table = bronze.table(BRONZE_TABLE)
@@ -99,17 +98,17 @@ def merge_batch(lake: Lake, read_before: datetime | None = None) -> Figures | No
         return merge_events(commit, rows)
 
 
-def merge_into_silver(lake: Lake, cuts: Sequence[datetime] = ()) -> None:
+def merge_into_silver(lake: Lake, cuts: Sequence[datetime] = (), **labels: object) -> None:
     """Bring the incremental history up to date, in one batch or in several that are cut at these read times."""
     for cut in sorted(cuts):
-        merge_batch(lake, cut)
-    while merge_batch(lake):
+        merge_batch(lake, cut, **labels)
+    while merge_batch(lake, **labels):
         pass
 
 
-def merge_into_gold(lake: Lake, reference_date: date | None = None) -> Figures | None:
+def merge_into_gold(lake: Lake, reference_date: date | None = None, **labels: object) -> Figures | None:
     """Pass the versions that changed in silver on to gold, without personal data; None if there are none."""
-    with lake.gold.commit() as commit:
+    with lake.gold.commit(**labels) as commit:
         silver = lake.silver.snapshot()
         basis = {"year": reference_year(reference_date), "started_in": silver.marks[SILVER_VERSIONS.name]["started_in"]}
         progress = commit.marks.get(GOLD_VERSIONS.name, {})
@@ -124,6 +123,13 @@ def merge_into_gold(lake: Lake, reference_date: date | None = None) -> Figures |
         return commit.record(GOLD_VERSIONS.name, rows_written=GOLD_VERSIONS.upsert(commit, shared)["rows"])
 
 
+def freshest_gold(gold: Snapshot) -> DataFrame:
+    """The history without personal data that changed last: the rebuilt table or the incremental one."""
+    changed_in = {name: table.changed_in for name, table in gold.tables.items()}
+    is_incremental = changed_in.get(GOLD_VERSIONS.name, 0) > changed_in.get(GOLD_TABLE, 0)
+    return GOLD_VERSIONS.read(gold) if is_incremental else gold.read(GOLD_TABLE)
+
+
 def change_feed(bronze: DataFrame, previous_refresh: datetime) -> DataFrame:
     """The versions that were added, closed or re-dated by the events read since the previous refresh."""
     events = first_deliveries(bronze, "uuid", "position", "source_ts", "read_ts")
@@ -145,11 +151,18 @@ def change_feed(bronze: DataFrame, previous_refresh: datetime) -> DataFrame:
 
 def _unsettled_versions(commit: Commit, events: DataFrame) -> DataFrame:
     """The stored versions that new events can move or close: those after them, and the one before."""
-    # Staged, its size is known: Spark broadcasts it while it is small and else splits skewed join partitions.
+    # The per-user tables are staged so that Spark knows their size: it broadcasts them while they are
+    # small, and otherwise splits the join partitions of a hot user.
     earliest = stage(events.groupBy("_id").agg(F.min("position").alias("earliest_new")))
-    stored = join_null_safe(SILVER_VERSIONS.read(commit, among=earliest.select("_id")), earliest, ["_id"], "inner")
-    own_group = F.when(F.col("position") >= F.col("earliest_new"), F.col("version_no"))
-    return last_per(stored.withColumn("group", own_group), ["_id", "group"], "version_no").select(
+    # A version's number never falls, so the superseded rows of the table can be left in here.
+    last_before = F.max(F.when(F.col("position") < F.col("earliest_new"), F.col("version_no")).otherwise(1))
+    touched = join_null_safe(commit.read(SILVER_VERSIONS.name), earliest, ["_id"], "inner")
+    starts = stage(touched.groupBy("_id").agg(last_before.alias("unsettled_from")))
+
+    def unsettled(versions: DataFrame) -> DataFrame:
+        return join_null_safe(versions, starts, ["_id"], "inner").where("version_no >= unsettled_from")
+
+    return SILVER_VERSIONS.read(commit, unsettled).select(
         *("_id", "position", "uuid", "version_key", *ATTRIBUTES),
         F.col("valid_from").alias("source_ts"),
         F.struct(*_MUTABLE_COLUMNS).alias("stored"),

@@ -111,15 +111,17 @@ def merge_landing(lake: Lake, landing: Landing) -> Figures:
         checked = parse_lines(lines.where(~is_blank())).withColumns(
             {"reason": reason, "line_text": F.when(reason.isNotNull(), F.col("line_text"))}
         )
-        checked, landed = stage_and_measure(checked)
-        rejected = commit.append(QUARANTINE_TABLE, checked.where(F.isnotnull("reason")), columns=QUARANTINE_COLUMNS)
+        checked, landed = stage_and_measure(checked, rejected=F.count("reason"))
+        rejected = checked.where(F.isnotnull("reason")).select(*QUARANTINE_COLUMNS)
+        commit.create(QUARANTINE_TABLE, rejected.schema)
+        commit.append(QUARANTINE_TABLE, rejected.join(commit.read(QUARANTINE_TABLE), rejected.columns, "left_anti"))
 
         accepted = checked.where(F.isnull("reason")).select(*BRONZE_COLUMNS)
         candidates = first_per(accepted, ["uuid"], nulls_last("read_ts", "raw_json"), lines=F.count("*"))
         known = commit.read(BRONZE_TABLE).select("uuid").distinct()
         inserted = commit.append(
             BRONZE_TABLE,
-            candidates.join(known.withColumn("known", F.lit(True)), "uuid", "left").where(F.isnull("known")),
+            candidates.join(known, "uuid", "left_anti"),
             measures={"lines": F.coalesce(F.sum("lines"), F.lit(0))},
             columns=BRONZE_COLUMNS,
         )
@@ -129,8 +131,8 @@ def merge_landing(lake: Lake, landing: Landing) -> Figures:
             BRONZE_TABLE,
             rows_inserted=inserted["rows"],
             rows_repeated=inserted["lines"] - inserted["rows"],
-            rows_already_known=landed["rows"] - rejected["rows"] - inserted["lines"],
-            rows_rejected=rejected["rows"],
+            rows_already_known=landed["rows"] - landed["rejected"] - inserted["lines"],
+            rows_rejected=landed["rejected"],
         )
 
 

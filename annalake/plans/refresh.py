@@ -3,7 +3,6 @@
 from collections.abc import Iterable, Sequence
 from datetime import date, datetime
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from annalake.defaults import PROVIDER, REFERENCE_DATE, SCHEDULE_START
@@ -16,9 +15,7 @@ from annalake.sources.landing import Landing, minute_of
 from annalake.storage.lake import BRONZE_TABLE, GOLD_TABLE, SILVER_TABLE, Lake, lake_over, scratch_lake
 
 _STEPS = {BRONZE_TABLE: 1, SILVER_TABLE: 2, GOLD_TABLE: 3}
-_RUN_SCHEMA = pa.schema(
-    {"logical_minute": pa.timestamp("us"), "step": pa.int32(), "dataset": pa.string(), "rows_inserted": pa.int64()}
-)
+_RUN_SCHEMA = "logical_minute timestamp_ntz, step int, dataset string, rows_inserted long"
 
 
 def refresh(lake: Lake, reference_date: date | None = None) -> dict[str, int]:
@@ -51,12 +48,11 @@ def run_minutes(
 ) -> DataFrame:
     """Run the schedule for these minutes, one after another, and return what each step wrote."""
     steps = [
-        {"logical_minute": minute, "step": _STEPS[dataset], "dataset": dataset, "rows_inserted": rows}
+        (minute, _STEPS[dataset], dataset, rows)
         for minute in map(minute_of, minutes)
         for dataset, rows in run_minute(lake, landing, minute, reference_date).items()
     ]
-    table = pa.Table.from_pylist(steps, _RUN_SCHEMA)
-    return lake.spark.createDataFrame(table, "logical_minute timestamp_ntz, step int, dataset string, rows_inserted long")
+    return lake.spark.createDataFrame(steps, _RUN_SCHEMA)
 
 
 def run_lake(

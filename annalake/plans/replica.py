@@ -7,7 +7,7 @@ from annalake.functions.ordering import differs
 from annalake.operators.history import is_live
 from annalake.operators.picks import last_per
 from annalake.operators.windows import SlicedRows, following, key_min, row_number
-from annalake.sources.events import first_deliveries, user_events, with_update_description
+from annalake.sources.events import TEXT_FIELDS, first_deliveries, user_events, with_update_description
 from annalake.sources.tables import read_bronze, read_table
 from annalake.storage.keyed import KeyedTable
 from annalake.storage.lake import BRONZE_TABLE, Lake, lake_over
@@ -16,7 +16,7 @@ from annalake.storage.layer import Figures
 REPLICA = KeyedTable("users_replica", ("_id",))
 SEEDED_HISTORY_TABLE = "users_seeded_history"
 
-_REPLICA_FIELDS = ("firstname", "lastname", "email", "phone", "birthday", "gender", "city", "country", "website", "image")
+_REPLICA_FIELDS = tuple(name for name in TEXT_FIELDS if name not in ("street", "zipcode"))
 _PATCHED_FIELDS = ("lastname", "email", "phone", "website")
 
 # The mark that holds the silver version in which the replica was just the export.
@@ -45,12 +45,12 @@ def merge_into_replica(lake: Lake) -> Figures:
         return replica.select("_id", F.struct(*values).alias(name))
 
     with lake.silver.commit() as commit:
-        events = user_events(
-            lake.bronze.read(BRONZE_TABLE), "position", "source_ts", "is_deleted", *_REPLICA_FIELDS, as_text=["birthday"]
-        )
+        bronze = lake.bronze.read(BRONZE_TABLE)
+        events = user_events(bronze, "position", "source_ts", "is_deleted", *_REPLICA_FIELDS, as_text=TEXT_FIELDS)
+        export = REPLICA.read(lake.silver.snapshot(commit.marks[_EXPORT_LOADED_IN]))
         users = (
             last_per(events, ["_id"], "position")
-            .join(packed(REPLICA.read(lake.silver.snapshot(commit.marks[_EXPORT_LOADED_IN])), "exported"), "_id", "left")
+            .join(packed(export, "exported"), "_id", "left")
             .join(packed(REPLICA.read(commit), "stored"), "_id", "left")
         )
         applies = F.isnull("exported") | (F.col("source_ts") > F.col("exported.changed_at"))

@@ -1,4 +1,4 @@
-"""The user report: questions that are answered from the gold table alone."""
+"""The user report: questions that are answered from gold alone, be it the rebuilt table or the incremental one."""
 
 from functools import reduce
 
@@ -56,8 +56,9 @@ def domain_changer_count(gold: DataFrame) -> DataFrame:
 
 def moves(gold: DataFrame, attribute: str) -> DataFrame:
     """How often an attribute went from `origin` to `destination`, bridging deletes and missing values."""
-    known = gold.where(is_live() & F.isnotnull(attribute)).select("_id", "surrogate_key", attribute)
-    ordered = SlicedRows.sorted_by(known, ["_id", "surrogate_key"], stored=True)
+    number = "surrogate_key" if "surrogate_key" in gold.columns else "version_no"
+    known = gold.where(is_live() & F.isnotnull(attribute)).select("_id", number, attribute)
+    ordered = SlicedRows.sorted_by(known, ["_id", number], stored=True)
     steps = ordered.over(["_id"], origin=preceding(F.col(attribute))).rows.withColumnRenamed(attribute, "destination")
     changes = steps.where(F.col("origin") != F.col("destination"))
     return changes.groupBy("origin", "destination").agg(F.count("*").alias("moves"))

@@ -38,6 +38,7 @@ def ask_gold(gold: Layer, question: str) -> DataFrame:
     Commands, file paths, catalog tables and calls out of SQL are refused. Whoever can run code of
     their own on the cluster has to be kept from silver and bronze by the permissions on their folders.
     """
+    question = question.rstrip().removesuffix(";")
     session = gold.spark.newSession()
     for name in _INHERITED_SETTINGS:
         session.conf.set(name, gold.spark.conf.get(name))

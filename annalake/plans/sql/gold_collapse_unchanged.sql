@@ -2,7 +2,8 @@ WITH islands AS (
     SELECT
         *,
         row_number() OVER (PARTITION BY _id ORDER BY log_no)
-            - row_number() OVER (PARTITION BY _id, email_domain, age_group, country, is_deleted ORDER BY log_no) AS island
+            - row_number() OVER (PARTITION BY _id, email_domain, age_group, country, is_deleted ORDER BY log_no)
+            AS island
     FROM user_changes
 ),
 runs AS (

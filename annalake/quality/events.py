@@ -67,6 +67,23 @@ def capture_lag(bronze: DataFrame) -> DataFrame:
     )
 
 
+def repeats(bronze: DataFrame) -> DataFrame:
+    """Per stream and day of first reading: events, their extra rows by kind, and the longest wait for one.
+
+    A redelivery is the same uuid read at another time; a replay is a row that was ingested again.
+    """
+    deliveries = bronze.groupBy("uuid", "read_ts", "stream_name").agg(F.count("*").alias("rows"))
+    events = first_per(
+        deliveries, ["uuid"], "read_ts", deliveries=F.count("*"), copies=F.sum("rows"), last_read_ts=F.max("read_ts")
+    )
+    return events.groupBy("stream_name", F.to_date("read_ts").alias("read_date")).agg(
+        F.count("*").alias("events"),
+        F.sum(F.col("deliveries") - 1).alias("redeliveries"),
+        F.sum(F.col("copies") - F.col("deliveries")).alias("replays"),
+        F.max(seconds_between(F.col("read_ts"), F.col("last_read_ts"))).alias("max_redelivery_seconds"),
+    )
+
+
 def _rules() -> dict[str, Column]:
     """The condition under which each rule is broken; null means that it is not."""
     return {
@@ -91,3 +108,8 @@ def user_event_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def capture_lag_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how long changes take to be captured, per stream and day, as a basis for a freshness target."""
     return capture_lag(read_bronze(spark, data_dir))
+
+
+def repeats_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count redeliveries and replays per stream and day, and show how long deduplication has to remember a uuid."""
+    return repeats(read_bronze(spark, data_dir))

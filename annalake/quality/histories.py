@@ -8,7 +8,7 @@ from annalake.operators.history import is_live
 from annalake.operators.joins import salted_lookup
 from annalake.operators.picks import last_per
 from annalake.operators.windows import following, preceding, row_number, with_windows
-from annalake.sources.events import first_deliveries, user_events
+from annalake.sources.events import KeyOrder, first_deliveries, text_position, user_events
 from annalake.sources.tables import read_bronze, read_table
 from annalake.storage.scratch import stage
 
@@ -90,7 +90,8 @@ def reconcile(bronze: DataFrame, export: DataFrame) -> DataFrame:
     """The users on whom the capture and a full export disagree, as of the time each was exported."""
     export = export.withColumn("country", F.col("address.country"))
     began, ended = export.agg(F.min("exported_at")).scalar(), export.agg(F.max("exported_at")).scalar()
-    events = user_events(bronze.where(F.col("source_ts") <= ended), "position", "source_ts", "is_deleted", *_RECONCILED_FIELDS)
+    in_time = bronze.where(F.col("source_ts") <= ended)
+    events = user_events(in_time, "position", "source_ts", "is_deleted", *_RECONCILED_FIELDS)
     # All events from before the export count for every user, so only the last of them is needed.
     candidates = stage(
         last_per(events.withColumn("source_ts", F.greatest("source_ts", began)), ["_id", "source_ts"], "position")
@@ -114,6 +115,25 @@ def reconcile(bronze: DataFrame, export: DataFrame) -> DataFrame:
     return findings.select("_id", "finding", F.when(F.col("finding") == "differs", unequal).alias("differing_fields"))
 
 
+def order_disagreements(bronze: DataFrame) -> DataFrame:
+    """The users whose last event is another one when sort keys compare as numbers, and what that changes."""
+    events = user_events(
+        bronze.withColumn("text_position", text_position()),
+        *("position", "text_position", "uuid", "is_deleted", "email_domain", "country"),
+        key_order=KeyOrder.NUMERIC,
+    )
+    reported = F.struct("is_deleted", "email_domain", "country")
+    state = F.struct("uuid", is_live().alias("live"), reported.alias("reported"))
+    users = events.groupBy("_id").agg(
+        F.max_by(state, "text_position").alias("text"), F.max_by(state, "position").alias("numeric")
+    )
+    return users.where(F.col("text.uuid") != F.col("numeric.uuid")).select(
+        "_id",
+        *(F.col(order)[name].alias(f"{order}_{name}") for name in ("uuid", "live") for order in ("text", "numeric")),
+        differs(F.col("text.reported"), F.col("numeric.reported")).alias("affects_reports"),
+    )
+
+
 def delete_signal_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test whether the two deletion signals agree, and show how many users' last event rests on a conflict."""
     return deletion_signals(read_bronze(spark, data_dir))
@@ -132,3 +152,8 @@ def history_interval_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the captured history with a full export of the source, to find lost changes and missing users."""
     return reconcile(read_bronze(spark, data_dir), read_table(spark, data_dir, "users_export"))
+
+
+def sort_order_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the users whose current state would change if silver were switched from text to numeric key order."""
+    return order_disagreements(read_bronze(spark, data_dir))

@@ -92,6 +92,19 @@ def missed_files(lines: DataFrame, runs: DataFrame, bronze: DataFrame, start: da
     )
 
 
+def stray_files(lines: DataFrame) -> DataFrame:
+    """The landed files that ingestion never reads, with their size and what is wrong with their path."""
+    path = F.col("file_path")
+    files = lines.groupBy("file_path").agg(F.count("*").alias("lines"), F.max("landed_at").alias("landed_at"))
+    under_proper_name = F.regexp_replace(path, r"/[^/]*\z", "/events-.jsonl")
+    reason = (
+        F.when(~path.startswith("users/"), "other_root")
+        .when(folder_minute(under_proper_name).isNull(), "bad_folder")
+        .otherwise("bad_name")
+    )
+    return files.where(folder_minute(path).isNull()).withColumn("reason", reason)
+
+
 def landing_missing_minutes(spark: SparkSession, data_dir: str, start: datetime = SCHEDULE_START) -> DataFrame:
     """Find the stretches of scheduled minutes without any event file, which ingestion passes over."""
     return missing_minutes(read_table(spark, data_dir, "cdc_lines"), start)
@@ -108,3 +121,8 @@ def landing_missed_files(spark: SparkSession, data_dir: str, start: datetime = S
     """Find landed files whose events never reached bronze although their minute was due, and say why."""
     runs = read_table(spark, data_dir, "ingest_runs")
     return missed_files(archived_event_lines(spark, data_dir), runs, read_bronze(spark, data_dir), start)
+
+
+def landing_stray_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the landed files that no ingestion will ever read because of their path."""
+    return stray_files(read_table(spark, data_dir, "cdc_lines"))

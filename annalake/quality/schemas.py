@@ -59,7 +59,8 @@ def described_updates(bronze: DataFrame) -> DataFrame:
         all_user_events(bronze.where(F.isnotnull("update_description")), "uuid", "source_ts", "update_description")
     )
     actions = F.create_map(F.lit("set"), F.map_keys("updated_fields"), F.lit("removed"), F.col("removed_fields"))
-    changes = events.select("*", F.explode(actions).alias("action", "paths")).withColumn("field_path", F.explode("paths"))
+    by_action = events.select("*", F.explode(actions).alias("action", "paths"))
+    changes = by_action.withColumn("field_path", F.explode("paths"))
     return changes.groupBy("field_path", "action").agg(
         F.count_distinct("uuid").alias("events"),
         F.count_distinct("_id").alias("users"),

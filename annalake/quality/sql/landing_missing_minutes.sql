@@ -1,5 +1,6 @@
 WITH schedule AS (
-    SELECT unnest(generate_series(TIMESTAMP '2026-02-05 16:20:00', max(folder_minute), INTERVAL 1 MINUTE)) AS folder_minute
+    SELECT
+        unnest(generate_series(TIMESTAMP '2026-02-05 16:20:00', max(folder_minute), INTERVAL 1 MINUTE)) AS folder_minute
     FROM event_lines
 ),
 uncovered AS (

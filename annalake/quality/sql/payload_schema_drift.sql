@@ -19,7 +19,8 @@ SELECT
     max(read_ts) AS last_read_ts,
     field_path IN (
         '_id', 'firstname', 'lastname', 'email', 'phone', 'birthday', 'gender', 'address', 'address.street',
-        'address.city', 'address.zipcode', 'address.country', 'address.latitude', 'address.longitude', 'website', 'image'
+        'address.city', 'address.zipcode', 'address.country', 'address.latitude', 'address.longitude',
+        'website', 'image'
     ) AS in_silver
 FROM fields
 GROUP BY ALL

@@ -1,4 +1,9 @@
-SELECT field_path, action, count(DISTINCT uuid) AS events, count(DISTINCT _id) AS users, max(source_ts) AS last_source_ts
+SELECT
+    field_path,
+    action,
+    count(DISTINCT uuid) AS events,
+    count(DISTINCT _id) AS users,
+    max(source_ts) AS last_source_ts
 FROM (
     SELECT uuid, _id, source_ts, 'set' AS action, unnest(json_keys(update_description, '$.updatedFields')) AS field_path
     FROM user_rows

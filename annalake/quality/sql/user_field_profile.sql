@@ -8,8 +8,7 @@ WITH fields AS (
 cells AS (
     SELECT
         field,
-        payload ->> (CASE WHEN field IN ('street', 'city', 'zipcode', 'country') THEN '$.address.' ELSE '$.' END || field)
-            AS text,
+        payload ->> (if(field IN ('street', 'city', 'zipcode', 'country'), '$.address.', '$.') || field) AS text,
         count(*) AS n
     FROM user_rows, fields
     WHERE live

@@ -59,8 +59,12 @@ def _write_files(lines: DataFrame, root_uri: str) -> int:
         yield pa.record_batch({"files": [files]})
 
     piece = F.floor((F.col("line_no") - 1.0) / LINES_PER_FILE)
-    path = F.when(piece == 0, F.col("file_path")).otherwise(F.format_string("%s.piece-%d.jsonl", "file_path", piece))
-    line = F.concat("line_text", F.lit("\n")).cast("binary")
+    # Not every file system takes every character, and a line feed inside a line would start another one.
+    keeps_name = (piece == 0) & F.col("file_path").rlike(r"\A[\w./-]{1,200}\z")
+    folder = F.substring_index("file_path", "/events-", 1)
+    renamed = F.format_string("%s/events-%s-%d.jsonl", folder, F.md5("file_path"), piece)
+    path = F.when(keeps_name, F.col("file_path")).otherwise(renamed)
+    line = F.concat(F.replace("line_text", F.lit("\n"), F.lit("\r")), F.lit("\n")).cast("binary")
     pieces = lines.select(path.alias("path"), "line_no", line.alias("line"))
     written = pieces.repartition("path").sortWithinPartitions("path", "line_no").mapInArrow(write, "files long")
     return written.agg(F.sum("files")).first()[0] or 0

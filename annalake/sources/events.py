@@ -46,6 +46,7 @@ METADATA_FIELDS = ("change_type", "is_deleted")
 CONVERSIONS = {"birthday": to_real_date, "latitude": to_number, "longitude": to_number, "is_deleted": to_flag}
 
 _ORDER_COLUMNS = ("sort_key_1", "sort_key_2", "position")
+_PLAIN_SORT_KEYS = r"\A\[[1-9]\d*+,[1-9]\d*+\]\z"
 
 
 class KeyOrder(StrEnum):
@@ -149,7 +150,10 @@ def with_update_description(rows: DataFrame) -> DataFrame:
 def _sort_keys(key_order: KeyOrder) -> Column:
     if key_order == KeyOrder.NUMERIC:
         return F.transform(parse_json("sort_keys", "array<variant>"), to_integer)
-    return parse_json("sort_keys", "array<string>")
+    # Nearly all keys are two plain integers, which are cheaper to cut apart than to hand to a parser.
+    digits = F.btrim("sort_keys", F.lit("[]"))
+    pair = F.array(F.substring_index(digits, ",", 1), F.substring_index(digits, ",", -1))
+    return F.when(F.col("sort_keys").rlike(_PLAIN_SORT_KEYS), pair).otherwise(parse_json("sort_keys", "array<string>"))
 
 
 def _position(first: Column, second: Column) -> Column:

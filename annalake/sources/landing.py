@@ -17,7 +17,8 @@ EVENT_FILES = "events-*.jsonl"
 _FOLDER_FORMAT = "users/%Y/%m/%d/%H/%M"
 _FOLDER_LEVELS = 6
 _EVENT_FILE_PATH = r"\Ausers/(?!0000)(\d{4})/(\d\d)/(\d\d)/(\d\d)/(\d\d)/events-[^/]*\.jsonl\z"
-_TEXT_OPTIONS = {"lineSep": "\n", "pathGlobFilter": EVENT_FILES}
+# The recursive lookup keeps Spark from taking a stray subfolder like "x=1" for a partition and failing.
+_TEXT_OPTIONS = {"lineSep": "\n", "pathGlobFilter": EVENT_FILES, "recursiveFileLookup": True}
 
 
 def minute_of(moment: datetime | None) -> datetime:
@@ -76,12 +77,13 @@ class Landing:
         # By default a file stream ignores files dated a week before the newest one.
         options = {**_TEXT_OPTIONS, "maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
         files = self.spark.readStream.options(**options).text(f"{self.root}/users/*/*/*/*/*")
-        return _as_lines(files).where(folder_minute(F.col("file_path")).isNotNull())
+        return _as_lines(files)
 
 
 def _as_lines(files: DataFrame) -> DataFrame:
     file_path = F.substring_index("_metadata.file_path", "/", -_FOLDER_LEVELS - 1)
-    return files.select(file_path.alias("file_path"), F.col("value").alias("line_text"))
+    event_files = files.where(folder_minute(file_path).isNotNull())
+    return event_files.select(file_path.alias("file_path"), F.col("value").alias("line_text"))
 
 
 def _parse_folder(folder: str) -> datetime | None:

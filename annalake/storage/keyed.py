@@ -41,18 +41,18 @@ class KeyedTable:
         stored = [*(columns or rows.columns), WRITTEN_IN, _DELETED]
         return commit.append(self.name, changes, measures=measures, columns=stored)
 
-    def read(self, snapshot: Snapshot, among: DataFrame | None = None) -> DataFrame:
-        """The current rows; with `among`, only those that match one of its rows on its key columns."""
+    def read(self, snapshot: Snapshot, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The current rows. `narrow` filters the stored rows first; if it keeps one, it must keep its successors."""
+        parts = snapshot.table(self.name).parts
+        return _without_deleted(self._resolve(lambda some: narrow(snapshot.read(self.name, some)), parts))
 
-        def scan(parts: Sequence[Part]) -> DataFrame:
-            rows = snapshot.read(self.name, parts)
-            return rows if among is None else join_null_safe(rows, among, among.columns, "left_semi")
-
-        return _without_deleted(self._resolve(scan, snapshot.table(self.name).parts))
+    def read_among(self, snapshot: Snapshot, keys: DataFrame) -> DataFrame:
+        """The current rows that agree with a row of `keys`, which has some or all of the key columns."""
+        return self.read(snapshot, lambda rows: join_null_safe(rows, keys, keys.columns, "left_semi"))
 
     def matching(self, snapshot: Snapshot, rows: DataFrame) -> DataFrame:
         """The current rows that an upsert of `rows` would replace; none if the table is yet to be made."""
-        return self.read(snapshot, among=rows.select(*self.key)) if self.name in snapshot.tables else rows.limit(0)
+        return self.read_among(snapshot, rows.select(*self.key)) if self.name in snapshot.tables else rows.limit(0)
 
     def upserted_since(self, snapshot: Snapshot, version: int) -> DataFrame:
         """The current rows that were written after a version of the layer."""

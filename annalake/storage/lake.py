@@ -31,6 +31,7 @@ class Lake:
         self.bronze = Layer(spark, f"{self.root}/bronze")
         self.silver = Layer(spark, f"{self.root}/silver")
         self.gold = Layer(spark, f"{self.root}/gold")
+        self.layers = {"bronze": self.bronze, "silver": self.silver, "gold": self.gold}
 
     @contextmanager
     def exclusive_run(self, lease: timedelta = timedelta(hours=6)) -> Iterator[None]:

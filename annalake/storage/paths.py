@@ -75,6 +75,7 @@ class OwnFolder(SharedPath):
 
     def claim(self, target: SharedPath) -> bool:
         """Rename this non-empty folder to `target` unless that name is taken. One of any rivals wins."""
+        self._fs.mkdirs(target._path.getParent())
         if target.exists() or not self._fs.rename(self._path, target._path):
             return False
         # Hadoop moves a folder into a target that has appeared in the meantime instead of failing.

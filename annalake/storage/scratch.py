@@ -11,15 +11,16 @@ from pyspark.sql import functions as F
 
 from annalake.storage.paths import OwnFolder, SharedPath
 
-_application_folders: dict[str, OwnFolder] = {}
+_application_folders: dict[tuple[str, str], OwnFolder] = {}
 _scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     """A new folder that lasts until the enclosing `scratch_scope` or the application ends."""
-    application = spark.sparkContext.applicationId
+    shared = _checkpoint_dir(spark)
+    application = (spark.sparkContext.applicationId, shared)
     if application not in _application_folders:
-        root = OwnFolder(SharedPath(spark, _checkpoint_dir(spark)), "annalake")
+        root = OwnFolder(SharedPath(spark, shared), "annalake")
         root.remove_on_exit()
         _application_folders[application] = root
     folder = OwnFolder(_application_folders[application], purpose)

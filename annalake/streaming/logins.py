@@ -45,10 +45,12 @@ def _match_batch(commit: Commit, batch: DataFrame) -> None:
     recent = commit.read(_TIMELINE_TABLE).where(F.col("day") >= F.lit(reach["first"]).cast("date") - 1)
 
     def days_around(rows: DataFrame, before: int) -> DataFrame:
-        return rows.select("user_id", F.explode(F.sequence(F.col("day") - before, F.col("day") + 1)).alias("day"))
+        days = F.sequence(F.col("day") - before, F.col("day") + 1)
+        return rows.select("user_id", F.explode(days).alias("day")).distinct()
 
     # Whole days are swept, so any match that is found is the login's nearest deletion.
-    days = stage(days_around(commit.added(_TIMELINE_TABLE), 1).distinct().intersect(days_around(recent.where("is_deleted"), 0).distinct()))
+    touched, after_deletion = days_around(commit.added(_TIMELINE_TABLE), 1), days_around(recent.where("is_deleted"), 0)
+    days = stage(touched.join(after_deletion, ["user_id", "day"], "left_semi"))
     nearby = recent.join(days, ["user_id", "day"], "left_semi").distinct()
     # A login sorts before a deletion at the same instant, which therefore does not count.
     deleted_at = preceding(F.when(F.col("is_deleted"), F.col("at")))

@@ -16,9 +16,9 @@ def start_job(
     apply: Callable[[Commit, DataFrame], object],
     every: timedelta | None = None,
     output_mode: str = "append",
-    afterwards: Callable[[], object] | None = None,
+    afterwards: Callable[[int], object] | None = None,
 ) -> StreamingQuery:
-    """Pass each micro-batch to `apply` in a commit of its own, then call `afterwards`.
+    """Pass each micro-batch to `apply` in a commit of its own, then its number to `afterwards`.
 
     After a stop, Spark may deliver the last batch again. The batch's number is committed together with
     what it wrote, so such a batch is recognised and only `afterwards` is repeated. Without `every` the
@@ -27,20 +27,18 @@ def start_job(
     mark = f"{name}_batch"
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
-        with layer.commit() as commit:
+        with layer.commit(stream=name, batch_id=batch_id) as commit:
             last_id = commit.marks.get(mark, -1)
             if batch_id > last_id:
                 apply(commit, batch)
                 commit.marks[mark] = batch_id
-                for record in commit.records:
-                    record["figures"] |= {"stream": name, "batch_id": str(batch_id)}
             elif batch_id == last_id:
                 # Stateful operators save their state only as the batch is read.
                 batch.write.format("noop").mode("append").save()
             else:
                 raise RuntimeError(f"The checkpoint of '{name}' is at batch {batch_id}, but the lake at {last_id}.")
         if afterwards:
-            afterwards()
+            afterwards(batch_id)
 
     trigger = {"processingTime": f"{every.total_seconds()} seconds"} if every else {"availableNow": True}
     return (

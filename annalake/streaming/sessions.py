@@ -42,7 +42,7 @@ def start_edit_sessions(
             .select("_id", "session_start", "session_end", F.lit(True).alias("is_new"))
         )
         if SESSIONS.name in commit.tables:
-            stored = SESSIONS.read(commit, among=spans.select("_id").distinct()).withColumn("is_new", F.lit(False))
+            stored = SESSIONS.read_among(commit, spans.select("_id").distinct()).withColumn("is_new", F.lit(False))
             spans = spans.unionByName(stored.select(*spans.columns))
         pieces, reach = stage_and_measure(_merge_spans(spans, gap_minutes), first=F.min(slot("merged_start")))
 

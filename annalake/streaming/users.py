@@ -53,7 +53,8 @@ def start_domain_counts(events: DataFrame, lake: Lake, every: timedelta | None =
         newest = F.max(F.struct("position", "is_deleted", "email_domain")).alias("state")
         arrived = stage(batch.groupBy("_id").agg(newest))
         known = _USER_DOMAINS.matching(commit, arrived).withColumnRenamed("state", "before")
-        advanced = stage(arrived.join(known, "_id", "left").where(F.isnull("before") | (F.col("before") < F.col("state"))))
+        is_newer = F.isnull("before") | (F.col("before") < F.col("state"))
+        advanced = stage(arrived.join(known, "_id", "left").where(is_newer))
         _USER_DOMAINS.upsert(commit, advanced.drop("before"))
 
         total = F.sum("number_of_users").alias("number_of_users")
