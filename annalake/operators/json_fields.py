@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from annalake.functions.json_text import STRING_TAG, parse_json, sole_object, tag_strings
-from annalake.operators.columns import with_columns_once
+from annalake.operators.columns import spread_single_file, with_columns_once
 
 _MEMBERS = "array<struct<path: string, text: string, open: boolean>>"
 
@@ -16,7 +16,7 @@ def with_json_fields(rows: DataFrame, text: str) -> DataFrame:
     'string', 'integer', 'double', 'boolean', 'null', 'array' or 'object'. Rows whose text is not
     exactly one JSON object are left out.
     """
-    tagged = with_columns_once(rows, _tagged=tag_strings(F.col(text)))
+    tagged = with_columns_once(spread_single_file(rows), _tagged=tag_strings(F.col(text)))
     objects = with_columns_once(tagged, _object=sole_object(F.col("_tagged"))).where(F.isnotnull("_object"))
     whole = F.col("_object")
     # No object is nested deeper than the number of its braces.

@@ -193,6 +193,12 @@ def slice_count(spark: SparkSession, rows: int) -> int:
     return min(max(1, wanted, math.ceil(rows / MAX_SLICE_ROWS)), MAX_SLICES)
 
 
+def split_evenly(rows: DataFrame, place: Column, count: int) -> DataFrame:
+    """Shuffle `count` rows into consecutive ranges of a `place` from 0 up to `count`, which needs no sample."""
+    slices = slice_count(rows.sparkSession, count)
+    return rows.repartitionById(slices, (place * slices / max(count, 1)).cast("int"))
+
+
 def _before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 

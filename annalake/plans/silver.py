@@ -13,7 +13,7 @@ from annalake.operators.history import (
     in_table_order,
     with_valid_to_as_text,
 )
-from annalake.operators.windows import SlicedRows, following, slice_count
+from annalake.operators.windows import SlicedRows, following, split_evenly
 from annalake.sources.events import (
     CONVERSIONS,
     METADATA_FIELDS,
@@ -111,7 +111,8 @@ def add_columns(lake: Lake, paths: Mapping[str, str]) -> Figures:
         bronze = lake.bronze.snapshot(commit.marks[BUILT_FROM]).read(BRONZE_TABLE)
         values = user_history(bronze, *paths, key_order=commit.marks[_KEY_ORDER], fields=USER_FIELDS | dict(paths))
         evolved = silver.join(values.select("surrogate_key", *paths), "surrogate_key", "left")
-        figures = commit.replace(SILVER_TABLE, _in_key_order(evolved, commit.table(SILVER_TABLE).rows))
+        in_ranges = split_evenly(evolved, F.col("surrogate_key") - 1, commit.table(SILVER_TABLE).rows)
+        figures = commit.replace(SILVER_TABLE, in_ranges.sortWithinPartitions("surrogate_key"))
         commit.marks[_ADDED_FIELDS] = commit.marks.get(_ADDED_FIELDS, {}) | dict(paths)
         return commit.record(SILVER_TABLE, rows_inserted=figures["rows"], columns_added=",".join(paths))
 
@@ -142,13 +143,6 @@ def _users_out_of_text_order(events: SlicedRows) -> int:
     return pairs.where(F.col("next_text_position") < F.col("text_position")).select("_id").distinct().count()
 
 
-def _in_key_order(history: DataFrame, rows: int) -> DataFrame:
-    """Sort by surrogate key. The keys are 1..rows, so even ranges are known without sampling."""
-    files = slice_count(history.sparkSession, rows)
-    file_number = ((F.col("surrogate_key") - 1) * files / max(rows, 1)).cast("int")
-    return history.repartitionById(files, file_number).sortWithinPartitions("surrogate_key")
-
-
 def silver_users_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the users' type 2 history from all bronze events, and return the silver table."""
     lake = lake_over(spark, data_dir)

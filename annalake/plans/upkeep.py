@@ -4,15 +4,18 @@ Each job publishes a new version of the table in one step, so a failed run leave
 """
 
 from datetime import date, datetime
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from annalake.errors import DataError
 from annalake.functions.ordering import nulls_last
 from annalake.functions.times import instant
 from annalake.operators.columns import with_columns_once
+from annalake.operators.joins import join_null_safe
 from annalake.operators.picks import first_per, last_per
+from annalake.operators.windows import split_evenly
 from annalake.sources.events import document_id, is_user_event, text_position
 from annalake.sources.tables import BRONZE_COLUMNS
 from annalake.storage.lake import BRONZE_TABLE, Lake, lake_over
@@ -96,13 +99,32 @@ def compact_log(lake: Lake, cutoff: datetime) -> Figures:
 
 def _rewrite_by_date(commit: Commit, parts: list[Part]) -> Figures:
     rows = commit.read(BRONZE_TABLE, parts)
-    # Rebalancing packs small dates into one task and splits a crowded date over several.
-    by_date = rows.withColumn("event_date", F.to_date("source_ts")).hint("rebalance", "event_date")
-    commit.append(BRONZE_TABLE, by_date, instead_of=parts, divide_by=F.to_date("source_ts"), columns=BRONZE_COLUMNS)
-    expected, found = rows.count(), commit.added(BRONZE_TABLE).count()
+    expected = _rows_per_date(rows)
+    total = sum(expected.values())
+    # The dates are laid end to end and cut into equal shares, so small dates share a task and a
+    # crowded one gets several. There is one row per date to broadcast.
+    stretches = commit.layer.spark.createDataFrame(
+        list(zip(expected, expected.values(), accumulate(expected.values(), initial=0))),
+        "event_date string, date_rows long, rows_before long",
+    )
+    dated = rows.withColumns(
+        {"event_date": _event_date(), "draw": F.xxhash64("_metadata.file_path", "_metadata.row_index")}
+    )
+    place = F.col("rows_before") + F.pmod("draw", "date_rows")
+    spread = split_evenly(join_null_safe(dated, F.broadcast(stretches), ["event_date"], "inner"), place, total)
+    commit.append(BRONZE_TABLE, spread, instead_of=parts, divide_by=_event_date(), columns=BRONZE_COLUMNS)
+    found = _rows_per_date(commit.added(BRONZE_TABLE))
     if found != expected:
-        raise DataError(f"The rewritten bronze files hold {found} rows instead of {expected}.")
-    return commit.record(BRONZE_TABLE, rows_rewritten=found, parts_replaced=len(parts))
+        raise DataError(f"The rewritten dates differ from the input: {sum(found.values())} rows instead of {total}.")
+    return commit.record(BRONZE_TABLE, rows_rewritten=total, dates=len(found), parts_replaced=len(parts))
+
+
+def _event_date() -> Column:
+    return F.to_date("source_ts").cast("string")
+
+
+def _rows_per_date(bronze: DataFrame) -> dict[str | None, int]:
+    return dict(bronze.groupBy(_event_date()).count().collect())
 
 
 def bronze_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from annalake.functions.json_text import (
     unshield_scalar,
 )
 from annalake.functions.times import parse_iso_timestamp
-from annalake.operators.columns import with_columns_once
+from annalake.operators.columns import spread_single_file, with_columns_once
 from annalake.sources.tables import BRONZE_COLUMNS
 
 # The members of an event. All are declared as strings: nothing is inferred from a batch, and
@@ -34,7 +34,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     A line is accepted if it is one JSON object whose two timestamps are each valid, null or absent.
     The JSON columns are compact and keep the source's key order and numbers, with text unescaped.
     """
-    objects = with_columns_once(lines, _shielded=shield_numbers(F.col("line_text")))
+    objects = with_columns_once(spread_single_file(lines), _shielded=shield_numbers(F.col("line_text")))
     objects = with_columns_once(objects, _object=sole_object(F.col("_shielded")))
     events = with_columns_once(objects, _event=parse_json("_object", ENVELOPE_SCHEMA))
 

@@ -16,7 +16,7 @@ from annalake.functions.conversions import to_flag, to_integer, to_number, to_re
 from annalake.functions.generalise import email_domain
 from annalake.functions.json_text import is_json_string, parse_json
 from annalake.functions.ordering import nulls_last
-from annalake.operators.columns import with_columns_once
+from annalake.operators.columns import spread_single_file, with_columns_once
 from annalake.operators.history import is_live
 from annalake.operators.picks import first_per, last_per
 
@@ -96,7 +96,7 @@ def event_columns(
             text, columns[name] = columns[name], convert(columns[name])
             if flag_unconvertible:
                 flags.append((text.isNotNull() & columns[name].isNull()).alias(f"unconvertible_{name}"))
-    rows = with_columns_once(bronze, **parsed) if parsed else bronze
+    rows = with_columns_once(spread_single_file(bronze), **parsed) if parsed else bronze
     return rows.select(*(columns[name].alias(name) if name in columns else name for name in names), *flags)
 
 

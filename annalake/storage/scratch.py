@@ -9,6 +9,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from annalake.session import is_local
 from annalake.storage.paths import OwnFolder, SharedPath
 
 _application_folders: dict[tuple[str, str], OwnFolder] = {}
@@ -68,7 +69,7 @@ def _checkpoint_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="annalake-"))
     return context.getCheckpointDir()

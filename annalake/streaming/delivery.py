@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from annalake.operators.joins import hot_keys, salted_lookup
+from annalake.operators.repeats import first_seen
 from annalake.operators.windows import running_max, with_windows
 from annalake.sources.tables import BRONZE_COLUMNS
 from annalake.storage.lake import Lake, scratch_lake
@@ -26,7 +27,7 @@ def start_deduplication(events: DataFrame, lake: Lake, every: timedelta | None =
     def append(commit: Commit, batch: DataFrame) -> None:
         commit.record(UNIQUE_TABLE, rows_inserted=commit.append(UNIQUE_TABLE, batch)["rows"])
 
-    return start_job("deduplication", events.dropDuplicates(["uuid"]), lake.bronze, append, every)
+    return start_job("deduplication", first_seen(events, ["uuid"]), lake.bronze, append, every)
 
 
 def start_late_routing(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from annalake.functions.times import start_of_minute
+from annalake.operators.repeats import first_seen
 from annalake.sources.events import event_columns, user_events
 from annalake.storage.keyed import KeyedTable
 from annalake.storage.lake import Lake, scratch_lake
@@ -55,7 +56,8 @@ def start_busy_user_alerts(
     windowed = dated.withColumn("span", F.window("source_ts", window, slide)).select(
         "_id", F.col("span.start").alias("window_start"), F.col("span.end").alias("window_end"), "uuid"
     )
-    counts = windowed.dropDuplicates().groupBy("_id", "window_start", "window_end").agg(F.count("*").alias("events"))
+    distinct = first_seen(windowed, ["_id", "window_start", "uuid"])
+    counts = distinct.groupBy("_id", "window_start", "window_end").agg(F.count("*").alias("events"))
 
     def upsert(commit: Commit, changed: DataFrame) -> None:
         commit.record(BUSY_USERS.name, rows_written=BUSY_USERS.upsert(commit, changed)["rows"])

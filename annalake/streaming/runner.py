@@ -1,13 +1,25 @@
 """Writing a stream to the lake exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import timedelta
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from annalake.session import is_local
 from annalake.storage.layer import Commit, Layer
 
+# Without a watermark, state grows with the data, so it is kept on disk and not on the executors' heap.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_settings_lock = Lock()
+
 
 def start_job(
     name: str,
@@ -41,10 +53,24 @@ def start_job(
             afterwards(batch_id)
 
     trigger = {"processingTime": f"{every.total_seconds()} seconds"} if every else {"availableNow": True}
-    return (
-        stream.writeStream.foreachBatch(commit_batch)
-        .outputMode(output_mode)
-        .option("checkpointLocation", f"{layer.root}/checkpoints/{name}")
-        .trigger(**trigger)
-        .start()
-    )
+    writer = stream.writeStream.foreachBatch(commit_batch).outputMode(output_mode).trigger(**trigger)
+    with _state_settings(stream.sparkSession):
+        return writer.start(checkpointLocation=f"{layer.root}/checkpoints/{name}")
+
+
+@contextmanager
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Supply the state settings that the session leaves open, for as long as a query takes to copy them."""
+    settings = dict(_STATE_SETTINGS)
+    if is_local(spark):
+        # Every shuffle partition is a store that commits in every batch; on one machine 200 are far too many.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with _settings_lock:
+        unset = [name for name in settings if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, settings[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
