@@ -5,10 +5,8 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from annalake.catalog import named_queries
 from annalake.plans import ingest, refresh, upkeep
@@ -119,8 +117,7 @@ def erase(lake: Lake, reference_date: date | None = None) -> None:
 
 def log(lake: Lake) -> DataFrame:
     """Show what every run published, latest first."""
-    logs = (layer.run_log().withColumn("layer", F.lit(name)) for name, layer in lake.layers.items())
-    return reduce(DataFrame.unionByName, logs).orderBy(F.desc("committed_at"))
+    return lake.run_log().orderBy("committed_at", ascending=False)
 
 
 def query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:

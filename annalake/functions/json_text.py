@@ -1,8 +1,10 @@
 """Strict JSON parsing, and compaction that keeps values as their source wrote them."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -18,26 +20,31 @@ _NUMBER_TAG = "number-as-written:"
 STRING_TAG = "s"
 
 
-def parse_json(text: Column | str, schema: str | StructType) -> Column:
+def parse_json(text: Column | str, schema: str) -> Column:
     """`from_json` without its tolerance for single quotes and NaN."""
     return F.from_json(text, schema, _STRICT)
 
 
-def sole_object(text: Column) -> Column:
-    """The compact form of a text that is exactly one JSON object, else null.
+def parse_well_formed(text: Column, data_type: DataType) -> Column:
+    """Parse JSON so that members of an unexpected type are null, but malformed text is null as a whole.
 
-    Spark's parsers stop after the first value and ignore what follows it. So the text is parsed as
-    the first item of an array whose second item is its hash: the array has that form only if
-    nothing is missing from the object and nothing comes after it.
+    Spark treats both faults alike and returns whatever it could read. Few rows have either, so only
+    those are parsed a second time to tell which it was. The wrapping exposes text after the value.
     """
-    seal = F.xxhash64(text).cast("string")
-    items = parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")), "array<string>")
+    wrapped = F.concat(F.lit('{"value":'), text, F.lit(',"ended":true}'))
+    schema = StructType().add("value", data_type).add("ended", "boolean").add("fault", "string")
+    outcome = F.from_json(wrapped, schema, {**_STRICT, "columnNameOfCorruptRecord": "fault"})
+
+    def checked(parsed: Column) -> Column:
+        is_clean = parsed["ended"] & parsed["fault"].isNull()
+        return F.when(is_clean | _sole_value(text).isNotNull(), parsed["value"])
 
-    def unseal(parsed: Column) -> Column:
-        first = F.get(parsed, 0)
-        return F.when((F.get(parsed, 1) == seal) & first.startswith("{"), first)
+    return _evaluated_once(outcome, checked)
 
-    return F.when(text.rlike(r"\A\s*\{"), F.transform(F.array(items), unseal)[0])
+
+def sole_object(text: Column) -> Column:
+    """The compact form of a text that is exactly one JSON object, else null."""
+    return F.when(text.rlike(r"\A\s*\{"), _sole_value(text))
 
 
 def shield_numbers(text: Column) -> Column:
@@ -79,3 +86,20 @@ def is_json_string(value: Column) -> Column:
 def tag_strings(text: Column) -> Column:
     """Put `STRING_TAG` before every key and string, so that "1" still differs from 1 once unquoted."""
     return F.regexp_replace(text, f'"({_STRING_BODY})"', f'"{STRING_TAG}$1"')
+
+
+def _sole_value(text: Column) -> Column:
+    """The value of a text that is exactly one JSON value, else null.
+
+    Spark's parsers stop after the first value and ignore what follows it. So the text is parsed as
+    the first item of an array whose second item is its hash: the array has that form only if
+    nothing is missing from the value and nothing comes after it.
+    """
+    seal = F.xxhash64(text).cast("string")
+    items = parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")), "array<string>")
+    return _evaluated_once(items, lambda parsed: F.when(F.get(parsed, 1) == seal, F.get(parsed, 0)))
+
+
+def _evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, without repeating the work behind `value` wherever it is mentioned."""
+    return F.transform(F.array(value), use)[0]

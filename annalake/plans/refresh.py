@@ -1,9 +1,10 @@
 """Running the layers in order: bronze, then silver if bronze changed, then gold if silver did."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from annalake.defaults import PROVIDER, REFERENCE_DATE, SCHEDULE_START
 from annalake.plans import gold, silver
@@ -14,8 +15,7 @@ from annalake.sources.archive import restore_landing
 from annalake.sources.landing import Landing, minute_of
 from annalake.storage.lake import BRONZE_TABLE, GOLD_TABLE, SILVER_TABLE, Lake, lake_over, scratch_lake
 
-_STEPS = {BRONZE_TABLE: 1, SILVER_TABLE: 2, GOLD_TABLE: 3}
-_RUN_SCHEMA = "logical_minute timestamp_ntz, step int, dataset string, rows_inserted long"
+_STEPS = [BRONZE_TABLE, SILVER_TABLE, GOLD_TABLE]
 
 
 def refresh(lake: Lake, reference_date: date | None = None) -> dict[str, int]:
@@ -35,6 +35,7 @@ def refresh(lake: Lake, reference_date: date | None = None) -> dict[str, int]:
 
 def run_minute(lake: Lake, landing: Landing, moment: datetime, reference_date: date | None = None) -> dict[str, int]:
     """One run of the minutely schedule. Returns the rows written per dataset; nothing if no events came."""
+    lake = lake.labelled(logical_minute=minute_of(moment))
     with lake.exclusive_run():
         inserted = backfill(lake, landing, moment, moment)
         written = {BRONZE_TABLE: inserted} if inserted else {}
@@ -43,16 +44,15 @@ def run_minute(lake: Lake, landing: Landing, moment: datetime, reference_date: d
         return written
 
 
-def run_minutes(
-    lake: Lake, landing: Landing, minutes: Iterable[datetime], reference_date: date | None = None
-) -> DataFrame:
-    """Run the schedule for these minutes, one after another, and return what each step wrote."""
-    steps = [
-        (minute, _STEPS[dataset], dataset, rows)
-        for minute in map(minute_of, minutes)
-        for dataset, rows in run_minute(lake, landing, minute, reference_date).items()
-    ]
-    return lake.spark.createDataFrame(steps, _RUN_SCHEMA)
+def scheduled_steps(lake: Lake) -> DataFrame:
+    """From the run log, the rows that each step of each scheduled run wrote. Runs without new rows have no steps."""
+    steps = lake.run_log().select(
+        F.col("figures.logical_minute").cast("timestamp_ntz").alias("logical_minute"),
+        F.array_position(F.lit(_STEPS), F.col("dataset")).cast("int").alias("step"),
+        "dataset",
+        F.col("figures.rows_inserted").cast("long").alias("rows_inserted"),
+    )
+    return steps.where(F.isnotnull("logical_minute") & ((F.col("step") > 1) | (F.col("rows_inserted") > 0)))
 
 
 def run_lake(
@@ -75,7 +75,10 @@ def lake_refresh_on_ingest(
 ) -> DataFrame:
     """Run the minutely schedule, rebuilding silver and gold after new rows, and return the rows per step."""
     landing, _ = restore_landing(spark, data_dir, minutes)
-    return run_minutes(lake_over(spark, data_dir), landing, minutes, REFERENCE_DATE)
+    lake = lake_over(spark, data_dir)
+    for minute in minutes:
+        run_minute(lake, landing, minute, REFERENCE_DATE)
+    return scheduled_steps(lake)
 
 
 def lake_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:

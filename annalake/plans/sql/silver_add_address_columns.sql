@@ -1,6 +1,6 @@
 SELECT
     surrogate_key, _id, valid_from, street, country,
-    payload ->> '$.address.streetName' AS street_name,
-    payload ->> '$.address.buildingNumber' AS building_number,
-    payload ->> '$.address.country_code' AS country_code
+    document ->> '$.address.streetName' AS street_name,
+    document ->> '$.address.buildingNumber' AS building_number,
+    document ->> '$.address.country_code' AS country_code
 FROM user_versions

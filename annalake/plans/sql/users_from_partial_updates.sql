@@ -3,14 +3,14 @@ WITH writes AS (
         _id,
         log_no,
         field,
-        json_type(update_description, '$.updatedFields') IS NOT DISTINCT FROM 'OBJECT' AS is_patch,
-        list_contains(update_description ->> '$.removedFields[*]', field) IS TRUE AS is_removed,
+        json_type(description, '$.updatedFields') IS NOT DISTINCT FROM 'OBJECT' AS is_patch,
+        list_contains(description ->> '$.removedFields[*]', field) IS TRUE AS is_removed,
         CASE
-            WHEN NOT is_patch THEN payload ->> field
-            WHEN NOT is_removed THEN update_description ->> ('$.updatedFields.' || field)
+            WHEN NOT is_patch THEN document ->> field
+            WHEN NOT is_removed THEN description ->> ('$.updatedFields.' || field)
         END AS text
     FROM (SELECT *, unnest(['lastname', 'email', 'phone', 'website']) AS field FROM user_changes)
-    WHERE NOT is_patch OR is_removed OR json_exists(update_description, '$.updatedFields.' || field)
+    WHERE NOT is_patch OR is_removed OR json_exists(description, '$.updatedFields.' || field)
 ),
 replayed AS (
     SELECT

@@ -1,7 +1,7 @@
 WITH RECURSIVE fields AS (
     SELECT uuid, read_ts, member.key AS field_path, member.value, member.type
-    FROM users_cdc, json_each(payload) AS member
-    WHERE object = 'users' AND json_type(payload) = 'OBJECT'
+    FROM readable, json_each(document) AS member
+    WHERE object = 'users' AND json_type(document) = 'OBJECT'
     UNION ALL
     SELECT uuid, read_ts, field_path || '.' || member.key, member.value, member.type
     FROM fields, json_each(fields.value) AS member

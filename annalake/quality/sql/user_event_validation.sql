@@ -6,9 +6,9 @@ FROM (
             CASE WHEN _id IS NULL OR _id = '' THEN 'missing_id' END,
             CASE WHEN source_ts IS NULL THEN 'missing_source_ts' END,
             CASE WHEN (
-                json_array_length(sort_keys) = 2
-                AND json_type(sort_keys, '$[0]') LIKE '%BIGINT'
-                AND json_type(sort_keys, '$[1]') LIKE '%BIGINT'
+                json_array_length(log_keys) = 2
+                AND json_type(log_keys, '$[0]') LIKE '%BIGINT'
+                AND json_type(log_keys, '$[1]') LIKE '%BIGINT'
             ) IS NOT TRUE THEN 'bad_sort_keys' END,
             CASE WHEN is_deleted IS NULL THEN 'bad_deleted_flag' END,
             CASE WHEN birthday_text IS NOT NULL AND birthday IS NULL THEN 'bad_birthday' END,

@@ -8,7 +8,7 @@ WITH fields AS (
 cells AS (
     SELECT
         field,
-        payload ->> (if(field IN ('street', 'city', 'zipcode', 'country'), '$.address.', '$.') || field) AS text,
+        document ->> (if(field IN ('street', 'city', 'zipcode', 'country'), '$.address.', '$.') || field) AS text,
         count(*) AS n
     FROM user_rows, fields
     WHERE live

@@ -10,11 +10,11 @@ from enum import StrEnum
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType, VariantType
 
 from annalake.functions.conversions import to_flag, to_integer, to_number, to_real_date
 from annalake.functions.generalise import email_domain
-from annalake.functions.json_text import is_json_string, parse_json
+from annalake.functions.json_text import is_json_string, parse_well_formed
 from annalake.functions.ordering import nulls_last
 from annalake.operators.columns import spread_single_file, with_columns_once
 from annalake.operators.history import is_live
@@ -46,6 +46,12 @@ METADATA_FIELDS = ("change_type", "is_deleted")
 CONVERSIONS = {"birthday": to_real_date, "latitude": to_number, "longitude": to_number, "is_deleted": to_flag}
 
 _ORDER_COLUMNS = ("sort_key_1", "sort_key_2", "position")
+_UPDATE_DESCRIPTION = StructType(
+    [
+        StructField("updatedFields", MapType(StringType(), StringType())),
+        StructField("removedFields", ArrayType(VariantType())),
+    ]
+)
 _PLAIN_SORT_KEYS = r"\A\[[1-9]\d*+,[1-9]\d*+\]\z"
 
 
@@ -81,10 +87,10 @@ def event_columns(
         paths["email"] = fields["email"]
         columns["email_domain"] = email_domain(_at_path("_document", fields["email"]))
     if paths:
-        parsed["_document"] = parse_json("payload", _text_schema(paths.values()))
+        parsed["_document"] = parse_well_formed(F.col("payload"), _text_schema(paths.values()))
         columns |= {name: _at_path("_document", path) for name, path in paths.items()}
     if metadata:
-        parsed["_source"] = parse_json("source_metadata", _text_schema(metadata))
+        parsed["_source"] = parse_well_formed(F.col("source_metadata"), _text_schema(metadata))
         columns |= {name: _at_path("_source", name) for name in metadata}
     if any(name in _ORDER_COLUMNS for name in names):
         parsed["_keys"] = _sort_keys(key_order)
@@ -125,7 +131,7 @@ def active_users(bronze: DataFrame, *names: str) -> DataFrame:
 
 def document_id() -> Column:
     """The `_id` in a bronze row's payload."""
-    return parse_json("payload", _text_schema(["_id"]))["_id"]
+    return parse_well_formed(F.col("payload"), _text_schema(["_id"]))["_id"]
 
 
 def text_position() -> Column:
@@ -136,7 +142,7 @@ def text_position() -> Column:
 
 def with_update_description(rows: DataFrame) -> DataFrame:
     """Turn `update_description` into `updated_fields`, a map or null, and `removed_fields`, an array."""
-    description = parse_json("update_description", "updatedFields map<string, string>, removedFields array<variant>")
+    description = parse_well_formed(F.col("update_description"), _UPDATE_DESCRIPTION)
     removed = F.filter("_description.removedFields", is_json_string).cast("array<string>")
     return (
         with_columns_once(rows, _description=description)
@@ -148,12 +154,13 @@ def with_update_description(rows: DataFrame) -> DataFrame:
 
 
 def _sort_keys(key_order: KeyOrder) -> Column:
+    keys = F.col("sort_keys")
     if key_order == KeyOrder.NUMERIC:
-        return F.transform(parse_json("sort_keys", "array<variant>"), to_integer)
+        return F.transform(parse_well_formed(keys, ArrayType(VariantType())), to_integer)
     # Nearly all keys are two plain integers, which are cheaper to cut apart than to hand to a parser.
-    digits = F.btrim("sort_keys", F.lit("[]"))
+    digits = F.btrim(keys, F.lit("[]"))
     pair = F.array(F.substring_index(digits, ",", 1), F.substring_index(digits, ",", -1))
-    return F.when(F.col("sort_keys").rlike(_PLAIN_SORT_KEYS), pair).otherwise(parse_json("sort_keys", "array<string>"))
+    return F.when(keys.rlike(_PLAIN_SORT_KEYS), pair).otherwise(parse_well_formed(keys, ArrayType(StringType())))
 
 
 def _position(first: Column, second: Column) -> Column:

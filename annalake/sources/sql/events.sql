@@ -1,29 +1,38 @@
 -- Common table expressions for the SQL that states each query's result. They are written for
 -- clarity, with whole-key windows and pairwise joins, and are meant for small tables only.
-event_texts AS (
+readable AS (
     SELECT
         *,
-        payload ->> '$._id' AS _id,
-        payload ->> '$.firstname' AS firstname,
-        payload ->> '$.lastname' AS lastname,
-        payload ->> '$.email' AS email,
-        payload ->> '$.phone' AS phone,
-        payload ->> '$.birthday' AS birthday_text,
-        payload ->> '$.gender' AS gender,
-        payload ->> '$.address.street' AS street,
-        payload ->> '$.address.city' AS city,
-        payload ->> '$.address.zipcode' AS zipcode,
-        payload ->> '$.address.country' AS country,
-        payload ->> '$.address.latitude' AS latitude_text,
-        payload ->> '$.address.longitude' AS longitude_text,
-        payload ->> '$.website' AS website,
-        payload ->> '$.image' AS image,
-        source_metadata ->> '$.change_type' AS change_type,
-        source_metadata ->> '$.is_deleted' AS deleted_text,
-        sort_keys ->> '$[0]' AS sort_key_1,
-        sort_keys ->> '$[1]' AS sort_key_2
+        CASE WHEN json_valid(payload) THEN payload END AS document,
+        CASE WHEN json_valid(source_metadata) THEN source_metadata END AS metadata,
+        CASE WHEN json_valid(sort_keys) THEN sort_keys END AS log_keys,
+        CASE WHEN json_valid(update_description) THEN update_description END AS description
     FROM bronze
 ),
+event_texts AS (
+    SELECT
+        *,
+        document ->> '$._id' AS _id,
+        document ->> '$.firstname' AS firstname,
+        document ->> '$.lastname' AS lastname,
+        document ->> '$.email' AS email,
+        document ->> '$.phone' AS phone,
+        document ->> '$.birthday' AS birthday_text,
+        document ->> '$.gender' AS gender,
+        document ->> '$.address.street' AS street,
+        document ->> '$.address.city' AS city,
+        document ->> '$.address.zipcode' AS zipcode,
+        document ->> '$.address.country' AS country,
+        document ->> '$.address.latitude' AS latitude_text,
+        document ->> '$.address.longitude' AS longitude_text,
+        document ->> '$.website' AS website,
+        document ->> '$.image' AS image,
+        metadata ->> '$.change_type' AS change_type,
+        metadata ->> '$.is_deleted' AS deleted_text,
+        log_keys ->> '$[0]' AS sort_key_1,
+        log_keys ->> '$[1]' AS sort_key_2
+    FROM readable
+),
 -- Every bronze row with typed fields; log_no is its place in the change log.
 changes AS (
     SELECT
@@ -50,13 +59,13 @@ first_deliveries AS (FROM user_changes WHERE delivery_no = 1),
 versions AS (
     SELECT
         *,
-        row_number() OVER document AS version_no,
+        row_number() OVER same_document AS version_no,
         source_ts AS valid_from,
-        lead(source_ts) OVER document AS ends_at,
+        lead(source_ts) OVER same_document AS ends_at,
         coalesce(strftime(ends_at, '%Y-%m-%d %H:%M:%S.%f'), '9999-12-31 00:00:00.000000') AS valid_to,
         live AND ends_at IS NULL AS is_current
     FROM changes
-    WINDOW document AS (PARTITION BY object, _id ORDER BY log_no)
+    WINDOW same_document AS (PARTITION BY object, _id ORDER BY log_no)
 ),
 user_versions AS (
     SELECT *, row_number() OVER (ORDER BY _id, log_no) AS surrogate_key FROM versions WHERE object = 'users'

@@ -1,11 +1,15 @@
 """The three layers of a lake and the names of their main tables."""
 
+from __future__ import annotations
+
 import time
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import timedelta
+from functools import reduce
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from annalake.errors import ConcurrentRunError
 from annalake.sources.tables import SCHEMAS, table_path
@@ -25,13 +29,20 @@ class Lake:
     writes one layer never waits for a job that writes another.
     """
 
-    def __init__(self, spark: SparkSession, root: object):
+    def __init__(self, spark: SparkSession, root: object, **labels: object):
         self.spark = spark
         self.root = SharedPath(spark, root)
-        self.bronze = Layer(spark, f"{self.root}/bronze")
-        self.silver = Layer(spark, f"{self.root}/silver")
-        self.gold = Layer(spark, f"{self.root}/gold")
-        self.layers = {"bronze": self.bronze, "silver": self.silver, "gold": self.gold}
+        self.layers = {name: Layer(spark, f"{self.root}/{name}", **labels) for name in ("bronze", "silver", "gold")}
+        self.bronze, self.silver, self.gold = self.layers.values()
+
+    def labelled(self, **labels: object) -> Lake:
+        """The same lake, adding labels such as a run's minute to every record that is written through it."""
+        return Lake(self.spark, self.root, **labels)
+
+    def run_log(self) -> DataFrame:
+        """The run logs of all layers, with the `layer` of each record."""
+        logs = (layer.run_log().withColumn("layer", F.lit(name)) for name, layer in self.layers.items())
+        return reduce(DataFrame.unionByName, logs)
 
     @contextmanager
     def exclusive_run(self, lease: timedelta = timedelta(hours=6)) -> Iterator[None]:

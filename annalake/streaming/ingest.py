@@ -33,10 +33,10 @@ def start_ingest(
     return start_job("ingest", lines, lake.bronze, append, every, afterwards=afterwards)
 
 
-def follow_bronze(lake: Lake, reference_date: date | None = None, **labels: object) -> None:
+def follow_bronze(lake: Lake, reference_date: date | None = None) -> None:
     """Merge what bronze gained into the incremental silver history, then into gold. Without news it does nothing."""
-    merge_into_silver(lake, **labels)
-    merge_into_gold(lake, reference_date, **labels)
+    merge_into_silver(lake)
+    merge_into_gold(lake, reference_date)
 
 
 def start_lake(
@@ -46,7 +46,11 @@ def start_lake(
 
     A stop between two layers leaves the batch unfinished for Spark, so the next start completes it.
     """
-    return start_ingest(lines, lake, every, lambda batch_id: follow_bronze(lake, reference_date, batch_id=batch_id))
+
+    def follow(batch_id: int) -> None:
+        follow_bronze(lake.labelled(batch_id=batch_id), reference_date)
+
+    return start_ingest(lines, lake, every, follow)
 
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

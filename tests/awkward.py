@@ -41,7 +41,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         change | {"read_timestamp": iso(_time(draw) + timedelta(seconds=7)), **draw.choice([{}, {"object": "users"}])}
         for change in draw.sample(events, 40)
     ]
-    ingested = [*events, *redelivered, *draw.choices(events, k=30), *[events[0]] * 60]
+    distinct = [_damaged(draw, bronze_row(change)) for change in events + redelivered]
+    ingested = [*distinct, *draw.choices(distinct, k=30), *[distinct[0]] * 60]
     draw.shuffle(ingested)
     logins = [
         {
@@ -53,7 +54,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         for number in range(300)
     ]
     return {
-        "users_cdc": list(map(bronze_row, ingested)),
+        "users_cdc": ingested,
         "cdc_lines": _lines(draw, draw.sample(events, 40) + [_event(draw, number) for number in range(500, 640)]),
         "users_export": [_exported(draw, user) for user in ["hot", "silent", *draw.sample(_USERS, 30)]],
         "user_logins": logins + draw.sample(logins, 20),
@@ -127,6 +128,16 @@ def _event(draw: random.Random, number: int) -> dict:
     )
 
 
+def _damaged(draw: random.Random, row: dict) -> dict:
+    """Now and then, the row with one of its JSON columns cut off, doubled or missing a character."""
+    name = draw.choice(["payload", "payload", "source_metadata", "sort_keys", "update_description"])
+    if not (text := row[name]) or draw.random() < 0.85:
+        return row
+    cut = draw.randrange(len(text))
+    without_colon = text[:cut] + text[cut:].replace(":", "", 1)
+    return row | {name: draw.choice([text[:cut], text + text, f"{text}}}", without_colon])}
+
+
 def _lines(draw: random.Random, events: list[dict]) -> list[dict]:
     minutes = [(16, 19), (16, 20), (16, 21), (16, 23), (16, 24), (16, 25), (18, 16), (18, 17), (23, 59)]
     folders = [minute_folder(datetime(2026, 2, 5, *minute)) for minute in minutes]

@@ -15,8 +15,13 @@ pytest.register_assert_rewrite("tests.compare")
 
 @pytest.fixture(scope="session")
 def spark():
-    # A zone with daylight saving shows up any expression that depends on the session's time zone.
-    session = build_session(4, {"spark.sql.session.timeZone": "America/New_York", "spark.driver.memory": "4g"})
+    settings = {
+        # A zone with daylight saving shows up any expression that depends on the session's time zone.
+        "spark.sql.session.timeZone": "America/New_York",
+        "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.driver.memory": "4g",
+    }
+    session = build_session(4, settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -1,6 +1,7 @@
 """Turning landed lines into bronze rows. The lines are made up, and many are corrupted on purpose."""
 
 import json
+from contextlib import suppress
 from datetime import datetime
 
 import pytest
@@ -9,10 +10,12 @@ from hypothesis import strategies as st
 
 from annalake.operators.json_fields import with_json_fields
 from annalake.sources.envelope import parse_lines
+from annalake.sources.events import event_columns
 from annalake.sources.tables import BRONZE_COLUMNS
 from tests.builders import compact
 
-_TEXT = st.text(st.sampled_from('ab1e.-,:[]{} "\\/\n\té😀') | st.characters(min_codepoint=32, codec="utf-8"), max_size=8)
+_CHARACTERS = st.sampled_from('ab1e.-,:[]{} "\\/\n\té😀') | st.characters(min_codepoint=32, codec="utf-8")
+_TEXT = st.text(_CHARACTERS, max_size=8)
 _JSON = st.recursive(
     st.none() | st.booleans() | st.integers() | st.floats(allow_nan=False, allow_infinity=False) | _TEXT,
     lambda inner: st.lists(inner, max_size=3) | st.dictionaries(_TEXT, inner, max_size=3),
@@ -84,6 +87,19 @@ def test_a_member_that_is_a_string_keeps_its_quotes(parse):
     assert (row["payload"], row["sort_keys"]) == ('"{\\"_id\\": \\"a\\"}"', '{"sort_keys":"inner"}')
 
 
+def test_a_malformed_payload_has_no_fields_wherever_the_fault_is(spark):
+    def is_json(text: str) -> bool:
+        with suppress(ValueError):
+            return bool(json.loads(text))
+        return False
+
+    whole = '{"_id":"a","other":{"list":[1,"b\\n"]},"address":{"street":"Way","new":true,"country":"Isk"},"phone":1}'
+    edits = {whole[:cut] + new + whole[cut + 1 :] for cut in range(len(whole) + 1) for new in ("", *'x",{}:')}
+    malformed = [text for text in edits | {whole[:cut] for cut in range(len(whole))} if not is_json(text)]
+    payloads = spark.createDataFrame(zip([whole, '{"_id":"b","address":"text"}', *malformed]), "payload string")
+    assert event_columns(payloads, "_id", "country").dropna(how="all").collect() == [("a", "Isk"), ("b", None)]
+
+
 def test_a_very_long_text_is_kept_whole(parse):
     document = {"tiny": 1e-07, "notes": 'é "😀" \\uD83D\\uDE00\n' * 20_000}
     (row,) = parse(json.dumps({"payload": document}))

@@ -72,7 +72,8 @@ def test_a_backfill_reads_only_event_files_of_real_minutes_in_range(lake, landin
         land(landing_root, at(minute), event("a", minute))
     land(landing_root, at(4))
     land(landing_root, at(3), event("stray", 0), name="copy-of-events-0.jsonl")
-    for folder in ("users/2026/2/5/12/03", "users/2026/02/05/12/61", "users/2026/02/05/12/03/x=1", "old/2026/02/05/12/03"):
+    land(landing_root, "old/2026/02/05/12/03", event("stray", 0))
+    for folder in ("users/2026/2/5/12/03", "users/2026/02/05/12/61", "users/2026/02/05/12/03/x=1"):
         land(landing_root, folder, event("stray", 0))
 
     assert backfill(lake, landing, at(0), at(900)) == 3

@@ -67,7 +67,7 @@ def test_identical_rows_of_one_key_are_spread_over_all_tasks(spark):
     copies = spark.range(20_000).select(F.lit("hot").alias("key"), F.lit(1).alias("step"))
     numbered = with_windows(copies, ["key"], ["step"], number=row_number())
     assert largest_task_share(numbered) < 0.35
-    assert tuple(numbered.agg(F.min("number"), F.max("number"), F.count_distinct("number")).first()) == (1, 20_000, 20_000)
+    assert numbered.agg(F.min("number"), F.max("number"), F.count_distinct("number")).first() == (1, 20_000, 20_000)
 
 
 def test_windows_after_a_filter_see_only_the_kept_rows(spark):
@@ -86,14 +86,14 @@ def test_a_window_key_must_start_the_sort_order(spark):
 def test_a_salted_lookup_equals_the_join_and_spreads_hot_keys(spark, how):
     number = F.col("id")
     rows = spark.range(12_000).withColumn("key", F.when(number < 6000, -1).when(number >= 9000, number))
-    lookup = rows.where((number % 2 == 0)).select("key", F.coalesce("key", F.lit(0)).alias("value")).distinct()
+    lookup = rows.where(number % 2 == 0).select("key", F.coalesce("key", F.lit(0)).alias("value")).distinct()
     assert len(hot_keys(rows, ["key"])) == 2
 
     salted = salted_lookup(rows, lookup.hint("merge"), ["key"], "id", how)
     assert_same(salted, join_null_safe(rows, lookup, ["key"], how))
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        assert largest_task_share(salted.where("value = -1 OR id < 0")) < 0.5
+        assert largest_task_share(salted.where("value = -1")) < 0.5
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
 

@@ -95,7 +95,8 @@ def test_added_columns_leave_the_others_alone_survive_rebuilds_and_stay_out_of_g
     add_columns(lake, {"floor": "address.floor", "pet": "pet"})
     evolved = lake.silver.read(SILVER_TABLE)
     assert_same(evolved.drop("floor", "pet"), before)
-    assert rows_of(evolved.select("surrogate_key", "floor", "pet")) == [(1, "3", None), (2, None, None), (3, None, "cat")]
+    added = evolved.select("surrogate_key", "floor", "pet")
+    assert rows_of(added) == [(1, "3", None), (2, None, None), (3, None, "cat")]
     with pytest.raises(ValueError, match="taken"):
         add_columns(lake, {"email": "other"})
 

@@ -105,7 +105,8 @@ def test_events_read_at_one_instant_do_not_make_each_other_late_across_batches(l
 
 
 def test_a_late_event_joins_two_sessions(lake, feed):
-    for minutes, spans in [((0, 60, 90.001), [(0, 0), (60, 60), (90.001, 90.001)]), ((30,), [(0, 60), (90.001, 90.001)])]:
+    apart = (90.001, 90.001)
+    for minutes, spans in [((0, 60, 90.001), [(0, 0), (60, 60), apart]), ((30,), [(0, 60), apart])]:
         feed.add([bronze_row(event("a", minute)) for minute in minutes])
         sessions.start_edit_sessions(feed.stream, lake).awaitTermination()
         stored = sessions.SESSIONS.read(lake.gold.snapshot()).select("session_start", "session_end")
@@ -142,7 +143,8 @@ def test_each_file_is_ingested_once_however_late_it_lands(lake, landing, landing
     os.utime(next(landing_root.rglob("events-late.jsonl")), (1e9, 1e9))
     assert run() == [at(0), at(1), at(2)]
     assert lake.bronze.read(QUARANTINE_TABLE).count() == 1
-    assert rows_of(lake.bronze.run_log().select("figures.batch_id", "figures.rows_inserted")) == [("0", "2"), ("1", "1")]
+    recorded = lake.bronze.run_log().select("figures.batch_id", "figures.rows_inserted")
+    assert rows_of(recorded) == [("0", "2"), ("1", "1")]
 
 
 def test_the_streamed_lake_resumes_between_layers_and_skips_empty_batches(lake, landing, landing_root, monkeypatch):
