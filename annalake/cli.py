@@ -6,9 +6,11 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from annalake.catalog import named_queries
+from annalake.errors import ConcurrentRunError, DataError, NotFoundError
 from annalake.plans import ingest, refresh, upkeep
 from annalake.plans.gold import rebuild_gold
 from annalake.plans.incremental import freshest_gold
@@ -124,7 +126,7 @@ def query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
     """Run a named query over a folder of input tables."""
     known = named_queries()
     if name not in known:
-        raise LookupError(f"There is no query '{name}'; the 'queries' command lists them.")
+        raise NotFoundError(f"There is no query '{name}'; the 'queries' command lists them.")
     return known[name](spark, data_dir)
 
 
@@ -151,7 +153,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         spark = build_session(given["local_cores"])
         opened = {"spark": lambda session, _: session, "lake": Lake, "landing": Landing}
         values |= {name: opened[name](spark, values[name]) for name in opened.keys() & values.keys()}
-    result = command(**values)
+    try:
+        result = command(**values)
+    except (AnalysisException, ConcurrentRunError, DataError, NotFoundError, PermissionError) as error:
+        raise SystemExit(f"annalake: {error}") from error
     if result is not None and given["output"]:
         result.write.parquet(given["output"])
     elif result is not None:

@@ -7,3 +7,7 @@ class DataError(ValueError):
 
 class ConcurrentRunError(RuntimeError):
     """Another run holds the lake, or published its changes first."""
+
+
+class NotFoundError(LookupError):
+    """There is no such table, query or landing zone."""

@@ -90,9 +90,9 @@ def train_and_score(lake: Lake, cutoff: datetime) -> Figures:
         bronze = lake.bronze.read(BRONZE_TABLE)
         early = F.col("signup_ts") < instant(cutoff)
         signups, sizes = stage_and_measure(labelled_signups(bronze), training=F.count_if(early))
-        folder = commit.new_folder(_MODEL_FOLDER)
+        folder = commit.new_folder(_MODEL_FOLDER, parent="models")
         fit(signups.where(early), sizes["training"]).save(folder.uri)
-        commit.marks[_MODEL_FOLDER] = f"data/{folder.name}"
+        commit.marks[_MODEL_FOLDER] = f"models/{folder.name}"
         scored = commit.replace(SCORES_TABLE, score(saved_model(commit), signups.where(~early)))
         settled = commit.read(SCORES_TABLE).where(F.col("signup_ts") + _WEEK <= bronze.agg(F.max("read_ts")).scalar())
         return commit.record(

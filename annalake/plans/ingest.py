@@ -162,7 +162,7 @@ def _load_minutes(
     commit: Commit, landing: Landing, minutes: Sequence[datetime], strict: bool, try_number: int
 ) -> Figures | None:
     started_at = datetime.now(timezone.utc)
-    lines, filled = landing.read(minutes)
+    lines, filled = landing.read(minutes) if minutes else (None, [])
     if not filled:
         return None
     written, figures = append_lines(commit, lines, strict)

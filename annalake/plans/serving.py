@@ -15,6 +15,7 @@ from annalake.defaults import REFERENCE_DATE
 from annalake.errors import DataError
 from annalake.functions.times import instant
 from annalake.plans.gold import scratch_gold
+from annalake.plans.incremental import freshest_gold
 from annalake.plans.refresh import refresh
 from annalake.sources.tables import read_bronze
 from annalake.storage.lake import BRONZE_TABLE, GOLD_TABLE, Lake, scratch_lake
@@ -44,7 +45,7 @@ def ask_gold(gold: Layer, question: str) -> DataFrame:
         session.conf.set(name, gold.spark.conf.get(name))
     for name in _CLOSED_DOORS:
         session.conf.set(name, "false")
-    Layer(session, gold.root).read(GOLD_TABLE).createTempView(GOLD_TABLE)
+    freshest_gold(Layer(session, gold.root).snapshot()).createTempView(GOLD_TABLE)
     try:
         # `sql` runs a command at once, so the text has to be known to be a query first.
         session._jsparkSession.sessionState().sqlParser().parseQuery(question)

@@ -8,6 +8,9 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A load writes accepted and quarantined rows side by side instead of sorting them apart first.
+    "spark.sql.maxConcurrentOutputFileWriters": "3",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -18,6 +21,7 @@ def build_session(local_cores: int | None = None, settings: dict[str, str] | Non
     if local_cores:
         builder = builder.master(f"local[{local_cores}]").config(
             map={
+                "spark.driver.memory": f"{max(2, local_cores)}g",
                 "spark.sql.shuffle.partitions": local_cores,
                 "spark.sql.sources.parallelPartitionDiscovery.parallelism": local_cores,
                 "spark.ui.showConsoleProgress": "false",

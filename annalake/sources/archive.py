@@ -36,6 +36,7 @@ def restore_landing(
     if minutes is not None:
         lines = lines.where(F.col("folder_minute").isin([instant(minute_of(minute)) for minute in minutes]))
     root = scratch_folder(spark, "landing")
+    root.create()
     return Landing(spark, root), _write_files(lines, root.uri)
 
 

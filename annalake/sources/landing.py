@@ -10,6 +10,7 @@ from itertools import takewhile
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from annalake.errors import NotFoundError
 from annalake.functions.times import to_naive_utc
 from annalake.storage.paths import SharedPath
 
@@ -56,6 +57,9 @@ class Landing:
     def __init__(self, spark: SparkSession, root: object):
         self.spark = spark
         self.root = SharedPath(spark, root)
+        # A minute without a folder is normal, but a wrong root would make every minute look empty.
+        if not self.root.exists():
+            raise NotFoundError(f"The landing root {self.root} does not exist.")
 
     def minutes(self, first: datetime | None = None, last: datetime | None = None) -> list[datetime]:
         """The minutes from `first` through `last` that have a folder; either end may be open."""

@@ -2,19 +2,16 @@
 
 from __future__ import annotations
 
-import time
-from collections.abc import Iterator
-from contextlib import contextmanager
-from datetime import timedelta
+from contextlib import AbstractContextManager
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from annalake.errors import ConcurrentRunError
 from annalake.sources.tables import SCHEMAS, table_path
 from annalake.storage.layer import Layer
-from annalake.storage.paths import OwnFolder, SharedPath
+from annalake.storage.lock import exclusively
+from annalake.storage.paths import SharedPath
 from annalake.storage.scratch import scratch_folder
 
 BRONZE_TABLE = "users_cdc"
@@ -44,23 +41,9 @@ class Lake:
         logs = (layer.run_log().withColumn("layer", F.lit(name)) for name, layer in self.layers.items())
         return reduce(DataFrame.unionByName, logs)
 
-    @contextmanager
-    def exclusive_run(self, lease: timedelta = timedelta(hours=6)) -> Iterator[None]:
-        """Raise `ConcurrentRunError` while another run is inside this block.
-
-        The lock of a run that crashed is ignored once its lease is over. A run that outlives its
-        lease can do no harm, because of two commits built on the same version only one succeeds.
-        """
-        locks = self.root / "locks"
-        own = OwnFolder(locks, f"until-{int(time.time() + lease.total_seconds())}")
-        own.create()
-        try:
-            for name in locks.glob("until-*"):
-                if name != own.name and int(name.split("-")[1]) > time.time():
-                    raise ConcurrentRunError(f"Another run holds {locks}/{name}.")
-            yield
-        finally:
-            own.remove()
+    def exclusive_run(self) -> AbstractContextManager[None]:
+        """A block that only one run can be in at a time; another one gets `ConcurrentRunError`."""
+        return exclusively(self.root / "locks")
 
 
 def scratch_lake(spark: SparkSession) -> Lake:

@@ -8,6 +8,7 @@ from annalake.operators import joins, windows
 from annalake.plans import retries
 from annalake.session import build_session
 from annalake.sources.landing import Landing
+from annalake.storage import lock
 from annalake.storage.lake import Lake
 
 pytest.register_assert_rewrite("tests.compare")
@@ -15,13 +16,8 @@ pytest.register_assert_rewrite("tests.compare")
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {
-        # A zone with daylight saving shows up any expression that depends on the session's time zone.
-        "spark.sql.session.timeZone": "America/New_York",
-        "spark.sql.codegen.cache.maxEntries": "5000",
-        "spark.driver.memory": "4g",
-    }
-    session = build_session(4, settings)
+    # A zone with daylight saving shows up any expression that depends on the session's time zone.
+    session = build_session(4, {"spark.sql.session.timeZone": "America/New_York"})
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -47,9 +43,18 @@ def lake(spark, tmp_path):
     return Lake(spark, tmp_path / "lake")
 
 
+@pytest.fixture
+def short_lease(monkeypatch):
+    """The seconds that a run waits for the lake's lock in this test."""
+    monkeypatch.setattr(lock, "LEASE_SECONDS", 2.0)
+    return lock.LEASE_SECONDS
+
+
 @pytest.fixture
 def landing_root(tmp_path):
-    return tmp_path / "landing"
+    root = tmp_path / "landing"
+    root.mkdir()
+    return root
 
 
 @pytest.fixture

@@ -50,3 +50,15 @@ def test_named_queries_are_listed_and_run(cli, sample_dir):
 def test_a_missing_option_is_refused(cli, lake):
     with pytest.raises(SystemExit):
         cli("tick", lake=lake.root)
+
+
+def test_a_mistyped_landing_root_fails_instead_of_publishing_empty_tables(cli, lake, tmp_path):
+    with pytest.raises(SystemExit, match="does not exist"):
+        cli("run", lake=lake.root, landing=tmp_path / "typo", start=at(0))
+    assert lake.gold.snapshot().version == 0
+
+
+def test_a_streamed_lake_answers_questions_too(cli, lake, landing_root):
+    land(landing_root, at(0), event("a", 0, email="a@inkwell.example"))
+    cli("stream", lake=lake.root, landing=landing_root)
+    assert "inkwell.example" in cli("sql", lake=lake.root, question="SELECT * FROM users_without_pii")

@@ -135,7 +135,7 @@ def test_a_rollover_equals_a_rebuild_in_the_new_year(lake):
     assert_same(rolled_over, lake.gold.read(GOLD_TABLE))
 
 
-def test_a_scheduled_run_rebuilds_only_after_new_rows(lake, landing, landing_root):
+def test_a_scheduled_run_rebuilds_only_after_new_rows(lake, landing, landing_root, short_lease):
     append_events(lake, event("a", 0))
     land(landing_root, at(1), "{a line broken on purpose")
     land(landing_root, at(2), event("b", 2))

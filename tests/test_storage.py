@@ -1,8 +1,8 @@
 """Publishing is all or nothing, and leaves readers and other people's files alone."""
 
 import random
+import time
 from concurrent.futures import ThreadPoolExecutor
-from datetime import timedelta
 from threading import Barrier
 
 import pytest
@@ -26,7 +26,9 @@ def test_a_reader_keeps_the_version_it_opened(spark, layer):
     with layer.commit() as commit:
         commit.replace("numbers", spark.range(10, 12))
         assert column(layer.read("numbers"), "id") == [0, 1, 2]
+        assert layer.unpublished_folders() == [*commit.folders()]
     assert column(layer.read("numbers"), "id") == [10, 11]
+    assert layer.unpublished_folders() == []
     assert column(opened, "id") == [0, 1, 2]
     assert layer.superseded_folders() == [layer.locate(layer.snapshot(1).table("numbers").parts[0])]
 
@@ -117,11 +119,17 @@ def test_a_keyed_table_follows_a_dictionary_through_upserts_and_folds(spark, lay
         assert len(snapshot.table("pairs").parts) <= 3
 
 
-def test_only_one_run_holds_the_lake(lake):
+def test_a_live_run_keeps_the_lake_beyond_one_lease(lake, short_lease):
     with lake.exclusive_run(), pytest.raises(ConcurrentRunError), lake.exclusive_run():
         pass
-    with lake.exclusive_run(lease=timedelta(seconds=-5)), lake.exclusive_run():
-        pass
+    assert lake.root.glob("locks/*") == []
+
+
+def test_the_lease_of_a_crashed_run_is_waited_out(lake, short_lease):
+    expiry = time.time() + short_lease
+    (lake.root / f"locks/until-{expiry}-crashed/file").write_text("")
+    with lake.exclusive_run():
+        assert time.time() >= expiry
 
 
 def test_staged_tables_lie_in_the_checkpoint_folder_until_their_scope_ends(spark):
