@@ -8,17 +8,19 @@ from pyspark.sql.types import DataType, StructType
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+_STRING_BODY = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 _SURROGATE_PAIR = r"\\uD[89AB][0-9A-F]{2}\\uD[C-F][0-9A-F]{2}"
-
-# Numbers that Spark would print in another form: minus zero, and those that are tiny, huge,
-# longer than a double, written with an exponent or padded with zeros.
-_FRAGILE_NUMBER = r"[:,\[]\s*+(?:-0(?!\.)|-?(?:0\.000|\d{8,}+\.|[\d.]{17}|[\d.]++[eE]|\d++\.\d+0(?!\d)))"
+# From the end of the previous match up to the next number that is not inside a string, as group 1.
+_UP_TO_NUMBER = rf'\G((?:"{_STRING_BODY}"|[^"\d-]++)*+)'
+
+# Spark prints plain numbers as they were written. It rewrites the others: minus zero, and fractions that
+# are tiny, huge, longer than a double, written with an exponent or padded with zeros.
+_PLAIN_NUMBER = r"(?:0|-?[1-9]\d*+|-?(?!0\.000)\d{1,7}+\.(?:\d{0,7}[1-9]|0))"
+_VALUE_END = r"\s*+[,}\]]"
+_FRAGILE_NUMBER = rf"[:,\[]\s*+(?=[-\d][-+.\deE]*+{_VALUE_END})(?!{_PLAIN_NUMBER}{_VALUE_END})"
 _NUMBER_TAG = "number-as-written:"
 
-STRING_TAG = "s"
-
 
 def parse_json(text: Column | str, schema: str) -> Column:
     """`from_json` without its tolerance for single quotes and NaN."""
@@ -49,8 +51,7 @@ def sole_object(text: Column) -> Column:
 
 def shield_numbers(text: Column) -> Column:
     """Turn numbers into tagged strings if parsing would rewrite any; `as_written` undoes it."""
-    up_to_next_number = rf'\G((?:"{_STRING_BODY}"|[^"\d-]++)*+)({_NUMBER})(?!\s*:)'
-    shielded = F.regexp_replace(text, up_to_next_number, f'$1"{_NUMBER_TAG}$2"')
+    shielded = F.regexp_replace(text, rf"{_UP_TO_NUMBER}({_NUMBER})(?!\s*:)", f'$1"{_NUMBER_TAG}$2"')
     return F.when(text.rlike(_FRAGILE_NUMBER), shielded).otherwise(text)
 
 
@@ -83,9 +84,13 @@ def is_json_string(value: Column) -> Column:
     return F.schema_of_variant(value) == "STRING"
 
 
-def tag_strings(text: Column) -> Column:
-    """Put `STRING_TAG` before every key and string, so that "1" still differs from 1 once unquoted."""
-    return F.regexp_replace(text, f'"({_STRING_BODY})"', f'"{STRING_TAG}$1"')
+def skeleton(text: Column) -> Column:
+    """The shape of a text that is exactly one JSON object, else null: its strings emptied, its numbers 1 or 1.1.
+
+    Documents with the same fields and types mostly share a skeleton, so they can be counted by it.
+    """
+    emptied = F.regexp_replace(text, rf'"(?:({_STRING_BODY})(?="\s*:)|{_STRING_BODY})"', '"$1"')
+    return F.regexp_replace(_evaluated_once(emptied, sole_object), rf"{_UP_TO_NUMBER}-?\d++", r"$1\1")
 
 
 def _sole_value(text: Column) -> Column:

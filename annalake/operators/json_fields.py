@@ -3,39 +3,41 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from annalake.functions.json_text import STRING_TAG, parse_json, sole_object, tag_strings
+from annalake.functions.json_text import parse_json, skeleton
 from annalake.operators.columns import spread_single_file, with_columns_once
 
 _MEMBERS = "array<struct<path: string, text: string, open: boolean>>"
 
 
-def with_json_fields(rows: DataFrame, text: str) -> DataFrame:
-    """Replace a text column by `fields`: each distinct `field_path` and `json_type` in it.
+def as_skeletons(rows: DataFrame, text: str) -> DataFrame:
+    """Replace a text column by its `skeleton`, leaving out the rows where it is not exactly one JSON object."""
+    shaped = with_columns_once(spread_single_file(rows), skeleton=skeleton(F.col(text)))
+    return shaped.where(F.isnotnull("skeleton")).drop(text)
+
+
+def with_fields(skeletons: DataFrame) -> DataFrame:
+    """Add `fields`: each distinct `field_path` and `json_type` in a row's skeleton. Best done after grouping.
 
     Paths join keys with '.' and descend through objects, to any depth, but not into arrays. A type is
-    'string', 'integer', 'double', 'boolean', 'null', 'array' or 'object'. Rows whose text is not
-    exactly one JSON object are left out.
+    'string', 'integer', 'double', 'boolean', 'null', 'array' or 'object'.
     """
-    tagged = with_columns_once(spread_single_file(rows), _tagged=tag_strings(F.col(text)))
-    objects = with_columns_once(tagged, _object=sole_object(F.col("_tagged"))).where(F.isnotnull("_object"))
-    whole = F.col("_object")
+    whole = F.col("skeleton")
     # No object is nested deeper than the number of its braces.
     braces = F.octet_length(whole) - F.octet_length(F.replace(whole, F.lit("{")))
     members = F.aggregate(F.array_repeat(F.lit(0), braces - 1), _members(whole, F.lit("")), _descend)
     fields = F.transform(
         members, lambda member: F.struct(member.path.alias("field_path"), _type_of(member.text).alias("json_type"))
     )
-    return with_columns_once(objects, fields=F.array_distinct(fields)).drop(text, "_tagged", "_object")
+    return with_columns_once(skeletons, fields=F.array_distinct(fields))
 
 
-def _members(tagged_object: Column, prefix: Column) -> Column:
+def _members(json_object: Column, prefix: Column) -> Column:
     """The direct members of an object; those that are objects themselves are still `open`."""
 
     def as_member(entry: Column) -> Column:
-        path = F.concat(prefix, F.substr(entry.key, F.lit(len(STRING_TAG) + 1)))
-        return F.struct(path, entry.value, F.coalesce(entry.value.startswith("{"), F.lit(False)))
+        return F.struct(F.concat(prefix, entry.key), entry.value, entry.value.startswith("{").eqNullSafe(True))
 
-    return F.transform(F.map_entries(parse_json(tagged_object, "map<string, string>")), as_member).cast(_MEMBERS)
+    return F.transform(F.map_entries(parse_json(json_object, "map<string, string>")), as_member).cast(_MEMBERS)
 
 
 def _descend(members: Column, _: Column) -> Column:
@@ -53,10 +55,10 @@ def _descend(members: Column, _: Column) -> Column:
 def _type_of(text: Column) -> Column:
     return (
         F.when(text.isNull(), "null")
-        .when(text.startswith(STRING_TAG), "string")
+        .when(text == "", "string")
         .when(text.startswith("{"), "object")
         .when(text.startswith("["), "array")
         .when(text.isin("true", "false"), "boolean")
-        .when(text.rlike(r"\A-?\d+\z"), "integer")
+        .when(text == "1", "integer")
         .otherwise("double")
     )

@@ -4,18 +4,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from annalake.operators.history import is_live
-from annalake.operators.json_fields import with_json_fields
+from annalake.operators.joins import salted_lookup
+from annalake.operators.json_fields import as_skeletons, with_fields
 from annalake.sources.archive import archived_event_lines
 from annalake.sources.events import TEXT_FIELDS, USER_FIELDS, all_user_events, is_user_event, with_update_description
 from annalake.sources.tables import read_bronze
+from annalake.storage.scratch import stage
 
 _SILVER_PATHS = ("address", *USER_FIELDS.values())
 
 
 def union_schema(lines: DataFrame) -> DataFrame:
     """Every field path in the lines that are JSON objects, its merged type, and how often it is there or null."""
-    # Most lines share a few shapes, so they are counted before their fields are spread into rows.
-    shapes = with_json_fields(lines.select("line_text"), "line_text").groupBy("fields").agg(F.count("*").alias("lines"))
+    shapes = with_fields(as_skeletons(lines, "line_text").groupBy("skeleton").agg(F.count("*").alias("lines")))
     # A dotted key can give a line the same path twice, so presence is counted apart from the types.
     present = F.array_distinct(F.transform("fields", lambda field: field.withField("json_type", F.lit("present"))))
     fields = shapes.select("lines", F.inline(F.concat("fields", present)))
@@ -39,16 +40,28 @@ def union_schema(lines: DataFrame) -> DataFrame:
 
 def schema_drift(bronze: DataFrame) -> DataFrame:
     """Each path and type that user documents have had, in how many events, when, and whether silver keeps it."""
-    documents = with_json_fields(bronze.where(is_user_event()).select("uuid", "read_ts", "payload"), "payload")
-    fields = documents.select("uuid", "read_ts", F.inline("fields"))
-    json_type = F.when(F.col("json_type").isin("integer", "double"), "number").otherwise(F.col("json_type"))
+    times = [F.min("first_read_ts").alias("first_read_ts"), F.max("last_read_ts").alias("last_read_ts")]
+    documents = as_skeletons(bronze.where(is_user_event()), "payload").withColumns(
+        {"first_read_ts": F.col("read_ts"), "last_read_ts": F.col("read_ts")}
+    )
+    events = stage(documents.groupBy("uuid", "skeleton").agg(*times))
+    # Events are counted by shape. Only a uuid that came in several shapes has to be followed field by field.
+    ambiguous = events.groupBy("uuid").agg(F.count("*").alias("shapes")).where("shapes > 1")
+    shapes = (
+        salted_lookup(events, ambiguous, ["uuid"], "skeleton")
+        .groupBy("skeleton", F.when(F.isnotnull("shapes"), F.col("uuid")).alias("ambiguous_uuid"))
+        .agg(F.count_if(F.isnull("shapes")).alias("plain_events"), *times)
+    )
+
+    def merge_number_types(field: Column) -> Column:
+        is_number = field.json_type.isin("integer", "double")
+        return F.when(is_number, field.withField("json_type", F.lit("number"))).otherwise(field)
+
     return (
-        fields.groupBy("field_path", json_type.alias("json_type"))
-        .agg(
-            F.count_distinct("uuid").alias("events"),
-            F.min("read_ts").alias("first_read_ts"),
-            F.max("read_ts").alias("last_read_ts"),
-        )
+        with_fields(shapes)
+        .select("*", F.inline(F.array_distinct(F.transform("fields", merge_number_types))))
+        .groupBy("field_path", "json_type")
+        .agg((F.sum("plain_events") + F.count_distinct("ambiguous_uuid")).alias("events"), *times)
         .withColumn("in_silver", F.col("field_path").isin(*_SILVER_PATHS))
     )
 

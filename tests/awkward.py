@@ -38,7 +38,9 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     draw = random.Random(seed)
     events = [_event(draw, number) for number in range(420)]
     redelivered = [
-        change | {"read_timestamp": iso(_time(draw) + timedelta(seconds=7)), **draw.choice([{}, {"object": "users"}])}
+        change
+        | {"read_timestamp": iso(_time(draw) + timedelta(seconds=7))}
+        | draw.choice([{}, {"object": "users"}, {"payload": _document(draw)}, {"source_timestamp": iso(_time(draw))}])
         for change in draw.sample(events, 40)
     ]
     distinct = [_damaged(draw, bronze_row(change)) for change in events + redelivered]

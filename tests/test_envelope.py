@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from annalake.operators.json_fields import with_json_fields
+from annalake.operators.json_fields import as_skeletons, with_fields
 from annalake.sources.envelope import parse_lines
 from annalake.sources.events import event_columns
 from annalake.sources.tables import BRONZE_COLUMNS
@@ -126,5 +126,5 @@ def test_fields_are_those_of_a_recursive_walk(spark, documents):
 
     documents = [*documents, json.loads('{"a":' * 40 + "1" + "}" * 40)]
     texts = spark.createDataFrame(list(enumerate(map(json.dumps, documents))), "number int, text string")
-    found = {row.number: sorted(map(tuple, row.fields)) for row in with_json_fields(texts, "text").collect()}
+    found = {row.number: sorted(map(tuple, row.fields)) for row in with_fields(as_skeletons(texts, "text")).collect()}
     assert found == {number: sorted(set(walk(document))) for number, document in enumerate(documents)}
