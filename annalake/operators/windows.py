@@ -6,36 +6,23 @@ equal size, so a hot key, or a heap of identical rows, covers many slices. Ordin
 inside each slice. Only the keys at the two ends of a slice can continue in another one; for those,
 one summary row each is aggregated and handed to the neighbouring slices to complete the result.
 
-The rows are shuffled once. A row's slice depends only on stored values, so a lost task can be
-computed again, and the result leaves in sort order, one slice per partition.
+The rows are shuffled once, and the result leaves in sort order, one slice per partition.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from annalake.functions.ordering import all_of
-from annalake.operators.columns import with_columns_once
 from annalake.operators.joins import join_null_safe
-from annalake.session import shuffle_partitions
+from annalake.operators.slices import Cuts
 from annalake.storage.scratch import stage_and_measure
 
-MIN_SLICE_ROWS = 200
-MAX_SLICE_ROWS = 4_000_000
-# Bounds the sample behind the cuts, and the summaries that are broadcast: two rows per slice.
-MAX_SLICES = 50_000
-_SAMPLES_PER_SLICE = 100
-_MAX_SAMPLES = 1_000_000
-
 _SLICE = "_slice"
 _ROW_ID = "_row_id"
-_MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 @dataclass(frozen=True)
@@ -115,8 +102,7 @@ class SlicedRows:
     # The same rows for the summaries to read, without the shuffle that `frame` may have been through.
     source: DataFrame
     order: tuple[str, ...]
-    cuts: Column
-    slices: int
+    cuts: Cuts
     shuffled: bool = False
 
     @classmethod
@@ -131,14 +117,14 @@ class SlicedRows:
         else:
             rows, figures = stage_and_measure(rows.withColumn(_ROW_ID, F.monotonically_increasing_id()))
             order, count = [*order, _ROW_ID], figures["rows"]
-        slices = slice_count(rows.sparkSession, count)
-        cuts = _quantiles(rows.select(*order), count, slices)
-        sliced = _with_slice(rows, F.struct(*order), cuts, slices)
-        return cls(sliced, sliced, tuple(order), cuts, slices)
+        cuts = Cuts.sample(rows.select(*order), count)
+        sliced = cuts.assign(rows, _SLICE)
+        return cls(sliced, sliced, tuple(order), cuts)
 
     @property
     def rows(self) -> DataFrame:
-        return self.frame.drop(_SLICE, _ROW_ID)
+        """The result, sorted within its partitions. The windows have done that already, so it costs nothing."""
+        return self.frame.sortWithinPartitions(_SLICE, *self.order).drop(_SLICE, _ROW_ID)
 
     def where(self, condition: Column) -> SlicedRows:
         """Keep some of the rows in their slices. Like `then`, this lets later windows use earlier results."""
@@ -153,7 +139,7 @@ class SlicedRows:
         if tuple(key) != self.order[: len(key)]:
             raise ValueError(f"The key {key} is not a prefix of the sort order {self.order}.")
         inputs = {f"_in_{name}": function.value for name, function in functions.items()}
-        placed = self.frame if self.shuffled else self.frame.repartitionById(self.slices, _SLICE)
+        placed = self.frame if self.shuffled else self.frame.repartitionById(self.cuts.slices, _SLICE)
         window = Window.partitionBy(_SLICE, *key).orderBy(*self.order[len(key) :])
         within = placed.withColumns(inputs).withColumns(
             {name: function.within(f"_in_{name}", window) for name, function in functions.items()}
@@ -164,19 +150,16 @@ class SlicedRows:
         return replace(self, frame=joined.select(*self.frame.columns, *results), shuffled=True)
 
     def _carried(self, inputs: DataFrame, key: Sequence[str], functions: dict[str, WindowFunction]) -> DataFrame:
-        """What each slice needs from the others: a row for each of the keys at its two cuts."""
-
-        def has_key_of(cut: Column) -> Column:
-            return all_of(cut[name].eqNullSafe(F.col(name)) for name in key)
+        """What each slice needs from the others: a row for each of the keys at its two cuts.
 
-        at_a_cut = has_key_of(F.get(self.cuts, F.col(_SLICE) - 1)) | has_key_of(F.get(self.cuts, _SLICE))
+        That is at most twice `MAX_SLICES` rows, few enough to broadcast and for a window without a key.
+        """
         order = F.struct(*self.order[len(key) :])
         summaries = (
-            inputs.where(at_a_cut)
+            inputs.where(self.cuts.may_divide(key))
             .groupBy(_SLICE, *key)
             .agg(*(function.summary(f"_in_{name}", order).alias(name) for name, function in functions.items()))
         )
-        # There are at most two rows per slice, so this window stays small even without a key.
         window = Window.partitionBy(*key).orderBy(_SLICE)
         carried = [function.across(name, window).alias(f"_carried_{name}") for name, function in functions.items()]
         return summaries.select(_SLICE, *key, *carried)
@@ -187,18 +170,6 @@ def with_windows(rows: DataFrame, key: Sequence[str], order: Sequence[str], **fu
     return SlicedRows.sorted_by(rows, [*key, *order]).over(key, **functions).rows
 
 
-def slice_count(spark: SparkSession, rows: int) -> int:
-    """One slice per shuffle partition, unless that would make them tiny or too large for a task."""
-    wanted = min(shuffle_partitions(spark), rows // MIN_SLICE_ROWS)
-    return min(max(1, wanted, math.ceil(rows / MAX_SLICE_ROWS)), MAX_SLICES)
-
-
-def split_evenly(rows: DataFrame, place: Column, count: int) -> DataFrame:
-    """Shuffle `count` rows into consecutive ranges of a `place` from 0 up to `count`, which needs no sample."""
-    slices = slice_count(rows.sparkSession, count)
-    return rows.repartitionById(slices, (place * slices / max(count, 1)).cast("int"))
-
-
 def _before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
@@ -216,29 +187,3 @@ def _over_whole_key(
         across=lambda name, window: combine(name).over(whole(window)),
         merge=lambda in_slice, overall: F.coalesce(overall, in_slice),
     )
-
-
-def _quantiles(sort_keys: DataFrame, count: int, slices: int) -> Column:
-    """A constant, sorted array of `slices - 1` rows. The sample decides only how even the slices are."""
-    cuts = "[]"
-    if slices > 1:
-        fraction = min(1.0, min(slices * _SAMPLES_PER_SLICE, _MAX_SAMPLES) / count)
-        sample = sort_keys.sample(fraction, seed=0).agg(F.sort_array(F.collect_list(F.struct("*"))).alias("sample"))
-        evenly_spaced = F.transform(
-            F.sequence(F.lit(1), F.lit(slices - 1)),
-            lambda number: F.get("sample", (number / slices * F.size("sample")).cast("int")),
-        )
-        cuts = sample.select(F.to_json(evenly_spaced, _MICROSECONDS)).first()[0]
-    return F.sort_array(F.from_json(F.lit(cuts), ArrayType(sort_keys.schema), _MICROSECONDS))
-
-
-def _with_slice(rows: DataFrame, sort_key: Column, cuts: Column, slices: int) -> DataFrame:
-    """Add the number of cuts at or before each row, by a binary search with one projection per step."""
-
-    def advanced(passed: Column, stride: int) -> Column:
-        return F.when(F.get(cuts, passed + (stride - 1)) <= sort_key, passed + stride).otherwise(passed)
-
-    passed = F.lit(0)
-    for power in range((slices - 1).bit_length() - 1, 0, -1):
-        rows, passed = rows.withColumn("_passed", advanced(passed, 1 << power)), F.col("_passed")
-    return with_columns_once(rows, **{_SLICE: advanced(passed, 1)}).drop("_passed")

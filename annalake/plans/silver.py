@@ -13,7 +13,8 @@ from annalake.operators.history import (
     in_table_order,
     with_valid_to_as_text,
 )
-from annalake.operators.windows import SlicedRows, following, split_evenly
+from annalake.operators.slices import split_evenly
+from annalake.operators.windows import SlicedRows, following
 from annalake.sources.events import (
     CONVERSIONS,
     METADATA_FIELDS,
@@ -83,7 +84,7 @@ def rebuild_silver(lake: Lake, key_order: KeyOrder | None = None, strict: bool =
         ordered = in_table_order(events, "_id")
         figures = commit.replace(
             SILVER_TABLE,
-            history_with_surrogate_keys(ordered, "_id").sortWithinPartitions("surrogate_key"),
+            history_with_surrogate_keys(ordered, "_id"),
             measures={f"unconvertible_{name}": F.count_if(f"unconvertible_{name}") for name in CONVERSIONS},
             columns=(*SILVER_COLUMNS, *extra),
         )

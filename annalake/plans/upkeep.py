@@ -15,7 +15,7 @@ from annalake.functions.times import instant
 from annalake.operators.columns import with_columns_once
 from annalake.operators.joins import join_null_safe
 from annalake.operators.picks import first_per, last_per
-from annalake.operators.windows import split_evenly
+from annalake.operators.slices import split_evenly
 from annalake.sources.events import document_id, is_user_event, text_position
 from annalake.sources.tables import BRONZE_COLUMNS
 from annalake.storage.lake import BRONZE_TABLE, Lake, lake_over

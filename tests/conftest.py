@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from annalake.operators import joins, windows
+from annalake.operators import joins, slices
 from annalake.plans import retries
 from annalake.session import build_session
 from annalake.sources.landing import Landing
@@ -26,7 +26,7 @@ def spark():
 def small_tables_behave_like_large_ones():
     """Cut even a handful of rows into slices and salt their keys, so that tests run the code that large tables do."""
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(windows, "MIN_SLICE_ROWS", 1)
+        patch.setattr(slices, "MIN_SLICE_ROWS", 1)
         patch.setattr(joins, "MIN_HOT_ROWS", 3)
         patch.setattr(retries, "PAUSE_SECONDS", 0)
         yield

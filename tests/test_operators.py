@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from annalake.operators import windows
+from annalake.operators import slices
 from annalake.operators.components import connected_components
 from annalake.operators.joins import hot_keys, join_null_safe, salted_lookup
 from annalake.operators.windows import (
@@ -30,7 +30,7 @@ def largest_task_share(rows) -> float:
 @pytest.mark.parametrize("key", [["key"], []])
 @pytest.mark.parametrize("slice_rows", [1000, 45, 7])
 def test_sliced_windows_equal_plain_windows(spark, monkeypatch, key, slice_rows):
-    monkeypatch.setattr(windows, "MAX_SLICE_ROWS", slice_rows)
+    monkeypatch.setattr(slices, "MAX_SLICE_ROWS", slice_rows)
     draw = random.Random(slice_rows)
     keys = [*["hot"] * 12, *[None] * 4, "", *"abcdefghijkl"]
     data = [(draw.choice(keys), step, draw.choice([*[None] * 9, draw.randrange(50)])) for step in range(300)]
