@@ -14,7 +14,7 @@ _MAX_HOT_KEYS = 10_000
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    """An inner or left join on equally named columns in which null matches null."""
+    """An inner, left, semi or anti join on equally named columns in which null matches null."""
     renamed = {name: f"_right_{name}" for name in key}
     same_key = all_of(F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items())
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())

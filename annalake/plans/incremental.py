@@ -7,6 +7,7 @@ the users with new events, and of those only the versions from the earliest new
 
 from collections.abc import Sequence
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from annalake.functions.ordering import differs
 from annalake.functions.times import instant, to_naive_utc
 from annalake.operators.history import validity, with_valid_to_as_text
-from annalake.operators.joins import join_null_safe
+from annalake.operators.joins import hot_keys, salted_lookup
 from annalake.operators.windows import SlicedRows, following, key_min, row_number, with_windows
 from annalake.plans.gold import reference_year, without_personal_data
 from annalake.plans.silver import ATTRIBUTES, VALIDITY_COLUMNS
@@ -151,16 +152,16 @@ def change_feed(bronze: DataFrame, previous_refresh: datetime) -> DataFrame:
 
 def _unsettled_versions(commit: Commit, events: DataFrame) -> DataFrame:
     """The stored versions that new events can move or close: those after them, and the one before."""
-    # The per-user tables are staged so that Spark knows their size: it broadcasts them while they are
-    # small, and otherwise splits the join partitions of a hot user.
-    earliest = stage(events.groupBy("_id").agg(F.min("position").alias("earliest_new")))
     # A version's number never falls, so the superseded rows of the table can be left in here.
+    stored = commit.read(SILVER_VERSIONS.name)
+    joined = partial(salted_lookup, key=["_id"], spread_by="version_no", how="inner", hot=hot_keys(stored, ["_id"]))
+    # The per-user tables are staged so that Spark knows their size, and broadcasts them while they are small.
+    earliest = stage(events.groupBy("_id").agg(F.min("position").alias("earliest_new")))
     last_before = F.max(F.when(F.col("position") < F.col("earliest_new"), F.col("version_no")).otherwise(1))
-    touched = join_null_safe(commit.read(SILVER_VERSIONS.name), earliest, ["_id"], "inner")
-    starts = stage(touched.groupBy("_id").agg(last_before.alias("unsettled_from")))
+    starts = stage(joined(stored, earliest).groupBy("_id").agg(last_before.alias("unsettled_from")))
 
     def unsettled(versions: DataFrame) -> DataFrame:
-        return join_null_safe(versions, starts, ["_id"], "inner").where("version_no >= unsettled_from")
+        return joined(versions, starts).where("version_no >= unsettled_from")
 
     return SILVER_VERSIONS.read(commit, unsettled).select(
         *("_id", "position", "uuid", "version_key", *ATTRIBUTES),

@@ -2,11 +2,10 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from annalake.operators.joins import hot_keys, salted_lookup
 from annalake.operators.repeats import first_seen
 from annalake.operators.windows import running_max, with_windows
 from annalake.sources.tables import BRONZE_COLUMNS
@@ -19,6 +18,7 @@ UNIQUE_TABLE = "unique_events"
 ON_TIME_TABLE = "on_time_events"
 LATE_TABLE = "late_events"
 _PROGRESS_TABLE = "stream_progress"
+_PROGRESS_COLUMNS = ("stream_name", "read_ts", "source_ts")
 
 
 def start_deduplication(events: DataFrame, lake: Lake, every: timedelta | None = None) -> StreamingQuery:
@@ -41,9 +41,9 @@ def start_late_routing(
     """
 
     def route(commit: Commit, batch: DataFrame) -> None:
-        rows = batch.withColumn("is_event", F.lit(True))
-        if _PROGRESS_TABLE in commit.tables:
-            rows = rows.unionByName(commit.read(_PROGRESS_TABLE), allowMissingColumns=True)
+        commit.create(_PROGRESS_TABLE, batch.select(*_PROGRESS_COLUMNS).schema)
+        earlier = commit.read(_PROGRESS_TABLE)
+        rows = batch.withColumn("is_event", F.lit(True)).unionByName(earlier, allowMissingColumns=True)
         # Rows read at the same time are sorted by source time, so they cannot make each other late.
         latest = running_max(F.col("source_ts"))
         marked = with_windows(rows, ["stream_name"], ["read_ts", "source_ts"], high_mark=latest)
@@ -52,30 +52,25 @@ def start_late_routing(
             marked.where("is_event").select(*BRONZE_COLUMNS, "high_mark"),
             F.when(is_late, LATE_TABLE).otherwise(ON_TIME_TABLE),
             {ON_TIME_TABLE: BRONZE_COLUMNS, LATE_TABLE: (*BRONZE_COLUMNS, "high_mark")},
+            measures={"last_read_ts": F.max("read_ts").cast("string")},
         )
-        commit.replace(_PROGRESS_TABLE, _progress(commit, written))
+        if counts["rows"]:
+            seen = written.select(*_PROGRESS_COLUMNS).unionByName(earlier)
+            commit.replace(_PROGRESS_TABLE, _progress(seen, F.lit(counts["last_read_ts"]).cast("timestamp_ntz")))
         for table in (ON_TIME_TABLE, LATE_TABLE):
             commit.record(table, rows_inserted=counts[table])
 
     return start_job("late_routing", events, lake.bronze, route, every)
 
 
-def _progress(commit: Commit, events: DataFrame) -> DataFrame:
-    """Two rows per capture stream that stand for all its events so far: at its last read time, and before.
+def _progress(seen: DataFrame, last_read_ts: Column) -> DataFrame:
+    """Two rows per capture stream that stand for all its events so far: at the last read time, and before.
 
     They are kept apart because the next batch may bring more events with that same read time.
     """
-    seen = events.select("stream_name", "read_ts", "source_ts")
-    if _PROGRESS_TABLE in commit.tables:
-        seen = seen.unionByName(commit.read(_PROGRESS_TABLE))
-    last_reads = seen.groupBy("stream_name").agg(F.max("read_ts").alias("last_read_ts"))
-    per_read = seen.groupBy("stream_name", "read_ts").agg(F.max("source_ts").alias("source_ts"))
-    return (
-        salted_lookup(per_read, last_reads, ["stream_name"], "read_ts", hot=hot_keys(seen, ["stream_name"]))
-        .groupBy("stream_name", F.col("read_ts") == F.col("last_read_ts"))
-        .agg(F.max("read_ts").alias("read_ts"), F.max("source_ts").alias("source_ts"))
-        .select("stream_name", "read_ts", "source_ts")
-    )
+    periods = seen.groupBy("stream_name", F.col("read_ts") == last_read_ts)
+    latest = periods.agg(F.max("read_ts").alias("read_ts"), F.max("source_ts").alias("source_ts"))
+    return latest.select(*_PROGRESS_COLUMNS)
 
 
 def stream_deduplicate_events(spark: SparkSession, data_dir: str) -> DataFrame:

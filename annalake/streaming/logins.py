@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from annalake.operators.joins import salted_lookup
 from annalake.operators.windows import preceding, with_windows
 from annalake.sources.events import user_events
 from annalake.storage.keyed import KeyedTable
@@ -51,7 +52,7 @@ def _match_batch(commit: Commit, batch: DataFrame) -> None:
     # Whole days are swept, so any match that is found is the login's nearest deletion.
     touched, after_deletion = days_around(commit.added(_TIMELINE_TABLE), 1), days_around(recent.where("is_deleted"), 0)
     days = stage(touched.join(after_deletion, ["user_id", "day"], "left_semi"))
-    nearby = recent.join(days, ["user_id", "day"], "left_semi").distinct()
+    nearby = salted_lookup(recent, days, ["user_id", "day"], "_metadata.row_index", "left_semi").distinct()
     # A login sorts before a deletion at the same instant, which therefore does not count.
     deleted_at = preceding(F.when(F.col("is_deleted"), F.col("at")))
     swept = with_windows(nearby, ["user_id"], ["at", "is_deleted"], deleted_at=deleted_at)
