@@ -136,10 +136,9 @@ def queries() -> None:
         print(f"{name}: {inspect.getdoc(function).splitlines()[0]}")
 
 
-_COMMANDS = (
-    *(run, tick, stream, ingest_minute, backfill, merge, rebuild, report, sql),
-    *(deduplicate, compact, retain, erase, log, query, queries),
-)
+_LOADING = (run, tick, stream, ingest_minute, backfill, merge, rebuild)
+_UPKEEP = (deduplicate, compact, retain, erase)
+_READING = (report, sql, log, query, queries)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -147,14 +146,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("annalake").setLevel(logging.INFO)
     given = vars(_parser().parse_args(arguments))
-    command = given["command"]
-    values = {name: given.get(name) for name in inspect.signature(command).parameters}
-    if values:
-        spark = build_session(given["local_cores"])
-        opened = {"spark": lambda session, _: session, "lake": Lake, "landing": Landing}
-        values |= {name: opened[name](spark, values[name]) for name in opened.keys() & values.keys()}
     try:
-        result = command(**values)
+        result = given["command"](**_arguments_of(given["command"], given))
     except (AnalysisException, ConcurrentRunError, DataError, NotFoundError, PermissionError) as error:
         raise SystemExit(f"annalake: {error}") from error
     if result is not None and given["output"]:
@@ -163,11 +156,21 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(given["show"], truncate=False)
 
 
+def _arguments_of(command: Callable, given: dict) -> dict:
+    """The given options that a command takes, with folders opened. Spark is started only if it takes any."""
+    values = {name: given.get(name) for name in inspect.signature(command).parameters}
+    if not values:
+        return values
+    spark = build_session(given["local_cores"])
+    openers = {"spark": lambda session, _: session, "lake": Lake, "landing": Landing}
+    return {name: openers[name](spark, value) if name in openers else value for name, value in values.items()}
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("annalake", description="A change-data-capture lake on Spark.")
     parser.add_argument("--local-cores", type=int, help="run on this machine instead of the configured cluster")
     commands = parser.add_subparsers(required=True, metavar="command")
-    for command in _COMMANDS:
+    for command in _LOADING + _UPKEEP + _READING:
         name, summary = command.__name__.replace("_", "-"), inspect.getdoc(command)
         _add_options(commands.add_parser(name, help=summary, description=summary), command)
     return parser

@@ -6,8 +6,10 @@ the users with new events, and of those only the versions from the earliest new
 """
 
 from collections.abc import Sequence
+from dataclasses import asdict, dataclass, replace
 from datetime import date, datetime
 from functools import partial
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +35,23 @@ _VERSION_COLUMNS = ("_id", "version_no", "version_key", "uuid", *ATTRIBUTES, *VA
 _MUTABLE_COLUMNS = ("version_no", "valid_to", "is_current")
 
 
+@dataclass(frozen=True)
+class _Progress:
+    """How much of bronze the incremental history holds."""
+
+    # The silver version in which the history was last started from nothing.
+    started_in: int = 0
+    # The last bronze version whose rows are all merged.
+    merged: int = 0
+    # A later bronze version that is being merged in batches, and the read time that they have reached.
+    merging: int | None = None
+    read_from: str | None = None
+
+    @classmethod
+    def of(cls, silver: Snapshot) -> Self:
+        return cls(**silver.marks.get(SILVER_VERSIONS.name, {}))
+
+
 def merge_events(commit: Commit, bronze_rows: DataFrame) -> Figures:
     """Place new events, however late, in the stored histories, and write only the versions that change."""
     events = all_user_events(bronze_rows, "position", "uuid", "source_ts", *ATTRIBUTES)
@@ -76,26 +95,26 @@ def merge_batch(lake: Lake, read_before: datetime | None = None) -> Figures | No
     was rewritten since, as by an erasure, the history is built anew.
     """
     with lake.silver.commit() as commit:
-        progress = commit.marks.get(SILVER_VERSIONS.name, {"merged": 0})
-        bronze = lake.bronze.snapshot(progress.get("merging"))
+        progress = _Progress.of(commit)
+        bronze = lake.bronze.snapshot(progress.merging)
         table = bronze.table(BRONZE_TABLE)
-        read_from = datetime.fromisoformat(progress["read_from"]) if "merging" in progress else None
-        read_before = read_before and to_naive_utc(read_before)
-        if table.changed_in <= progress["merged"] or (read_from and read_before and read_before <= read_from):
+        start = progress.read_from and datetime.fromisoformat(progress.read_from)
+        end = read_before and to_naive_utc(read_before)
+        if table.changed_in <= progress.merged or (start and end and end <= start):
             return None
-        if table.rewritten_in > progress["merged"] and not read_from:
+        if table.rewritten_in > progress.merged and not progress.merging:
             commit.drop(SILVER_VERSIONS.name)
-            progress = {"merged": 0, "started_in": commit.version}
-
-        rows = bronze.read(BRONZE_TABLE, [part for part in table.parts if part.version > progress["merged"]])
-        if read_from:
-            rows = rows.where((F.col("read_ts") >= instant(read_from)) | F.isnull("read_ts"))
-        if read_before:
-            rows = rows.where(F.col("read_ts") < instant(read_before))
-            progress = {**progress, "merging": bronze.version, "read_from": read_before.isoformat()}
+            progress = _Progress(started_in=commit.version)
+
+        rows = bronze.read(BRONZE_TABLE, [part for part in table.parts if part.version > progress.merged])
+        if start:
+            rows = rows.where((F.col("read_ts") >= instant(start)) | F.isnull("read_ts"))
+        if end:
+            rows = rows.where(F.col("read_ts") < instant(end))
+            progress = replace(progress, merging=bronze.version, read_from=end.isoformat())
         else:
-            progress = {"merged": bronze.version, "started_in": progress["started_in"]}
-        commit.marks[SILVER_VERSIONS.name] = progress
+            progress = _Progress(progress.started_in, merged=bronze.version)
+        commit.marks[SILVER_VERSIONS.name] = asdict(progress)
         return merge_events(commit, rows)
 
 
@@ -111,7 +130,7 @@ def merge_into_gold(lake: Lake, reference_date: date | None = None) -> Figures |
     """Pass the versions that changed in silver on to gold, without personal data; None if there are none."""
     with lake.gold.commit() as commit:
         silver = lake.silver.snapshot()
-        basis = {"year": reference_year(reference_date), "started_in": silver.marks[SILVER_VERSIONS.name]["started_in"]}
+        basis = {"year": reference_year(reference_date), "started_in": _Progress.of(silver).started_in}
         progress = commit.marks.get(GOLD_VERSIONS.name, {})
         if progress.get("basis") != basis:
             commit.drop(GOLD_VERSIONS.name)
@@ -164,7 +183,7 @@ def _unsettled_versions(commit: Commit, events: DataFrame) -> DataFrame:
         return joined(versions, starts).where("version_no >= unsettled_from")
 
     return SILVER_VERSIONS.read(commit, unsettled).select(
-        *("_id", "position", "uuid", "version_key", *ATTRIBUTES),
+        *(name for name in _VERSION_COLUMNS if name not in ("valid_from", *_MUTABLE_COLUMNS)),
         F.col("valid_from").alias("source_ts"),
         F.struct(*_MUTABLE_COLUMNS).alias("stored"),
     )

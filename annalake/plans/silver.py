@@ -24,6 +24,7 @@ from annalake.sources.events import (
     event_columns,
     text_position,
 )
+from annalake.sources.tables import BRONZE_COLUMNS
 from annalake.storage.lake import BRONZE_TABLE, SILVER_TABLE, Lake, lake_over
 from annalake.storage.layer import Figures
 
@@ -74,9 +75,10 @@ def rebuild_silver(lake: Lake, key_order: KeyOrder | None = None, strict: bool =
         numeric = key_order == KeyOrder.NUMERIC
         extra = ["uuid", *added] if numeric else [*added]
         compared = {"text_position": text_position()} if numeric else {}
+        names = ("position", "source_ts", *ATTRIBUTES, *extra, *compared)
         events = all_user_events(
             bronze.read(BRONZE_TABLE).withColumns(compared),
-            *("position", "source_ts", *ATTRIBUTES, *extra, *compared),
+            *names,
             key_order=key_order,
             fields=USER_FIELDS | added,
             flag_unconvertible=True,
@@ -107,7 +109,7 @@ def add_columns(lake: Lake, paths: Mapping[str, str]) -> Figures:
     """
     with lake.silver.commit() as commit:
         silver = commit.read(SILVER_TABLE)
-        if taken := sorted({*silver.columns, "position", "source_ts"} & paths.keys()):
+        if taken := sorted({*silver.columns, *BRONZE_COLUMNS, "position"} & paths.keys()):
             raise ValueError(f"These column names are taken: {taken}.")
         bronze = lake.bronze.snapshot(commit.marks[BUILT_FROM]).read(BRONZE_TABLE)
         values = user_history(bronze, *paths, key_order=commit.marks[_KEY_ORDER], fields=USER_FIELDS | dict(paths))
@@ -121,10 +123,8 @@ def add_columns(lake: Lake, paths: Mapping[str, str]) -> Figures:
 def rebuild_document_history(lake: Lake) -> None:
     """Replace the type 2 history of every collection in bronze, with documents kept as JSON."""
     with lake.silver.commit() as commit:
-        events = event_columns(
-            lake.bronze.read(BRONZE_TABLE).where(F.isnotnull("object")),
-            *("object", "_id", "position", "uuid", "payload", "is_deleted", "source_ts"),
-        )
+        bronze = lake.bronze.read(BRONZE_TABLE).where(F.isnotnull("object"))
+        events = event_columns(bronze, "object", "_id", "position", "uuid", "payload", "is_deleted", "source_ts")
         history = history_with_version_numbers(events.where(F.isnotnull("_id")), ["object", "_id"])
         columns = ("object", "_id", "version_no", "uuid", "payload", "is_deleted", *VALIDITY_COLUMNS)
         commit.replace(DOCUMENT_HISTORY_TABLE, history, divide_by=F.col("object"), columns=columns)

@@ -1,6 +1,7 @@
 """Rewriting bronze: removing repeats, compacting small appends and applying a retention limit.
 
 Each job publishes a new version of the table in one step, so a failed run leaves the old one.
+Ingestion can go on meanwhile; the rows that it appends are kept as they are.
 """
 
 from datetime import date, datetime
@@ -34,7 +35,7 @@ def deduplicate(lake: Lake) -> DataFrame:
 
     Rows without a uuid cannot be told to be repeats, and all stay.
     """
-    with lake.bronze.commit() as commit:
+    with lake.bronze.rewrite() as commit:
         bronze = commit.read(BRONZE_TABLE)
         once = F.lit(1).cast("long")
         nameless = bronze.where(F.isnull("uuid")).withColumns({"copies": once, "deliveries": once})
@@ -51,13 +52,13 @@ def deduplicate(lake: Lake) -> DataFrame:
 
 def lay_out_by_date(lake: Lake) -> Figures:
     """Compact all of bronze into one part per event date, and publish it only if no row was lost."""
-    with lake.bronze.commit() as commit:
+    with lake.bronze.rewrite() as commit:
         return _rewrite_by_date(commit, list(commit.table(BRONZE_TABLE).parts))
 
 
 def compact_date(lake: Lake, day: date) -> Figures:
     """Rewrite the part of one event date and leave the files of all other dates alone."""
-    with lake.bronze.commit() as commit:
+    with lake.bronze.rewrite() as commit:
         return _rewrite_by_date(commit, commit.division(BRONZE_TABLE, day.isoformat()))
 
 
@@ -82,7 +83,7 @@ def summarise_dates(bronze: DataFrame) -> DataFrame:
 
 def compact_log(lake: Lake, cutoff: datetime) -> Figures:
     """Of each user's events from before the cutoff keep only the last in log order; keep all other rows."""
-    with lake.bronze.commit() as commit:
+    with lake.bronze.rewrite() as commit:
         bronze = commit.read(BRONZE_TABLE)
         before_cutoff = is_user_event() & (F.col("source_ts") < instant(cutoff))
         untouched = bronze.where(F.when(before_cutoff, document_id()).isNull())

@@ -1,11 +1,12 @@
 """Erasing the personal data of deleted users while keeping the shape of their history."""
 
-from datetime import date
+from datetime import date, datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from annalake.defaults import REFERENCE_DATE
+from annalake.functions.times import instant
 from annalake.operators.columns import with_columns_once
 from annalake.operators.joins import salted_lookup
 from annalake.operators.picks import last_per
@@ -27,7 +28,7 @@ def is_erased() -> Column:
 
 def erase_in_bronze(lake: Lake) -> Figures | None:
     """Cut all events of users whose last event is a delete down to their `_id`; None if none are left to erase."""
-    with lake.bronze.commit() as commit:
+    with lake.bronze.rewrite() as commit:
         bronze = commit.read(BRONZE_TABLE)
         events = user_events(bronze.withColumn("erased", is_erased()), "position", "is_deleted", "erased")
         users = last_per(events, ["_id"], "position", rows_erased=F.count_if(~F.col("erased")))
@@ -50,7 +51,7 @@ def erase_in_bronze(lake: Lake) -> Figures | None:
             }
         )
         commit.replace(BRONZE_TABLE, erased, columns=BRONZE_COLUMNS)
-        commit.append(ERASURE_LOG, gone.withColumn("bronze_version", F.lit(commit.version)))
+        commit.append(ERASURE_LOG, gone.withColumn("erased_at", instant(datetime.now(timezone.utc))))
         return commit.record(BRONZE_TABLE, users_erased=figures["rows"], rows_erased=figures["rows_erased"])
 
 

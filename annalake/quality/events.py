@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from annalake.functions.times import seconds_between
 from annalake.operators.picks import first_per
 from annalake.operators.windows import key_count, row_number, with_windows
-from annalake.sources.events import all_user_events, is_user_event
+from annalake.sources.events import CONVERSIONS, all_user_events
 from annalake.sources.tables import BRONZE_COLUMNS, read_bronze
 from annalake.storage.lake import BRONZE_TABLE, Lake, lake_over
 from annalake.storage.layer import Figures
@@ -24,11 +24,8 @@ def validate_events(lake: Lake) -> Figures:
     """Split the distinct user events into a validated table and a quarantine that lists the broken rules."""
     rules = _rules()
     with lake.silver.commit() as commit:
-        events = all_user_events(
-            lake.bronze.read(BRONZE_TABLE).where(is_user_event()).distinct(),
-            *(*BRONZE_COLUMNS, "is_deleted", "birthday", "latitude", "longitude", "email"),
-            flag_unconvertible=True,
-        )
+        distinct = lake.bronze.read(BRONZE_TABLE).distinct()
+        events = all_user_events(distinct, *BRONZE_COLUMNS, *CONVERSIONS, "email", flag_unconvertible=True)
         broken = F.array_compact(F.array(*(F.when(is_broken, rule) for rule, is_broken in rules.items())))
         commit.drop(VALIDATED_TABLE)
         commit.drop(INVALID_TABLE)

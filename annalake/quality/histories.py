@@ -117,11 +117,8 @@ def reconcile(bronze: DataFrame, export: DataFrame) -> DataFrame:
 
 def order_disagreements(bronze: DataFrame) -> DataFrame:
     """The users whose last event is another one when sort keys compare as numbers, and what that changes."""
-    events = user_events(
-        bronze.withColumn("text_position", text_position()),
-        *("position", "text_position", "uuid", "is_deleted", "email_domain", "country"),
-        key_order=KeyOrder.NUMERIC,
-    )
+    names = ("position", "text_position", "uuid", "is_deleted", "email_domain", "country")
+    events = user_events(bronze.withColumn("text_position", text_position()), *names, key_order=KeyOrder.NUMERIC)
     reported = F.struct("is_deleted", "email_domain", "country")
     state = F.struct("uuid", is_live().alias("live"), reported.alias("reported"))
     users = events.groupBy("_id").agg(

@@ -51,6 +51,11 @@ def scratch_lake(spark: SparkSession) -> Lake:
     return Lake(spark, scratch_folder(spark, "lake"))
 
 
+def scratch_layer(spark: SparkSession) -> Layer:
+    """An empty layer that lasts as long as the application."""
+    return Layer(spark, scratch_folder(spark, "layer"))
+
+
 def lake_over(spark: SparkSession, data_dir: str) -> Lake:
     """A scratch lake whose bronze table starts as the `users_cdc` of a data folder, which is never changed."""
     lake = scratch_lake(spark)

@@ -9,8 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from annalake.operators.repeats import first_seen
 from annalake.operators.windows import running_max, with_windows
 from annalake.sources.tables import BRONZE_COLUMNS
-from annalake.storage.lake import Lake, scratch_lake
-from annalake.storage.layer import Commit
+from annalake.storage.lake import scratch_layer
+from annalake.storage.layer import Commit, Layer
 from annalake.streaming.replay import replay
 from annalake.streaming.runner import start_job
 
@@ -21,17 +21,17 @@ _PROGRESS_TABLE = "stream_progress"
 _PROGRESS_COLUMNS = ("stream_name", "read_ts", "source_ts")
 
 
-def start_deduplication(events: DataFrame, lake: Lake, every: timedelta | None = None) -> StreamingQuery:
+def start_deduplication(events: DataFrame, layer: Layer, every: timedelta | None = None) -> StreamingQuery:
     """Append each uuid's first row to a table. There is no watermark, so a repeat is dropped however late it is."""
 
     def append(commit: Commit, batch: DataFrame) -> None:
         commit.record(UNIQUE_TABLE, rows_inserted=commit.append(UNIQUE_TABLE, batch)["rows"])
 
-    return start_job("deduplication", first_seen(events, ["uuid"]), lake.bronze, append, every)
+    return start_job("deduplication", first_seen(events, ["uuid"]), layer, append, every)
 
 
 def start_late_routing(
-    events: DataFrame, lake: Lake, tolerance: timedelta = timedelta(hours=1), every: timedelta | None = None
+    events: DataFrame, layer: Layer, tolerance: timedelta = timedelta(hours=1), every: timedelta | None = None
 ) -> StreamingQuery:
     """Send each event, arriving in order of read time, to the on-time table or to the late one.
 
@@ -60,7 +60,7 @@ def start_late_routing(
         for table in (ON_TIME_TABLE, LATE_TABLE):
             commit.record(table, rows_inserted=counts[table])
 
-    return start_job("late_routing", events, lake.bronze, route, every)
+    return start_job("late_routing", events, layer, route, every)
 
 
 def _progress(seen: DataFrame, last_read_ts: Column) -> DataFrame:
@@ -75,13 +75,13 @@ def _progress(seen: DataFrame, last_read_ts: Column) -> DataFrame:
 
 def stream_deduplicate_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the at-least-once event stream into one that carries each event once, and return what it passed."""
-    lake = scratch_lake(spark)
-    start_deduplication(replay(spark, data_dir, "users_cdc"), lake).awaitTermination()
-    return lake.bronze.read(UNIQUE_TABLE)
+    layer = scratch_layer(spark)
+    start_deduplication(replay(spark, data_dir, "users_cdc"), layer).awaitTermination()
+    return layer.read(UNIQUE_TABLE)
 
 
 def stream_late_event_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Divert events that arrive far behind their stream's progress to a side table, and return them."""
-    lake = scratch_lake(spark)
-    start_late_routing(replay(spark, data_dir, "users_cdc", ordered_by="read_ts"), lake).awaitTermination()
-    return lake.bronze.read(LATE_TABLE).select("uuid", "read_ts", "stream_name", "source_ts", "high_mark")
+    layer = scratch_layer(spark)
+    start_late_routing(replay(spark, data_dir, "users_cdc", ordered_by="read_ts"), layer).awaitTermination()
+    return layer.read(LATE_TABLE).select("uuid", "read_ts", "stream_name", "source_ts", "high_mark")

@@ -15,8 +15,8 @@ from annalake.operators.joins import salted_lookup
 from annalake.operators.windows import preceding, with_windows
 from annalake.sources.events import user_events
 from annalake.storage.keyed import KeyedTable
-from annalake.storage.lake import Lake, scratch_lake
-from annalake.storage.layer import Commit
+from annalake.storage.lake import scratch_layer
+from annalake.storage.layer import Commit, Layer
 from annalake.storage.scratch import stage
 from annalake.streaming.replay import replay
 from annalake.streaming.runner import start_job
@@ -28,7 +28,7 @@ _DAY = timedelta(days=1)
 
 
 def start_logins_after_delete(
-    logins: DataFrame, events: DataFrame, lake: Lake, every: timedelta | None = None
+    logins: DataFrame, events: DataFrame, layer: Layer, every: timedelta | None = None
 ) -> StreamingQuery:
     """Keep the logins that came within a day after a deletion of their user, whichever of the two arrives first."""
     deletions = user_events(events, "source_ts", "is_deleted").where("is_deleted")
@@ -38,7 +38,7 @@ def start_logins_after_delete(
         .where(F.isnotnull("user_id") & F.isnotnull("at"))
         .withColumn("day", F.to_date("at"))
     )
-    return start_job("logins_after_delete", timeline, lake.gold, _match_batch, every)
+    return start_job("logins_after_delete", timeline, layer, _match_batch, every)
 
 
 def _match_batch(commit: Commit, batch: DataFrame) -> None:
@@ -64,8 +64,8 @@ def _match_batch(commit: Commit, batch: DataFrame) -> None:
 
 def stream_logins_after_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match the login stream with the change stream, and return the logins made soon after a deletion."""
-    lake = scratch_lake(spark)
+    layer = scratch_layer(spark)
     logins = replay(spark, data_dir, "user_logins", ["login_id", "user_id", "login_ts"])
     events = replay(spark, data_dir, "users_cdc", ["source_ts", "object", "source_metadata", "payload"])
-    start_logins_after_delete(logins, events, lake).awaitTermination()
-    return MATCHES.read(lake.gold.snapshot())
+    start_logins_after_delete(logins, events, layer).awaitTermination()
+    return MATCHES.read(layer.snapshot())

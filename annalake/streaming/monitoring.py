@@ -13,8 +13,8 @@ from annalake.functions.times import start_of_minute
 from annalake.operators.repeats import first_seen
 from annalake.sources.events import event_columns, user_events
 from annalake.storage.keyed import KeyedTable
-from annalake.storage.lake import Lake, scratch_lake
-from annalake.storage.layer import Commit
+from annalake.storage.lake import scratch_layer
+from annalake.storage.layer import Commit, Layer
 from annalake.streaming.replay import replay
 from annalake.streaming.runner import start_job
 
@@ -24,7 +24,7 @@ BUSY_USERS = KeyedTable("busy_user_alerts", ("_id", "window_start"))
 _COUNTED_CHANGES = {"inserts": "INSERT", "updates": "UPDATE", "deletes": "DELETE"}
 
 
-def start_change_counts(events: DataFrame, lake: Lake, every: timedelta | None = None) -> StreamingQuery:
+def start_change_counts(events: DataFrame, layer: Layer, every: timedelta | None = None) -> StreamingQuery:
     """Keep the number of rows per minute of source time, collection and kind of change."""
     kinds = {name: F.count_if(F.col("change_type") == kind) for name, kind in _COUNTED_CHANGES.items()}
     counts = (
@@ -40,12 +40,12 @@ def start_change_counts(events: DataFrame, lake: Lake, every: timedelta | None =
     def upsert(commit: Commit, changed: DataFrame) -> None:
         commit.record(CHANGE_COUNTS.name, rows_written=CHANGE_COUNTS.upsert(commit, changed)["rows"])
 
-    return start_job("change_counts", counts, lake.gold, upsert, every, "update")
+    return start_job("change_counts", counts, layer, upsert, every, "update")
 
 
 def start_busy_user_alerts(
     events: DataFrame,
-    lake: Lake,
+    layer: Layer,
     min_events: int = 5,
     window: str = "10 minutes",
     slide: str = "5 minutes",
@@ -62,20 +62,20 @@ def start_busy_user_alerts(
     def upsert(commit: Commit, changed: DataFrame) -> None:
         commit.record(BUSY_USERS.name, rows_written=BUSY_USERS.upsert(commit, changed)["rows"])
 
-    return start_job("busy_users", counts.where(F.col("events") >= min_events), lake.gold, upsert, every, "update")
+    return start_job("busy_users", counts.where(F.col("events") >= min_events), layer, upsert, every, "update")
 
 
 def stream_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the change traffic per event-time minute and collection as events arrive, and return the counts."""
-    lake = scratch_lake(spark)
+    layer = scratch_layer(spark)
     events = replay(spark, data_dir, "users_cdc", ["source_ts", "object", "source_metadata"])
-    start_change_counts(events, lake).awaitTermination()
-    return CHANGE_COUNTS.read(lake.gold.snapshot())
+    start_change_counts(events, layer).awaitTermination()
+    return CHANGE_COUNTS.read(layer.snapshot())
 
 
 def stream_busy_user_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert whenever one user's document changes unusually often, and return the alerts."""
-    lake = scratch_lake(spark)
+    layer = scratch_layer(spark)
     events = replay(spark, data_dir, "users_cdc", ["uuid", "source_ts", "object", "payload"])
-    start_busy_user_alerts(events, lake).awaitTermination()
-    return BUSY_USERS.read(lake.gold.snapshot())
+    start_busy_user_alerts(events, layer).awaitTermination()
+    return BUSY_USERS.read(layer.snapshot())

@@ -8,6 +8,7 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from annalake.errors import ConcurrentRunError
 from annalake.session import is_local
 from annalake.storage.layer import Commit, Layer
 
@@ -35,6 +36,7 @@ def start_job(
     After a stop, Spark may deliver the last batch again. The batch's number is committed together with
     what it wrote, so such a batch is recognised and only `afterwards` is repeated. Without `every` the
     job works off the input that is there and ends; started again, it goes on from where it was.
+    Jobs that run side by side need a layer each, such as a subfolder of silver or gold.
     """
     mark = f"{name}_batch"
 
@@ -49,11 +51,18 @@ def start_job(
                 batch.write.format("noop").mode("append").save()
             else:
                 raise RuntimeError(f"The checkpoint of '{name}' is at batch {batch_id}, but the lake at {last_id}.")
+
+    def run_batch(batch: DataFrame, batch_id: int) -> None:
+        try:
+            commit_batch(batch, batch_id)
+        except ConcurrentRunError:
+            # An upkeep job published in between. Nothing of the batch did, so it is applied to the new version.
+            commit_batch(batch, batch_id)
         if afterwards:
             afterwards(batch_id)
 
     trigger = {"processingTime": f"{every.total_seconds()} seconds"} if every else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(commit_batch).outputMode(output_mode).trigger(**trigger)
+    writer = stream.writeStream.foreachBatch(run_batch).outputMode(output_mode).trigger(**trigger)
     with _state_settings(stream.sparkSession):
         return writer.start(checkpointLocation=f"{layer.root}/checkpoints/{name}")
 

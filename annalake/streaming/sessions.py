@@ -15,8 +15,8 @@ from annalake.functions.times import minute_number
 from annalake.operators.joins import salted_lookup
 from annalake.sources.events import user_events
 from annalake.storage.keyed import KeyedTable
-from annalake.storage.lake import Lake, scratch_lake
-from annalake.storage.layer import Commit
+from annalake.storage.lake import scratch_layer
+from annalake.storage.layer import Commit, Layer
 from annalake.storage.scratch import stage, stage_and_measure
 from annalake.streaming.replay import replay
 from annalake.streaming.runner import start_job
@@ -26,7 +26,7 @@ _EDITS_TABLE = "session_edits"
 
 
 def start_edit_sessions(
-    events: DataFrame, lake: Lake, gap_minutes: int = 30, every: timedelta | None = None
+    events: DataFrame, layer: Layer, gap_minutes: int = 30, every: timedelta | None = None
 ) -> StreamingQuery:
     """Keep a table of sessions, which end at a pause of more than `gap_minutes`; late events may merge two."""
 
@@ -65,7 +65,7 @@ def start_edit_sessions(
         commit.record(SESSIONS.name, rows_written=SESSIONS.upsert(commit, changes, delete=F.isnull("events"))["rows"])
 
     dated = user_events(events.where(F.isnotnull("source_ts")), "uuid", "source_ts", "is_deleted")
-    return start_job("edit_sessions", dated, lake.gold, apply, every)
+    return start_job("edit_sessions", dated, layer, apply, every)
 
 
 def _merge_spans(spans: DataFrame, gap_minutes: int) -> DataFrame:
@@ -83,7 +83,7 @@ def _merge_spans(spans: DataFrame, gap_minutes: int) -> DataFrame:
 
 def stream_edit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each user's changes into editing sessions as they stream in, and return the sessions."""
-    lake = scratch_lake(spark)
+    layer = scratch_layer(spark)
     events = replay(spark, data_dir, "users_cdc", ["uuid", "source_ts", "object", "source_metadata", "payload"])
-    start_edit_sessions(events, lake).awaitTermination()
-    return SESSIONS.read(lake.gold.snapshot())
+    start_edit_sessions(events, layer).awaitTermination()
+    return SESSIONS.read(layer.snapshot())

@@ -15,8 +15,8 @@ from annalake.operators.picks import last_per
 from annalake.operators.shares import with_share
 from annalake.sources.events import user_events
 from annalake.storage.keyed import KeyedTable
-from annalake.storage.lake import Lake, scratch_lake
-from annalake.storage.layer import Commit
+from annalake.storage.lake import scratch_layer
+from annalake.storage.layer import Commit, Layer
 from annalake.storage.scratch import stage
 from annalake.streaming.replay import replay
 from annalake.streaming.runner import start_job
@@ -29,7 +29,7 @@ _USER_COLUMNS = ("firstname", "lastname", "email", "phone", "birthday", "gender"
 _EVENT_COLUMNS = ("uuid", "read_ts", "source_ts", "object", "sort_keys", "source_metadata", "payload")
 
 
-def start_current_users(events: DataFrame, lake: Lake, every: timedelta | None = None) -> StreamingQuery:
+def start_current_users(events: DataFrame, layer: Layer, every: timedelta | None = None) -> StreamingQuery:
     """Keep a table with one row per active user, upserting and deleting after every batch."""
     versions = user_events(events, "position", "is_deleted", "uuid", "source_ts", *_USER_COLUMNS)
     latest = last_per(versions, ["_id"], "position").withColumnRenamed("source_ts", "changed_at")
@@ -39,10 +39,10 @@ def start_current_users(events: DataFrame, lake: Lake, every: timedelta | None =
         figures = CURRENT_USERS.upsert(commit, changed, delete=~is_live(), columns=columns)
         commit.record(CURRENT_USERS.name, rows_written=figures["rows"])
 
-    return start_job("current_users", latest, lake.silver, upsert, every, "update")
+    return start_job("current_users", latest, layer, upsert, every, "update")
 
 
-def start_domain_counts(events: DataFrame, lake: Lake, every: timedelta | None = None) -> StreamingQuery:
+def start_domain_counts(events: DataFrame, layer: Layer, every: timedelta | None = None) -> StreamingQuery:
     """Keep the number of active users per e-mail domain, moving a user whenever their latest state changes."""
 
     def entry(side: str, sign: int) -> Column:
@@ -65,18 +65,18 @@ def start_domain_counts(events: DataFrame, lake: Lake, every: timedelta | None =
         commit.record(DOMAIN_COUNTS.name, rows_written=figures["rows"])
 
     versions = user_events(events, "position", "is_deleted", "email_domain")
-    return start_job("domain_counts", versions, lake.gold, apply, every)
+    return start_job("domain_counts", versions, layer, apply, every)
 
 
 def stream_current_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a live table with one row per user from the change stream, and return it."""
-    lake = scratch_lake(spark)
-    start_current_users(replay(spark, data_dir, "users_cdc", _EVENT_COLUMNS), lake).awaitTermination()
-    return CURRENT_USERS.read(lake.silver.snapshot())
+    layer = scratch_layer(spark)
+    start_current_users(replay(spark, data_dir, "users_cdc", _EVENT_COLUMNS), layer).awaitTermination()
+    return CURRENT_USERS.read(layer.snapshot())
 
 
 def stream_domain_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the active users per e-mail domain up to date from the change stream, and return them with shares."""
-    lake = scratch_lake(spark)
-    start_domain_counts(replay(spark, data_dir, "users_cdc", _EVENT_COLUMNS), lake).awaitTermination()
-    return with_share(DOMAIN_COUNTS.read(lake.gold.snapshot()), "number_of_users", "share")
+    layer = scratch_layer(spark)
+    start_domain_counts(replay(spark, data_dir, "users_cdc", _EVENT_COLUMNS), layer).awaitTermination()
+    return with_share(DOMAIN_COUNTS.read(layer.snapshot()), "number_of_users", "share")

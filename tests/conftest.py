@@ -10,6 +10,7 @@ from annalake.session import build_session
 from annalake.sources.landing import Landing
 from annalake.storage import lock
 from annalake.storage.lake import Lake
+from annalake.storage.layer import Layer
 
 pytest.register_assert_rewrite("tests.compare")
 
@@ -43,6 +44,11 @@ def lake(spark, tmp_path):
     return Lake(spark, tmp_path / "lake")
 
 
+@pytest.fixture
+def layer(spark, tmp_path):
+    return Layer(spark, tmp_path / "a layer")
+
+
 @pytest.fixture
 def short_lease(monkeypatch):
     """The seconds that a run waits for the lake's lock in this test."""

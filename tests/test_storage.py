@@ -16,11 +16,6 @@ from annalake.storage.scratch import scratch_scope, stage
 from tests.builders import column
 
 
-@pytest.fixture
-def layer(spark, tmp_path):
-    return Layer(spark, tmp_path / "a layer")
-
-
 def test_a_reader_keeps_the_version_it_opened(spark, layer):
     opened = layer.publish("numbers", spark.range(3))
     with layer.commit() as commit:
@@ -62,6 +57,23 @@ def test_of_rival_commits_exactly_one_wins(spark, layer):
         assert (layer.snapshot().version, [layer.snapshot().marks[f"winner of {version}"]]) == (version, winners)
 
 
+def test_a_rewrite_keeps_rows_appended_meanwhile_but_yields_to_another_rewrite(spark, layer):
+    layer.publish("numbers", spark.range(1, 3))
+    with layer.rewrite() as rewrite:
+        rewrite.replace("numbers", rewrite.read("numbers").select((-F.col("id")).alias("id")))
+        with layer.commit() as commit:
+            commit.append("numbers", spark.range(7, 8))
+            commit.marks["loaded"] = True
+    after = layer.snapshot()
+    assert column(after.read("numbers"), "id") == [-2, -1, 7]
+    assert (after.marks, after.table("numbers").rewritten_in) == ({"loaded": True}, 3)
+
+    with pytest.raises(ConcurrentRunError), layer.rewrite() as rewrite:
+        rewrite.replace("numbers", rewrite.read("numbers"))
+        layer.publish("numbers", spark.range(1))
+    assert column(layer.read("numbers"), "id") == [0]
+
+
 def test_a_new_reader_finds_the_latest_of_many_versions(spark, layer):
     for version in range(1, 20):
         with layer.commit() as commit:

@@ -13,12 +13,24 @@ from annalake.catalog import reference_sql
 from annalake.plans.incremental import GOLD_VERSIONS, freshest_gold
 from annalake.plans.ingest import QUARANTINE_TABLE
 from annalake.plans.reports import top_domain_transitions
+from annalake.plans.upkeep import lay_out_by_date
 from annalake.sources.tables import SCHEMAS
 from annalake.storage.lake import BRONZE_TABLE
 from annalake.storage.layer import Commit
 from annalake.streaming import delivery, ingest, logins, monitoring, sessions, users
 from tests.awkward import awkward_tables
-from tests.builders import arrow_table, at, bronze_row, column, event, fail_times, iso, land, write_tables
+from tests.builders import (
+    append_events,
+    arrow_table,
+    at,
+    bronze_row,
+    column,
+    event,
+    fail_times,
+    iso,
+    land,
+    write_tables,
+)
 from tests.compare import assert_same, rows_of, run_sql
 
 TODAY = date(2026, 2, 5)
@@ -64,66 +76,66 @@ def deliver(feed, monkeypatch):
 
 
 @pytest.mark.parametrize(
-    ("name", "start", "layer", "table"),
+    ("name", "start", "table"),
     [
-        ("stream_change_counts", monitoring.start_change_counts, "gold", monitoring.CHANGE_COUNTS),
-        ("stream_busy_user_alerts", monitoring.start_busy_user_alerts, "gold", monitoring.BUSY_USERS),
-        ("stream_current_users", users.start_current_users, "silver", users.CURRENT_USERS),
-        ("stream_domain_distribution", users.start_domain_counts, "gold", users.DOMAIN_COUNTS),
-        ("stream_edit_sessions", sessions.start_edit_sessions, "gold", sessions.SESSIONS),
+        ("stream_change_counts", monitoring.start_change_counts, monitoring.CHANGE_COUNTS),
+        ("stream_busy_user_alerts", monitoring.start_busy_user_alerts, monitoring.BUSY_USERS),
+        ("stream_current_users", users.start_current_users, users.CURRENT_USERS),
+        ("stream_domain_distribution", users.start_domain_counts, users.DOMAIN_COUNTS),
+        ("stream_edit_sessions", sessions.start_edit_sessions, sessions.SESSIONS),
     ],
     ids=lambda value: value if str(value).startswith("stream") else "",
 )
-def test_a_stored_table_survives_stops(lake, deliver, expected, name, start, layer, table):
-    deliver(lambda stream: start(stream, lake), TABLES["users_cdc"])
-    stored = table.read(lake.layers[layer].snapshot())
+def test_a_stored_table_survives_stops(layer, deliver, expected, name, start, table):
+    deliver(lambda stream: start(stream, layer), TABLES["users_cdc"])
+    stored = table.read(layer.snapshot())
     assert_same(stored, expected(name).select(stored.columns))
 
 
-def test_each_event_passes_once_even_after_a_restart(lake, deliver):
-    deliver(lambda stream: delivery.start_deduplication(stream, lake), TABLES["users_cdc"])
-    passed = lake.bronze.read(delivery.UNIQUE_TABLE)
+def test_each_event_passes_once_even_after_a_restart(layer, deliver):
+    deliver(lambda stream: delivery.start_deduplication(stream, layer), TABLES["users_cdc"])
+    passed = layer.read(delivery.UNIQUE_TABLE)
     assert column(passed, "uuid") == sorted({row["uuid"] for row in TABLES["users_cdc"]})
     assert set(rows_of(passed)) <= set(rows_of(arrow_table("users_cdc", TABLES["users_cdc"])))
 
 
-def test_every_event_is_routed_to_exactly_one_table(lake, deliver, expected):
+def test_every_event_is_routed_to_exactly_one_table(layer, deliver, expected):
     in_read_order = sorted(TABLES["users_cdc"], key=lambda row: row["read_ts"])
-    deliver(lambda stream: delivery.start_late_routing(stream, lake), in_read_order)
-    late, wanted = lake.bronze.read(delivery.LATE_TABLE), expected("stream_late_event_routing")
+    deliver(lambda stream: delivery.start_late_routing(stream, layer), in_read_order)
+    late, wanted = layer.read(delivery.LATE_TABLE), expected("stream_late_event_routing")
     assert_same(late.select(wanted.column_names), wanted)
-    both = lake.bronze.read(delivery.ON_TIME_TABLE).unionByName(late.drop("high_mark"))
+    both = layer.read(delivery.ON_TIME_TABLE).unionByName(late.drop("high_mark"))
     assert_same(both, arrow_table("users_cdc", in_read_order))
 
 
-def test_events_read_at_one_instant_do_not_make_each_other_late_across_batches(lake, feed):
+def test_events_read_at_one_instant_do_not_make_each_other_late_across_batches(layer, feed):
     for read_minute, source_minute in [(500, 100), (501, 400), (501, 50), (501, 39), (502, 339)]:
         feed.add([bronze_row(event("a", source_minute, envelope={"read_timestamp": iso(at(read_minute))}))])
-        delivery.start_late_routing(feed.stream, lake).awaitTermination()
-    late = lake.bronze.read(delivery.LATE_TABLE).select("source_ts", "high_mark")
+        delivery.start_late_routing(feed.stream, layer).awaitTermination()
+    late = layer.read(delivery.LATE_TABLE).select("source_ts", "high_mark")
     assert rows_of(late) == [(at(39), at(100)), (at(339), at(400))]
 
 
-def test_a_late_event_joins_two_sessions(lake, feed):
+def test_a_late_event_joins_two_sessions(layer, feed):
     apart = (90.001, 90.001)
     for minutes, spans in [((0, 60, 90.001), [(0, 0), (60, 60), apart]), ((30,), [(0, 60), apart])]:
         feed.add([bronze_row(event("a", minute)) for minute in minutes])
-        sessions.start_edit_sessions(feed.stream, lake).awaitTermination()
-        stored = sessions.SESSIONS.read(lake.gold.snapshot()).select("session_start", "session_end")
+        sessions.start_edit_sessions(feed.stream, layer).awaitTermination()
+        stored = sessions.SESSIONS.read(layer.snapshot()).select("session_start", "session_end")
         assert sorted(rows_of(stored)) == [(at(start), at(end)) for start, end in spans]
 
 
-def test_logins_match_whichever_side_arrives_first(spark, tmp_path, lake, deliver, expected):
+def test_logins_match_whichever_side_arrives_first(spark, tmp_path, layer, deliver, expected):
     login_feed = Feed(spark, tmp_path, "user_logins")
     shuffled = random.Random(0).sample(TABLES["user_logins"], len(TABLES["user_logins"]))
     portions = iter(shuffled[start::4] for start in range(4))
 
     def start(events):
         login_feed.add(next(portions))
-        return logins.start_logins_after_delete(login_feed.stream, events, lake)
+        return logins.start_logins_after_delete(login_feed.stream, events, layer)
 
     deliver(start, TABLES["users_cdc"])
-    assert_same(logins.MATCHES.read(lake.gold.snapshot()), expected("stream_logins_after_delete"))
+    assert_same(logins.MATCHES.read(layer.snapshot()), expected("stream_logins_after_delete"))
 
 
 def test_each_file_is_ingested_once_however_late_it_lands(lake, landing, landing_root):
@@ -167,3 +179,18 @@ def test_the_streamed_lake_resumes_between_layers_and_skips_empty_batches(lake,
     assert top_domain_transitions(gold).collect() == [("old.example", "new.example", 1)]
     batches = [column(layer.run_log(), "figures.batch_id") for layer in lake.layers.values()]
     assert batches == [["0", "1", "2"], ["0", "1"], ["0", "1"]]
+
+
+def test_a_batch_that_collides_with_a_compaction_is_applied_again(lake, landing, landing_root, monkeypatch):
+    append_lines, compactions = ingest.append_lines, [lambda: lay_out_by_date(lake)]
+
+    def overtaken(commit, lines):
+        while compactions:
+            compactions.pop()()
+        return append_lines(commit, lines)
+
+    monkeypatch.setattr(ingest, "append_lines", overtaken)
+    append_events(lake, event("a", 0))
+    land(landing_root, at(1), event("a", 1))
+    ingest.start_ingest(landing.watch(), lake).awaitTermination()
+    assert column(lake.bronze.read(BRONZE_TABLE), "source_ts") == [at(0), at(1)]
