@@ -33,6 +33,16 @@ def period_states(bronze: DataFrame, period: Column, names: Sequence[str] = (),
     )
 
 
+def domain_movements() -> Column:
+    """Two rows of `email_domain` and `change`: +1 at a live `state`'s domain, -1 at that of a live state `before`."""
+
+    def movement(state: Column, sign: int) -> Column:
+        change = F.when(is_live(state["is_deleted"]), sign).otherwise(0)
+        return F.struct(state["email_domain"].alias("email_domain"), change.alias("change"))
+
+    return F.inline(F.array(movement(F.col("state"), 1), movement(F.col("before"), -1)))
+
+
 def daily_balance(bronze: DataFrame) -> DataFrame:
     """For every calendar day, the users alive at its end and how many were gained and lost since the day before."""
     busy_days = (
@@ -58,14 +68,9 @@ def daily_balance(bronze: DataFrame) -> DataFrame:
 
 def weekly_domains(bronze: DataFrame) -> DataFrame:
     """For every week with an event, the users alive at its end per e-mail domain, and their share."""
-
-    def entry(side: str, change: Column) -> Column:
-        return F.struct(F.col(side)["email_domain"].alias("email_domain"), change.alias("change"))
-
-    entries = F.array(entry("state", F.col("is_live").cast("int")), entry("before", -F.col("was_live").cast("int")))
     changes = (
         period_states(bronze, week_start("source_ts"), ["email_domain"])
-        .select(F.col("period").alias("week_start"), F.inline(entries))
+        .select(F.col("period").alias("week_start"), domain_movements())
         .groupBy("week_start", "email_domain")
         .agg(F.sum("change").alias("change"))
         .transform(stage)

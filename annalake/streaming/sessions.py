@@ -6,6 +6,7 @@ session, so a user is reduced to one span per slot before spans and stored sessi
 """
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,43 +30,39 @@ def start_edit_sessions(
     events: DataFrame, layer: Layer, gap_minutes: int = 30, every: timedelta | None = None
 ) -> StreamingQuery:
     """Keep a table of sessions, which end at a pause of more than `gap_minutes`; late events may merge two."""
+    dated = user_events(events.where(F.isnotnull("source_ts")), "uuid", "source_ts", "is_deleted")
+    edits = dated.withColumn("slot", _slot("source_ts", gap_minutes))
+    return start_job("edit_sessions", edits, layer, partial(_update_sessions, gap_minutes=gap_minutes), every)
 
-    def slot(time: str) -> Column:
-        return F.floor(minute_number(time) / gap_minutes)
 
-    def apply(commit: Commit, batch: DataFrame) -> None:
-        commit.append(_EDITS_TABLE, batch.withColumn("slot", slot("source_ts")).sortWithinPartitions("slot"))
-        spans = stage(
-            commit.added(_EDITS_TABLE)
-            .groupBy("_id", "slot")
-            .agg(F.min("source_ts").alias("session_start"), F.max("source_ts").alias("session_end"))
-            .select("_id", "session_start", "session_end", F.lit(True).alias("is_new"))
-        )
-        if SESSIONS.name in commit.tables:
-            stored = SESSIONS.read_among(commit, spans.select("_id").distinct()).withColumn("is_new", F.lit(False))
-            spans = spans.unionByName(stored.select(*spans.columns))
-        pieces, reach = stage_and_measure(_merge_spans(spans, gap_minutes), first=F.min(slot("merged_start")))
-
-        # Distinct counts cannot be added up, so the edits of the sessions that changed are counted again.
-        slots = pieces.select(
-            "_id", "merged_start", F.explode(F.sequence(slot("session_start"), slot("session_end"))).alias("slot")
-        ).distinct()
-        edits = commit.read(_EDITS_TABLE).where(F.col("slot") >= F.lit(reach["first"]))
-        sessions = (
-            salted_lookup(edits, slots, ["_id", "slot"], "_metadata.row_index", "inner")
-            .groupBy("_id", F.col("merged_start").alias("session_start"))
-            .agg(
-                F.max("source_ts").alias("session_end"),
-                F.count_distinct("uuid").alias("events"),
-                F.bool_or(F.col("is_deleted").eqNullSafe(True)).alias("has_delete"),
-            )
-        )
-        absorbed = pieces.where(~F.col("is_new") & (F.col("session_start") != F.col("merged_start")))
-        changes = sessions.unionByName(absorbed.select(*SESSIONS.key), allowMissingColumns=True)
-        commit.record(SESSIONS.name, rows_written=SESSIONS.upsert(commit, changes, delete=F.isnull("events"))["rows"])
+def _update_sessions(commit: Commit, batch: DataFrame, gap_minutes: int) -> None:
+    commit.append(_EDITS_TABLE, batch.sortWithinPartitions("slot"))
+    first_slot, last_slot = _slot("session_start", gap_minutes), _slot("session_end", gap_minutes)
+    spans, reach = stage_and_measure(_merge_spans(_spans_to_merge(commit), gap_minutes), first=F.min(first_slot))
+
+    slots = spans.select("_id", "merged_start", F.explode(F.sequence(first_slot, last_slot)).alias("slot")).distinct()
+    sessions = _count_edits(commit.read(_EDITS_TABLE).where(F.col("slot") >= F.lit(reach["first"])), slots)
+    absorbed = spans.where(~F.col("is_new") & (F.col("session_start") != F.col("merged_start")))
+    changes = sessions.unionByName(absorbed.select(*SESSIONS.key), allowMissingColumns=True)
+    commit.record(SESSIONS.name, rows_written=SESSIONS.upsert(commit, changes, delete=F.isnull("events"))["rows"])
+
+
+def _slot(time: str, gap_minutes: int) -> Column:
+    return F.floor(minute_number(time) / gap_minutes)
 
-    dated = user_events(events.where(F.isnotnull("source_ts")), "uuid", "source_ts", "is_deleted")
-    return start_job("edit_sessions", dated, layer, apply, every)
+
+def _spans_to_merge(commit: Commit) -> DataFrame:
+    """A span per user and slot of the edits just added, and the stored sessions of those users."""
+    new = stage(
+        commit.added(_EDITS_TABLE)
+        .groupBy("_id", "slot")
+        .agg(F.min("source_ts").alias("session_start"), F.max("source_ts").alias("session_end"))
+        .select("_id", "session_start", "session_end", F.lit(True).alias("is_new"))
+    )
+    if SESSIONS.name not in commit.tables:
+        return new
+    stored = SESSIONS.read_among(commit, new.select("_id").distinct()).withColumn("is_new", F.lit(False))
+    return new.unionByName(stored.select(*new.columns))
 
 
 def _merge_spans(spans: DataFrame, gap_minutes: int) -> DataFrame:
@@ -81,6 +78,19 @@ def _merge_spans(spans: DataFrame, gap_minutes: int) -> DataFrame:
     )
 
 
+def _count_edits(edits: DataFrame, slots: DataFrame) -> DataFrame:
+    """The sessions that cover these slots, counted anew from their edits since distinct counts do not add up."""
+    return (
+        salted_lookup(edits, slots, ["_id", "slot"], "_metadata.row_index", "inner")
+        .groupBy("_id", F.col("merged_start").alias("session_start"))
+        .agg(
+            F.max("source_ts").alias("session_end"),
+            F.count_distinct("uuid").alias("events"),
+            F.bool_or(F.col("is_deleted").eqNullSafe(True)).alias("has_delete"),
+        )
+    )
+
+
 def stream_edit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each user's changes into editing sessions as they stream in, and return the sessions."""
     layer = scratch_layer(spark)

@@ -6,10 +6,11 @@ event is remembered too, so an event that comes late can neither overwrite a new
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from annalake.analytics.trends import domain_movements
 from annalake.operators.history import is_live
 from annalake.operators.picks import last_per
 from annalake.operators.shares import with_share
@@ -44,28 +45,27 @@ def start_current_users(events: DataFrame, layer: Layer, every: timedelta | None
 
 def start_domain_counts(events: DataFrame, layer: Layer, every: timedelta | None = None) -> StreamingQuery:
     """Keep the number of active users per e-mail domain, moving a user whenever their latest state changes."""
-
-    def entry(side: str, sign: int) -> Column:
-        users = F.when(is_live(F.col(side)["is_deleted"]), sign).otherwise(0).cast("long")
-        return F.struct(F.col(side)["email_domain"].alias("email_domain"), users.alias("number_of_users"))
-
-    def apply(commit: Commit, batch: DataFrame) -> None:
-        newest = F.max(F.struct("position", "is_deleted", "email_domain")).alias("state")
-        arrived = stage(batch.groupBy("_id").agg(newest))
-        known = _USER_DOMAINS.matching(commit, arrived).withColumnRenamed("state", "before")
-        is_newer = F.isnull("before") | (F.col("before") < F.col("state"))
-        advanced = stage(arrived.join(known, "_id", "left").where(is_newer))
-        _USER_DOMAINS.upsert(commit, advanced.drop("before"))
-
-        total = F.sum("number_of_users").alias("number_of_users")
-        changes = advanced.select(F.inline(F.array(entry("state", 1), entry("before", -1)))).groupBy("email_domain")
-        changes = stage(changes.agg(total).where(F.col("number_of_users") != 0))
-        counts = changes.unionByName(DOMAIN_COUNTS.matching(commit, changes)).groupBy("email_domain").agg(total)
-        figures = DOMAIN_COUNTS.upsert(commit, counts, delete=F.col("number_of_users") == 0)
-        commit.record(DOMAIN_COUNTS.name, rows_written=figures["rows"])
-
     versions = user_events(events, "position", "is_deleted", "email_domain")
-    return start_job("domain_counts", versions, layer, apply, every)
+    return start_job("domain_counts", versions, layer, _update_domain_counts, every)
+
+
+def _advance_users(commit: Commit, batch: DataFrame) -> DataFrame:
+    """Store the users whose state the batch moves on, and return them with that `state` and the one `before`."""
+    arrived = stage(batch.groupBy("_id").agg(F.max(F.struct("position", "is_deleted", "email_domain")).alias("state")))
+    known = _USER_DOMAINS.matching(commit, arrived).withColumnRenamed("state", "before")
+    is_newer = F.isnull("before") | (F.col("before") < F.col("state"))
+    advanced = stage(arrived.join(known, "_id", "left").where(is_newer))
+    _USER_DOMAINS.upsert(commit, advanced.drop("before"))
+    return advanced
+
+
+def _update_domain_counts(commit: Commit, batch: DataFrame) -> None:
+    total = F.sum("number_of_users").alias("number_of_users")
+    moves = _advance_users(commit, batch).select(domain_movements().alias("email_domain", "number_of_users"))
+    changes = stage(moves.groupBy("email_domain").agg(total).where(F.col("number_of_users") != 0))
+    counts = changes.unionByName(DOMAIN_COUNTS.matching(commit, changes)).groupBy("email_domain").agg(total)
+    figures = DOMAIN_COUNTS.upsert(commit, counts, delete=F.col("number_of_users") == 0)
+    commit.record(DOMAIN_COUNTS.name, rows_written=figures["rows"])
 
 
 def stream_current_users(spark: SparkSession, data_dir: str) -> DataFrame:
