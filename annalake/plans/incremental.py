@@ -56,8 +56,8 @@ def merge_events(commit: Commit, bronze_rows: DataFrame) -> Figures:
     """Place new events, however late, in the stored histories, and write only the versions that change."""
     events = all_user_events(bronze_rows, "position", "uuid", "source_ts", *ATTRIBUTES)
     if SILVER_VERSIONS.name in commit.tables:
-        events = stage(events)
-        events = events.unionByName(_unsettled_versions(commit, events), allowMissingColumns=True)
+        unsettled = _unsettled_versions(commit, all_user_events(bronze_rows, "position"))
+        events = events.unionByName(unsettled, allowMissingColumns=True)
     else:
         nothing = F.lit(None).cast("struct<version_no: long, valid_to: timestamp_ntz, is_current: boolean>")
         events = events.withColumns({"version_key": F.lit(None).cast("string"), "stored": nothing})
