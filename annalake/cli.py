@@ -100,8 +100,9 @@ def deduplicate(lake: Lake) -> None:
 
 
 def compact(lake: Lake) -> None:
-    """Rewrite bronze's small appends into one part per event date."""
+    """Rewrite bronze's small appends into one part per event date, and those of its side tables into one."""
     upkeep.lay_out_by_date(lake)
+    upkeep.merge_parts(lake.bronze, ingest.INGEST_LOG, ingest.QUARANTINE_TABLE)
 
 
 def retain(lake: Lake, cutoff: datetime) -> None:

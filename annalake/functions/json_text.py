@@ -89,7 +89,7 @@ def skeleton(text: Column) -> Column:
 
     Documents with the same fields and types mostly share a skeleton, so they can be counted by it.
     """
-    emptied = F.regexp_replace(text, rf'"(?:({_STRING_BODY})(?="\s*:)|{_STRING_BODY})"', '"$1"')
+    emptied = F.regexp_replace(text, rf'\G([^"]*+)"(?:({_STRING_BODY})(?="\s*:)|{_STRING_BODY})"', '$1"$2"')
     return F.regexp_replace(_evaluated_once(emptied, sole_object), rf"{_UP_TO_NUMBER}-?\d++", r"$1\1")
 
 

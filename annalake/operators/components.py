@@ -21,7 +21,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     components = steps.pop()[0].select("node", F.col("leader").alias("component"))
     for leaders, may_be_hot in reversed(steps):
         above = components.withColumnRenamed("node", "leader")
-        joined = salted_lookup(leaders, above, ["leader"], "node", hot=None if may_be_hot else [])
+        joined = salted_lookup(leaders, above, ["leader"], "node", hot=None if may_be_hot else {})
         components = joined.select("node", F.coalesce("component", "leader").alias("component"))
     return stage(components)
 
@@ -42,7 +42,7 @@ def _contract(edges: DataFrame) -> list[tuple[DataFrame, bool]]:
         )
         has_hub = (figures["largest"] or 0) >= MIN_HOT_ROWS
         steps.append((leaders.drop("degree"), has_hub))
-        hot = hot_keys(edges, ["node"]) if has_hub else []
+        hot = hot_keys(edges, ["node"]) if has_hub else {}
         one_way = edges.where(F.col("node") < F.col("neighbour"))
         from_leaders = salted_lookup(one_way, leaders.select("node", "leader"), ["node"], "neighbour", "inner", hot)
         other_end = leaders.select(F.col("node").alias("neighbour"), F.col("leader").alias("other_leader"))

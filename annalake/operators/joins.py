@@ -1,5 +1,7 @@
 """Joins in which null is a key like any other, and in which one key may hold most of the rows."""
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +13,11 @@ from annalake.session import shuffle_partitions
 # A key with fewer rows is not worth splitting, whatever its share.
 MIN_HOT_ROWS = 1000
 _MAX_HOT_KEYS = 10_000
+# Salts are hashed to tasks, so it takes several per task to load them evenly.
+_SALTS_PER_TASK = 8
+
+# The hashes of hot keys, by the number of salts that they need.
+HotKeys = dict[int, list[int]]
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
@@ -20,12 +27,20 @@ def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: s
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
-def hot_keys(rows: DataFrame, key: Sequence[str]) -> list[int]:
-    """Hashes of the keys that alone would fill more than half an average task, from a fixed-size sketch."""
+def hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys:
+    """The keys that alone would fill more than half an average task, from a fixed-size sketch.
+
+    Salts go by a key's share of the rows, so their total is bounded however many keys are hot.
+    """
     candidates = min(2 * shuffle_partitions(rows.sparkSession), _MAX_HOT_KEYS)
     sketch = F.call_function("approx_top_k", F.xxhash64(*key), F.lit(candidates), F.lit(max(1000, 10 * candidates)))
     frequent, total = rows.agg(sketch, F.count(F.lit(1))).first()
-    return [item for item, count in frequent or [] if count >= max(MIN_HOT_ROWS, total / candidates)]
+    all_salts = _SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)
+    hot = defaultdict(list)
+    for key_hash, count in frequent or []:
+        if count >= max(MIN_HOT_ROWS, total / candidates):
+            hot[2 ** round(math.log2(all_salts * count / total))].append(key_hash)
+    return dict(hot)
 
 
 def salted_lookup(
@@ -34,9 +49,9 @@ def salted_lookup(
     key: Sequence[str],
     spread_by: Column | str,
     how: str = "left",
-    hot: Sequence[int] | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
-    """Join rows to a table with one row per key, spreading each hot key over all tasks.
+    """Join rows to a table with one row per key, spreading each hot key over many tasks.
 
     `spread_by` must vary among the rows of a key; hashing it, and not a random number, sends a row
     to the same task when it is computed again. Unless `hot` is given, `rows` is read twice.
@@ -44,7 +59,7 @@ def salted_lookup(
     hot = hot_keys(rows, key) if hot is None else hot
     if not hot:
         return join_null_safe(rows, lookup, key, how)
-    salts = F.when(F.xxhash64(*key).isin(*hot), 8 * shuffle_partitions(rows.sparkSession)).otherwise(1)
+    salts = F.coalesce(*(F.when(F.xxhash64(*key).isin(hashes), count) for count, hashes in hot.items()), F.lit(1))
     spread = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return join_null_safe(spread, copies, [*key, "_salt"], how).drop("_salt")

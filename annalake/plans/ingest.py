@@ -82,6 +82,7 @@ def backfill(lake: Lake, landing: Landing, start: datetime, end: datetime | None
     """Load each minute from `start` through `end` that has no success in the ingest log; return the rows added.
 
     This is also how ingestion resumes: after a stop, or run twice, it loses and doubles nothing.
+    The present minute is left for a later run, since files are still landing in it.
     """
 
     def attempt(minutes: list[datetime], try_number: int) -> tuple[int, list[datetime]]:
@@ -92,7 +93,8 @@ def backfill(lake: Lake, landing: Landing, start: datetime, end: datetime | None
             figures = _load_minutes(commit, landing, pending[:MINUTES_PER_COMMIT], strict, try_number)
         return (figures["rows_inserted"] if figures else 0), pending[MINUTES_PER_COMMIT:]
 
-    remaining, total = landing.minutes(minute_of(start), end), 0
+    present, total = minute_of(datetime.now(timezone.utc)), 0
+    remaining = [minute for minute in landing.minutes(minute_of(start), end) if minute != present]
     if not remaining:
         log.warning("No folders from %s through %s; nothing to ingest.", start, end or "now")
     while True:

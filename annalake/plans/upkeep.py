@@ -20,7 +20,7 @@ from annalake.operators.slices import split_evenly
 from annalake.sources.events import document_id, is_user_event, text_position
 from annalake.sources.tables import BRONZE_COLUMNS
 from annalake.storage.lake import BRONZE_TABLE, Lake, lake_over
-from annalake.storage.layer import Commit, Figures, Part, Snapshot
+from annalake.storage.layer import Commit, Figures, Layer, Part, Snapshot
 
 
 def distinct_events(bronze: DataFrame) -> DataFrame:
@@ -62,6 +62,14 @@ def compact_date(lake: Lake, day: date) -> Figures:
         return _rewrite_by_date(commit, commit.division(BRONZE_TABLE, day.isoformat()))
 
 
+def merge_parts(layer: Layer, *names: str) -> None:
+    """Rewrite append-only tables, such as the ingest log, that have grown a folder with every run."""
+    with layer.rewrite() as commit:
+        for name in names:
+            if name in commit.tables and len(commit.table(name).parts) > 1:
+                commit.record(name, rows_rewritten=commit.replace(name, commit.read(name).hint("rebalance"))["rows"])
+
+
 def read_date(bronze: Snapshot, day: date | None) -> DataFrame:
     """The rows of one event date, or those without one, skipping the parts of other dates."""
     # Parts without a division hold the undated rows, and whatever was appended after the layout.

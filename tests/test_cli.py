@@ -4,6 +4,7 @@ import pytest
 
 from annalake.catalog import named_queries
 from annalake.cli import main
+from annalake.plans.ingest import INGEST_LOG
 from annalake.storage.lake import BRONZE_TABLE
 from tests.builders import at, event, land
 from tests.compare import rows_of
@@ -39,6 +40,7 @@ def test_upkeep_commands_work_on_a_lake_that_was_loaded_twice(cli, lake, landing
     cli("deduplicate", lake=lake.root)
     cli("compact", lake=lake.root)
     assert lake.bronze.read(BRONZE_TABLE).count() == 2
+    assert [part.rows for part in lake.bronze.snapshot().table(INGEST_LOG).parts] == [2]
     assert cli("erase", lake=lake.root).split() == lake.bronze.superseded_folders()
 
 

@@ -106,6 +106,12 @@ def test_a_very_long_text_is_kept_whole(parse):
     assert row["payload"] == compact(document)
 
 
+def test_a_long_line_that_is_cut_off_has_no_skeleton(spark):
+    line = json.dumps({"notes": '"quoted" ' * 200_000, "size": -12.5})
+    texts = spark.createDataFrame(zip([line, line[:-50]]), "text string")
+    assert as_skeletons(texts, "text").collect() == [('{"notes":"","size":1.1}',)]
+
+
 @_FEW_LARGE_EXAMPLES
 @given(documents=_DOCUMENTS)
 def test_any_document_is_compacted_without_change(parse, documents):

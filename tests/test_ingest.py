@@ -1,6 +1,7 @@
 """Loading landed files into bronze. The events and the broken lines are made up."""
 
 from datetime import datetime, timedelta, timezone
+from types import SimpleNamespace
 
 import pytest
 
@@ -81,6 +82,14 @@ def test_a_backfill_reads_only_event_files_of_real_minutes_in_range(lake, landin
     assert column(lineage(lake), "rows_inserted", "logical_minute") == [1, 1, 0, 1]
 
 
+def test_a_backfill_leaves_the_minute_in_which_files_are_still_landing(lake, landing, landing_root, monkeypatch):
+    for minute in range(2):
+        land(landing_root, at(minute), event("a", minute))
+    monkeypatch.setattr(ingest, "datetime", SimpleNamespace(now=lambda _: at(1.5)))
+    backfill(lake, landing, at(0))
+    assert column(lineage(lake), "logical_minute") == [at(0)]
+
+
 def test_a_failed_load_is_retried_twice_and_leaves_no_rows(lake, landing, landing_root, monkeypatch):
     land(landing_root, at(0), event("a", 0))
     monkeypatch.setattr(ingest, "append_lines", fail_times(ingest.append_lines, 2))

@@ -87,7 +87,7 @@ def test_a_salted_lookup_equals_the_join_and_spreads_hot_keys(spark, how):
     number = F.col("id")
     rows = spark.range(12_000).withColumn("key", F.when(number < 6000, -1).when(number >= 9000, number))
     lookup = rows.where(number % 2 == 0).select("key", F.coalesce("key", F.lit(0)).alias("value")).distinct()
-    assert len(hot_keys(rows, ["key"])) == 2
+    assert {salts: len(keys) for salts, keys in hot_keys(rows, ["key"]).items()} == {16: 1, 8: 1}
 
     salted = salted_lookup(rows, lookup.hint("merge"), ["key"], "id", how)
     assert_same(salted, join_null_safe(rows, lookup, ["key"], how))
