@@ -12,6 +12,8 @@ from annalake.operators.joins import salted_lookup
 from annalake.operators.picks import last_per
 from annalake.plans.incremental import GOLD_VERSIONS, SILVER_VERSIONS, merge_into_gold, merge_into_silver
 from annalake.plans.refresh import refresh
+from annalake.plans.silver import DOCUMENT_HISTORY_TABLE, rebuild_document_history
+from annalake.quality.events import VALIDATED_TABLE, validate_events
 from annalake.sources.events import document_id, is_user_event, user_events
 from annalake.sources.tables import BRONZE_COLUMNS
 from annalake.storage.lake import BRONZE_TABLE, Lake, lake_over
@@ -20,6 +22,13 @@ from annalake.storage.scratch import stage_and_measure
 
 ERASURE_LOG = "erased_users"
 
+# The further silver tables that hold documents, and the jobs that bring each in line with bronze.
+_DERIVED_TABLES = {
+    SILVER_VERSIONS.name: merge_into_silver,
+    DOCUMENT_HISTORY_TABLE: rebuild_document_history,
+    VALIDATED_TABLE: validate_events,
+}
+
 
 def is_erased() -> Column:
     """Whether a bronze row has been erased. Ingestion always fills `raw_json`."""
@@ -56,7 +65,7 @@ def erase_in_bronze(lake: Lake) -> Figures | None:
 
 
 def erase_deleted_users(lake: Lake, reference_date: date | None = None) -> Figures | None:
-    """Erase deleted users in bronze, then rebuild the users' histories in silver and gold without their data.
+    """Erase deleted users in bronze, then rebuild the histories and validated events without their data.
 
     The files of earlier versions stay for the queries that are reading them. The erasure is complete
     once the folders that `Layer.superseded_folders` lists have been expired.
@@ -64,8 +73,9 @@ def erase_deleted_users(lake: Lake, reference_date: date | None = None) -> Figur
     with lake.exclusive_run():
         figures = erase_in_bronze(lake)
         refresh(lake, reference_date)
-        if SILVER_VERSIONS.name in lake.silver.snapshot().tables:
-            merge_into_silver(lake)
+        for table, update in _DERIVED_TABLES.items():
+            if table in lake.silver.snapshot().tables:
+                update(lake)
         if GOLD_VERSIONS.name in lake.gold.snapshot().tables:
             merge_into_gold(lake, reference_date)
     return figures

@@ -64,3 +64,14 @@ def test_a_streamed_lake_answers_questions_too(cli, lake, landing_root):
     land(landing_root, at(0), event("a", 0, email="a@inkwell.example"))
     cli("stream", lake=lake.root, landing=landing_root)
     assert "inkwell.example" in cli("sql", lake=lake.root, question="SELECT * FROM users_without_pii")
+
+
+def test_scheduled_merged_and_retained_events_reach_the_report(cli, lake, landing_root):
+    land(landing_root, at(0), event("a", 0, email="a@old.example"))
+    cli("tick", lake=lake.root, landing=landing_root, minute="2026-02-05T14:00:30+02:00")
+    land(landing_root, at(0), event("a", 1, email="a@new.example"), name="events-late.jsonl")
+    cli("merge", lake=lake.root, landing=landing_root)
+    cli("retain", lake=lake.root, cutoff=at(5))
+    cli("rebuild", lake=lake.root, key_order="numeric")
+    report = cli("report", lake=lake.root)
+    assert "new.example" in report and "old.example" not in report

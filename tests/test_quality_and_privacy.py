@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import functions as F
 
 from annalake.plans.refresh import refresh
+from annalake.plans.silver import rebuild_document_history
 from annalake.privacy.erasure import ERASURE_LOG, erase_deleted_users
 from annalake.privacy.release import RELEASED_TABLE, release_active_users, sample_users, user_history_sample
 from annalake.quality.events import INVALID_TABLE, VALIDATED_TABLE, validate_events
@@ -35,11 +36,20 @@ def test_validation_stores_events_whole_in_one_of_two_tables(spark, lake):
     assert column(lake.silver.read(INVALID_TABLE), "rules") == [["missing_id", "bad_email"]]
 
 
-def test_erased_values_are_in_no_table_and_erasing_again_changes_nothing(lake):
-    def everything_stored() -> str:
-        snapshots = [layer.snapshot() for layer in lake.layers.values()]
-        return str([rows_of(snapshot.read(name)) for snapshot in snapshots for name in snapshot.tables])
+def everything_stored(lake) -> str:
+    snapshots = [layer.snapshot() for layer in lake.layers.values()]
+    return str([rows_of(snapshot.read(name)) for snapshot in snapshots for name in snapshot.tables])
+
+
+def test_erasure_reaches_the_tables_that_copy_whole_documents(lake):
+    append_events(lake, event("gone", 0, lastname="Secret"), event("gone", 1, email="Secret"), event("gone", 2, True))
+    rebuild_document_history(lake)
+    validate_events(lake)
+    erase_deleted_users(lake, TODAY)
+    assert "Secret" not in everything_stored(lake)
 
+
+def test_erased_values_are_in_no_table_and_erasing_again_changes_nothing(lake):
     described = {"update_description": {"updatedFields": {"lastname": "Secret"}}}
     append_events(
         lake,
@@ -49,10 +59,10 @@ def test_erased_values_are_in_no_table_and_erasing_again_changes_nothing(lake):
     )
     refresh(lake, TODAY)
     follow_bronze(lake, TODAY)
-    assert "Secret" in everything_stored()
+    assert "Secret" in everything_stored(lake)
 
     assert erase_deleted_users(lake, TODAY) == {"users_erased": 1, "rows_erased": 2}
-    stored = everything_stored()
+    stored = everything_stored(lake)
     assert "Secret" not in stored and "Returner" in stored
     assert rows_of(lake.bronze.read(ERASURE_LOG).select("_id", "rows_erased")) == [("gone", 2)]
     assert all(layer.superseded_folders() for layer in lake.layers.values())

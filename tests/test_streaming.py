@@ -2,7 +2,7 @@
 
 import os
 import random
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -194,3 +194,18 @@ def test_a_batch_that_collides_with_a_compaction_is_applied_again(lake, landing,
     land(landing_root, at(1), event("a", 1))
     ingest.start_ingest(landing.watch(), lake).awaitTermination()
     assert column(lake.bronze.read(BRONZE_TABLE), "source_ts") == [at(0), at(1)]
+
+
+def test_a_periodic_job_keeps_taking_new_files(lake, landing, landing_root):
+    query = ingest.start_ingest(landing.watch(), lake, every=timedelta(milliseconds=200))
+    try:
+        for minute in range(2):
+            land(landing_root, at(minute), event("a", minute), name="unfinished")
+            written = next(landing_root.rglob("unfinished"))
+            written.rename(written.with_name("events-0.jsonl"))
+            # The first wait may be ended by a batch that had listed the folders just before.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert lake.bronze.read(BRONZE_TABLE).count() == minute + 1
+    finally:
+        query.stop()
