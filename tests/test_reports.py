@@ -75,7 +75,12 @@ def served(spark, tmp_path_factory):
     refresh(lake, TODAY)
     lake.silver.read(SILVER_TABLE).createTempView("private_users")
     lake.silver.read(SILVER_TABLE).createGlobalTempView("shared_users")
+    spark.sql(f"CREATE TABLE listed_users USING parquet LOCATION '{min(lake.silver.snapshot().folders())}'")
+    spark.sql("CREATE VIEW listed_emails AS SELECT email FROM listed_users")
+    spark.sql("CREATE FUNCTION any_email() RETURNS STRING RETURN SELECT max(email) FROM listed_users")
     yield lake
+    for entry in ("FUNCTION any_email", "VIEW listed_emails", "TABLE listed_users"):
+        spark.sql(f"DROP {entry}")
     spark.catalog.dropTempView("private_users")
     spark.catalog.dropGlobalTempView("shared_users")
 
@@ -92,6 +97,9 @@ def test_any_query_over_gold_is_answered(served):
     "question",
     [
         "SELECT * FROM private_users",
+        "SELECT * FROM listed_users AS users_without_pii",
+        "TABLE listed_emails",
+        "SELECT any_email()",
         "SELECT (SELECT max(email) FROM global_temp.shared_users) FROM users_without_pii",
         "SELECT * FROM IDENTIFIER('global_temp' || '.shared_users')",
         "SELECT * FROM parquet.`{silver}`",
