@@ -1,56 +1,117 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
+"""Connected components by randomised contraction (after Bögeholz, Brand and Todor, ICDE 2020).
 
-In each step every node joins the neighbour, or itself, that comes first in a fresh pseudo-random
-order, and the edges are redrawn between these leaders. That shrinks any graph by a constant factor
-on average, so the number of steps grows with the logarithm of a component's size and not with the
-length of its chains.
+In each step every task finds the components of a bounded lot of edges. A node joins whichever node
+comes first, in a fresh pseudo-random order, among those it was found connected to, and the edges are
+redrawn between these leaders. That shrinks any graph by a constant factor on average, so the number of
+steps grows with the logarithm of a component's size and not with the length of its chains.
 """
 
+import math
+from collections.abc import Iterator
+from functools import partial
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from annalake.operators.joins import MIN_HOT_ROWS, hot_keys, salted_lookup
 from annalake.storage.scratch import stage, stage_and_measure
+from annalake.workers import ship_package
+
+EDGES_PER_TASK = 500_000
+
+_ENDS = ("node", "neighbour")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """`node` and `component`, one of its component's nodes, for each end of a two-column edge table."""
-    steps = _contract(edges.toDF("node", "neighbour"))
+    """`node` and `component`, one of its component's nodes, for each end of a two-column edge table.
+
+    Nodes are non-null numbers or strings.
+    """
+    ship_package(edges.sparkSession)
+    steps = _contract(edges.toDF(*_ENDS))
     components = steps.pop()[0].select("node", F.col("leader").alias("component"))
     for leaders, may_be_hot in reversed(steps):
         above = components.withColumnRenamed("node", "leader")
         joined = salted_lookup(leaders, above, ["leader"], "node", hot=None if may_be_hot else {})
-        components = joined.select("node", F.coalesce("component", "leader").alias("component"))
-    return stage(components)
+        components = stage(joined.select("node", F.coalesce("component", "leader").alias("component")))
+    return components
+
+
+def smallest_connected(left: np.ndarray, right: np.ndarray, nodes: int) -> np.ndarray:
+    """For each node from 0 up to `nodes`, the smallest one that the edges `left` to `right` connect it to."""
+    smallest = np.arange(nodes)
+    while len(left):
+        np.minimum.at(smallest, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(further := smallest[smallest], smallest):
+            smallest = further
+        left, right = smallest[left], smallest[right]
+        apart = left != right
+        left, right = left[apart], right[apart]
+    return smallest
 
 
 def _contract(edges: DataFrame) -> list[tuple[DataFrame, bool]]:
-    """The `node` and `leader` table of every step, and whether any of its nodes is a hub."""
-    backwards = F.struct(F.col("neighbour").alias("node"), F.col("node").alias("neighbour"))
-    both_ways = F.inline(F.array(F.struct("node", "neighbour"), backwards))
+    """The `node` and `leader` table of every step, and whether many nodes may have joined one leader."""
     steps = []
     for step in count():
-        edges, figures = stage_and_measure(edges.select(both_ways).distinct())
-        if steps and not figures["rows"]:
-            return steps
-        first = F.least(F.min(_rank("neighbour", step)), _rank("node", step))
-        leaders, figures = stage_and_measure(
-            edges.groupBy("node").agg(first["name"].alias("leader"), F.count("*").alias("degree")),
-            largest=F.max("degree"),
+        edges, figures = stage_and_measure(edges.select(F.least(*_ENDS), F.greatest(*_ENDS)).toDF(*_ENDS).distinct())
+        leaders, found = stage_and_measure(
+            _leaders(edges, figures["rows"], step), degree=F.max("degree"), disputed=F.count_if("disputed")
         )
-        has_hub = (figures["largest"] or 0) >= MIN_HOT_ROWS
-        steps.append((leaders.drop("degree"), has_hub))
-        hot = hot_keys(edges, ["node"]) if has_hub else {}
-        one_way = edges.where(F.col("node") < F.col("neighbour"))
-        from_leaders = salted_lookup(one_way, leaders.select("node", "leader"), ["node"], "neighbour", "inner", hot)
-        other_end = leaders.select(F.col("node").alias("neighbour"), F.col("leader").alias("other_leader"))
-        redrawn = salted_lookup(from_leaders, other_end, ["neighbour"], "node", "inner", hot)
-        edges = redrawn.where(F.col("leader") != F.col("other_leader")).select(
-            F.col("leader").alias("node"), F.col("other_leader").alias("neighbour")
+        leaders = leaders.select("node", "leader")
+        steps.append((leaders, found["rows"] >= MIN_HOT_ROWS))
+        if not found["disputed"]:
+            return steps
+        ends = edges.select(F.explode(F.array(*_ENDS)).alias("end"))
+        hot = hot_keys(ends, ["end"]) if found["degree"] >= MIN_HOT_ROWS else {}
+        from_leaders = salted_lookup(edges, leaders, ["node"], "neighbour", "inner", hot)
+        redrawn = salted_lookup(from_leaders, leaders.toDF("neighbour", "other"), ["neighbour"], "node", "inner", hot)
+        edges = redrawn.where(F.col("leader") != F.col("other")).select("leader", "other").toDF(*_ENDS)
+
+
+def _leaders(edges: DataFrame, rows: int, step: int) -> DataFrame:
+    """Each node's leader and degree, and whether its lots named different leaders."""
+    draws = [F.xxhash64(end, F.lit(str(step))).alias(f"{end}_draw") for end in _ENDS]
+    name_type = edges.schema["node"].dataType.simpleString()
+    named = (
+        edges.select(*_ENDS, *draws)
+        .coalesce(max(1, math.ceil(rows / EDGES_PER_TASK)))
+        .mapInArrow(
+            partial(_leaders_by_lot, size=EDGES_PER_TASK),
+            f"node {name_type}, leader {name_type}, draw long, degree long",
         )
+    )
+    return named.groupBy("node").agg(
+        F.min_by("leader", F.struct("draw", "leader")).alias("leader"),
+        F.sum("degree").alias("degree"),
+        (F.min("leader") != F.max("leader")).alias("disputed"),
+    )
+
+
+def _leaders_by_lot(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    for lot in _lots(batches, size):
+        draws = np.concatenate([lot[f"{end}_draw"].to_numpy() for end in _ENDS])
+        by_draw = np.argsort(draws, kind="stable")
+        # Nodes are numbered as they first appear, so a smaller number means an earlier draw.
+        names = pa.concat_arrays([lot[end].combine_chunks() for end in _ENDS]).take(by_draw).dictionary_encode()
+        numbers, draw_of = np.empty(len(draws), np.int64), np.empty(len(names.dictionary), np.int64)
+        numbers[by_draw] = names.indices.to_numpy()
+        draw_of[numbers] = draws
+        leaders = smallest_connected(*np.split(numbers, 2), len(draw_of))
+        columns = [names.dictionary, names.dictionary.take(leaders), draw_of[leaders], np.bincount(numbers)]
+        yield pa.record_batch(columns, ["node", "leader", "draw", "degree"])
 
 
-def _rank(column: str, step: int) -> Column:
-    return F.struct(F.xxhash64(column, F.lit(str(step))).alias("draw"), F.col(column).alias("name"))
+def _lots(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """The rows in tables of at most `size`."""
+    held = None
+    for batch in batches:
+        held = pa.Table.from_batches([*(held.to_batches() if held else []), batch])
+        while held.num_rows >= size:
+            yield held.slice(0, size)
+            held = held.slice(size)
+    if held:
+        yield held

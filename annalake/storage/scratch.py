@@ -16,15 +16,20 @@ _application_folders: dict[tuple[str, str], OwnFolder] = {}
 _scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
-    """A new folder that lasts until the enclosing `scratch_scope` or the application ends."""
+def application_folder(spark: SparkSession) -> OwnFolder:
+    """The folder that holds this application's scratch data and goes when the application ends."""
     shared = _checkpoint_dir(spark)
     application = (spark.sparkContext.applicationId, shared)
     if application not in _application_folders:
         root = OwnFolder(SharedPath(spark, shared), "annalake")
         root.remove_on_exit()
         _application_folders[application] = root
-    folder = OwnFolder(_application_folders[application], purpose)
+    return _application_folders[application]
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
+    """A new folder that lasts until the enclosing `scratch_scope` or the application ends."""
+    folder = OwnFolder(application_folder(spark), purpose)
     if (made_in_scope := _scope.get()) is not None:
         made_in_scope.append(folder)
     return folder
@@ -65,11 +70,9 @@ def stage(rows: DataFrame) -> DataFrame:
 
 
 def _checkpoint_dir(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
     if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="annalake-"))
-    return context.getCheckpointDir()
+    return tempfile.gettempdir()

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from annalake.operators import slices
+from annalake.operators import components, slices
 from annalake.operators.components import connected_components
 from annalake.operators.joins import hot_keys, join_null_safe, salted_lookup
 from annalake.operators.windows import (
@@ -98,7 +98,9 @@ def test_a_salted_lookup_equals_the_join_and_spreads_hot_keys(spark, how):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
 
 
-def test_components_equal_those_of_a_union_find(spark):
+@pytest.mark.parametrize("edges_per_task", [60, components.EDGES_PER_TASK])
+def test_components_equal_those_of_a_union_find(spark, monkeypatch, edges_per_task):
+    monkeypatch.setattr(components, "EDGES_PER_TASK", edges_per_task)
     draw = random.Random(3)
     chain = [(node, node + 1) for node in range(400)]
     star = [(1000, 1000 + leaf) for leaf in range(1, 300)]
