@@ -159,7 +159,8 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, decode: bool = Fal
     """Add each text's `ids`, as little-endian unsigned 32-bit integers end to end, and their number `n_tokens`.
 
     With `decode`, the same pass also adds the bytes `decoded` from those ids. There are no special tokens.
-    Rows are treated one by one and without a shuffle; a null text is encoded as the empty text.
+    Rows are treated one by one and without a shuffle; a null text is encoded as the empty text. What is a
+    letter or a digit goes by the Unicode version of the `regex` package, which may be newer than another encoder's.
     """
     codec = docs.sparkSession.sparkContext.broadcast(Codec(vocabulary))
 

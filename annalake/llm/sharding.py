@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from annalake.llm.columns import columns_except, spare_name, text_or_empty
+from annalake.llm.columns import text_or_empty
 from annalake.operators.windows import row_number, with_windows
 from annalake.session import shuffle_partitions
 from annalake.storage.scratch import stage, stage_and_measure
@@ -44,14 +44,12 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int, bucket_bytes: i
         raise ValueError("There must be at least one shard, and the seed cannot be negative.")
     spark = docs.sparkSession
     ship_package(spark)
-    records = docs.drop("shard", "slot")
-    draw, bucket = spare_name(records, "draw"), spare_name(records, "bucket")
-    drawn, draws, total_bytes = _with_draws(records, draw, seed, bucket_bytes)
+    drawn, draws, total_bytes = _with_draws(docs.drop("shard", "slot"), seed, bucket_bytes)
     buckets = max(shards, math.ceil(total_bytes / bucket_bytes))
     if buckets > MAX_BUCKETS:
         raise ValueError(f"{total_bytes} bytes need buckets of more than {bucket_bytes} bytes.")
 
-    bucket_of = F.pmod(F.col(draw), buckets).cast("int")
+    bucket_of = F.pmod("draw", buckets).cast("int")
     counted = draws.groupBy(bucket_of.alias("bucket")).count().toArrow()
     counts = np.zeros(buckets + 1, np.int64)
     counts[counted["bucket"].to_numpy() + 1] = counted["count"].to_numpy()
@@ -61,17 +59,16 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int, bucket_bytes: i
     def shuffle_bucket(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
         number = key[0].as_py()
         # Rows arrive in any order, so a task that is run again first has to put them into the same one.
-        settled = np.argsort(rows[draw].to_numpy(), kind="stable")
+        settled = np.argsort(rows["draw"].to_numpy(), kind="stable")
         order = settled[fisher_yates(len(rows), np.random.default_rng([seed, number]))]
         places = bucket_starts.value[number] + np.arange(len(rows))
         shard = places * shards // total
         slot = places - (shard * total + shards - 1) // shards
-        mixed = rows.drop_columns([draw, bucket]).take(order)
-        return mixed.append_column("shard", [shard.astype(np.int32)]).append_column("slot", [slot])
+        return pa.table({"record": rows["record"].take(order), "shard": shard.astype(np.int32), "slot": slot})
 
-    result = StructType([*records.schema.toNullable()]).add("shard", "integer").add("slot", "long")
-    scattered = drawn.withColumn(bucket, bucket_of).repartitionById(min(buckets, shuffle_partitions(spark)), bucket)
-    return scattered.groupBy(bucket).applyInArrow(shuffle_bucket, result)
+    result = StructType([drawn.schema["record"]]).add("shard", "integer").add("slot", "long")
+    scattered = drawn.withColumn("bucket", bucket_of).repartitionById(min(buckets, shuffle_partitions(spark)), "bucket")
+    return scattered.groupBy("bucket").applyInArrow(shuffle_bucket, result).select("record.*", "shard", "slot")
 
 
 def fisher_yates(count: int, generator: np.random.Generator) -> list[int]:
@@ -82,22 +79,21 @@ def fisher_yates(count: int, generator: np.random.Generator) -> list[int]:
     return order
 
 
-def _with_draws(records: DataFrame, name: str, seed: int, bucket_bytes: int) -> tuple[DataFrame, DataFrame, int]:
-    """The records with a pseudo-random number each, these numbers alone, and the bytes of all records.
+def _with_draws(docs: DataFrame, seed: int, bucket_bytes: int) -> tuple[DataFrame, DataFrame, int]:
+    """Each `record` with a pseudo-random `draw`, these draws alone, and the bytes of all records.
 
     Equal records draw the same number. Where they would fill half a bucket between them, each is given
     one of its own; there can be only two such heaps for every bucket.
     """
-    drawn = records.withColumn(name, F.xxhash64(F.lit(str(seed)), "doc_id", "text"))
+    draw = F.xxhash64(F.lit(str(seed)), "doc_id", "text").alias("draw")
     size = (F.octet_length(text_or_empty()).cast("long") + _RECORD_OVERHEAD).alias("size")
-    sizes, figures = stage_and_measure(drawn.select(name, size), size=F.sum("size"))
-    heaps = sizes.groupBy(name).agg(F.count("*").alias("copies"), F.sum("size").alias("size"))
+    sizes, figures = stage_and_measure(docs.select(draw, size), size=F.sum("size"))
+    heaps = sizes.groupBy("draw").agg(F.count("*").alias("copies"), F.sum("size").alias("size"))
     large = heaps.where((F.col("copies") > 1) & (F.col("size") >= bucket_bytes / 2))
-    draws = sizes.select(name)
-    if heaped := [row[0] for row in large.select(name).collect()]:
-        in_heap = F.col(name).isin(heaped)
-        copies = drawn.where(in_heap).select(F.struct(*columns_except(drawn, name)).alias("record"), name)
-        numbered = with_windows(copies, [name], [], copy=row_number())
-        spread = stage(numbered.select("record.*", F.xxhash64(name, "copy").alias(name)))
-        drawn, draws = drawn.where(~in_heap).union(spread), draws.where(~in_heap).union(spread.select(name))
+    drawn, draws = docs.select(F.struct("*").alias("record"), draw), sizes.select("draw")
+    if heaped := [row.draw for row in large.select("draw").collect()]:
+        in_heap = F.col("draw").isin(heaped)
+        numbered = with_windows(drawn.where(in_heap), ["draw"], [], copy=row_number())
+        spread = stage(numbered.select("record", F.xxhash64("draw", "copy").alias("draw")))
+        drawn, draws = drawn.where(~in_heap).union(spread), draws.where(~in_heap).union(spread.select("draw"))
     return drawn, draws, figures["size"] or 0
