@@ -40,7 +40,7 @@ class PivotIndex:
 
 
 def embedding_groups(vectors: DataFrame, min_cosine: float = 0.98, index: PivotIndex = PivotIndex()) -> DataFrame:
-    """Link the rows of `vec_id`, `embedding` and `label` whose labels are equal and whose cosine is `min_cosine` or more.
+    """Link the rows of `vec_id`, `embedding` and `label` that have equal labels and a cosine of `min_cosine` or more.
 
     The result has a row per input row: `vec_id`, `n_links` (other rows linked directly), `component_id` (the
     smallest id reachable by links) and `kept` (whether that is its own). Cosines are taken in double precision.

@@ -56,7 +56,8 @@ def drop_repeated_lines(
     suspects = map_slices(
         spark, text_or_empty(), lambda part: _suspects(part, min_chars, repeats), "array<struct<line:int,key:string>>"
     )
-    drops = _confirmed_drops(stage(docs.select(document_key().alias("document"), F.inline(suspects))), min_documents, keep)
+    suspected_lines = stage(docs.select(document_key().alias("document"), F.inline(suspects)))
+    drops = _confirmed_drops(suspected_lines, min_documents, keep)
     suspected = map_slices(spark, text_or_empty(), any_suspect, "boolean")
     counted = docs.withColumns({"n_lines": n_lines, "n_dropped": F.lit(0).cast("long")})
     return counted.where(~suspected).union(_without_lines(counted.where(suspected), drops))

@@ -73,7 +73,8 @@ class Profile:
 
         def cost_per_rejection(rule: Rule) -> tuple[float, int]:
             newly = len(self.rejections[rule] - rejected)
-            return sum(self.costs[each] for each in with_needs(rule.needs) if each not in computed) / (newly + 0.5), -newly
+            cost = sum(self.costs[measure] for measure in with_needs(rule.needs) if measure not in computed)
+            return cost / (newly + 0.5), -newly
 
         while waiting := [rule for rule in self.rejections if rule not in order]:
             order.append(min(waiting, key=cost_per_rejection))
@@ -124,7 +125,8 @@ def run_cascade(docs: DataFrame, rules: Sequence[Rule], report: Sequence[Measure
         worksheet.rows = worksheet.rows.withColumn(verdict, reason)
     results = {measure.name: worksheet.column(measure) for measure in report}
     results |= {"rejected_by": F.col(verdict), "kept": F.isnull(verdict)}
-    return worksheet.rows.select(*columns_except(docs, *results), *(value.alias(name) for name, value in results.items()))
+    added = (value.alias(name) for name, value in results.items())
+    return worksheet.rows.select(*columns_except(docs, *results), *added)
 
 
 class _Worksheet:

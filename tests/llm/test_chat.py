@@ -55,7 +55,8 @@ def test_hostile_turns_come_back_unchanged_and_hide_no_mark(spark, template):
     for row in found:
         replies = [text for role, text in said[row.conv_id] if role == "assistant"]
         assert row.loss_text == "".join(replies)
-        assert (row.formatted.count(template.begin), row.formatted.count(template.roles["assistant"][0])) == (1, len(replies))
+        assert row.formatted.count(template.begin) == 1
+        assert row.formatted.count(template.roles["assistant"][0]) == len(replies)
 
 
 def test_the_parser_refuses_what_the_grammar_does_not_allow(spark):
@@ -73,7 +74,8 @@ def test_an_ambiguous_template_fails_the_job(spark):
 def test_digests_cover_nulls_ties_repeats_and_long_texts(spark, with_clashing_columns):
     long_text = "<[long</s> " * 50_000
     rows = [
-        *((1, None, "user", "last"), (1, 5, "user", "b"), (1, 5, "user", "<s>"), (1, 5, "user", "'"), (1, 2, None, None)),
+        *((1, None, "user", "last"), (1, 2, None, None)),
+        *((1, 5, "user", "b"), (1, 5, "user", "<s>"), (1, 5, "user", "'")),
         *((2, 0, "assistant", long_text), (2, 0, "assistant", long_text)),
         *((None, 0, "user", "stray"), (None, 1, "assistant", "another")),
     ]

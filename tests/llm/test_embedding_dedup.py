@@ -29,7 +29,7 @@ def test_heaps_chains_and_copies_are_linked_as_by_brute_force_across_pages(spark
     generator = np.random.default_rng(0)
     apart = generator.normal(size=(200, 16))
     heap = apart[0] + generator.normal(scale=0.02, size=(150, 16))
-    chain = np.outer(np.cos(np.arange(12) * 0.15), np.eye(16)[0]) + np.outer(np.sin(np.arange(12) * 0.15), np.eye(16)[1])
+    chain = [[math.cos(0.15 * step), math.sin(0.15 * step), *[0] * 14] for step in range(12)]
     vectors = np.vstack([apart, heap, heap[:5], heap[:5], 3 * apart[:20], chain, at_cosine(generator, apart, 0.979)])
     rows = [(1000 - number, vector.tolist(), int(number % 50 == 7)) for number, vector in enumerate(vectors)]
 

@@ -14,7 +14,9 @@ from tests.llm.corpus import documents, in_any_order, odd_rows, prose
 
 
 def labelled(spark, languages: int, texts: int = 25):
-    rows = [(seed, prose(seed, 20 + 8 * seed, kind), f"l{kind:02}") for kind in range(languages) for seed in range(texts)]
+    rows = [
+        (seed, prose(seed, 20 + 8 * seed, kind), f"l{kind:02}") for kind in range(languages) for seed in range(texts)
+    ]
     return documents(spark, [*rows, (0, None, "l00"), (0, "12 34", "digits"), (0, "unlabelled", None)], "lang string")
 
 
@@ -75,7 +77,9 @@ def test_odd_texts_get_a_language_exactly_if_they_have_a_letter(spark, model):
 @pytest.mark.parametrize(("languages", "prediction"), [(0, ("und", 0.0)), (1, ("l00", 1.0))])
 def test_fewer_than_two_languages_reject_nothing_that_has_a_letter(spark, languages, prediction):
     model = train_language_model(labelled(spark, languages))
-    assert identify_languages(documents(spark, [(1, "word")]), model).collect() == [(1, "word", *prediction, False, True)]
+    assert identify_languages(documents(spark, [(1, "word")]), model).collect() == [
+        (1, "word", *prediction, False, True)
+    ]
 
 
 def test_held_out_documents_are_recognised_and_their_labels_play_no_part(spark, sample_dir, as_data_dir):

@@ -24,7 +24,9 @@ def tokens_with_history(text: str | None, order: int):
 
 class CountedModel:
     def __init__(self, texts: list[str | None], order: int):
-        endings = [gram[start:] for text in texts for gram in tokens_with_history(text, order) for start in range(order)]
+        endings = [
+            gram[start:] for text in texts for gram in tokens_with_history(text, order) for start in range(order)
+        ]
         self.counts, self.contexts = Counter(endings), Counter(gram[:-1] for gram in endings)
         self.vocabulary = sum(len(gram) == 1 for gram in self.counts)
 
@@ -43,7 +45,9 @@ class CountedModel:
 def fitted(monkeypatch):
     """The weights of every model that the test trains."""
     found = []
-    monkeypatch.setattr(lm_scoring, "mixture_weights", lambda *cells: found.append(mixture_weights(*cells)) or found[-1])
+    monkeypatch.setattr(
+        lm_scoring, "mixture_weights", lambda *cells: found.append(mixture_weights(*cells)) or found[-1]
+    )
     return found
 
 

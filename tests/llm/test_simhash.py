@@ -9,7 +9,16 @@ import xxhash
 from annalake.llm.groups import with_smallest_reachable
 from annalake.llm.queries import read_corpus_table, simhash_duplicates
 from annalake.llm.simhash import drop_near_duplicates, fingerprints, hamming_links
-from tests.llm.corpus import ODD_TEXTS, documents, in_any_order, lower_ascii, odd_rows, prose, smallest_reachable, words_of
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    documents,
+    in_any_order,
+    lower_ascii,
+    odd_rows,
+    prose,
+    smallest_reachable,
+    words_of,
+)
 
 
 def fingerprint(text: str | None, size: int = 3) -> int:
