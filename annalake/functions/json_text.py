@@ -19,7 +19,6 @@ _UP_TO_NUMBER = rf'\G((?:"{_STRING_BODY}"|[^"\d-]++)*+)'
 _PLAIN_NUMBER = r"(?:0|-?[1-9]\d*+|-?(?!0\.000)\d{1,7}+\.(?:\d{0,7}[1-9]|0))"
 _VALUE_END = r"\s*+[,}\]]"
 _FRAGILE_NUMBER = rf"[:,\[]\s*+(?=[-\d][-+.\deE]*+{_VALUE_END})(?!{_PLAIN_NUMBER}{_VALUE_END})"
-_NUMBER_TAG = "number-as-written:"
 
 
 def parse_json(text: Column | str, schema: str) -> Column:
@@ -49,28 +48,35 @@ def sole_object(text: Column) -> Column:
     return F.when(text.rlike(r"\A\s*\{"), _sole_value(text))
 
 
-def shield_numbers(text: Column) -> Column:
-    """Turn numbers into tagged strings if parsing would rewrite any; `as_written` undoes it."""
-    shielded = F.regexp_replace(text, rf"{_UP_TO_NUMBER}({_NUMBER})(?!\s*:)", f'$1"{_NUMBER_TAG}$2"')
-    return F.when(text.rlike(_FRAGILE_NUMBER), shielded).otherwise(text)
+def number_tag(text: Column) -> Column:
+    """The mark for shielding a text's numbers, or null if parsing would rewrite none of them.
 
+    It is made of the text's digest, so nothing that the text itself says can be mistaken for it.
+    """
+    return F.when(text.rlike(_FRAGILE_NUMBER), F.concat(F.lit("#"), F.md5(text), F.lit("#")))
+
+
+def shield_numbers(text: Column, tag: Column) -> Column:
+    """Turn all numbers into strings between two tags, if there is a tag; `as_written` undoes it."""
+    tagged = F.concat(F.lit('$1"'), tag, F.lit("$2"), tag, F.lit('"'))
+    return F.coalesce(F.regexp_replace(text, rf"{_UP_TO_NUMBER}({_NUMBER})(?!\s*:)", tagged), text)
 
-def unshield_scalar(value: Column) -> Column:
+
+def unshield_scalar(value: Column, tag: Column) -> Column:
     """The text of a single value that was read from shielded JSON."""
-    return F.replace(value, F.lit(_NUMBER_TAG))
+    return F.coalesce(F.replace(_unquote_numbers(value, tag), tag), value)
 
 
-def as_written(printed: Column) -> Column:
+def as_written(printed: Column, tag: Column) -> Column:
     """Restore, in JSON printed by Spark, the shielded numbers and the emoji that it escapes."""
 
     def unescape(piece: Column) -> Column:
         character = F.decode(F.unhex(F.replace(piece, F.lit("\\u"))), "UTF-16BE")
         return F.when(piece.rlike(_SURROGATE_PAIR), character).otherwise(piece)
 
-    unshielded = F.regexp_replace(printed, rf'(?<!\\)"{_NUMBER_TAG}({_NUMBER})"(?!:)', "$1")
+    unshielded = F.coalesce(_unquote_numbers(printed, tag), printed)
     pieces = F.regexp_extract_all(unshielded, F.lit(rf"{_SURROGATE_PAIR}|\\.|[^\\]+"), 0)
-    needs_work = printed.contains(_NUMBER_TAG) | printed.contains("\\uD")
-    return F.when(needs_work, F.array_join(F.transform(pieces, unescape), "")).otherwise(printed)
+    return F.when(printed.contains("\\uD"), F.array_join(F.transform(pieces, unescape), "")).otherwise(unshielded)
 
 
 def quoted_member(compact_object: Column, name: str) -> Column:
@@ -93,6 +99,10 @@ def skeleton(text: Column) -> Column:
     return F.regexp_replace(_evaluated_once(emptied, sole_object), rf"{_UP_TO_NUMBER}-?\d++", r"$1\1")
 
 
+def _unquote_numbers(printed: Column, tag: Column) -> Column:
+    return F.replace(F.replace(printed, F.concat(F.lit('"'), tag)), F.concat(tag, F.lit('"')))
+
+
 def _sole_value(text: Column) -> Column:
     """The value of a text that is exactly one JSON value, else null.
 

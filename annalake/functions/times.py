@@ -5,7 +5,10 @@ from datetime import datetime, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_ISO_DATE_TIME = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d([.,]\d+)?)?(Z|[+-]\d\d(:?\d\d)?)?\z"
+_ISO_DATE_TIME = (
+    r"\A(?!0000)(\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d([.,]\d+)?)?|\d{8}T\d{4}(\d\d([.,]\d+)?)?)(Z|[+-]\d\d(:?\d\d)?)?\z"
+)
+_BASIC_DATE_TIME = r"\A(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)"
 _EPOCH = datetime(1970, 1, 1)
 
 
@@ -20,8 +23,9 @@ def instant(moment: datetime) -> Column:
 
 
 def parse_iso_timestamp(text: Column) -> Column:
-    """An extended-format ISO-8601 date-time as UTC, or null. A time without a zone counts as UTC."""
-    with_seconds = F.regexp_replace(text, r"(T\d\d:\d\d)(?!:)", "$1:00")
+    """An ISO-8601 calendar date and time, extended or basic, as UTC, or null. A time without a zone counts as UTC."""
+    extended = F.regexp_replace(text, _BASIC_DATE_TIME, "$1-$2-$3T$4:$5:")
+    with_seconds = F.regexp_replace(extended, r"(T\d\d:\d\d):?+(?!\d)", "$1:00")
     with_zone = F.regexp_replace(F.replace(with_seconds, F.lit(","), F.lit(".")), r"(T[\d:.]++)\z", "$1Z")
     micros = F.unix_micros(with_zone.try_cast("timestamp_ltz"))
     return F.when(text.rlike(_ISO_DATE_TIME), F.timestamp_add("MICROSECOND", micros, instant(_EPOCH)))

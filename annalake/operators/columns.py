@@ -11,13 +11,3 @@ def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
     the same JSON again. It does not look through a generator, here one that yields a single row.
     """
     return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
-
-
-def spread_single_file(rows: DataFrame) -> DataFrame:
-    """Deal the rows out to all cores if they come from one file, whose row group would be one task's work.
-
-    Tables of several files are left as they are, so this never shuffles a large table.
-    """
-    if rows.isStreaming or len(rows._jdf.inputFiles()) != 1:
-        return rows
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)

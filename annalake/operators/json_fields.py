@@ -4,14 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from annalake.functions.json_text import parse_json, skeleton
-from annalake.operators.columns import spread_single_file, with_columns_once
+from annalake.operators.columns import with_columns_once
 
 _MEMBERS = "array<struct<path: string, text: string, open: boolean>>"
 
 
 def as_skeletons(rows: DataFrame, text: str) -> DataFrame:
     """Replace a text column by its `skeleton`, leaving out the rows where it is not exactly one JSON object."""
-    shaped = with_columns_once(spread_single_file(rows), skeleton=skeleton(F.col(text)))
+    shaped = with_columns_once(rows, skeleton=skeleton(F.col(text)))
     return shaped.where(F.isnotnull("skeleton")).drop(text)
 
 

@@ -3,11 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from annalake.functions.json_text import number_tag, shield_numbers, unshield_scalar
+from annalake.operators.columns import with_columns_once
 from annalake.operators.history import is_live
 from annalake.operators.joins import salted_lookup
 from annalake.operators.json_fields import as_skeletons, with_fields
 from annalake.sources.archive import archived_event_lines
-from annalake.sources.events import TEXT_FIELDS, USER_FIELDS, all_user_events, is_user_event, with_update_description
+from annalake.sources.events import USER_FIELDS, all_user_events, event_columns, is_user_event, with_update_description
 from annalake.sources.tables import read_bronze
 from annalake.storage.scratch import stage
 
@@ -82,10 +84,14 @@ def described_updates(bronze: DataFrame) -> DataFrame:
 
 
 def field_profile(bronze: DataFrame) -> DataFrame:
-    """Nulls, lengths, distinct values and the most frequent value of each text field of live documents."""
-    events = all_user_events(bronze, "is_deleted", *TEXT_FIELDS, as_text=TEXT_FIELDS).where(is_live())
-    names = ["_id", *TEXT_FIELDS]
-    counts = events.unpivot([], names, "field", "value").groupBy("field", "value").agg(F.count("*").alias("rows"))
+    """Nulls, lengths, distinct values and the most frequent value of each field of live documents, as written."""
+    names, tag = list(USER_FIELDS), F.col("tag")
+    tagged = with_columns_once(bronze.where(is_user_event()), tag=number_tag(F.col("payload")))
+    shielded = with_columns_once(tagged, shielded=shield_numbers(F.col("payload"), tag))
+    documents = shielded.withColumn("payload", F.col("shielded"))
+    events = event_columns(documents, "is_deleted", "tag", *names, as_text=names)
+    values = events.where(is_live()).select(*(unshield_scalar(F.col(name), tag).alias(name) for name in names))
+    counts = values.unpivot([], names, "field", "value").groupBy("field", "value").agg(F.count("*").alias("rows"))
     every_field = bronze.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(names)).alias("field"))
     filled = F.isnotnull("value")
 

@@ -2,13 +2,15 @@ WITH fields AS (
     SELECT
         unnest([
             '_id', 'firstname', 'lastname', 'email', 'phone', 'birthday', 'gender', 'website', 'image',
-            'street', 'city', 'zipcode', 'country'
-        ]) AS field
+            'address.street', 'address.city', 'address.zipcode', 'address.country',
+            'address.latitude', 'address.longitude'
+        ]) AS path,
+        replace(path, 'address.', '') AS field
 ),
 cells AS (
     SELECT
         field,
-        document ->> (if(field IN ('street', 'city', 'zipcode', 'country'), '$.address.', '$.') || field) AS text,
+        document ->> ('$.' || path) AS text,
         count(*) AS n
     FROM user_rows, fields
     WHERE live

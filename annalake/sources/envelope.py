@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from annalake.functions.json_text import (
     as_written,
+    number_tag,
     parse_json,
     quoted_member,
     shield_numbers,
@@ -12,7 +13,7 @@ from annalake.functions.json_text import (
     unshield_scalar,
 )
 from annalake.functions.times import parse_iso_timestamp
-from annalake.operators.columns import spread_single_file, with_columns_once
+from annalake.operators.columns import with_columns_once
 from annalake.sources.tables import BRONZE_COLUMNS
 
 # The members of an event. All are declared as strings: nothing is inferred from a batch, and
@@ -34,7 +35,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     A line is accepted if it is one JSON object whose two timestamps are each valid, null or absent.
     The JSON columns are compact and keep the source's key order and numbers, with text unescaped.
     """
-    objects = with_columns_once(spread_single_file(lines), _shielded=shield_numbers(F.col("line_text")))
+    text, tag = F.col("line_text"), F.col("_tag")
+    objects = with_columns_once(lines, _tag=number_tag(text))
+    objects = with_columns_once(objects, _shielded=shield_numbers(text, tag))
     objects = with_columns_once(objects, _object=sole_object(F.col("_shielded")))
     events = with_columns_once(objects, _event=parse_json("_object", ENVELOPE_SCHEMA))
 
@@ -42,8 +45,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     members = [F.coalesce(quoted_member(whole, name), event[name]) for name in _JSON_MEMBERS]
     events = with_columns_once(
         events,
-        _json=F.transform(F.array(*members, whole), as_written),
-        **{name: unshield_scalar(event[name]) for name in _TEXT_MEMBERS},
+        _json=F.transform(F.array(*members, whole), lambda printed: as_written(printed, tag)),
+        **{name: unshield_scalar(event[name], tag) for name in _TEXT_MEMBERS},
         **{column: parse_iso_timestamp(event[name]) for name, column in _TIME_MEMBERS.items()},
     )
 

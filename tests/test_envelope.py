@@ -82,6 +82,16 @@ def test_numbers_stay_as_they_were_written(parse):
     assert (row["uuid"], row["payload"]) == ("1.50", payload)
 
 
+@pytest.mark.parametrize("number", ["1", "1.10"])
+def test_text_that_looks_like_a_shielded_number_stays_text(parse, number):
+    tag = f"#{'0' * 32}#"
+    for text in ("number-as-written:7", f"{tag}7{tag}"):
+        line = f'{{"uuid":"{text}","object":{{"n":{number}}},"payload":{{"notes":"{text}","n":{number}}}}}'
+        (row,) = parse(line)
+        assert (row["uuid"], row["object"], row["raw_json"]) == (text, f'{{"n":{number}}}', line)
+        assert row["payload"] == f'{{"notes":"{text}","n":{number}}}'
+
+
 def test_a_member_that_is_a_string_keeps_its_quotes(parse):
     (row,) = parse('{"payload": "{\\"_id\\": \\"a\\"}", "sort_keys": {"sort_keys": "inner"}}')
     assert (row["payload"], row["sort_keys"]) == ('"{\\"_id\\": \\"a\\"}"', '{"sort_keys":"inner"}')

@@ -70,11 +70,15 @@ def test_iso_timestamps_become_utc(check):
         "2026-02-05T16:38:15.863935Z": datetime(2026, 2, 5, 16, 38, 15, 863935),
         "2026-02-05T00:30:00+02:00": datetime(2026, 2, 4, 22, 30),
         "2026-02-05T00:30:00,5-0130": datetime(2026, 2, 5, 2, 0, 0, 500000),
+        "20260205T161000Z": datetime(2026, 2, 5, 16, 10),
+        "20260205T1610+0130": datetime(2026, 2, 5, 14, 40),
+        "20260205T161059,25": datetime(2026, 2, 5, 16, 10, 59, 250000),
         "2026-02-05T16:38Z": datetime(2026, 2, 5, 16, 38),
         "2026-02-05T16:38:15.123456789Z": datetime(2026, 2, 5, 16, 38, 15, 123456),
         "2026-03-08T02:30:00": datetime(2026, 3, 8, 2, 30),
     }
     junk = ["2026-02-30T00:00:00Z", "2026-02-05T25:00:00Z", "2026-02-05", "2026-02-05T10:00:00 UTC", "now", ""]
+    junk += ["20260230T161000Z", "20260205T16:10:00Z", "2026-02-05T161000Z", "20260205T16100Z", "20260205"]
     check(parse_iso_timestamp, {**valid, **dict.fromkeys(junk)})
 
 
