@@ -13,8 +13,8 @@ from annalake.storage.scratch import stage
 FORECAST_TABLE = "event_volume_forecast"
 
 _HOURS_PER_WEEK = 168
-# A week with less than this share of the median week's events was not captured in full.
-_FULL_WEEK_SHARE = 0.5
+# How much a week counts in the fit, beside the week after it. The last two then outweigh all others, but not one.
+_FADING = 0.6
 
 
 def hourly_volume(bronze: DataFrame, cutoff: datetime) -> DataFrame:
@@ -29,27 +29,29 @@ def hourly_volume(bronze: DataFrame, cutoff: datetime) -> DataFrame:
 def forecast_week(volume: DataFrame, cutoff: datetime) -> DataFrame:
     """Each hour of week 0 with its actual events, the forecast, and the events a week earlier.
 
-    The forecast extends a straight line through the earlier weeks' totals, and spreads the result over
-    the hours as those weeks' events were spread. `volume` has one row per hour, so it is always small.
+    The forecast extends a straight line through the totals of all earlier weeks, and spreads the result over
+    the hours as those weeks' events were spread. Slope and level are medians in which recent weeks count most,
+    so one odd week does not move the line and a lasting change does. `volume` has one row per hour.
     """
     totals = volume.where(F.col("week") < 0).groupBy("week").agg(F.sum("events").alias("total"))
-    typical = F.percentile("total", 0.5, F.col("total")).over(Window.partitionBy())
-    full_weeks = totals.withColumn("typical", typical).where(F.col("total") >= _FULL_WEEK_SHARE * F.col("typical"))
-    expected_total = F.greatest(F.coalesce(F.regr_intercept("total", "week"), F.avg("total")), F.lit(0.0))
-    scale = full_weeks.agg(F.try_divide(expected_total, F.sum("total"))).scalar()
+    in_time, weight = Window.orderBy("week"), F.ceil(1e9 * F.pow(_FADING, -F.col("week")))
+    rise = (F.col("total") - F.lag("total").over(in_time)) / (F.col("week") - F.lag("week").over(in_time))
+    slope = F.coalesce(F.percentile("rise", 0.5, weight).over(Window.partitionBy()), F.lit(0.0))
+    extended = totals.withColumn("rise", rise).withColumn("level", F.col("total") - slope * F.col("week"))
+    expected_total = F.greatest(F.percentile("level", 0.5, weight), F.lit(0.0))
+    scale = extended.agg(F.try_divide(expected_total, F.sum("total"))).scalar()
 
     def events_where(condition: Column) -> Column:
         return F.coalesce(F.sum(F.when(condition, F.col("events"))), F.lit(0))
 
     every_hour = volume.sparkSession.range(_HOURS_PER_WEEK, numPartitions=1).toDF("hour")
     hours = (
-        volume.join(full_weeks, "week", "left")
-        .unionByName(every_hour, allowMissingColumns=True)
+        volume.unionByName(every_hour, allowMissingColumns=True)
         .groupBy("hour")
         .agg(
             events_where(F.col("week") == 0).alias("actual_events"),
             events_where(F.col("week") == -1).alias("week_earlier_events"),
-            events_where(F.isnotnull("total")).alias("learned_events"),
+            events_where(F.col("week") < 0).alias("learned_events"),
         )
     )
     return hours.select(

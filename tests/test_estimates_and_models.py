@@ -154,3 +154,10 @@ def test_the_forecast_extends_the_trend_and_ignores_stray_weeks_and_the_future(s
     for known in (bronze, bronze.where(F.col("source_ts") < instant(at(0)))):
         forecast = volume.forecast_week(volume.hourly_volume(known, at(0)), at(0))
         assert column(forecast, "predicted_events", "hour_start") == pytest.approx([16, *[0] * 167])
+
+
+@pytest.mark.parametrize(("totals", "forecast"), [([100] * 6 + [20, 20], 20), ([100] * 5 + [3, 100, 100], 100)])
+def test_the_forecast_learns_a_lasting_fall_but_not_one_odd_week(spark, totals, forecast):
+    weeks = [(week, 0, total) for week, total in enumerate(totals, -len(totals))]
+    hours = volume.forecast_week(spark.createDataFrame(weeks, ["week", "hour", "events"]), at(0))
+    assert sum(column(hours, "predicted_events")) == pytest.approx(forecast)
