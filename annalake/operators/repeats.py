@@ -1,23 +1,24 @@
 """Dropping repeated rows from a stream."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def first_seen(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     """The first row of each key in a stream, for however long it runs.
 
     Streaming `dropDuplicates` has no partial step, so a heap of copies would all be shuffled to one
-    task. Copies that share an Arrow batch are therefore dropped before the shuffle.
+    task. Copies that share an Arrow batch are therefore dropped first; only the keys leave the JVM for that.
     """
-    names = list(key)
 
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbered = pa.table(batch.select(names)).append_column("_row", pa.array(range(len(batch)), pa.int32()))
-            firsts = numbered.group_by(names, use_threads=False).aggregate([("_row", "min")])
-            yield batch.take(firsts["_row_min"].combine_chunks())
+    @F.arrow_udf("boolean")
+    def is_first_in_batch(keys: pa.Array) -> pa.Array:
+        rows, table = np.arange(len(keys)), pa.Table.from_struct_array(keys)
+        groups = table.append_column("_row", [rows]).group_by(table.column_names, use_threads=False)
+        return pa.array(np.isin(rows, groups.aggregate([("_row", "min")])["_row_min"]))
 
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates(names)
+    return stream.where(is_first_in_batch(F.struct(*key))).dropDuplicates(list(key))

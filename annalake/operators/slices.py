@@ -10,7 +10,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -56,12 +56,10 @@ class Cuts:
         if slices == 1:
             return cls(sort_keys.schema)
         fraction = min(1.0, min(slices * _SAMPLES_PER_SLICE, _MAX_SAMPLES) / count)
-        sample = sort_keys.sample(fraction, seed=0).agg(F.sort_array(F.collect_list(F.struct("*"))).alias("sample"))
-        evenly_spaced = F.transform(
-            F.sequence(F.lit(1), F.lit(slices - 1)),
-            lambda number: F.to_json(F.get("sample", (number / slices * F.size("sample")).cast("int")), _MICROSECONDS),
-        )
-        cuts = sample.select(F.explode(F.array_compact(evenly_spaced)).alias("json"))
+        sample = sort_keys.sample(fraction, seed=0).select(F.struct("*").alias("key"))
+        tiles = sample.withColumn("tile", F.ntile(slices).over(Window.orderBy("key")))
+        firsts = tiles.where(F.col("tile") > 1).groupBy("tile").agg(F.min("key").alias("key"))
+        cuts = firsts.sortWithinPartitions("tile").select(F.to_json("key", _MICROSECONDS).alias("json"))
         read_back = cuts.withColumn("cut", F.from_json("json", sort_keys.schema, _MICROSECONDS))
         hashes = [F.xxhash64(*(f"cut.{name}" for name in names[:length])) for length in range(1, len(names) + 1)]
         return cls(sort_keys.schema, *zip(*read_back.select("json", F.array(*hashes)).collect()))
