@@ -99,4 +99,4 @@ def report_email_address_changers(spark: SparkSession, data_dir: str) -> DataFra
 
 def country_net_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count users' moves into and out of each country, with the main origin of arrivals."""
-    return net_migration(gold_of(read_bronze(spark, data_dir)))
+    return net_migration(gold_of(spark, data_dir))

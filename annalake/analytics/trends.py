@@ -166,4 +166,4 @@ def signup_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def active_user_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count active users for every combination of country, age group and domain, with all subtotals."""
-    return user_cube(gold_of(read_bronze(spark, data_dir)))
+    return user_cube(gold_of(spark, data_dir))

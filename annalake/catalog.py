@@ -27,14 +27,17 @@ def reference_sql() -> dict[str, str]:
     """For each query with an exact result, plain DuckDB SQL over the input tables that states it.
 
     A query's SQL lies in the `sql` folder beside its code, and may use the views in `sources/sql`.
-    Those read `users_cdc`, unless the file has a line `-- bronze: <query>` that says otherwise.
+    Those read `users_cdc` and the event files, unless the file has a line `-- bronze: <query>` or
+    `-- files: <condition>` that says otherwise.
     """
     root = resources.files("annalake")
     landing, events = ((root / f"sources/sql/{name}.sql").read_text("utf-8").strip() for name in ("landing", "events"))
 
     def complete(statement: str) -> str:
         bronze = re.search(r"^-- bronze: (.+)$", statement, re.MULTILINE)
-        views = [landing, f"bronze AS ({bronze[1] if bronze else 'FROM users_cdc'})", events]
+        chosen = re.search(r"^-- files: (.+)$", statement, re.MULTILINE)
+        lines = landing.replace("FROM event_lines", f"FROM archived_lines WHERE {chosen[1]}") if chosen else landing
+        views = [lines, f"bronze AS ({bronze[1] if bronze else 'FROM users_cdc'})", events]
         return "WITH\n{}\nSELECT * FROM (\n{})".format(",\n".join(views), statement)
 
     files = [file for package in _PACKAGES for file in (root / package / "sql").iterdir()]

@@ -11,17 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from annalake.catalog import named_queries
 from annalake.errors import ConcurrentRunError, DataError, NotFoundError
-from annalake.plans import ingest, refresh, upkeep
-from annalake.plans.gold import rebuild_gold
+from annalake.plans import ingest, refresh, schedule, upkeep
+from annalake.plans.gold import expose_gold, rebuild_gold
 from annalake.plans.incremental import freshest_gold
 from annalake.plans.reports import DEFAULT_PROVIDER, user_report
 from annalake.plans.serving import ask_gold
 from annalake.plans.silver import rebuild_silver
+from annalake.privacy.dossiers import dossier_of
 from annalake.privacy.erasure import erase_deleted_users
+from annalake.privacy.release import audit_gold
 from annalake.session import build_session
 from annalake.sources.events import KeyOrder
 from annalake.sources.landing import Landing
-from annalake.storage.lake import Lake
+from annalake.storage.lake import BRONZE_TABLE, Lake
 from annalake.streaming.ingest import start_lake
 
 # A command takes the options that its function has parameters for; those without a default are required.
@@ -31,6 +33,12 @@ _OPTIONS = {
     "start": {"type": datetime.fromisoformat, "help": "first minute to ingest, such as 2026-02-05T16:20"},
     "end": {"type": datetime.fromisoformat, "help": "last minute to ingest"},
     "minute": {"type": datetime.fromisoformat, "help": "an instant in the minute to ingest"},
+    "now": {"type": datetime.fromisoformat, "help": "the instant of the tick (default: the present)"},
+    "pattern": {"help": "files below the landing root, with * for any part of a name, such as 'replays/*.jsonl'"},
+    "group": {"help": "the dataset group to note in the lineage"},
+    "owner": {"help": "the owner to note in the lineage"},
+    "view": {"help": "a name in Spark's catalog, such as reports.users_without_pii"},
+    "person": {"help": "the id of a person"},
     "cutoff": {"type": datetime.fromisoformat, "help": "events from before this instant count as old"},
     "reference_date": {"type": date.fromisoformat, "help": "the date that ages refer to (default: today)"},
     "provider": {"help": f"the e-mail domain that the report singles out (default: {DEFAULT_PROVIDER})"},
@@ -50,9 +58,17 @@ def run(
     return refresh.run_lake(lake, landing, start, reference_date, provider)
 
 
-def tick(lake: Lake, landing: Landing, minute: datetime, reference_date: date | None = None) -> None:
-    """One run of the minutely schedule: ingest a minute and, if it had events, rebuild silver and gold."""
-    refresh.run_minute(lake, landing, minute, reference_date)
+def tick(
+    lake: Lake,
+    landing: Landing,
+    start: datetime,
+    now: datetime | None = None,
+    reference_date: date | None = None,
+    group: str | None = None,
+    owner: str | None = None,
+) -> None:
+    """One run of the minutely schedule: ingest all ended minutes and, after new events, rebuild silver and gold."""
+    schedule.tick(lake, landing, start, now, reference_date, group, owner)
 
 
 def stream(lake: Lake, landing: Landing, reference_date: date | None = None, every: float | None = None) -> None:
@@ -65,6 +81,11 @@ def ingest_minute(lake: Lake, landing: Landing, minute: datetime, strict: bool =
     ingest.ingest_minute(lake, landing, minute, strict)
 
 
+def ingest_pattern(lake: Lake, landing: Landing, pattern: str, strict: bool = False) -> None:
+    """Append the files that match a pattern to bronze, wherever they lie and even if they were loaded before."""
+    ingest.ingest_pattern(lake, landing, pattern, strict)
+
+
 def backfill(lake: Lake, landing: Landing, start: datetime, end: datetime | None = None, strict: bool = False) -> None:
     """Append the minutes that have not been loaded yet to bronze."""
     ingest.backfill(lake, landing, start, end, strict)
@@ -84,6 +105,26 @@ def rebuild(
         rebuild_gold(lake, reference_date)
 
 
+def expose(lake: Lake, view: str) -> None:
+    """Give the rebuilt gold table a fixed name in Spark's catalog, which every later rebuild keeps up to date."""
+    expose_gold(lake, view)
+
+
+def audit(lake: Lake) -> DataFrame:
+    """Check the columns of the published gold table, and list the events that leak personal data into it."""
+    return audit_gold(lake.gold, lake.bronze.read(BRONZE_TABLE))
+
+
+def dossier(lake: Lake, person: str) -> DataFrame:
+    """Give all published records about one person, in order."""
+    return dossier_of(lake, person)
+
+
+def lineage(lake: Lake) -> DataFrame:
+    """Show what every tick of the schedule loaded and rebuilt, latest first."""
+    return lake.lineage.read(schedule.LINEAGE_TABLE).orderBy("tick_at", "dataset", "glob", ascending=False)
+
+
 def report(lake: Lake, provider: str = DEFAULT_PROVIDER) -> DataFrame:
     """Give the user report from the published gold table."""
     return user_report(freshest_gold(lake.gold.snapshot()), provider)
@@ -100,9 +141,10 @@ def deduplicate(lake: Lake) -> None:
 
 
 def compact(lake: Lake) -> None:
-    """Rewrite bronze's small appends into one part per event date, and those of its side tables into one."""
+    """Rewrite bronze's new appends into a part per event date, and those of the logs and the quarantine into one."""
     upkeep.lay_out_by_date(lake)
     upkeep.merge_parts(lake.bronze, ingest.INGEST_LOG, ingest.QUARANTINE_TABLE)
+    upkeep.merge_parts(lake.lineage, schedule.LINEAGE_TABLE)
 
 
 def retain(lake: Lake, cutoff: datetime) -> None:
@@ -137,9 +179,9 @@ def queries() -> None:
         print(f"{name}: {inspect.getdoc(function).splitlines()[0]}")
 
 
-_LOADING = (run, tick, stream, ingest_minute, backfill, merge, rebuild)
-_UPKEEP = (deduplicate, compact, retain, erase)
-_READING = (report, sql, log, query, queries)
+_LOADING = (run, tick, stream, ingest_minute, ingest_pattern, backfill, merge, rebuild)
+_UPKEEP = (deduplicate, compact, retain, erase, expose)
+_READING = (report, sql, audit, dossier, lineage, log, query, queries)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

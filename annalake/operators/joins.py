@@ -2,9 +2,9 @@
 
 import math
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from annalake.functions.ordering import all_of
@@ -28,21 +28,31 @@ def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: s
 
 
 def hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys:
-    """The keys that alone would fill more than half an average task, from a fixed-size sketch.
+    """The keys that alone would fill more than half an average task, from a fixed-size sketch."""
+    candidates = _candidates(rows.sparkSession)
+    sketch = F.call_function("approx_top_k", F.xxhash64(*key), F.lit(candidates), F.lit(max(1000, 10 * candidates)))
+    frequent, total = rows.agg(sketch, F.count(F.lit(1))).first()
+    return hot_among(rows.sparkSession, frequent or [], total)
+
+
+def hot_among(spark: SparkSession, counts: Iterable[tuple[int, int]], total: int) -> HotKeys:
+    """The hot keys among some hashes whose numbers of rows are known.
 
     Salts go by a key's share of the rows, so their total is bounded however many keys are hot.
     """
-    candidates = min(2 * shuffle_partitions(rows.sparkSession), _MAX_HOT_KEYS)
-    sketch = F.call_function("approx_top_k", F.xxhash64(*key), F.lit(candidates), F.lit(max(1000, 10 * candidates)))
-    frequent, total = rows.agg(sketch, F.count(F.lit(1))).first()
-    all_salts = _SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)
+    all_salts, least = _SALTS_PER_TASK * shuffle_partitions(spark), rows_of_a_hot_key(spark, total)
     hot = defaultdict(list)
-    for key_hash, count in frequent or []:
-        if count >= max(MIN_HOT_ROWS, total / candidates):
+    for key_hash, count in counts:
+        if count >= least:
             hot[2 ** round(math.log2(all_salts * count / total))].append(key_hash)
     return dict(hot)
 
 
+def rows_of_a_hot_key(spark: SparkSession, total: int) -> int:
+    """From how many of so many rows a key is hot."""
+    return max(MIN_HOT_ROWS, math.ceil(total / _candidates(spark)))
+
+
 def salted_lookup(
     rows: DataFrame,
     lookup: DataFrame,
@@ -63,3 +73,7 @@ def salted_lookup(
     spread = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return join_null_safe(spread, copies, [*key, "_salt"], how).drop("_salt")
+
+
+def _candidates(spark: SparkSession) -> int:
+    return min(2 * shuffle_partitions(spark), _MAX_HOT_KEYS)

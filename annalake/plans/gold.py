@@ -10,21 +10,25 @@ from annalake.errors import DataError
 from annalake.functions.generalise import age_group, email_domain
 from annalake.functions.ordering import differs
 from annalake.operators.history import is_live, with_valid_to_as_text
+from annalake.operators.slices import split_evenly
 from annalake.operators.windows import SlicedRows, following, key_count, preceding, row_number
-from annalake.plans.silver import rebuild_silver, user_history
+from annalake.plans.silver import rebuild_silver
 from annalake.sources.events import user_events
-from annalake.storage.lake import BRONZE_TABLE, GOLD_TABLE, SILVER_TABLE, Lake, lake_over, scratch_lake
-from annalake.storage.layer import Commit, Figures, Layer
+from annalake.storage.lake import BRONZE_TABLE, GOLD_TABLE, SILVER_TABLE, Lake, lake_over
+from annalake.storage.layer import Commit, Figures, Layer, Snapshot
 
 # Gold is built from this list, so a column that is added to silver does not reach it.
 SHARED_COLUMNS = ("_id", "email_domain", "age_group", "country", "valid_from", "valid_to", "is_current", "is_deleted")
 GOLD_COLUMNS = ("surrogate_key", *SHARED_COLUMNS)
+# The attributes of silver that gold is made from.
+_NEEDED_ATTRIBUTES = ("email", "birthday", "country", "is_deleted")
 
 COLLAPSED_TABLE = "users_without_pii_collapsed"
 
-# Marks of the gold layer: the silver version behind the table, and the year its ages refer to.
+# Marks of the gold layer: the silver version behind the table, the year its ages refer to, and its view.
 BUILT_FROM = "gold_built_from"
 AGES_IN = "gold_ages_in"
+_VIEW = "gold_view"
 
 
 def without_personal_data(history: DataFrame, year: int, *keys: str) -> DataFrame:
@@ -49,24 +53,37 @@ def rebuild_gold(lake: Lake, reference_date: date | None = None) -> Figures:
     with lake.gold.commit() as commit:
         silver = lake.silver.snapshot()
         commit.marks[BUILT_FROM] = silver.version
-        rows = _replace_gold(commit, silver.read(SILVER_TABLE), reference_year(reference_date))
-        return commit.record(GOLD_TABLE, rows_inserted=rows)
+        figures = commit.record(GOLD_TABLE, rows_inserted=_replace_gold(commit, silver, reference_year(reference_date)))
+    _replace_view(commit)
+    return figures
+
+
+def expose_gold(lake: Lake, view: str) -> None:
+    """Give gold a fixed name in Spark's catalog, for other tools: a view that every later rebuild replaces."""
+    with lake.gold.commit() as commit:
+        commit.marks[_VIEW] = view
+        _replace_view(commit)
+
+
+def rebuild_collapsed(lake: Lake, reference_date: date | None = None) -> DataFrame:
+    """Replace and return the gold history in which versions without a visible change are merged."""
+    collapsed = collapse_unchanged(lake.bronze.read(BRONZE_TABLE), reference_year(reference_date))
+    return lake.gold.publish(COLLAPSED_TABLE, collapsed)
 
 
 def roll_over_ages(lake: Lake, year: int) -> DataFrame:
     """Bring gold's age groups up to a new year, and return the rows that changed with both groups.
 
-    Gold has no birthdays, so it is projected again from the silver version it was built from. That
-    takes no shuffle, unlike joining the changes to it.
+    Gold has no birthdays, so it is projected again from the silver version it was built from.
     """
     with lake.gold.commit() as commit:
-        silver = lake.silver.snapshot(commit.marks[BUILT_FROM]).read(SILVER_TABLE)
+        silver = lake.silver.snapshot(commit.marks[BUILT_FROM])
         old, new = age_group("birthday", commit.marks[AGES_IN]), age_group("birthday", year)
-        stale = silver.where(old != new).select(
-            "surrogate_key", "_id", old.alias("old_age_group"), new.alias("new_age_group")
-        )
+        groups = old.alias("old_age_group"), new.alias("new_age_group")
+        stale = silver.read(SILVER_TABLE).where(old != new).select("surrogate_key", "_id", *groups)
         _replace_gold(commit, silver, year)
         commit.record(GOLD_TABLE, rows_updated=stale.count(), year=year)
+    _replace_view(commit)
     return stale
 
 
@@ -93,26 +110,37 @@ def collapse_unchanged(bronze: DataFrame, year: int) -> DataFrame:
     )
 
 
-def scratch_gold(bronze: DataFrame, reference_date: date = REFERENCE_DATE) -> Layer:
-    """Publish gold in a scratch lake straight from bronze rows, parsing only the fields that gold needs."""
-    layer = scratch_lake(bronze.sparkSession).gold
-    with layer.commit() as commit:
-        history = user_history(bronze, "email", "birthday", "country")
-        commit.record(GOLD_TABLE, rows_inserted=_replace_gold(commit, history, reference_date.year))
-    return layer
+def scratch_gold(spark: SparkSession, data_dir: str, reference_date: date = REFERENCE_DATE) -> Layer:
+    """The gold layer of a scratch lake over a data folder, whose silver holds only what gold needs."""
+    lake = lake_over(spark, data_dir)
+    rebuild_silver(lake, attributes=_NEEDED_ATTRIBUTES)
+    rebuild_gold(lake, reference_date)
+    return lake.gold
 
 
-def gold_of(bronze: DataFrame) -> DataFrame:
+def gold_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table that `scratch_gold` publishes, read back."""
-    return scratch_gold(bronze).read(GOLD_TABLE)
+    return scratch_gold(spark, data_dir).read(GOLD_TABLE)
 
 
-def _replace_gold(commit: Commit, history: DataFrame, year: int) -> int:
-    # Silver's files hold ranges of the key, so sorting within tasks keeps its layout without a shuffle.
-    gold = without_personal_data(history, year, "surrogate_key").sortWithinPartitions("surrogate_key")
+def _replace_gold(commit: Commit, silver: Snapshot, year: int) -> int:
+    gold = without_personal_data(silver.read(SILVER_TABLE), year, "surrogate_key")
     check_gold_columns(gold)
     commit.marks[AGES_IN] = year
-    return commit.replace(GOLD_TABLE, gold)["rows"]
+    # A task may read several of silver's files, and not neighbouring ones, so the key ranges are dealt anew.
+    in_ranges = split_evenly(gold, F.col("surrogate_key") - 1, silver.table(SILVER_TABLE).rows)
+    return commit.replace(GOLD_TABLE, in_ranges.sortWithinPartitions("surrogate_key"))["rows"]
+
+
+def _replace_view(gold: Snapshot) -> None:
+    def quoted(name: str) -> str:
+        return f"`{name.replace('`', '``')}`"
+
+    if view := gold.marks.get(_VIEW):
+        typed = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in gold.read(GOLD_TABLE).dtypes)
+        scans = [f"SELECT * FROM parquet.{quoted(gold.layer.locate(part))}" for part in gold.table(GOLD_TABLE).parts]
+        rows = " UNION ALL ".join(scans) or f"SELECT {typed} WHERE false"
+        gold.layer.spark.sql(f"CREATE OR REPLACE VIEW {'.'.join(map(quoted, view.split('.')))} AS {rows}")
 
 
 def gold_users_rebuild(spark: SparkSession, data_dir: str, reference_date: date = REFERENCE_DATE) -> DataFrame:
@@ -133,5 +161,4 @@ def gold_age_group_rollover(spark: SparkSession, data_dir: str, built_on: date =
 
 def gold_collapse_unchanged(spark: SparkSession, data_dir: str, reference_date: date = REFERENCE_DATE) -> DataFrame:
     """Merge consecutive gold versions in which nothing visible changed, and return the shorter history."""
-    lake = lake_over(spark, data_dir)
-    return lake.gold.publish(COLLAPSED_TABLE, collapse_unchanged(lake.bronze.read(BRONZE_TABLE), reference_date.year))
+    return rebuild_collapsed(lake_over(spark, data_dir), reference_date)

@@ -3,12 +3,12 @@
 Silver's dense surrogate keys shift whenever an event is added, so the incremental history is a table
 of its own, in which a version is known by a `version_key` that never changes. A merge touches only
 the users with new events, and of those only the versions from the earliest new event's place on.
+It scans the stored history once, and only the buckets of those users.
 """
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 from datetime import date, datetime
-from functools import partial
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,22 +17,26 @@ from pyspark.sql import functions as F
 from annalake.functions.ordering import differs
 from annalake.functions.times import instant, to_naive_utc
 from annalake.operators.history import validity, with_valid_to_as_text
-from annalake.operators.joins import hot_keys, salted_lookup
+from annalake.operators.joins import hot_among, rows_of_a_hot_key, salted_lookup
 from annalake.operators.windows import SlicedRows, following, key_min, row_number, with_windows
 from annalake.plans.gold import reference_year, without_personal_data
 from annalake.plans.silver import ATTRIBUTES, VALIDITY_COLUMNS
 from annalake.sources.events import all_user_events, first_deliveries
-from annalake.storage.keyed import KeyedTable
+from annalake.storage.keyed import BUCKET, KeyedTable
 from annalake.storage.lake import BRONZE_TABLE, GOLD_TABLE, Lake, lake_over
 from annalake.storage.layer import Commit, Figures, Snapshot
 from annalake.storage.scratch import stage
 
-SILVER_VERSIONS = KeyedTable("user_versions", ("_id", "version_key"))
+SILVER_VERSIONS = KeyedTable("user_versions", ("_id", "version_key"), bucket_by=("_id",))
 GOLD_VERSIONS = KeyedTable("user_versions_without_pii", ("_id", "version_key"))
 CHANGE_FEED_TABLE = "users_change_feed"
 
-_VERSION_COLUMNS = ("_id", "version_no", "version_key", "uuid", *ATTRIBUTES, *VALIDITY_COLUMNS, "position")
-_MUTABLE_COLUMNS = ("version_no", "valid_to", "is_current")
+_PLACE_COLUMNS = ("position", "next_position")
+_VERSION_COLUMNS = ("_id", "version_no", "version_key", "uuid", *ATTRIBUTES, *VALIDITY_COLUMNS, *_PLACE_COLUMNS)
+_MUTABLE_COLUMNS = ("version_no", "valid_to", "is_current", "next_position")
+
+# The mark that lists the hash and the number of versions of each user who has enough of them to be hot.
+_LONG_HISTORIES = "user_versions_long_histories"
 
 
 @dataclass(frozen=True)
@@ -59,30 +63,34 @@ def merge_events(commit: Commit, bronze_rows: DataFrame) -> Figures:
         unsettled = _unsettled_versions(commit, all_user_events(bronze_rows, "position"))
         events = events.unionByName(unsettled, allowMissingColumns=True)
     else:
-        nothing = F.lit(None).cast("struct<version_no: long, valid_to: timestamp_ntz, is_current: boolean>")
-        events = events.withColumns({"version_key": F.lit(None).cast("string"), "stored": nothing})
+        position = events.schema["position"].dataType.simpleString()
+        mutable = f"struct<version_no: long, valid_to: timestamp_ntz, is_current: boolean, next_position: {position}>"
+        events = events.withColumns({"version_key": F.lit(None).cast("string"), "stored": F.lit(None).cast(mutable)})
 
     # Among copies of one event the stored ones stay first, so each copy keeps its number and its key.
+    events = events.withColumns({BUCKET: SILVER_VERSIONS.bucket(), "is_new": F.isnull("stored")})
     placed = (
-        SlicedRows.sorted_by(events.withColumn("is_new", F.isnull("stored")), ["_id", "position", "is_new", "stored"])
+        SlicedRows.sorted_by(events, [BUCKET, "_id", "position", "is_new", "stored"])
         .over(
-            ["_id"],
+            [BUCKET, "_id"],
             place=row_number(),
             first_no=key_min(F.col("stored.version_no")),
-            successor=following(F.struct("source_ts")),
+            successor=following(F.struct("source_ts", "position")),
         )
-        .over(["_id", "position"], copy_no=row_number())
+        .over([BUCKET, "_id", "position"], copy_no=row_number())
         .rows
     )
     versions = placed.withColumns(
         {
             "version_no": F.coalesce("first_no", F.lit(1)) + F.col("place") - 1,
             "version_key": F.coalesce("version_key", _version_key()),
+            "next_position": F.col("successor.position"),
             **validity(F.col("successor.source_ts")),
         }
     )
     changed = versions.where(differs(F.col("stored"), F.struct(*_MUTABLE_COLUMNS)))
     figures = SILVER_VERSIONS.upsert(commit, changed, measures={"new": F.count_if("is_new")}, columns=_VERSION_COLUMNS)
+    _note_long_histories(commit)
     return commit.record(
         SILVER_VERSIONS.name, rows_inserted=figures["new"], rows_updated=figures["rows"] - figures["new"]
     )
@@ -92,7 +100,7 @@ def merge_batch(lake: Lake, read_before: datetime | None = None) -> Figures | No
     """Merge the bronze rows that the history lacks, or only those read before a time; None if there are none.
 
     Progress is committed with the rows, so a batch that is applied again changes nothing. If bronze
-    was rewritten since, as by an erasure, the history is built anew.
+    lost or changed rows since, as by an erasure, the history is built anew; a compaction does neither.
     """
     with lake.silver.commit() as commit:
         progress = _Progress.of(commit)
@@ -102,11 +110,13 @@ def merge_batch(lake: Lake, read_before: datetime | None = None) -> Figures | No
         end = read_before and to_naive_utc(read_before)
         if table.changed_in <= progress.merged or (start and end and end <= start):
             return None
-        if table.rewritten_in > progress.merged and not progress.merging:
+        parts = bronze.appended_since(BRONZE_TABLE, progress.merged)
+        if parts is None:
             commit.drop(SILVER_VERSIONS.name)
-            progress = _Progress(started_in=commit.version)
+            commit.marks.pop(_LONG_HISTORIES, None)
+            parts, start, progress = table.parts, None, _Progress(started_in=commit.version)
 
-        rows = bronze.read(BRONZE_TABLE, [part for part in table.parts if part.version > progress.merged])
+        rows = bronze.read(BRONZE_TABLE, parts)
         if start:
             rows = rows.where((F.col("read_ts") >= instant(start)) | F.isnull("read_ts"))
         if end:
@@ -171,24 +181,35 @@ def change_feed(bronze: DataFrame, previous_refresh: datetime) -> DataFrame:
 
 def _unsettled_versions(commit: Commit, events: DataFrame) -> DataFrame:
     """The stored versions that new events can move or close: those after them, and the one before."""
-    # A version's number never falls, so the superseded rows of the table can be left in here.
-    stored = commit.read(SILVER_VERSIONS.name)
-    joined = partial(salted_lookup, key=["_id"], spread_by="version_no", how="inner", hot=hot_keys(stored, ["_id"]))
-    # The per-user tables are staged so that Spark knows their size, and broadcasts them while they are small.
+    spark = commit.layer.spark
+    hot = hot_among(spark, commit.marks[_LONG_HISTORIES], commit.table(SILVER_VERSIONS.name).rows)
+    # Staged, the users of the batch have a known size, and Spark broadcasts them while they are few.
     earliest = stage(events.groupBy("_id").agg(F.min("position").alias("earliest_new")))
-    last_before = F.max(F.when(F.col("position") < F.col("earliest_new"), F.col("version_no")).otherwise(1))
-    starts = stage(joined(stored, earliest).groupBy("_id").agg(last_before.alias("unsettled_from")))
-
-    def unsettled(versions: DataFrame) -> DataFrame:
-        return joined(versions, starts).where("version_no >= unsettled_from")
+    nearby = SILVER_VERSIONS.stored_near(commit, earliest)
+    touched = salted_lookup(nearby, earliest, ["_id"], "version_no", "inner", hot)
+    reaching = stage(touched.where(F.isnull("next_position") | (F.col("next_position") >= F.col("earliest_new"))))
 
-    return SILVER_VERSIONS.read(commit, unsettled).select(
+    # A superseded row may seem to reach that far although its version no longer does. Numbers never fall, so it
+    # has a lower one than the true version before the new events.
+    last_before = F.max(F.when(F.col("position") < F.col("earliest_new"), F.col("version_no")).otherwise(1))
+    starts = reaching.groupBy("_id").agg(last_before.alias("unsettled_from"))
+    unsettled = salted_lookup(reaching, starts, ["_id"], "version_no", "inner", hot)
+    return SILVER_VERSIONS.current_among(unsettled.where("version_no >= unsettled_from")).select(
         *(name for name in _VERSION_COLUMNS if name not in ("valid_from", *_MUTABLE_COLUMNS)),
         F.col("valid_from").alias("source_ts"),
         F.struct(*_MUTABLE_COLUMNS).alias("stored"),
     )
 
 
+def _note_long_histories(commit: Commit) -> None:
+    """Keep the hot users known from one merge to the next. A user's last version number is their count."""
+    least = rows_of_a_hot_key(commit.layer.spark, commit.table(SILVER_VERSIONS.name).rows)
+    written = commit.added(SILVER_VERSIONS.name).where(F.col("version_no") >= least)
+    grown = written.groupBy(F.xxhash64("_id")).agg(F.max("version_no")).collect()
+    counts = dict(commit.marks.get(_LONG_HISTORIES, [])) | dict(grown)
+    commit.marks[_LONG_HISTORIES] = [[user, count] for user, count in counts.items() if count >= least]
+
+
 def _version_key() -> Column:
     identity = F.struct("_id", "position", "copy_no")
     return F.md5(F.to_json(identity, {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}))

@@ -6,23 +6,25 @@ commit. A try that fails therefore leaves nothing, and the log always tells what
 
 import logging
 from collections.abc import Sequence
-from datetime import datetime, timedelta, timezone
+from datetime import datetime, timezone
 from functools import partial
+from itertools import batched
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from annalake.defaults import SCHEDULE_START
 from annalake.errors import DataError
 from annalake.functions.ordering import nulls_last
-from annalake.functions.times import instant, start_of_minute
+from annalake.functions.times import instant, start_of_minute, to_naive_utc
 from annalake.operators.picks import first_per
 from annalake.plans.retries import with_retries
-from annalake.sources.archive import restore_landing
+from annalake.sources.archive import archived_event_lines, restore_landing
 from annalake.sources.envelope import is_blank, parse_lines
-from annalake.sources.landing import Landing, folder_minute, minute_glob, minute_glob_column, minute_of
-from annalake.sources.tables import BRONZE_COLUMNS, SCHEMAS, table_path
+from annalake.sources.landing import Landing, folder_minute, matches, minute_glob, minute_of
+from annalake.sources.tables import BRONZE_COLUMNS, SCHEMAS, read_table, table_path
 from annalake.storage.lake import BRONZE_TABLE, Lake, lake_over, scratch_lake
 from annalake.storage.layer import Commit, Figures, Snapshot
 from annalake.storage.scratch import stage_and_measure
@@ -40,12 +42,17 @@ INGEST_LOG_SCHEMA = (
     .add("rows_rejected", "long")
 )
 
-# The mark that holds the version of the last load that added rows to bronze.
+# Marks of the bronze layer: the version of the last load that added rows, and the last file pattern loaded.
 LAST_LOAD = "last_load"
+LAST_GLOB = "last_glob"
 
 # A long backfill commits once per day of folders, which is all the work that a stop can lose.
 MINUTES_PER_COMMIT = 1440
 
+_WHOLE_HOUR = (1 << 60) - 1
+# An attempt's id is the version that logged it, above its number in that version.
+_VERSION_SHIFT = 32
+
 
 def append_lines(commit: Commit, lines: DataFrame, strict: bool = False) -> tuple[DataFrame, Figures]:
     """Append accepted lines to bronze and quarantine the others, in one pass without a shuffle.
@@ -70,7 +77,7 @@ def ingest_minute(lake: Lake, landing: Landing, moment: datetime | None, strict:
 
     def attempt(try_number: int) -> Figures | None:
         with lake.bronze.commit() as commit:
-            return _load_minutes(commit, landing, landing.minutes(minute, minute), strict, try_number)
+            return _load_minutes(commit, landing, [minute], strict, try_number)
 
     figures = with_retries(attempt)
     if figures is None:
@@ -78,39 +85,60 @@ def ingest_minute(lake: Lake, landing: Landing, moment: datetime | None, strict:
     return figures["rows_inserted"] if figures else 0
 
 
+def ingest_pattern(lake: Lake, landing: Landing, pattern: str, strict: bool = False) -> int:
+    """Append the files that match a pattern such as 'replays/*.jsonl', of any depth; return the rows added."""
+    lines = landing.read_matching(pattern)
+    if lines is None:
+        log.warning("No files match %s; skipping the pattern.", pattern)
+        return 0
+
+    def attempt(_: int) -> int:
+        with lake.bronze.commit() as commit:
+            commit.marks[LAST_GLOB] = pattern
+            return commit.record(BRONZE_TABLE, **append_lines(commit, lines, strict)[1], glob=pattern)["rows_inserted"]
+
+    return with_retries(attempt)
+
+
 def backfill(lake: Lake, landing: Landing, start: datetime, end: datetime | None = None, strict: bool = False) -> int:
     """Load each minute from `start` through `end` that has no success in the ingest log; return the rows added.
 
-    This is also how ingestion resumes: after a stop, or run twice, it loses and doubles nothing.
-    The present minute is left for a later run, since files are still landing in it.
+    This is also how ingestion resumes: after a stop, or run twice, it loses and doubles nothing. Without an
+    `end`, the present minute is reported as deferred and stays pending, since files are still landing in it.
     """
+    planned_at = lake.bronze.snapshot()
+    loaded = _loaded_minutes(planned_at, start)
 
-    def attempt(minutes: list[datetime], try_number: int) -> tuple[int, list[datetime]]:
+    def attempt(minutes: Sequence[datetime], try_number: int) -> int:
         with lake.bronze.commit() as commit:
-            commit.create(BRONZE_TABLE, SCHEMAS["users_cdc"])
-            commit.create(INGEST_LOG, INGEST_LOG_SCHEMA)
-            pending = _pending(commit, minutes)
-            figures = _load_minutes(commit, landing, pending[:MINUTES_PER_COMMIT], strict, try_number)
-        return (figures["rows_inserted"] if figures else 0), pending[MINUTES_PER_COMMIT:]
-
-    present, total = minute_of(datetime.now(timezone.utc)), 0
-    remaining = [minute for minute in landing.minutes(minute_of(start), end) if minute != present]
-    if not remaining:
-        log.warning("No folders from %s through %s; nothing to ingest.", start, end or "now")
-    while True:
-        inserted, remaining = with_retries(partial(attempt, remaining))
-        total += inserted
-        if not remaining:
-            return total
+            if commit.base.version != planned_at.version:
+                minutes = _pending(minutes, _loaded_minutes(commit, minutes[0]))
+            figures = _load_minutes(commit, landing, minutes, strict, try_number)
+        return figures["rows_inserted"] if figures else 0
+
+    total = 0
+    for minutes in landing.minutes_by_day(start, end, {hour for hour, bits in loaded.items() if bits == _WHOLE_HOUR}):
+        if end is None and (present := minute_of(datetime.now(timezone.utc))) in minutes:
+            report_deferred(present)
+            minutes.remove(present)
+        for some in batched(_pending(minutes, loaded), MINUTES_PER_COMMIT):
+            total += with_retries(partial(attempt, some))
+    with lake.bronze.commit() as commit:
+        commit.create(BRONZE_TABLE, SCHEMAS["users_cdc"])
+        commit.create(INGEST_LOG, INGEST_LOG_SCHEMA)
+    return total
+
+
+def report_deferred(minute: datetime) -> None:
+    log.info("The minute %s has not ended; it is deferred to a later run.", f"{minute:%Y-%m-%d %H:%M}")
 
 
 def merge_landing(lake: Lake, landing: Landing) -> Figures:
     """Insert one row for each landed uuid that bronze lacks, so that merging again inserts nothing."""
     with lake.bronze.commit() as commit:
         commit.create(BRONZE_TABLE, SCHEMAS["users_cdc"])
-        lines, _ = landing.read(landing.minutes())
         reason = F.coalesce("reason", F.when(F.isnull("uuid"), "missing_uuid"))
-        checked = parse_lines(lines.where(~is_blank())).withColumns(
+        checked = parse_lines(landing.read().where(~is_blank())).withColumns(
             {"reason": reason, "line_text": F.when(reason.isNotNull(), F.col("line_text"))}
         )
         checked, landed = stage_and_measure(checked, rejected=F.count("reason"))
@@ -150,61 +178,65 @@ def lineage(lake: Lake) -> DataFrame:
     return loads.select("dataset", "logical_minute", "glob", "rows_inserted", "rows_rejected")
 
 
-def _pending(bronze: Snapshot, minutes: list[datetime]) -> list[datetime]:
-    """Those of the sorted minutes that never succeeded. At most one row per minute is collected."""
-    if not minutes or not bronze.table(INGEST_LOG).parts:
-        return minutes
-    in_range = F.col("logical_minute").between(instant(minutes[0]), instant(minutes[-1] + timedelta(minutes=1)))
-    successes = bronze.read(INGEST_LOG).where((F.col("run_state") == "success") & in_range)
-    done = {minute for (minute,) in successes.select(start_of_minute("logical_minute")).distinct().collect()}
-    return [minute for minute in minutes if minute not in done]
+def logged_in() -> Column:
+    """The bronze version that published an entry of the ingest log."""
+    return F.shiftright("attempt_id", _VERSION_SHIFT)
+
+
+def pending_lines(lake: Lake, lines: DataFrame) -> DataFrame:
+    """Those archived lines whose `folder_minute` has no success in the ingest log."""
+    return lines.join(_successes(lake.bronze.snapshot()).toDF("folder_minute").distinct(), "folder_minute", "left_anti")
+
+
+def _successes(bronze: Snapshot) -> DataFrame:
+    attempts = bronze.read(INGEST_LOG).where(F.col("run_state") == "success")
+    return attempts.select(start_of_minute("logical_minute").alias("minute"))
+
+
+def _loaded_minutes(bronze: Snapshot, start: datetime) -> dict[datetime, int]:
+    """For each hour from `start` on, a bit for every minute that succeeded: under 9,000 numbers a year."""
+    if INGEST_LOG not in bronze.tables:
+        return {}
+    recent = _successes(bronze).where(F.col("minute") >= instant(minute_of(start)))
+    hours = recent.groupBy(F.timestamp_add("MINUTE", -F.minute("minute"), "minute"))
+    return dict(hours.agg(F.expr("bit_or(shiftleft(1L, minute(minute)))")).collect())
+
+
+def _pending(minutes: Sequence[datetime], loaded: dict[datetime, int]) -> list[datetime]:
+    return [minute for minute in minutes if not loaded.get(minute.replace(minute=0), 0) >> minute.minute & 1]
 
 
 def _load_minutes(
     commit: Commit, landing: Landing, minutes: Sequence[datetime], strict: bool, try_number: int
 ) -> Figures | None:
-    started_at = datetime.now(timezone.utc)
-    lines, filled = landing.read(minutes) if minutes else (None, [])
-    if not filled:
+    """Load and log those of the minutes that have an event file; None if none has."""
+    started_at = to_naive_utc(datetime.now(timezone.utc))
+    if not any(map(landing.has_files, minutes)):
         return None
-    written, figures = append_lines(commit, lines, strict)
-    entries = _counts_per_minute(written, filled).withColumns(
-        {
-            "attempt_id": F.lit(commit.version << 32) + F.col("index"),
-            "try_number": F.lit(try_number),
-            "run_state": F.lit("success"),
-            "started_at": instant(started_at),
-            "ended_at": instant(datetime.now(timezone.utc)),
-            "dataset": F.lit(BRONZE_TABLE),
-            "glob": minute_glob_column(F.col("logical_minute")),
-        }
-    )
-    logged = commit.append(
-        INGEST_LOG, entries, measures={"rows_inserted": F.sum("rows_inserted")}, columns=INGEST_LOG_SCHEMA.names
-    )
-    if logged["rows_inserted"] != figures["rows_inserted"]:
-        raise RuntimeError(f"Wrote {figures['rows_inserted']} rows to bronze but found {logged['rows_inserted']}.")
-    return commit.record(
-        BRONZE_TABLE, **figures, minutes=len(filled), glob=minute_glob(filled[0]), last_glob=minute_glob(filled[-1])
-    )
-
-
-def _counts_per_minute(written: DataFrame, minutes: Sequence[datetime]) -> DataFrame:
-    """The rows found in the written files, for every one of the minutes, with its `index` among them."""
-    per_file = written.groupBy("file_path").agg(
-        F.count_if(F.isnull("reason")).alias("rows_inserted"), F.count("reason").alias("rows_rejected")
-    )
-    listed = F.split(F.lit(",".join(minute.isoformat() for minute in minutes)), ",").cast("array<timestamp_ntz>")
-    every_minute = written.sparkSession.range(1, numPartitions=1).select(
-        F.posexplode(listed).alias("index", "logical_minute")
-    )
-    totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("rows_inserted", "rows_rejected")]
-    return (
-        per_file.withColumn("logical_minute", folder_minute(F.col("file_path")))
-        .unionByName(every_minute, allowMissingColumns=True)
-        .groupBy("logical_minute")
-        .agg(F.max("index").alias("index"), *totals)
-    )
+    written, figures = append_lines(commit, landing.read(minutes), strict)
+    counts = _counts_per_minute(written)
+    if (found := sum(count["rows_inserted"] for count in counts.values())) != figures["rows_inserted"]:
+        raise RuntimeError(f"Wrote {figures['rows_inserted']} rows to bronze but found {found}.")
+
+    filled = [minute for minute in minutes if minute in counts or landing.has_files(minute)]
+    attempt = {"try_number": try_number, "run_state": "success", "started_at": started_at}
+    attempt |= {"ended_at": to_naive_utc(datetime.now(timezone.utc)), "dataset": BRONZE_TABLE}
+    entries = [
+        {"attempt_id": attempt_id, "logical_minute": minute, **attempt, "glob": minute_glob(minute)}
+        | counts.get(minute, {"rows_inserted": 0, "rows_rejected": 0})
+        for attempt_id, minute in enumerate(filled, commit.version << _VERSION_SHIFT)
+    ]
+    logged = landing.spark.createDataFrame(pa.Table.from_pylist(entries), INGEST_LOG_SCHEMA)
+    commit.append(INGEST_LOG, logged.coalesce(1))
+    commit.marks[LAST_GLOB] = last_glob = minute_glob(filled[-1])
+    return commit.record(BRONZE_TABLE, **figures, minutes=len(filled), glob=minute_glob(filled[0]), last_glob=last_glob)
+
+
+def _counts_per_minute(written: DataFrame) -> dict[datetime, Figures]:
+    """The rows found in the written files, for each minute that has any."""
+    per_file = written.groupBy("file_path").agg(F.count("*").alias("lines"), F.count("reason").alias("rejected"))
+    totals = per_file.groupBy(folder_minute(F.col("file_path"))).sum("lines", "rejected").collect()
+    return {minute: {"rows_inserted": lines - bad, "rows_rejected": bad} for minute, lines, bad in totals}
 
 
 def bronze_ingest_minute(
@@ -212,8 +244,15 @@ def bronze_ingest_minute(
 ) -> DataFrame:
     """Append one minute's landed files to the bronze table, and return the whole table."""
     lake = lake_over(spark, data_dir)
-    landing, _ = restore_landing(spark, data_dir, [moment])
-    ingest_minute(lake, landing, moment)
+    ingest_minute(lake, restore_landing(archived_event_lines(spark, data_dir, moment, moment)), moment)
+    return lake.bronze.read(BRONZE_TABLE)
+
+
+def bronze_ingest_pattern(spark: SparkSession, data_dir: str, pattern: str = "*/*/*/*/*/*/*.jsonl") -> DataFrame:
+    """Append the landed files that match a pattern, wherever they lie, and return the whole bronze table."""
+    lake = lake_over(spark, data_dir)
+    wanted = read_table(spark, data_dir, "cdc_lines").where(matches(F.col("file_path"), pattern))
+    ingest_pattern(lake, restore_landing(wanted), pattern)
     return lake.bronze.read(BRONZE_TABLE)
 
 
@@ -222,8 +261,7 @@ def bronze_backfill(
 ) -> DataFrame:
     """Load every landed minute since the schedule's start into a new bronze table, and return it."""
     lake = scratch_lake(spark)
-    landing, _ = restore_landing(spark, data_dir)
-    backfill(lake, landing, start, end)
+    backfill(lake, restore_landing(archived_event_lines(spark, data_dir, start, end)), start, end)
     return lake.bronze.read(BRONZE_TABLE)
 
 
@@ -231,22 +269,19 @@ def bronze_resume_after_stop(spark: SparkSession, data_dir: str, start: datetime
     """Append exactly the minutes that the ingest log shows no success for, and return the bronze table."""
     lake = lake_over(spark, data_dir)
     adopt_ingest_log(lake, table_path(data_dir, "ingest_runs"))
-    landing, _ = restore_landing(spark, data_dir)
-    backfill(lake, landing, start)
+    backfill(lake, restore_landing(pending_lines(lake, archived_event_lines(spark, data_dir, start))), start)
     return lake.bronze.read(BRONZE_TABLE)
 
 
 def bronze_ingest_lineage(spark: SparkSession, data_dir: str, start: datetime = SCHEDULE_START) -> DataFrame:
     """Load a new bronze table, and return the lineage record of every minute that went into it."""
     lake = scratch_lake(spark)
-    landing, _ = restore_landing(spark, data_dir)
-    backfill(lake, landing, start)
+    backfill(lake, restore_landing(archived_event_lines(spark, data_dir, start)), start)
     return lineage(lake)
 
 
 def bronze_merge_new_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the whole landing zone into bronze, inserting only unknown events, and return the table."""
     lake = lake_over(spark, data_dir)
-    landing, _ = restore_landing(spark, data_dir)
-    merge_landing(lake, landing)
+    merge_landing(lake, restore_landing(archived_event_lines(spark, data_dir)))
     return lake.bronze.read(BRONZE_TABLE)

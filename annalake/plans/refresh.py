@@ -1,21 +1,17 @@
 """Running the layers in order: bronze, then silver if bronze changed, then gold if silver did."""
 
-from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from annalake.defaults import PROVIDER, REFERENCE_DATE, SCHEDULE_START
 from annalake.plans import gold, silver
-from annalake.plans.ingest import LAST_LOAD, backfill
+from annalake.plans.ingest import backfill
 from annalake.plans.reports import DEFAULT_PROVIDER, user_report
 from annalake.plans.retries import with_retries
-from annalake.sources.archive import restore_landing
-from annalake.sources.landing import Landing, minute_of
-from annalake.storage.lake import BRONZE_TABLE, GOLD_TABLE, SILVER_TABLE, Lake, lake_over, scratch_lake
-
-_STEPS = [BRONZE_TABLE, SILVER_TABLE, GOLD_TABLE]
+from annalake.sources.archive import archived_event_lines, restore_landing
+from annalake.sources.landing import Landing
+from annalake.storage.lake import BRONZE_TABLE, GOLD_TABLE, SILVER_TABLE, Lake, scratch_lake
 
 
 def refresh(lake: Lake, reference_date: date | None = None) -> dict[str, int]:
@@ -33,28 +29,6 @@ def refresh(lake: Lake, reference_date: date | None = None) -> dict[str, int]:
     return rebuilt
 
 
-def run_minute(lake: Lake, landing: Landing, moment: datetime, reference_date: date | None = None) -> dict[str, int]:
-    """One run of the minutely schedule. Returns the rows written per dataset; nothing if no events came."""
-    lake = lake.labelled(logical_minute=minute_of(moment))
-    with lake.exclusive_run():
-        inserted = backfill(lake, landing, moment, moment)
-        written = {BRONZE_TABLE: inserted} if inserted else {}
-        if LAST_LOAD in lake.bronze.snapshot().marks:
-            written |= refresh(lake, reference_date)
-        return written
-
-
-def scheduled_steps(lake: Lake) -> DataFrame:
-    """From the run log, the rows that each step of each scheduled run wrote. Runs without new rows have no steps."""
-    steps = lake.run_log().select(
-        F.col("figures.logical_minute").cast("timestamp_ntz").alias("logical_minute"),
-        F.array_position(F.lit(_STEPS), F.col("dataset")).cast("int").alias("step"),
-        "dataset",
-        F.col("figures.rows_inserted").cast("long").alias("rows_inserted"),
-    )
-    return steps.where(F.isnotnull("logical_minute") & ((F.col("step") > 1) | (F.col("rows_inserted") > 0)))
-
-
 def run_lake(
     lake: Lake, landing: Landing, start: datetime, reference_date: date | None = None, provider: str = DEFAULT_PROVIDER
 ) -> DataFrame:
@@ -68,20 +42,7 @@ def run_lake(
     return user_report(lake.gold.read(GOLD_TABLE), provider)
 
 
-def lake_refresh_on_ingest(
-    spark: SparkSession,
-    data_dir: str,
-    minutes: Sequence[datetime] = tuple(datetime(2026, 2, 5, 18, minute) for minute in (16, 17, 18)),
-) -> DataFrame:
-    """Run the minutely schedule, rebuilding silver and gold after new rows, and return the rows per step."""
-    landing, _ = restore_landing(spark, data_dir, minutes)
-    lake = lake_over(spark, data_dir)
-    for minute in minutes:
-        run_minute(lake, landing, minute, REFERENCE_DATE)
-    return scheduled_steps(lake)
-
-
 def lake_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from landed files through bronze, silver and gold to the complete user report."""
-    landing, _ = restore_landing(spark, data_dir)
+    landing = restore_landing(archived_event_lines(spark, data_dir, SCHEDULE_START))
     return run_lake(scratch_lake(spark), landing, SCHEDULE_START, REFERENCE_DATE, PROVIDER)

@@ -14,14 +14,13 @@ from annalake.storage.lake import BRONZE_TABLE, Lake, lake_over
 from annalake.storage.layer import Figures
 
 REPLICA = KeyedTable("users_replica", ("_id",))
+# The replica as it was when it was just the export.
+REPLICA_BASE = KeyedTable("users_replica_base", ("_id",))
 SEEDED_HISTORY_TABLE = "users_seeded_history"
 
 _REPLICA_FIELDS = tuple(name for name in TEXT_FIELDS if name not in ("street", "zipcode"))
 _PATCHED_FIELDS = ("lastname", "email", "phone", "website")
 
-# The mark that holds the silver version in which the replica was just the export.
-_EXPORT_LOADED_IN = "users_replica_loaded_in"
-
 
 def load_export(lake: Lake, export: DataFrame) -> Figures:
     """Start the replica anew from a full export."""
@@ -30,8 +29,9 @@ def load_export(lake: Lake, export: DataFrame) -> Figures:
     )
     with lake.silver.commit() as commit:
         commit.drop(REPLICA.name)
-        commit.marks[_EXPORT_LOADED_IN] = commit.version
-        return commit.record(REPLICA.name, rows_inserted=REPLICA.upsert(commit, rows)["rows"])
+        figures = REPLICA.upsert(commit, rows)
+        commit.tables[REPLICA_BASE.name] = commit.table(REPLICA.name)
+        return commit.record(REPLICA.name, rows_inserted=figures["rows"])
 
 
 def merge_into_replica(lake: Lake) -> Figures:
@@ -47,7 +47,7 @@ def merge_into_replica(lake: Lake) -> Figures:
     with lake.silver.commit() as commit:
         bronze = lake.bronze.read(BRONZE_TABLE)
         events = user_events(bronze, "position", "source_ts", "is_deleted", *_REPLICA_FIELDS, as_text=TEXT_FIELDS)
-        export = REPLICA.read(lake.silver.snapshot(commit.marks[_EXPORT_LOADED_IN]))
+        export = REPLICA_BASE.read(commit)
         users = (
             last_per(events, ["_id"], "position")
             .join(packed(export, "exported"), "_id", "left")

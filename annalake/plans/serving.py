@@ -1,25 +1,22 @@
 """Serving gold to its readers: ad hoc SQL, and reading while new versions are published."""
 
 import json
-from collections.abc import Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from dataclasses import dataclass
 from datetime import date, datetime
-from threading import Event
+from typing import Self
 
 from pyspark.errors import ParseException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from annalake.defaults import REFERENCE_DATE
-from annalake.errors import DataError
 from annalake.functions.times import instant
-from annalake.plans.gold import scratch_gold
+from annalake.plans.gold import BUILT_FROM, scratch_gold
 from annalake.plans.incremental import freshest_gold
 from annalake.plans.refresh import refresh
 from annalake.sources.tables import read_bronze
-from annalake.storage.lake import BRONZE_TABLE, GOLD_TABLE, Lake, scratch_lake
-from annalake.storage.layer import Layer, Snapshot
+from annalake.storage.lake import BRONZE_TABLE, GOLD_TABLE, SILVER_TABLE, Lake, scratch_lake
+from annalake.storage.layer import Layer
 
 _INHERITED_SETTINGS = ("spark.sql.session.timeZone", "spark.sql.shuffle.partitions")
 _CLOSED_DOORS = ("spark.sql.runSQLOnFiles", "spark.sql.variable.substitute")
@@ -56,51 +53,37 @@ def ask_gold(gold: Layer, question: str) -> DataFrame:
     return answer
 
 
-def check_version(gold: Snapshot) -> DataFrame:
-    """One row on a version of gold: its size, its active users, and whether it is all that was published."""
-    published = gold.table(GOLD_TABLE).rows
-    rows, last_key = F.count("*"), F.coalesce(F.max("surrogate_key"), F.lit(0))
-    return gold.read(GOLD_TABLE).agg(
-        F.lit(gold.version).alias("gold_version"),
-        rows.alias("row_count"),
-        F.count_distinct(F.when(F.col("is_current"), F.col("_id"))).alias("active_users"),
-        ((rows == published) & (last_key == published)).alias("is_complete"),
-    )
-
-
-@contextmanager
-def watching(gold: Layer, pause_seconds: float = 1.0) -> Iterator[list[Row]]:
-    """Keep querying gold from another thread during the block; raise if a read fails or is incomplete."""
-    checks: list[Row] = []
-    done = Event()
-
-    def keep_reading() -> None:
-        reader = Layer(gold.spark, gold.root)
-        while not done.wait(pause_seconds):
-            snapshot = reader.snapshot()
-            if GOLD_TABLE in snapshot.tables:
-                checks.append(check_version(snapshot).first())
-                if not checks[-1].is_complete:
-                    raise DataError(f"A reader saw an incomplete gold table: {checks[-1]}.")
-
-    with ThreadPoolExecutor(1) as pool:
-        reading = pool.submit(keep_reading)
-        try:
-            yield checks
-        finally:
-            done.set()
-        reading.result()
-
-
-def publish_in_periods(lake: Lake, events: DataFrame, cuts: Sequence[datetime], reference_date: date | None) -> None:
-    """Append events to bronze period by period of their read time, and replace silver and gold after each."""
-    bounds = [datetime.min, *sorted(cuts), None]
-    for start, end in zip(bounds, bounds[1:]):
-        period = events.where(F.col("read_ts") >= instant(start))
-        with lake.bronze.commit() as commit:
-            added = commit.append(BRONZE_TABLE, period.where(F.col("read_ts") < instant(end)) if end else period)
-            commit.record(BRONZE_TABLE, rows_inserted=added["rows"])
-        refresh(lake, reference_date)
+@dataclass(frozen=True)
+class Publication:
+    """A version of gold with the silver behind it. Both stay whole and unchanged while newer ones are published."""
+
+    gold_version: int
+    silver: DataFrame
+    gold: DataFrame
+
+    @classmethod
+    def latest(cls, lake: Lake) -> Self:
+        gold = lake.gold.snapshot()
+        table = gold.read(GOLD_TABLE)
+        return cls(gold.version, lake.silver.snapshot(gold.marks[BUILT_FROM]).read(SILVER_TABLE), table)
+
+    def summary(self) -> DataFrame:
+        """For each of the two tables, its rows and its active users."""
+        active_users = F.count_distinct(F.when(F.col("is_current"), F.col("_id")))
+        figures = F.count("*").alias("row_count"), active_users.alias("active_users")
+        silver, gold = (
+            table.agg(F.lit(self.gold_version).alias("gold_version"), F.lit(name).alias("dataset"), *figures)
+            for name, table in ((SILVER_TABLE, self.silver), (GOLD_TABLE, self.gold))
+        )
+        return silver.union(gold)
+
+
+def publish_events(lake: Lake, events: DataFrame, reference_date: date | None = None) -> Publication:
+    """Append events to bronze and replace silver and gold, without holding up other appends or any reader."""
+    with lake.bronze.commit() as commit:
+        commit.record(BRONZE_TABLE, rows_inserted=commit.append(BRONZE_TABLE, events)["rows"])
+    refresh(lake, reference_date)
+    return Publication.latest(lake)
 
 
 def _refuse_ways_out(node: dict) -> dict:
@@ -115,20 +98,16 @@ def _refuse_ways_out(node: dict) -> dict:
 
 def gold_ad_hoc_sql(spark: SparkSession, data_dir: str, question: str = AGE_GROUPS_BY_COUNTRY) -> DataFrame:
     """Answer an analyst's SQL question from the published gold table, with no way to silver or bronze."""
-    return ask_gold(scratch_gold(read_bronze(spark, data_dir)), question)
+    return ask_gold(scratch_gold(spark, data_dir), question)
 
 
-def gold_publish_under_readers(
-    spark: SparkSession, data_dir: str, cuts: Sequence[datetime] = (datetime(2026, 2, 1),)
-) -> DataFrame:
-    """Ingest and replace silver and gold while a reader keeps querying, and return a check of each version.
+def gold_publish_under_readers(spark: SparkSession, data_dir: str, cut: datetime = datetime(2026, 2, 1)) -> DataFrame:
+    """Replace silver and gold under a report that has them open, and return its answer beside that of a new one.
 
-    The earlier versions are read after they were replaced, as by a report that was still running.
+    The first publication holds the events read before `cut`, and the second all of them.
     """
-    lake = scratch_lake(spark)
-    with watching(lake.gold):
-        publish_in_periods(lake, read_bronze(spark, data_dir), cuts, REFERENCE_DATE)
-    checks = check_version(latest := lake.gold.snapshot())
-    for version in range(1, latest.version):
-        checks = checks.unionByName(check_version(lake.gold.snapshot(version)))
-    return checks
+    lake, events = scratch_lake(spark), read_bronze(spark, data_dir)
+    is_early = (F.col("read_ts") < instant(cut)).eqNullSafe(True)
+    opened = publish_events(lake, events.where(is_early), REFERENCE_DATE)
+    replacement = publish_events(lake, events.where(~is_early), REFERENCE_DATE)
+    return opened.summary().union(replacement.summary())

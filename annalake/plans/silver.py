@@ -1,7 +1,7 @@
 """Silver: the users' complete type 2 history, rebuilt from all bronze events."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +13,8 @@ from annalake.operators.history import (
     in_table_order,
     with_valid_to_as_text,
 )
-from annalake.operators.slices import split_evenly
 from annalake.operators.windows import SlicedRows, following
+from annalake.plans.ingest import LAST_GLOB
 from annalake.sources.events import (
     CONVERSIONS,
     METADATA_FIELDS,
@@ -26,7 +26,7 @@ from annalake.sources.events import (
 )
 from annalake.sources.tables import BRONZE_COLUMNS
 from annalake.storage.lake import BRONZE_TABLE, SILVER_TABLE, Lake, lake_over
-from annalake.storage.layer import Figures
+from annalake.storage.layer import Commit, Figures, Snapshot
 
 log = logging.getLogger(__name__)
 
@@ -55,69 +55,39 @@ _KEY_ORDER = "users_key_order"
 _ADDED_FIELDS = "users_added_fields"
 
 
-def user_history(bronze: DataFrame, *names: str, **options) -> DataFrame:
-    """The rows of silver with only the named attributes, for jobs that need a few of them."""
-    events = all_user_events(bronze, "position", "source_ts", "is_deleted", *names, **options)
-    return history_with_surrogate_keys(in_table_order(events, "_id"), "_id")
-
-
-def rebuild_silver(lake: Lake, key_order: KeyOrder | None = None, strict: bool = False) -> Figures:
+def rebuild_silver(
+    lake: Lake, key_order: KeyOrder | None = None, strict: bool = False, attributes: Sequence[str] = ATTRIBUTES
+) -> Figures:
     """Replace silver with one version per user event in bronze, sorted by `_id` and `surrogate_key`.
 
     Values that cannot be converted become null and are counted; with `strict` they fail the run and
     the old table stays. Without `key_order` the order of the last rebuild is kept, at first text order.
     In numeric order the sort keys are stored as numbers, and each version also names its event's `uuid`.
+    A lake that serves only some `attributes` need not parse and store the others.
     """
     with lake.silver.commit() as commit:
         bronze = lake.bronze.snapshot()
         key_order = KeyOrder(key_order or commit.marks.get(_KEY_ORDER, KeyOrder.TEXT))
-        added = commit.marks.get(_ADDED_FIELDS, {})
-        numeric = key_order == KeyOrder.NUMERIC
-        extra = ["uuid", *added] if numeric else [*added]
-        compared = {"text_position": text_position()} if numeric else {}
-        names = ("position", "source_ts", *ATTRIBUTES, *extra, *compared)
-        events = all_user_events(
-            bronze.read(BRONZE_TABLE).withColumns(compared),
-            *names,
-            key_order=key_order,
-            fields=USER_FIELDS | added,
-            flag_unconvertible=True,
-        )
-        ordered = in_table_order(events, "_id")
-        figures = commit.replace(
-            SILVER_TABLE,
-            history_with_surrogate_keys(ordered, "_id"),
-            measures={f"unconvertible_{name}": F.count_if(f"unconvertible_{name}") for name in CONVERSIONS},
-            columns=(*SILVER_COLUMNS, *extra),
-        )
-        rows = figures.pop("rows")
-        if unconvertible := {name: count for name, count in figures.items() if count}:
-            if strict:
-                raise DataError(f"Silver was not replaced: {unconvertible}.")
-            log.warning("Silver holds nulls for %s.", unconvertible)
-        if numeric:
-            figures["users_reordered"] = _users_out_of_text_order(ordered)
         commit.marks |= {BUILT_FROM: bronze.version, _KEY_ORDER: key_order.value}
-        return commit.record(SILVER_TABLE, rows_inserted=rows, **figures)
+        figures = _replace_silver(commit, bronze, attributes, strict)
+        commit.record(SILVER_TABLE, **figures, glob=bronze.marks.get(LAST_GLOB))
+        return figures
 
 
 def add_columns(lake: Lake, paths: Mapping[str, str]) -> Figures:
     """Add text columns to silver and fill them for all past versions. Later rebuilds keep them.
 
-    `paths` maps each new column to its dotted path in the payload. The events that silver was built
-    from are numbered again, which gives each the surrogate key of its version.
+    `paths` maps each new column to its dotted path in the payload. Silver is built again from the very
+    events that it was built from, which keeps its rows and keys and takes one shuffle and no join.
     """
     with lake.silver.commit() as commit:
-        silver = commit.read(SILVER_TABLE)
-        if taken := sorted({*silver.columns, *BRONZE_COLUMNS, "position"} & paths.keys()):
+        present = commit.read(SILVER_TABLE).columns
+        if taken := sorted({*present, *ATTRIBUTES, *BRONZE_COLUMNS, "position"} & paths.keys()):
             raise ValueError(f"These column names are taken: {taken}.")
-        bronze = lake.bronze.snapshot(commit.marks[BUILT_FROM]).read(BRONZE_TABLE)
-        values = user_history(bronze, *paths, key_order=commit.marks[_KEY_ORDER], fields=USER_FIELDS | dict(paths))
-        evolved = silver.join(values.select("surrogate_key", *paths), "surrogate_key", "left")
-        in_ranges = split_evenly(evolved, F.col("surrogate_key") - 1, commit.table(SILVER_TABLE).rows)
-        figures = commit.replace(SILVER_TABLE, in_ranges.sortWithinPartitions("surrogate_key"))
         commit.marks[_ADDED_FIELDS] = commit.marks.get(_ADDED_FIELDS, {}) | dict(paths)
-        return commit.record(SILVER_TABLE, rows_inserted=figures["rows"], columns_added=",".join(paths))
+        attributes = [name for name in present if name in ATTRIBUTES]
+        figures = _replace_silver(commit, lake.bronze.snapshot(commit.marks[BUILT_FROM]), attributes, strict=False)
+        return commit.record(SILVER_TABLE, rows_inserted=figures["rows_inserted"], columns_added=",".join(paths))
 
 
 def rebuild_document_history(lake: Lake) -> None:
@@ -138,6 +108,36 @@ def collection_history(lake: Lake, collection: str) -> DataFrame:
     return silver.read(DOCUMENT_HISTORY_TABLE, silver.division(DOCUMENT_HISTORY_TABLE, collection))
 
 
+def _replace_silver(commit: Commit, bronze: Snapshot, attributes: Sequence[str], strict: bool) -> Figures:
+    """Build the table in the key order and with the added fields that the commit's marks name."""
+    key_order, added = KeyOrder(commit.marks[_KEY_ORDER]), commit.marks.get(_ADDED_FIELDS, {})
+    numeric = key_order == KeyOrder.NUMERIC
+    extra = ["uuid", *added] if numeric else [*added]
+    compared = {"text_position": text_position()} if numeric else {}
+    events = all_user_events(
+        bronze.read(BRONZE_TABLE).withColumns(compared),
+        *dict.fromkeys(["position", "source_ts", *attributes, "is_deleted", *extra, *compared]),
+        key_order=key_order,
+        fields=USER_FIELDS | added,
+        flag_unconvertible=True,
+    )
+    ordered = in_table_order(events, "_id")
+    flags = [f"unconvertible_{name}" for name in CONVERSIONS if name in attributes]
+    figures = commit.replace(
+        SILVER_TABLE,
+        history_with_surrogate_keys(ordered, "_id"),
+        measures={flag: F.count_if(flag) for flag in flags},
+        columns=("surrogate_key", "_id", *attributes, *VALIDITY_COLUMNS, *extra),
+    )
+    if unconvertible := {flag: figures[flag] for flag in flags if figures[flag]}:
+        if strict:
+            raise DataError(f"Silver was not replaced: {unconvertible}.")
+        log.warning("Silver holds nulls for %s.", unconvertible)
+    if numeric:
+        figures["users_reordered"] = _users_out_of_text_order(ordered)
+    return {"rows_inserted": figures.pop("rows"), **figures}
+
+
 def _users_out_of_text_order(events: SlicedRows) -> int:
     """Two orders of a user's events differ exactly if neighbours in one are swapped in the other."""
     pairs = events.over(["_no_key", "_id"], next_text_position=following(F.col("text_position"))).rows

@@ -11,8 +11,8 @@ published AS (
 )
 SELECT
     gold_version,
+    unnest(['users', 'users_without_pii']) AS dataset,
     count(log_no) AS row_count,
-    count(DISTINCT _id) FILTER (is_current) AS active_users,
-    true AS is_complete
+    count(DISTINCT _id) FILTER (is_current) AS active_users
 FROM published
 GROUP BY gold_version

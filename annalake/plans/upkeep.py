@@ -4,6 +4,7 @@ Each job publishes a new version of the table in one step, so a failed run leave
 Ingestion can go on meanwhile; the rows that it appends are kept as they are.
 """
 
+from collections import defaultdict
 from datetime import date, datetime
 from itertools import accumulate
 
@@ -22,6 +23,9 @@ from annalake.sources.tables import BRONZE_COLUMNS
 from annalake.storage.lake import BRONZE_TABLE, Lake, lake_over
 from annalake.storage.layer import Commit, Figures, Layer, Part, Snapshot
 
+# Late events add a part to their date with every compaction. At so many, all but the date's first are merged.
+MAX_PARTS_PER_DATE = 8
+
 
 def distinct_events(bronze: DataFrame) -> DataFrame:
     """The earliest-read row of each uuid, with its number of `copies` and of distinct `deliveries`."""
@@ -50,24 +54,33 @@ def deduplicate(lake: Lake) -> DataFrame:
     return kept
 
 
-def lay_out_by_date(lake: Lake) -> Figures:
-    """Compact all of bronze into one part per event date, and publish it only if no row was lost."""
+def lay_out_by_date(lake: Lake) -> Figures | None:
+    """Compact what bronze gained since the last time into a part per event date; None if it gained nothing.
+
+    The result is published only if no row was lost. Silver and gold keep their progress.
+    """
     with lake.bronze.rewrite() as commit:
-        return _rewrite_by_date(commit, list(commit.table(BRONZE_TABLE).parts))
+        appended, dates = [], defaultdict(list)
+        for part in commit.table(BRONZE_TABLE).parts:
+            (dates[part.division] if part.compacted else appended).append(part)
+        additions = [part for parts in dates.values() if len(parts) >= MAX_PARTS_PER_DATE for part in parts[1:]]
+        return _rewrite_by_date(commit, appended + additions) if appended else None
 
 
 def compact_date(lake: Lake, day: date) -> Figures:
-    """Rewrite the part of one event date and leave the files of all other dates alone."""
+    """Merge the parts of one event date and leave the files of all other dates alone."""
     with lake.bronze.rewrite() as commit:
         return _rewrite_by_date(commit, commit.division(BRONZE_TABLE, day.isoformat()))
 
 
 def merge_parts(layer: Layer, *names: str) -> None:
-    """Rewrite append-only tables, such as the ingest log, that have grown a folder with every run."""
+    """Merge the folders that append-only tables, such as the ingest log, have gained since the last time."""
     with layer.rewrite() as commit:
         for name in names:
-            if name in commit.tables and len(commit.table(name).parts) > 1:
-                commit.record(name, rows_rewritten=commit.replace(name, commit.read(name).hint("rebalance"))["rows"])
+            parts = [part for part in commit.table(name).parts if not part.compacted] if name in commit.tables else []
+            if len(parts) > 1:
+                commit.compact(name, parts, commit.read(name, parts).hint("rebalance"))
+                commit.record(name, parts_replaced=len(parts))
 
 
 def read_date(bronze: Snapshot, day: date | None) -> DataFrame:
@@ -121,7 +134,7 @@ def _rewrite_by_date(commit: Commit, parts: list[Part]) -> Figures:
     )
     place = F.col("rows_before") + F.pmod("draw", "date_rows")
     spread = split_evenly(join_null_safe(dated, F.broadcast(stretches), ["event_date"], "inner"), place, total)
-    commit.append(BRONZE_TABLE, spread, instead_of=parts, divide_by=_event_date(), columns=BRONZE_COLUMNS)
+    commit.compact(BRONZE_TABLE, parts, spread, divide_by=_event_date(), columns=BRONZE_COLUMNS)
     found = _rows_per_date(commit.added(BRONZE_TABLE))
     if found != expected:
         raise DataError(f"The rewritten dates differ from the input: {sum(found.values())} rows instead of {total}.")

@@ -10,9 +10,12 @@ from annalake.functions.times import instant
 from annalake.operators.columns import with_columns_once
 from annalake.operators.joins import salted_lookup
 from annalake.operators.picks import last_per
+from annalake.plans.gold import BUILT_FROM, COLLAPSED_TABLE, rebuild_collapsed, rebuild_gold
 from annalake.plans.incremental import GOLD_VERSIONS, SILVER_VERSIONS, merge_into_gold, merge_into_silver
 from annalake.plans.refresh import refresh
-from annalake.plans.silver import DOCUMENT_HISTORY_TABLE, rebuild_document_history
+from annalake.plans.replica import REPLICA, REPLICA_BASE, SEEDED_HISTORY_TABLE
+from annalake.plans.silver import DOCUMENT_HISTORY_TABLE, rebuild_document_history, rebuild_silver
+from annalake.privacy.dossiers import DOSSIER_TABLE
 from annalake.quality.events import VALIDATED_TABLE, validate_events
 from annalake.sources.events import document_id, is_user_event, user_events
 from annalake.sources.tables import BRONZE_COLUMNS
@@ -22,12 +25,18 @@ from annalake.storage.scratch import stage_and_measure
 
 ERASURE_LOG = "erased_users"
 
-# The further silver tables that hold documents, and the jobs that bring each in line with bronze.
-_DERIVED_TABLES = {
+# The further tables that are made from bronze alone, and the jobs that bring each in line with it.
+_REBUILT_IN_SILVER = {
     SILVER_VERSIONS.name: merge_into_silver,
     DOCUMENT_HISTORY_TABLE: rebuild_document_history,
     VALIDATED_TABLE: validate_events,
 }
+_REBUILT_IN_GOLD = {GOLD_VERSIONS.name: merge_into_gold, COLLAPSED_TABLE: rebuild_collapsed}
+# The silver tables that also hold exported values: the column that names the user, and the columns to blank.
+_BLANKED = {SEEDED_HISTORY_TABLE: ("_id", ("email", "country")), DOSSIER_TABLE: ("person_id", ("content",))}
+
+# The gold layer's mark for the bronze version of the last erasure that has reached every table.
+_ERASED_THROUGH = "erased_through"
 
 
 def is_erased() -> Column:
@@ -65,22 +74,56 @@ def erase_in_bronze(lake: Lake) -> Figures | None:
 
 
 def erase_deleted_users(lake: Lake, reference_date: date | None = None) -> Figures | None:
-    """Erase deleted users in bronze, then rebuild the histories and validated events without their data.
+    """Erase deleted users in bronze and in all tables of silver and gold, and close the layers' earlier versions.
 
-    The files of earlier versions stay for the queries that are reading them. The erasure is complete
-    once the folders that `Layer.superseded_folders` lists have been expired.
+    A run that stopped halfway is completed by the next. The files of closed versions can no longer be opened
+    through the lake, and are gone once the folders that `Layer.superseded_folders` lists have been expired.
     """
     with lake.exclusive_run():
         figures = erase_in_bronze(lake)
+        bronze, done = lake.bronze.snapshot(), lake.gold.snapshot().marks.get(_ERASED_THROUGH, 0)
+        if ERASURE_LOG in bronze.tables and (erased_in := bronze.table(ERASURE_LOG).changed_in) > done:
+            logged = bronze.read(ERASURE_LOG, bronze.appended_since(ERASURE_LOG, done))
+            _pass_on_erasure(lake, logged.select("_id").distinct(), erased_in, reference_date)
         refresh(lake, reference_date)
-        for table, update in _DERIVED_TABLES.items():
-            if table in lake.silver.snapshot().tables:
-                update(lake)
-        if GOLD_VERSIONS.name in lake.gold.snapshot().tables:
-            merge_into_gold(lake, reference_date)
     return figures
 
 
+def _pass_on_erasure(lake: Lake, gone: DataFrame, erased_in: int, reference_date: date | None) -> None:
+    _scrub_exported_values(lake, gone)
+    for table in _REBUILT_IN_SILVER.keys() & lake.silver.snapshot().tables:
+        _REBUILT_IN_SILVER[table](lake)
+    rebuild_silver(lake)
+    rebuild_gold(lake, reference_date)
+    for table in _REBUILT_IN_GOLD.keys() & lake.gold.snapshot().tables:
+        _REBUILT_IN_GOLD[table](lake, reference_date)
+
+    with lake.bronze.commit() as commit:
+        commit.close_versions_before(erased_in)
+    with lake.silver.commit() as commit:
+        commit.close_versions_before(lake.gold.snapshot().marks[BUILT_FROM])
+    with lake.gold.commit() as commit:
+        commit.close_versions_before(commit.base.version)
+        commit.marks[_ERASED_THROUGH] = erased_in
+
+
+def _scrub_exported_values(lake: Lake, gone: DataFrame) -> None:
+    """Take the users out of the replica, and blank their values in the other tables that cannot be built again."""
+    with lake.silver.commit() as commit:
+        for table in (REPLICA, REPLICA_BASE):
+            if table.name in commit.tables:
+                staying = table.read(commit).join(gone, "_id", "left_anti")
+                commit.drop(table.name)
+                commit.record(table.name, rows_kept=table.upsert(commit, staying)["rows"])
+        for name, (user, personal) in _BLANKED.items():
+            if name in commit.tables:
+                rows, erased = commit.read(name), gone.select(F.col("_id").alias(user), F.lit(True).alias("erased"))
+                marked = salted_lookup(rows, erased, [user], "_metadata.row_index")
+                blanked = marked.withColumns({column: F.when(F.isnull("erased"), F.col(column)) for column in personal})
+                figures = commit.replace(name, blanked, measures={"erased": F.count("erased")}, columns=rows.columns)
+                commit.record(name, rows_erased=figures["erased"])
+
+
 def deleted_users_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Erase deleted users' personal data from all layers, and return bronze with the erased rows marked."""
     lake = lake_over(spark, data_dir)

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from annalake.defaults import REFERENCE_DATE
 from annalake.functions.generalise import age_group
 from annalake.operators.windows import SlicedRows, key_count
-from annalake.plans.gold import check_gold_columns, gold_of
+from annalake.plans.gold import check_gold_columns
+from annalake.plans.refresh import refresh
 from annalake.sources.events import active_users, all_user_events, user_events
-from annalake.sources.tables import read_bronze
-from annalake.storage.lake import BRONZE_TABLE, Lake, lake_over
+from annalake.sources.tables import SCHEMAS, read_bronze
+from annalake.storage.lake import BRONZE_TABLE, GOLD_TABLE, Lake, lake_over, scratch_lake
+from annalake.storage.layer import Layer
 from annalake.storage.scratch import stage
 
 RELEASED_TABLE = "released_users"
@@ -36,6 +38,15 @@ def leaks(bronze: DataFrame) -> DataFrame:
     return events.select("uuid", "read_ts", F.inline(F.array_compact(F.array(*findings))), "_id").distinct()
 
 
+def audit_gold(gold: Layer, bronze: DataFrame) -> DataFrame:
+    """Return the `leaks` of some events. Raises `DataError` if published gold or its files have other columns."""
+    published = gold.snapshot()
+    check_gold_columns(published.read(GOLD_TABLE))
+    if folders := [gold.locate(part) for part in published.table(GOLD_TABLE).parts]:
+        check_gold_columns(gold.spark.read.parquet(*folders, mergeSchema=True))
+    return leaks(bronze)
+
+
 def suppress_small_groups(users: DataFrame, min_size: int = 5) -> DataFrame:
     """Blank attributes until no combination of them singles out fewer than `min_size` users.
 
@@ -77,10 +88,15 @@ def sample_users(events: DataFrame, fraction: float, seed: int) -> DataFrame:
 
 
 def gold_pii_leak_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that gold has only its allowed columns, and find personal data that slips in through their text."""
-    bronze = read_bronze(spark, data_dir)
-    check_gold_columns(gold_of(bronze))
-    return leaks(bronze)
+    """Check that gold has only its allowed columns, and find personal data that slips in through their text.
+
+    A data folder has no gold. Its columns do not depend on the events, so those of a new, empty lake are checked.
+    """
+    lake = scratch_lake(spark)
+    with lake.bronze.commit() as commit:
+        commit.create(BRONZE_TABLE, SCHEMAS["users_cdc"])
+    refresh(lake, REFERENCE_DATE)
+    return audit_gold(lake.gold, read_bronze(spark, data_dir))
 
 
 def gold_small_group_suppression(spark: SparkSession, data_dir: str, min_size: int = 5) -> DataFrame:

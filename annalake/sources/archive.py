@@ -1,71 +1,103 @@
-"""The landing zone as it is archived in the `cdc_lines` table, one row per line of a file."""
+"""The landing zone as it is archived in the `cdc_lines` table, one row per line of a file.
 
-from collections.abc import Iterable, Iterator
+Archived lines can be restored to files and ingested again. A line whose file cannot hold it faithfully goes
+into a stand-in file, as JSON with its true path and text, and is unwrapped as it is read.
+"""
+
+from collections.abc import Iterator
 from datetime import datetime
-from itertools import groupby
+from itertools import chain, groupby
 from uuid import uuid4
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from annalake.functions.times import instant
-from annalake.sources.landing import Landing, folder_minute, minute_of
+from annalake.sources.landing import TEXT_OPTIONS, Landing, folder_minute, matches, minute_folder
 from annalake.sources.tables import read_table
 from annalake.storage.scratch import scratch_folder
 
-# A longer file is restored as several files in the same folder, so that no task has to write it alone.
+# The further lines of a longer file go into several stand-ins, so that no task has to write it alone.
 LINES_PER_FILE = 50_000
 
+# The paths that every file system takes, and that Spark neither hides nor takes for compressed files.
+_PORTABLE_PATH = r"\A([A-Za-z0-9][\w-]{0,40}/){0,12}[A-Za-z0-9][\w-]{0,150}\.jsonl\z"
+_STAND_IN = ".stand-in.jsonl"
+_LINE = ("file_path", "line_text")
+
+
+class RestoredLanding(Landing):
+    """A landing zone of so many `files` that gives back archived lines with their true path and text."""
+
+    def __init__(self, spark: SparkSession, root: object, files: int):
+        super().__init__(spark, root)
+        self.files = files
+
+    def read_matching(self, pattern: str) -> DataFrame | None:
+        files = self.spark.read.options(**TEXT_OPTIONS).text(self.root.uri)
+        lines = self._lines(files).where(matches(F.col("file_path"), pattern))
+        # Every archived file has a line.
+        return None if lines.isEmpty() else lines
 
-def archived_event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archived lines of event files, with their `folder_minute`; stray files are left out."""
-    lines = read_table(spark, data_dir, "cdc_lines").withColumn("folder_minute", folder_minute(F.col("file_path")))
-    return lines.where(F.isnotnull("folder_minute"))
+    def _lines(self, files: DataFrame) -> DataFrame:
+        wrapped = F.when(F.col("file_path").endswith(_STAND_IN), F.col("line_text"))
+        unwrapped = (F.coalesce(F.get_json_object(wrapped, f"$.{name}"), name).alias(name) for name in _LINE)
+        return super()._lines(files).select(*unwrapped)
 
 
-def restore_landing(
-    spark: SparkSession, data_dir: str, minutes: Iterable[datetime] | None = None
-) -> tuple[Landing, int]:
-    """Write the archived event files, or those of some minutes, to a scratch landing zone.
+def archived_event_lines(
+    spark: SparkSession, data_dir: str, first: datetime | None = None, last: datetime | None = None
+) -> DataFrame:
+    """The archived lines of the event files of all or some minutes, with their `folder_minute`."""
+    lines = read_table(spark, data_dir, "cdc_lines")
+    # Paths sort as their minutes do, and a range of paths is a filter that reaches the scan.
+    if first:
+        lines = lines.where(F.col("file_path") > f"{minute_folder(first)}/")
+    if last:
+        lines = lines.where(F.col("file_path") < f"{minute_folder(last)}/~")
+    return lines.withColumn("folder_minute", folder_minute(F.col("file_path"))).where(F.isnotnull("folder_minute"))
 
-    Returns the landing zone and its number of files.
-    """
-    lines = archived_event_lines(spark, data_dir)
-    if minutes is not None:
-        lines = lines.where(F.col("folder_minute").isin([instant(minute_of(minute)) for minute in minutes]))
-    root = scratch_folder(spark, "landing")
+
+def restore_landing(lines: DataFrame) -> RestoredLanding:
+    """Write archived lines to the files of a scratch landing zone."""
+    path, text = map(F.col, _LINE)
+    piece = F.floor((F.col("line_no") - 1.0) / LINES_PER_FILE)
+    fits = (piece == 0) & path.rlike(_PORTABLE_PATH) & ~text.contains("\n") & ~text.startswith("\ufeff")
+    folder = F.when(folder_minute(path).isNotNull(), F.substring_index(path, "/events-", 1)).otherwise("other")
+    stand_in = F.format_string(f"%s/events-%s-%d{_STAND_IN}", folder, F.md5(path), piece)
+    line = F.concat(F.when(fits, text).otherwise(F.to_json(F.struct(*_LINE))), F.lit("\n")).cast("binary")
+    placed = lines.select(F.when(fits, path).otherwise(stand_in).alias("path"), "line_no", line.alias("line"))
+
+    root = scratch_folder(lines.sparkSession, "landing")
     root.create()
-    return Landing(spark, root), _write_files(lines, root.uri)
+    return RestoredLanding(lines.sparkSession, root, _write_files(placed, root.uri))
 
 
 def _write_files(lines: DataFrame, root_uri: str) -> int:
     # Spark's text writer chooses file names itself, so the tasks write the files through Arrow.
     arrow_uri = root_uri.replace("s3a://", "s3://", 1).replace(" ", "%20")
 
+    def stretches(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.BinaryScalar]]:
+        """Each path in a batch with all its lines there in one buffer."""
+        runs = pc.run_end_encode(batch["path"])
+        by_path = pa.ListArray.from_arrays(pa.concat_arrays([pa.array([0], pa.int32()), runs.run_ends]), batch["line"])
+        return zip(runs.values.to_pylist(), pc.binary_join(by_path, pa.scalar(b"", batch["line"].type)))
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = FileSystem.from_uri(arrow_uri)
-        rows = (row for batch in batches for row in zip(batch["path"].to_pylist(), batch["line"].to_pylist()))
         files = 0
-        for path, rows_of_file in groupby(rows, key=lambda row: row[0]):
-            folder = f"{root}/{path.rpartition('/')[0]}"
+        for path, parts in groupby(chain.from_iterable(map(stretches, batches)), key=lambda part: part[0]):
+            folder = f"{root}/{path}".rpartition("/")[0]
             draft = f"{folder}/.{uuid4().hex}"
             file_system.create_dir(folder)
-            with file_system.open_output_stream(draft, buffer_size=1 << 16) as stream:
-                for _, line in rows_of_file:
-                    stream.write(line)
+            with file_system.open_output_stream(draft) as stream:
+                for _, content in parts:
+                    stream.write(content.as_buffer())
             file_system.move(draft, f"{root}/{path}")
             files += 1
         yield pa.record_batch({"files": [files]})
 
-    piece = F.floor((F.col("line_no") - 1.0) / LINES_PER_FILE)
-    # Not every file system takes every character, and a line feed inside a line would start another one.
-    keeps_name = (piece == 0) & F.col("file_path").rlike(r"\A[\w./-]{1,200}\z")
-    folder = F.substring_index("file_path", "/events-", 1)
-    renamed = F.format_string("%s/events-%s-%d.jsonl", folder, F.md5("file_path"), piece)
-    path = F.when(keeps_name, F.col("file_path")).otherwise(renamed)
-    line = F.concat(F.replace("line_text", F.lit("\n"), F.lit("\r")), F.lit("\n")).cast("binary")
-    pieces = lines.select(path.alias("path"), "line_no", line.alias("line"))
-    written = pieces.repartition("path").sortWithinPartitions("path", "line_no").mapInArrow(write, "files long")
+    written = lines.repartition("path").sortWithinPartitions("path", "line_no").mapInArrow(write, "files long")
     return written.agg(F.sum("files")).first()[0] or 0

@@ -3,7 +3,9 @@
 A folder names the minute in which its files were delivered, not the time of the events in them.
 """
 
-from collections.abc import Iterable
+import re
+from collections.abc import Container, Iterable, Iterator
+from contextlib import suppress
 from datetime import datetime
 from itertools import takewhile
 
@@ -15,11 +17,13 @@ from annalake.functions.times import to_naive_utc
 from annalake.storage.paths import SharedPath
 
 EVENT_FILES = "events-*.jsonl"
-_FOLDER_FORMAT = "users/%Y/%m/%d/%H/%M"
-_FOLDER_LEVELS = 6
+# By default a file stream ignores files dated a week before the newest one.
+ANY_FILE_AGE = "36500d"
+_DAY_FORMAT = "users/%Y/%m/%d"
+_FOLDER_FORMAT = f"{_DAY_FORMAT}/%H/%M"
 _EVENT_FILE_PATH = r"\Ausers/(?!0000)(\d{4})/(\d\d)/(\d\d)/(\d\d)/(\d\d)/events-[^/]*\.jsonl\z"
 # The recursive lookup keeps Spark from taking a stray subfolder like "x=1" for a partition and failing.
-_TEXT_OPTIONS = {"lineSep": "\n", "pathGlobFilter": EVENT_FILES, "recursiveFileLookup": True}
+TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 
 
 def minute_of(moment: datetime | None) -> datetime:
@@ -51,6 +55,11 @@ def folder_minute(file_path: Column) -> Column:
     return F.when(file_path.rlike(_EVENT_FILE_PATH), written.try_cast("timestamp_ntz"))
 
 
+def matches(file_path: Column, pattern: str) -> Column:
+    """Whether a whole path fits a pattern in which '*' is any run of characters but '/', and all else is literal."""
+    return file_path.rlike(rf"\A{'[^/]*'.join(map(re.escape, pattern.split('*')))}\z")
+
+
 class Landing:
     """Reads event files as rows of `file_path`, relative to the root, and `line_text`."""
 
@@ -61,38 +70,65 @@ class Landing:
         if not self.root.exists():
             raise NotFoundError(f"The landing root {self.root} does not exist.")
 
-    def minutes(self, first: datetime | None = None, last: datetime | None = None) -> list[datetime]:
-        """The minutes from `first` through `last` that have a folder; either end may be open."""
-        first, last = minute_of(first or datetime.min), minute_of(last or datetime.max)
-        levels = zip(minute_folder(first).split("/"), minute_folder(last).split("/"))
+    def minutes_by_day(
+        self, first: datetime, last: datetime | None = None, skipped_hours: Container[datetime] = ()
+    ) -> Iterator[list[datetime]]:
+        """The minutes from `first` through `last` that have a folder, listed and yielded one day at a time."""
+        first, last = minute_of(first), minute_of(last or datetime.max)
+        levels = list(zip(first.strftime(_DAY_FORMAT).split("/"), last.strftime(_DAY_FORMAT).split("/")))
         shared = [name for name, _ in takewhile(lambda pair: pair[0] == pair[1], levels)]
-        folders = self.root.glob("/".join(shared + ["[0-9]*"] * (_FOLDER_LEVELS - len(shared))))
-        return [minute for minute in map(_parse_folder, folders) if minute and first <= minute <= last]
-
-    def read(self, minutes: Iterable[datetime]) -> tuple[DataFrame, list[datetime]]:
-        """The lines in the folders of these minutes, and the minutes that have an event file, even an empty one."""
-        folders = [f"{self.root}/{minute_folder(minute)}" for minute in minutes]
-        files = self.spark.read.options(**_TEXT_OPTIONS).text(folders)
-        filled = {"/".join(uri.split("/")[-_FOLDER_LEVELS - 1 : -1]) for uri in files.inputFiles()}
-        return _as_lines(files), sorted(filter(None, map(_parse_folder, filled)))
+        days = self.root.glob("/".join(shared + ["[0-9]*"] * (len(levels) - len(shared))))
+        for day in _named_times(days, _DAY_FORMAT):
+            in_range = (hour for hour in _hours_of(day) if first.replace(minute=0) <= hour <= last)
+            if hours := ",".join(f"{hour:%H}" for hour in in_range if hour not in skipped_hours):
+                folders = self.root.glob(f"{day.strftime(_DAY_FORMAT)}/{{{hours}}}/[0-9]*")
+                yield [minute for minute in _named_times(folders, _FOLDER_FORMAT) if first <= minute <= last]
+
+    def has_files(self, minute: datetime) -> bool:
+        """Whether a minute has an event file, even an empty one."""
+        return self.root.has(minute_glob(minute))
+
+    def read(self, minutes: Iterable[datetime] | None = None) -> DataFrame:
+        """The lines of the event files in the folders of these minutes, or of all."""
+        folders = self.root.glob("users") if minutes is None else map(minute_folder, minutes)
+        reader = self.spark.read.options(**TEXT_OPTIONS, pathGlobFilter=EVENT_FILES)
+        return self._event_lines(reader.text([f"{self.root}/{folder}" for folder in folders]))
+
+    def read_matching(self, pattern: str) -> DataFrame | None:
+        """The lines of the files whose whole path `matches` a pattern; None if there are no such files.
+
+        Like every Spark reader, this passes over hidden files, whose names begin with '.' or '_'.
+        """
+        glob = re.sub(r"[\\?\[\]{}]", r"\\\g<0>", pattern)
+        if not self.root.has(glob):
+            return None
+        folders, _, name = f"{self.root}/{glob}".rpartition("/")
+        files = self.spark.read.options(**TEXT_OPTIONS, pathGlobFilter=name).text(folders)
+        return self._lines(files).where(matches(F.col("file_path"), pattern))
 
     def watch(self, files_per_batch: int = 10_000) -> DataFrame:
         """A stream of the lines of every event file, whenever it lands and however old its folder is."""
-        # By default a file stream ignores files dated a week before the newest one.
-        options = {**_TEXT_OPTIONS, "maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
-        files = self.spark.readStream.options(**options).text(f"{self.root}/users/*/*/*/*/*")
-        return _as_lines(files)
+        options = {"pathGlobFilter": EVENT_FILES, "maxFilesPerTrigger": files_per_batch, "maxFileAge": ANY_FILE_AGE}
+        reader = self.spark.readStream.options(**TEXT_OPTIONS, **options)
+        return self._event_lines(reader.text(f"{self.root}/users/*/*/*/*/*"))
+
+    def _event_lines(self, files: DataFrame) -> DataFrame:
+        return self._lines(files).where(folder_minute(F.col("file_path")).isNotNull())
+
+    def _lines(self, files: DataFrame) -> DataFrame:
+        encoded = F.regexp_replace("_metadata.file_path", r"\A[^:/]+:(//[^/]*)?", "")
+        path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+        below_root = F.substr(path, F.lit(len(self.root.path.rstrip("/")) + 2))
+        return files.select(below_root.alias("file_path"), F.col("value").alias("line_text"))
 
 
-def _as_lines(files: DataFrame) -> DataFrame:
-    file_path = F.substring_index("_metadata.file_path", "/", -_FOLDER_LEVELS - 1)
-    event_files = files.where(folder_minute(file_path).isNotNull())
-    return event_files.select(file_path.alias("file_path"), F.col("value").alias("line_text"))
+def _hours_of(day: datetime) -> list[datetime]:
+    return [day.replace(hour=hour) for hour in range(24)]
 
 
-def _parse_folder(folder: str) -> datetime | None:
-    try:
-        minute = datetime.strptime(folder, _FOLDER_FORMAT)
-    except ValueError:
-        return None
-    return minute if minute_folder(minute) == folder else None
+def _named_times(folders: Iterable[str], layout: str) -> Iterator[datetime]:
+    """The times of those folders that name a real one with all its leading zeros."""
+    for folder in folders:
+        with suppress(ValueError):
+            if (time := datetime.strptime(folder, layout)).strftime(layout) == folder:
+                yield time

@@ -1,7 +1,10 @@
 -- The archived lines of event files, and the bronze rows that the accepted ones become.
-event_lines AS (
+archived_lines AS (
     SELECT *, try_strptime(substr(file_path, 7, 16), '%Y/%m/%d/%H/%M') AS folder_minute
     FROM cdc_lines
+),
+event_lines AS (
+    FROM archived_lines
     WHERE regexp_full_match(file_path, 'users/\d{4}(/\d\d){4}/events-[^/]*\.jsonl') AND folder_minute IS NOT NULL
 ),
 line_objects AS (

@@ -11,20 +11,33 @@ from annalake.operators.picks import last_per
 from annalake.storage.layer import Commit, Figures, Part, Snapshot
 
 WRITTEN_IN = "_written_in"
+BUCKET = "_bucket"
 _DELETED = "_deleted"
 
+_BUCKETS = 1 << 16
+# Listing more buckets than this in a scan's filter would cost more planning than it could save reading.
+_MAX_LISTED_BUCKETS = _BUCKETS // 4
+
 # Changes are folded into the first part, the base, once they amount to this share of it.
 _REWRITE_SHARE = 0.25
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """Each commit appends the rows it changes, and readers take the latest row of every key."""
+    """Each commit appends the rows it changes, and readers take the latest row of every key.
+
+    With `bucket_by`, each part is sorted across its files by a hash of those key columns. A lookup then
+    names its buckets in the scan's filter, and Parquet's statistics and dictionaries skip all other row groups.
+    """
 
     name: str
     key: tuple[str, ...]
+    bucket_by: tuple[str, ...] = ()
     max_parts: int = 16
 
+    def bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.bucket_by), _BUCKETS).cast("int")
+
     def upsert(
         self,
         commit: Commit,
@@ -33,13 +46,17 @@ class KeyedTable:
         measures: Mapping[str, Column] | None = None,
         columns: Sequence[str] | None = None,
     ) -> Figures:
-        """Store rows with distinct keys, once per commit; those that meet `delete` remove their key."""
+        """Store rows with distinct keys, once per commit; those that meet `delete` remove their key.
+
+        Rows that come with their `BUCKET` are taken to be sorted by it already.
+        """
         if self.name in commit.tables and len(commit.table(self.name).parts) >= self.max_parts:
             self._fold(commit)
         deleted = F.lit(False) if delete is None else delete.eqNullSafe(True)
         changes = rows.withColumns({WRITTEN_IN: F.lit(commit.version).cast("long"), _DELETED: deleted})
-        stored = [*(columns or rows.columns), WRITTEN_IN, _DELETED]
-        return commit.append(self.name, changes, measures=measures, columns=stored)
+        stored = [*(columns or rows.drop(BUCKET).columns), WRITTEN_IN, _DELETED, *([BUCKET] if self.bucket_by else [])]
+        ordered = changes if BUCKET in rows.columns else self._in_bucket_order(changes)
+        return commit.append(self.name, ordered, measures=measures, columns=stored)
 
     def read(self, snapshot: Snapshot, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         """The current rows. `narrow` filters the stored rows first; if it keeps one, it must keep its successors."""
@@ -48,7 +65,16 @@ class KeyedTable:
 
     def read_among(self, snapshot: Snapshot, keys: DataFrame) -> DataFrame:
         """The current rows that agree with a row of `keys`, which has some or all of the key columns."""
-        return self.read(snapshot, lambda rows: join_null_safe(rows, keys, keys.columns, "left_semi"))
+        near = self._in_buckets_of(keys)
+        return self.read(snapshot, lambda rows: join_null_safe(rows.where(near), keys, keys.columns, "left_semi"))
+
+    def stored_near(self, snapshot: Snapshot, keys: DataFrame) -> DataFrame:
+        """At least the stored rows, superseded ones included, that agree with a row of `keys` in `bucket_by`."""
+        return snapshot.read(self.name).where(self._in_buckets_of(keys))
+
+    def current_among(self, stored: DataFrame) -> DataFrame:
+        """The current rows among stored ones, which must include the successors of each."""
+        return _without_deleted(last_per(stored, self.key, WRITTEN_IN))
 
     def matching(self, snapshot: Snapshot, rows: DataFrame) -> DataFrame:
         """The current rows that an upsert of `rows` would replace; none if the table is yet to be made."""
@@ -60,6 +86,19 @@ class KeyedTable:
         rows = self._resolve(lambda some: snapshot.read(self.name, some), parts)
         return _without_deleted(rows.where(F.col(WRITTEN_IN) > version))
 
+    def _in_buckets_of(self, keys: DataFrame) -> Column:
+        if not self.bucket_by:
+            return F.lit(True)
+        buckets = sorted(keys.select(self.bucket()).distinct().toArrow()[0].to_pylist()) or [-1]
+        listed = ", ".join(map(str, buckets))
+        return F.expr(f"{BUCKET} IN ({listed})") if len(buckets) <= _MAX_LISTED_BUCKETS else F.lit(True)
+
+    def _in_bucket_order(self, rows: DataFrame) -> DataFrame:
+        if not self.bucket_by:
+            return rows
+        # The whole key is part of the ranges, so a crowded bucket is spread over several tasks.
+        return rows.withColumn(BUCKET, self.bucket()).repartitionByRange(BUCKET, *self.key).sortWithinPartitions(BUCKET)
+
     def _resolve(self, scan: Callable[[Sequence[Part]], DataFrame], parts: Sequence[Part]) -> DataFrame:
         # The large first part is only probed, so it is not shuffled while the changes are small.
         base = scan(parts[:1])
@@ -75,8 +114,9 @@ class KeyedTable:
         parts = [base, *changes] if with_base else changes
         rows = self._resolve(lambda some: commit.read(self.name, some), parts)
         # A deletion has to be kept for as long as the base may hold the deleted row.
-        commit.append(self.name, rows.where(~F.col(_DELETED)) if with_base else rows, instead_of=parts)
+        needed = rows.where(~F.col(_DELETED)) if with_base else rows
+        commit.append(self.name, self._in_bucket_order(needed), instead_of=parts)
 
 
 def _without_deleted(rows: DataFrame) -> DataFrame:
-    return rows.where(~F.col(_DELETED)).drop(WRITTEN_IN, _DELETED)
+    return rows.where(~F.col(_DELETED)).drop(WRITTEN_IN, _DELETED, BUCKET)

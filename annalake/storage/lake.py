@@ -31,6 +31,8 @@ class Lake:
         self.root = SharedPath(spark, root)
         self.layers = {name: Layer(spark, f"{self.root}/{name}", **labels) for name in ("bronze", "silver", "gold")}
         self.bronze, self.silver, self.gold = self.layers.values()
+        # Holds no user data, only the records of what the schedule wrote to the three layers.
+        self.lineage = Layer(spark, f"{self.root}/lineage")
 
     def labelled(self, **labels: object) -> Lake:
         """The same lake, adding labels such as a run's minute to every record that is written through it."""

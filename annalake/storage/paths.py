@@ -27,16 +27,26 @@ class SharedPath:
     def name(self) -> str:
         return self.uri.rsplit("/", 1)[-1]
 
+    @property
+    def path(self) -> str:
+        """The location without its scheme and host."""
+        return self._path.toUri().getPath()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def has(self, pattern: str) -> bool:
+        """Whether anything below this folder matches a pattern."""
+        return bool(self._fs.globStatus((self / pattern)._path))
+
     def glob(self, pattern: str) -> list[str]:
         """The sorted matches of a pattern below this folder, relative to it."""
-        matches = self._fs.globStatus((self / pattern)._path) or []
-        return sorted(match.getPath().toString()[len(self.uri) + 1 :] for match in matches)
-
-    def set_modified_at(self, seconds: float) -> None:
-        self._fs.setTimes(self._path, int(seconds * 1000), -1)
+        if not (matches := self._fs.globStatus((self / pattern)._path)):
+            return []
+        # Joined in the JVM, the paths take one call and not several each.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+        joined = self._java("scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(uri[len(self.uri) + 1 :] for uri in joined.split("\0"))
 
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
@@ -76,6 +86,12 @@ class OwnFolder(SharedPath):
         self.create()
         self._fs.deleteOnExit(self._path)
 
+    def move_within(self, source: str, target: str) -> None:
+        """Rename something inside this folder."""
+        self._fs.mkdirs((self / target)._path.getParent())
+        if not self._fs.rename((self / source)._path, (self / target)._path):
+            raise OSError(f"Cannot rename {source} to {target} in {self}.")
+
     def claim(self, target: SharedPath) -> bool:
         """Rename this non-empty folder to `target` unless that name is taken. One of any rivals wins."""
         self._fs.mkdirs(target._path.getParent())

@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from annalake.errors import DataError
 from annalake.operators.repeats import first_seen
 from annalake.operators.windows import running_max, with_windows
-from annalake.sources.tables import BRONZE_COLUMNS
+from annalake.sources.tables import BRONZE_COLUMNS, read_bronze
 from annalake.storage.lake import scratch_layer
 from annalake.storage.layer import Commit, Layer
-from annalake.streaming.replay import replay
+from annalake.streaming.replay import replay, replay_in_order
 from annalake.streaming.runner import start_job
 
 UNIQUE_TABLE = "unique_events"
@@ -19,6 +20,8 @@ ON_TIME_TABLE = "on_time_events"
 LATE_TABLE = "late_events"
 _PROGRESS_TABLE = "stream_progress"
 _PROGRESS_COLUMNS = ("stream_name", "read_ts", "source_ts")
+# The mark that holds the last read time routed so far, as text that sorts like the time.
+_ROUTED_THROUGH = "late_routing_read_ts"
 
 
 def start_deduplication(events: DataFrame, layer: Layer, every: timedelta | None = None) -> StreamingQuery:
@@ -38,6 +41,7 @@ def start_late_routing(
     An event is late if its source time lies more than `tolerance` behind its `high_mark`: the latest
     source time that its capture stream had delivered at an earlier read time. Spark's own watermark
     would not do, since it is shared by all capture streams and depends on where batches are cut.
+    A batch that reaches back before the one before it fails the job, as its events could not be judged.
     """
 
     def route(commit: Commit, batch: DataFrame) -> None:
@@ -52,14 +56,19 @@ def start_late_routing(
             marked.where("is_event").select(*BRONZE_COLUMNS, "high_mark"),
             F.when(is_late, LATE_TABLE).otherwise(ON_TIME_TABLE),
             {ON_TIME_TABLE: BRONZE_COLUMNS, LATE_TABLE: (*BRONZE_COLUMNS, "high_mark")},
-            measures={"last_read_ts": F.max("read_ts").cast("string")},
+            measures={"first_read": F.min("read_ts").cast("string"), "last_read": F.max("read_ts").cast("string")},
         )
-        if counts["rows"]:
+        if counts["first_read"]:
+            if counts["first_read"] < (routed := commit.marks.get(_ROUTED_THROUGH, "")):
+                raise DataError(f"Events read at {counts['first_read']} came after those read at {routed}.")
+            commit.marks[_ROUTED_THROUGH] = counts["last_read"]
             seen = written.select(*_PROGRESS_COLUMNS).unionByName(earlier)
-            commit.replace(_PROGRESS_TABLE, _progress(seen, F.lit(counts["last_read_ts"]).cast("timestamp_ntz")))
+            commit.replace(_PROGRESS_TABLE, _progress(seen, F.lit(counts["last_read"]).cast("timestamp_ntz")))
         for table in (ON_TIME_TABLE, LATE_TABLE):
             commit.record(table, rows_inserted=counts[table])
 
+    with layer.commit() as first:
+        first.create(LATE_TABLE, events.select(*BRONZE_COLUMNS, F.col("source_ts").alias("high_mark")).schema)
     return start_job("late_routing", events, layer, route, every)
 
 
@@ -83,5 +92,5 @@ def stream_deduplicate_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_late_event_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Divert events that arrive far behind their stream's progress to a side table, and return them."""
     layer = scratch_layer(spark)
-    start_late_routing(replay(spark, data_dir, "users_cdc", ordered_by="read_ts"), layer).awaitTermination()
+    replay_in_order(read_bronze(spark, data_dir), "read_ts", lambda events: start_late_routing(events, layer))
     return layer.read(LATE_TABLE).select("uuid", "read_ts", "stream_name", "source_ts", "high_mark")

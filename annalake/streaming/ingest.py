@@ -11,7 +11,7 @@ from annalake.operators.history import with_valid_to_as_text
 from annalake.plans.gold import SHARED_COLUMNS
 from annalake.plans.incremental import GOLD_VERSIONS, merge_into_gold, merge_into_silver
 from annalake.plans.ingest import append_lines
-from annalake.sources.archive import restore_landing
+from annalake.sources.archive import archived_event_lines, restore_landing
 from annalake.sources.tables import SCHEMAS
 from annalake.storage.lake import BRONZE_TABLE, Lake, scratch_lake
 from annalake.storage.layer import Commit
@@ -56,16 +56,16 @@ def start_lake(
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the event files as a stream, each exactly once, and return the bronze table."""
     lake = scratch_lake(spark)
-    landing, files = restore_landing(spark, data_dir)
-    start_ingest(landing.watch(files_per_batch(files)), lake).awaitTermination()
+    landing = restore_landing(archived_event_lines(spark, data_dir))
+    start_ingest(landing.watch(files_per_batch(landing.files)), lake).awaitTermination()
     return lake.bronze.read(BRONZE_TABLE)
 
 
 def stream_lake_refresh(spark: SparkSession, data_dir: str, reference_date: date = REFERENCE_DATE) -> DataFrame:
     """Run the whole lake as a stream, updating bronze, silver and gold with every batch, and return gold."""
     lake = scratch_lake(spark)
-    landing, files = restore_landing(spark, data_dir)
-    start_lake(landing.watch(files_per_batch(files)), lake, reference_date).awaitTermination()
+    landing = restore_landing(archived_event_lines(spark, data_dir))
+    start_lake(landing.watch(files_per_batch(landing.files)), lake, reference_date).awaitTermination()
     # Without any file there was no batch, and the empty tables have yet to be made.
     follow_bronze(lake, reference_date)
     gold = with_valid_to_as_text(GOLD_VERSIONS.read(lake.gold.snapshot()))

@@ -22,7 +22,10 @@ from annalake.streaming.replay import replay
 from annalake.streaming.runner import start_job
 
 MATCHES = KeyedTable("logins_after_delete", ("login_id",))
-_TIMELINE_TABLE = "logins_and_deletions"
+# The timeline is bucketed by user and day, so a batch reads the days around its own rows, however late they are.
+_TIMELINE = KeyedTable(
+    "logins_and_deletions", ("user_id", "day", "at", "login_id", "is_deleted"), bucket_by=("user_id", "day")
+)
 
 _DAY = timedelta(days=1)
 
@@ -41,18 +44,21 @@ def start_logins_after_delete(
     return start_job("logins_after_delete", timeline, layer, _match_batch, every)
 
 
-def _match_batch(commit: Commit, batch: DataFrame) -> None:
-    reach = commit.append(_TIMELINE_TABLE, batch.sortWithinPartitions("day"), measures={"first": F.min("day")})
-    recent = commit.read(_TIMELINE_TABLE).where(F.col("day") >= F.lit(reach["first"]).cast("date") - 1)
+def _days_around(rows: DataFrame, before: int) -> DataFrame:
+    """Each user's days from so many before one of their rows to the day after it."""
+    days = F.sequence(F.col("day") - before, F.col("day") + 1)
+    return rows.select("user_id", F.explode(days).alias("day"))
+
 
-    def days_around(rows: DataFrame, before: int) -> DataFrame:
-        days = F.sequence(F.col("day") - before, F.col("day") + 1)
-        return rows.select("user_id", F.explode(days).alias("day")).distinct()
+def _match_batch(commit: Commit, batch: DataFrame) -> None:
+    _TIMELINE.upsert(commit, batch.distinct())
+    added = commit.added(_TIMELINE.name)
+    stored = _TIMELINE.stored_near(commit, _days_around(added, 2))
 
     # Whole days are swept, so any match that is found is the login's nearest deletion.
-    touched, after_deletion = days_around(commit.added(_TIMELINE_TABLE), 1), days_around(recent.where("is_deleted"), 0)
+    touched, after_deletion = _days_around(added, 1).distinct(), _days_around(stored.where("is_deleted"), 0).distinct()
     days = stage(touched.join(after_deletion, ["user_id", "day"], "left_semi"))
-    nearby = salted_lookup(recent, days, ["user_id", "day"], "_metadata.row_index", "left_semi").distinct()
+    nearby = salted_lookup(stored, days, ["user_id", "day"], "_metadata.row_index", "left_semi").distinct()
     # A login sorts before a deletion at the same instant, which therefore does not count.
     deleted_at = preceding(F.when(F.col("is_deleted"), F.col("at")))
     swept = with_windows(nearby, ["user_id"], ["at", "is_deleted"], deleted_at=deleted_at)

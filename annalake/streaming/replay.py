@@ -1,14 +1,14 @@
 """Reading a stored table as a stream, to seed a streaming job with past events or to try it out."""
 
 import math
-import re
-import time
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from annalake.session import shuffle_partitions
+from annalake.sources.landing import ANY_FILE_AGE
 from annalake.sources.tables import read_table, table_path
 from annalake.storage.scratch import scratch_folder
 
@@ -22,29 +22,34 @@ def files_per_batch(files: int) -> int:
     return min(max(1, math.ceil(files / BATCHES)), MAX_FILES_PER_BATCH)
 
 
-def replay(
-    spark: SparkSession, data_dir: str, name: str, columns: Sequence[str] = ("*",), ordered_by: str | None = None
-) -> DataFrame:
-    """A stream of all rows of a table in several batches: in any order, or ascending by one column.
+def replay(spark: SparkSession, data_dir: str, name: str, columns: Sequence[str] = ("*",)) -> DataFrame:
+    """A stream of a table's own files, in any order."""
+    rows = read_table(spark, data_dir, name).select(*columns)
+    reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch(_file_count(rows)))
+    # A stream takes a plain path for a folder. As a pattern, it can be a folder or a single file.
+    return reader.option("maxFileAge", ANY_FILE_AGE).parquet(table_path(data_dir, f"{{{name}}}"))
 
-    The table's own files are streamed if there are enough of them and their order does not matter.
+
+def replay_in_order(rows: DataFrame, order: str, start: Callable[[DataFrame], StreamingQuery]) -> None:
+    """Feed a stored table to a job in ascending order of a column, and wait until the job has taken it all.
+
+    A file stream promises no order among the files that it finds together. So the table is cut into ranges,
+    and each is moved into the watched folder only when the job has finished with the one before.
     """
-    table = read_table(spark, data_dir, name)
-    rows = table.select(*columns)
-    location, files = table_path(data_dir, name), len(table.inputFiles())
-    if ordered_by or files < BATCHES:
-        folder = scratch_folder(spark, "replay")
-        pieces = BATCHES * max(1, shuffle_partitions(spark) // BATCHES, files // BATCHES)
-        if ordered_by:
-            # The row index lets a crowd of rows with one value be cut into several files.
-            indexed = table.select(*columns, F.col("_metadata.row_index").alias("_index"))
-            indexed.repartitionByRange(pieces, ordered_by, "_index").drop("_index").write.parquet(folder.uri)
-        else:
-            rows.repartition(pieces).write.parquet(folder.uri)
-        # A file stream takes the oldest files first.
-        names = sorted(folder.glob("part-*"), key=lambda file: int(re.match(r"part-(\d+)", file)[1]))
-        oldest = time.time() - len(names)
-        for index, file in enumerate(names if ordered_by else ()):
-            (folder / file).set_modified_at(oldest + index)
-        location, files = folder.uri, len(names)
-    return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch(files)).parquet(location)
+    spark, files = rows.sparkSession, _file_count(rows)
+    turns = max(BATCHES, math.ceil(files / MAX_FILES_PER_BATCH))
+    pieces = max(turns, files, shuffle_partitions(spark))
+    # The row index lets a crowd of rows with one value be cut into several files.
+    ranged = rows.withColumn("_index", F.col("_metadata.row_index")).repartitionByRange(pieces, order, "_index")
+    folder = scratch_folder(spark, "replay")
+    numbered = ranged.drop("_index").withColumn("turn", F.floor(F.spark_partition_id() / pieces * turns))
+    numbered.write.partitionBy("turn").parquet(f"{folder}/waiting")
+    for turn in range(turns):
+        if folder.has(f"waiting/turn={turn}"):
+            folder.move_within(f"waiting/turn={turn}", f"released/{turn}")
+        start(spark.readStream.schema(rows.schema).parquet(f"{folder}/released/*")).awaitTermination()
+
+
+def _file_count(table: DataFrame) -> int:
+    # The names stay in the JVM.
+    return len(table._jdf.inputFiles())

@@ -18,12 +18,14 @@ from annalake.sources.events import user_events
 from annalake.storage.keyed import KeyedTable
 from annalake.storage.lake import scratch_layer
 from annalake.storage.layer import Commit, Layer
-from annalake.storage.scratch import stage, stage_and_measure
+from annalake.storage.scratch import stage
 from annalake.streaming.replay import replay
 from annalake.streaming.runner import start_job
 
-SESSIONS = KeyedTable("edit_sessions", ("_id", "session_start"))
-_EDITS_TABLE = "session_edits"
+SESSIONS = KeyedTable("edit_sessions", ("_id", "session_start"), bucket_by=("_id",))
+# Edits are bucketed by user and period, so a batch reads those around its own, however late they are.
+_EDITS = KeyedTable("session_edits", ("_id", "period", "source_ts", "uuid", "is_deleted"), bucket_by=("_id", "period"))
+_SLOTS_PER_PERIOD = 48
 
 
 def start_edit_sessions(
@@ -31,17 +33,17 @@ def start_edit_sessions(
 ) -> StreamingQuery:
     """Keep a table of sessions, which end at a pause of more than `gap_minutes`; late events may merge two."""
     dated = user_events(events.where(F.isnotnull("source_ts")), "uuid", "source_ts", "is_deleted")
-    edits = dated.withColumn("slot", _slot("source_ts", gap_minutes))
+    edits = _with_period(dated.withColumn("slot", _slot("source_ts", gap_minutes)))
     return start_job("edit_sessions", edits, layer, partial(_update_sessions, gap_minutes=gap_minutes), every)
 
 
 def _update_sessions(commit: Commit, batch: DataFrame, gap_minutes: int) -> None:
-    commit.append(_EDITS_TABLE, batch.sortWithinPartitions("slot"))
+    _EDITS.upsert(commit, batch.distinct())
     first_slot, last_slot = _slot("session_start", gap_minutes), _slot("session_end", gap_minutes)
-    spans, reach = stage_and_measure(_merge_spans(_spans_to_merge(commit), gap_minutes), first=F.min(first_slot))
+    spans = stage(_merge_spans(_spans_to_merge(commit), gap_minutes))
 
     slots = spans.select("_id", "merged_start", F.explode(F.sequence(first_slot, last_slot)).alias("slot")).distinct()
-    sessions = _count_edits(commit.read(_EDITS_TABLE).where(F.col("slot") >= F.lit(reach["first"])), slots)
+    sessions = _count_edits(_EDITS.stored_near(commit, _with_period(slots)), slots)
     absorbed = spans.where(~F.col("is_new") & (F.col("session_start") != F.col("merged_start")))
     changes = sessions.unionByName(absorbed.select(*SESSIONS.key), allowMissingColumns=True)
     commit.record(SESSIONS.name, rows_written=SESSIONS.upsert(commit, changes, delete=F.isnull("events"))["rows"])
@@ -51,10 +53,14 @@ def _slot(time: str, gap_minutes: int) -> Column:
     return F.floor(minute_number(time) / gap_minutes)
 
 
+def _with_period(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("period", F.floor(F.col("slot") / _SLOTS_PER_PERIOD))
+
+
 def _spans_to_merge(commit: Commit) -> DataFrame:
     """A span per user and slot of the edits just added, and the stored sessions of those users."""
     new = stage(
-        commit.added(_EDITS_TABLE)
+        commit.added(_EDITS.name)
         .groupBy("_id", "slot")
         .agg(F.min("source_ts").alias("session_start"), F.max("source_ts").alias("session_end"))
         .select("_id", "session_start", "session_end", F.lit(True).alias("is_new"))

@@ -24,7 +24,7 @@ from annalake.streaming.runner import start_job
 
 CURRENT_USERS = KeyedTable("current_users", ("_id",))
 DOMAIN_COUNTS = KeyedTable("active_users_by_domain", ("email_domain",))
-_USER_DOMAINS = KeyedTable("latest_user_domains", ("_id",))
+_USER_DOMAINS = KeyedTable("latest_user_domains", ("_id",), bucket_by=("_id",))
 
 _USER_COLUMNS = ("firstname", "lastname", "email", "phone", "birthday", "gender", "city", "country")
 _EVENT_COLUMNS = ("uuid", "read_ts", "source_ts", "object", "sort_keys", "source_metadata", "payload")

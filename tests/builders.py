@@ -92,6 +92,18 @@ def land(root: Path, where: datetime | str, *lines: dict | str, name: str = "eve
     (folder / name).write_text(text, encoding="utf-8")
 
 
+class Feed:
+    """A folder that a test drops rows into, read as a stream."""
+
+    def __init__(self, spark, parent: Path, table: str):
+        self.folder, self.table = parent / f"feed-{table}", table
+        self.folder.mkdir()
+        self.stream = spark.readStream.schema(SCHEMAS[table]).parquet(str(self.folder))
+
+    def add(self, rows: list[dict]) -> None:
+        pq.write_table(arrow_table(self.table, rows), self.folder / f"{len([*self.folder.iterdir()])}.parquet")
+
+
 def column(rows: DataFrame, name: str, order: str | None = None) -> list:
     """The values of one column, sorted by another or else by themselves."""
     return rows.orderBy(order or name).select(name).toArrow()[0].to_pylist()

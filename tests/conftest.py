@@ -11,14 +11,18 @@ from annalake.sources.landing import Landing
 from annalake.storage import lock
 from annalake.storage.lake import Lake
 from annalake.storage.layer import Layer
+from tests.builders import Feed
 
 pytest.register_assert_rewrite("tests.compare")
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
+    folders = {
+        name: str(tmp_path_factory.mktemp("spark")) for name in ("spark.checkpoint.dir", "spark.sql.warehouse.dir")
+    }
     # A zone with daylight saving shows up any expression that depends on the session's time zone.
-    session = build_session(4, {"spark.sql.session.timeZone": "America/New_York"})
+    session = build_session(4, {"spark.sql.session.timeZone": "America/New_York", **folders})
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -36,6 +40,8 @@ def small_tables_behave_like_large_ones():
 @pytest.fixture(scope="session")
 def sample_dir():
     """The folder of the sample tables of a scale, such as 'sf0.01'."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return lambda scale: os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -66,3 +72,8 @@ def landing_root(tmp_path):
 @pytest.fixture
 def landing(spark, landing_root):
     return Landing(spark, landing_root)
+
+
+@pytest.fixture
+def feed(spark, tmp_path):
+    return Feed(spark, tmp_path, "users_cdc")

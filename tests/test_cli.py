@@ -68,10 +68,18 @@ def test_a_streamed_lake_answers_questions_too(cli, lake, landing_root):
 
 def test_scheduled_merged_and_retained_events_reach_the_report(cli, lake, landing_root):
     land(landing_root, at(0), event("a", 0, email="a@old.example"))
-    cli("tick", lake=lake.root, landing=landing_root, minute="2026-02-05T14:00:30+02:00")
+    cli("tick", lake=lake.root, landing=landing_root, start=at(0), now="2026-02-05T14:01:30+02:00", owner="data-team")
+    assert "data-team" in cli("lineage", lake=lake.root)
     land(landing_root, at(0), event("a", 1, email="a@new.example"), name="events-late.jsonl")
     cli("merge", lake=lake.root, landing=landing_root)
     cli("retain", lake=lake.root, cutoff=at(5))
     cli("rebuild", lake=lake.root, key_order="numeric")
     report = cli("report", lake=lake.root)
     assert "new.example" in report and "old.example" not in report
+
+
+def test_a_file_outside_the_minute_folders_is_loaded_by_its_pattern_and_audited(cli, lake, landing_root):
+    land(landing_root, "replays", event("a", 0, lastname="Voss", address={"country": "Voss"}), name="monday.jsonl")
+    cli("ingest-pattern", lake=lake.root, landing=landing_root, pattern="replays/*.jsonl")
+    cli("rebuild", lake=lake.root)
+    assert "lastname" in cli("audit", lake=lake.root)

@@ -8,7 +8,8 @@ import pytest
 from annalake.errors import DataError
 from annalake.plans import ingest
 from annalake.plans.ingest import INGEST_LOG, QUARANTINE_TABLE, backfill, ingest_minute, lineage, merge_landing
-from annalake.sources.landing import minute_glob
+from annalake.sources import archive
+from annalake.sources.landing import minute_folder, minute_glob
 from annalake.storage.lake import BRONZE_TABLE
 from tests.builders import append_events, at, bronze_frame, column, event, fail_times, iso, land
 from tests.compare import assert_same, rows_of
@@ -131,3 +132,48 @@ def test_a_merge_inserts_each_unknown_event_once(spark, lake, landing, landing_r
     assert merge_landing(lake, landing)["rows_inserted"] == 0
     assert_same(lake.bronze.read(BRONZE_TABLE), bronze_frame(spark, known, known, new))
     assert column(lake.bronze.read(QUARANTINE_TABLE), "reason") == ["missing_uuid", "not_json_object"]
+
+
+def test_a_pattern_of_any_depth_loads_exactly_its_files(spark, lake, landing, landing_root, caplog):
+    flat, deep = event("a", 0), event("b", 1)
+    land(landing_root, "", flat, name="any name.jsonl")
+    land(landing_root, "x=1/[a+b] 100%", deep, "", "{broken", name="é.jsonl")
+    land(landing_root, "x=1/[a+b] 100%", event("other case", 0), name="upper.JSONL")
+    land(landing_root, "x=1/[a+b] 100%/deeper", event("too deep", 0))
+    land(landing_root, "x=1/a 100%", event("not a class of characters", 0))
+
+    patterns = ["*.jsonl", "*/[a+b] */*.jsonl", "nowhere/*.jsonl"]
+    assert [ingest.ingest_pattern(lake, landing, pattern) for pattern in patterns] == [1, 1, 0]
+    assert_same(lake.bronze.read(BRONZE_TABLE), bronze_frame(spark, flat, deep))
+    assert rows_of(lake.bronze.read(QUARANTINE_TABLE)) == [("x=1/[a+b] 100%/é.jsonl", "not_json_object", "{broken")]
+    assert column(lake.bronze.run_log(), "figures.glob", "version") == patterns[:2]
+    assert "No files match nowhere/*.jsonl" in caplog.text
+
+
+def test_restored_lines_are_quarantined_under_their_true_path_and_text(spark, lake):
+    folder, far_down = minute_folder(at(0)), archive.LINES_PER_FILE + 1
+    lines = [
+        (f"{folder}/events-0.jsonl", 1, "{first"),
+        (f"{folder}/events-0.jsonl", 2, "{two\nlines\r"),
+        (f"{folder}/events-0.jsonl", far_down, '{"far": "😀 \\u00e9'),
+        (f"{folder}/events-a: {'b' * 300}.jsonl", 1, "null"),
+        (f"{folder}/events-0.stand-in.jsonl", 1, '{"file_path": "forged", "read_timestamp": 1}'),
+    ]
+    stray = ("../_hidden/copy.gz", 1, "{stray")
+    landing = archive.restore_landing(spark.createDataFrame([*lines, stray], ["file_path", "line_no", "line_text"]))
+    backfill(lake, landing, at(0))
+    ingest.ingest_pattern(lake, landing, "*/*/*.gz")
+    quarantined = lake.bronze.read(QUARANTINE_TABLE).select("file_path", "line_text").collect()
+    assert sorted(quarantined) == sorted((path, text) for path, _, text in [*lines, stray])
+
+
+def test_folders_are_listed_by_day_and_not_at_all_for_hours_that_are_loaded(lake, landing, landing_root, monkeypatch):
+    for minute in (*range(61), 1440):
+        land(landing_root, at(minute))
+    assert list(map(len, landing.minutes_by_day(at(0)))) == [61, 1]
+    backfill(lake, landing, at(0))
+
+    listed, glob = [], landing.root.glob
+    monkeypatch.setattr(landing.root, "glob", lambda pattern: listed.extend(found := glob(pattern)) or found)
+    backfill(lake, landing, at(0))
+    assert [folder for folder in listed if folder.count("/") == 5] == [minute_folder(at(60)), minute_folder(at(1440))]

@@ -1,19 +1,27 @@
 """What the audits store and record, and that personal data really goes. All personal values are made up."""
 
+import json
 from datetime import date
 
+import pytest
 from pyspark.sql import functions as F
 
+from annalake.errors import DataError
+from annalake.plans import replica
+from annalake.plans.gold import rebuild_collapsed, roll_over_ages
 from annalake.plans.refresh import refresh
-from annalake.plans.silver import rebuild_document_history
+from annalake.plans.silver import add_columns, rebuild_document_history
+from annalake.privacy import erasure
+from annalake.privacy.dossiers import dossier_of, publish_dossiers
 from annalake.privacy.erasure import ERASURE_LOG, erase_deleted_users
-from annalake.privacy.release import RELEASED_TABLE, release_active_users, sample_users, user_history_sample
+from annalake.privacy.release import RELEASED_TABLE, audit_gold, release_active_users, sample_users, user_history_sample
 from annalake.quality.events import INVALID_TABLE, VALIDATED_TABLE, validate_events
 from annalake.quality.landing import quarantine_lines
 from annalake.sources.events import user_events
-from annalake.sources.tables import read_bronze
+from annalake.sources.tables import SCHEMAS, read_bronze
+from annalake.storage.lake import BRONZE_TABLE, GOLD_TABLE
 from annalake.streaming.ingest import follow_bronze
-from tests.builders import append_events, bronze_frame, column, event
+from tests.builders import append_events, arrow_table, at, bronze_frame, column, compact, event, fail_times
 from tests.compare import assert_same, rows_of
 
 TODAY = date(2026, 2, 5)
@@ -41,12 +49,64 @@ def everything_stored(lake) -> str:
     return str([rows_of(snapshot.read(name)) for snapshot in snapshots for name in snapshot.tables])
 
 
-def test_erasure_reaches_the_tables_that_copy_whole_documents(lake):
-    append_events(lake, event("gone", 0, lastname="Secret"), event("gone", 1, email="Secret"), event("gone", 2, True))
-    rebuild_document_history(lake)
-    validate_events(lake)
+def table_of(spark, name: str, *rows: dict):
+    return spark.createDataFrame(arrow_table(name, list(rows)), SCHEMAS[name])
+
+
+def test_erasure_reaches_every_table_even_after_a_stop_and_closes_earlier_versions(spark, lake, monkeypatch):
+    secrets = {"lastname": "Secret", "email": "a@Secret", "address": {"country": "Secret"}}
+    append_events(
+        lake, event("gone", 0, **secrets), event("gone", 1, email="Secret"), event("kept", 0, lastname="Stays")
+    )
+    export = table_of(spark, "users_export", {"_id": "gone", "exported_at": at(-1), **secrets})
+    replica.load_export(lake, export)
+    lake.silver.publish(replica.SEEDED_HISTORY_TABLE, replica.seeded_history(lake.bronze.read(BRONZE_TABLE), export))
+    publish_dossiers(lake, export, table_of(spark, "user_logins"))
+    for build in (replica.merge_into_replica, rebuild_document_history, validate_events):
+        build(lake)
+    for build in (refresh, follow_bronze, rebuild_collapsed):
+        build(lake, TODAY)
+    append_events(lake, event("gone", 2, True))
+    before = [layer.snapshot() for layer in lake.layers.values()]
+    assert all("Secret" in str(rows_of(snapshot.read(name))) for snapshot in before for name in snapshot.tables)
+
+    monkeypatch.setattr(erasure, "_scrub_exported_values", fail_times(erasure._scrub_exported_values, 1))
+    with pytest.raises(OSError):
+        erase_deleted_users(lake, TODAY)
     erase_deleted_users(lake, TODAY)
-    assert "Secret" not in everything_stored(lake)
+    for snapshot in before:
+        assert snapshot.tables.keys() <= snapshot.layer.snapshot().tables.keys()
+        with pytest.raises(PermissionError, match="closed"):
+            snapshot.layer.snapshot(snapshot.version)
+
+    replica.merge_into_replica(lake)
+    roll_over_ages(lake, 2027)
+    add_columns(lake, {"family_name": "lastname"})
+    stored = everything_stored(lake)
+    assert "Secret" not in stored and "Stays" in stored
+
+
+def test_a_dossier_holds_a_persons_records_whole_and_in_order(spark, lake):
+    append_events(lake, deletion := event("a", 5, deleted=True), event("b", 0))
+    export = table_of(spark, "users_export", {"_id": "a", "exported_at": at(0), "address": {"city": "Tasolda"}})
+    publish_dossiers(lake, export, table_of(spark, "user_logins", {"login_id": 1, "user_id": "a"}))
+    exported, deleted, login = (row.content for row in dossier_of(lake, "a").collect())
+    assert (list(json.loads(exported)), json.loads(exported)["address"]["city"]) == (export.columns, "Tasolda")
+    assert deleted == compact(deletion)
+    assert json.loads(login) == {"login_id": 1, "user_id": "a", "login_ts": None, "channel": None}
+
+
+@pytest.mark.parametrize("declared", [True, False], ids=["in the table", "only in its files"])
+def test_the_leak_audit_fails_on_a_published_gold_with_a_tenth_column(lake, declared):
+    append_events(lake, event("a", 0))
+    refresh(lake, TODAY)
+    gold = lake.gold.read(GOLD_TABLE)
+    wider = gold.withColumn("phone", F.lit("+999 1234"))
+    with lake.gold.commit() as commit:
+        commit.drop(GOLD_TABLE)
+        commit.route(wider, F.lit(GOLD_TABLE), {GOLD_TABLE: (wider if declared else gold).columns})
+    with pytest.raises(DataError, match="phone"):
+        audit_gold(lake.gold, lake.bronze.read(BRONZE_TABLE))
 
 
 def test_erased_values_are_in_no_table_and_erasing_again_changes_nothing(lake):

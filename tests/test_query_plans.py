@@ -5,8 +5,10 @@ import re
 import pytest
 
 from annalake.analytics.time_travel import logins_with_versions, snapshot_at
+from annalake.operators.history import history_with_surrogate_keys, in_table_order
 from annalake.plans.gold import without_personal_data
-from annalake.plans.silver import rebuild_silver, user_history
+from annalake.plans.silver import rebuild_silver
+from annalake.sources.archive import archived_event_lines
 from annalake.sources.envelope import parse_lines
 from annalake.sources.events import user_events
 from annalake.sources.tables import SCHEMAS
@@ -48,21 +50,30 @@ def test_a_payload_is_parsed_once_and_only_for_the_fields_asked_for(plan, bronze
     assert "StructField(phone" not in text
 
 
-def test_ingestion_neither_shuffles_nor_leaves_the_jvm(plan, landing, landing_root):
+def test_ingestion_neither_shuffles_nor_leaves_the_jvm_for_one_file_or_several(plan, landing, landing_root):
+    trees = set()
     for minute in range(2):
         land(landing_root, at(minute), event("a", minute))
-    lines, _ = landing.read(landing.minutes())
-    assert not re.search("Exchange|Python|Arrow", plan(parse_lines(lines)))
+        text = plan(parse_lines(landing.read()))
+        assert not re.search("Exchange|Python|Arrow", text)
+        trees.add(text.split("\n\n")[0])
+    assert len(trees) == 1
+
+
+def test_a_range_of_minutes_reaches_the_scan_of_the_archive(spark, plan, sample_dir):
+    text = plan(archived_event_lines(spark, sample_dir("sf0.001"), at(300), at(310)))
+    assert re.search(r"PushedFilters: .*GreaterThan\(file_path,users/2026/02/05/17/00/\), LessThan\(file_path", text)
 
 
 def test_the_history_shuffles_and_sorts_its_events_once(plan, bronze):
-    tree = plan(user_history(bronze, "email")).split("\n\n")[0]
+    events = user_events(bronze, "position", "source_ts", "is_deleted", "email")
+    tree = plan(history_with_surrogate_keys(in_table_order(events, "_id"), "_id")).split("\n\n")[0]
     events_side, summaries_side = tree.split("BroadcastExchange")
     assert (events_side.count("Exchange"), events_side.count("Sort")) == (1, 1)
     assert "Aggregate" in summaries_side
 
 
-def test_gold_needs_no_shuffle_and_reads_no_names(plan, stored):
+def test_generalising_needs_no_shuffle_and_reads_no_names(plan, stored):
     rebuild_silver(stored)
     text = plan(without_personal_data(stored.silver.read(SILVER_TABLE), 2026, "surrogate_key"))
     assert "Exchange" not in text and "lastname" not in text

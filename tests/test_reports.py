@@ -1,7 +1,8 @@
 """The user report on hand-made histories, and how gold is served."""
 
-import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from threading import Event
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -9,9 +10,9 @@ from pyspark.errors import AnalysisException
 from annalake.plans import reports
 from annalake.plans.gold import gold_of
 from annalake.plans.refresh import refresh
-from annalake.plans.serving import ask_gold, publish_in_periods, watching
+from annalake.plans.serving import Publication, ask_gold, publish_events
 from annalake.storage.lake import SILVER_TABLE, Lake
-from tests.builders import append_events, at, bronze_frame, event
+from tests.builders import append_events, bronze_frame, bronze_row, event, write_tables
 
 TODAY = date(2026, 2, 5)
 
@@ -25,7 +26,7 @@ def user(name: str, *domains: str | None, country: str | None = None) -> list[di
 
 
 @pytest.fixture(scope="module")
-def gold(spark):
+def gold(spark, tmp_path_factory):
     events = [
         *user("returns", "gmail.com", "b.example", "gmail.com", country="Isk"),
         *user("gap", "b.example", None, "gmail.com", country="Dravonia"),
@@ -37,7 +38,7 @@ def gold(spark):
         *user("leaves", "gmail.com"),
         event("leaves", 7.5, deleted=True),
     ]
-    return gold_of(bronze_frame(spark, *events))
+    return gold_of(spark, write_tables(tmp_path_factory.mktemp("reported"), users_cdc=list(map(bronze_row, events))))
 
 
 def test_deleted_users_are_not_active(gold):
@@ -118,12 +119,24 @@ def test_nothing_but_gold_can_be_reached(served, question):
         ask_gold(served.gold, question.format(silver=silver))
 
 
-def test_readers_see_only_whole_versions_while_gold_is_replaced(spark, lake):
-    events = bronze_frame(spark, *(event(f"user-{minute}", minute) for minute in range(9)))
-    with watching(lake.gold, pause_seconds=0.01) as checks:
-        publish_in_periods(lake, events, [at(4), at(7)], TODAY)
-        deadline = time.monotonic() + 60
-        while not any(check.gold_version == 3 for check in checks) and time.monotonic() < deadline:
-            time.sleep(0.05)
-    seen = {(check.gold_version, check.row_count) for check in checks}
-    assert len(seen) > 1 and (3, 9) in seen and seen <= {(1, 3), (2, 6), (3, 9)}
+def test_readers_see_only_whole_versions_while_silver_and_gold_are_replaced(spark, lake):
+    def publish(load: int) -> None:
+        publish_events(lake, bronze_frame(spark, *(event(f"user-{load}-{number}", 0) for number in range(3))), TODAY)
+
+    def keep_reading() -> set[tuple]:
+        seen, was_done = set(), False
+        while not was_done:
+            was_done, opened = done.is_set(), Publication.latest(Lake(spark, lake.root))
+            seen.add((opened.gold_version, opened.silver.count(), opened.gold.count()))
+        return seen
+
+    done = Event()
+    publish(1)
+    with ThreadPoolExecutor(1) as pool:
+        reading = pool.submit(keep_reading)
+        try:
+            publish(2)
+            publish(3)
+        finally:
+            done.set()
+    assert reading.result() == {(1, 3, 3), (2, 6, 6), (3, 9, 9)}

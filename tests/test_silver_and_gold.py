@@ -5,11 +5,12 @@ from datetime import date, datetime, timezone
 import pyarrow.parquet as pq
 import pytest
 
-from annalake.errors import ConcurrentRunError, DataError
+from annalake.errors import DataError
+from annalake.operators import slices
 from annalake.operators.history import OPEN_END
 from annalake.plans import gold, silver
 from annalake.plans.gold import GOLD_COLUMNS, check_gold_columns, rebuild_gold, roll_over_ages
-from annalake.plans.refresh import refresh, run_lake, run_minute
+from annalake.plans.refresh import refresh, run_lake
 from annalake.plans.silver import (
     SILVER_COLUMNS,
     add_columns,
@@ -48,13 +49,21 @@ def test_versions_follow_each_other_and_only_a_live_last_one_is_current(lake):
     ]
 
 
-def test_silver_and_gold_are_stored_in_key_order(lake):
-    append_events(lake, *(event(f"user-{number % 7}", number) for number in range(60)))
-    refresh(lake, TODAY)
-    for table in (lake.silver.read(SILVER_TABLE), lake.gold.read(GOLD_TABLE)):
+def test_silver_and_gold_are_stored_in_key_order_across_more_files_than_cores(spark, lake, monkeypatch):
+    def assert_in_key_order(table) -> None:
         files = [pq.read_table(file)["surrogate_key"].to_pylist() for file in table.inputFiles()]
-        assert len(files) > 1
-        assert sum(sorted(files), []) == list(range(1, 61))
+        assert len(files) >= 3 * spark.sparkContext.defaultParallelism
+        assert sum(sorted(files), []) == list(range(1, 201))
+
+    monkeypatch.setattr(slices, "shuffle_partitions", lambda _: 16)
+    append_events(
+        lake, *(event(f"user-{number % 7}", number, website="w" * (number * 37 % 500)) for number in range(200))
+    )
+    refresh(lake, TODAY)
+    assert_in_key_order(lake.silver.read(SILVER_TABLE))
+    assert_in_key_order(lake.gold.read(GOLD_TABLE))
+    roll_over_ages(lake, 2027)
+    assert_in_key_order(lake.gold.read(GOLD_TABLE))
 
 
 def test_unconvertible_values_are_counted_and_fail_a_strict_rebuild(lake):
@@ -135,17 +144,6 @@ def test_a_rollover_equals_a_rebuild_in_the_new_year(lake):
     assert_same(rolled_over, lake.gold.read(GOLD_TABLE))
 
 
-def test_a_scheduled_run_rebuilds_only_after_new_rows(lake, landing, landing_root, short_lease):
-    append_events(lake, event("a", 0))
-    land(landing_root, at(1), "{a line broken on purpose")
-    land(landing_root, at(2), event("b", 2))
-    runs = [run_minute(lake, landing, at(minute), TODAY) for minute in (0, 1, 2, 2, 3)]
-    assert runs == [{}, {}, {"users_cdc": 1, "users": 2, "users_without_pii": 2}, {}, {}]
-    assert (lake.silver.snapshot().version, lake.gold.snapshot().version) == (1, 1)
-    with lake.exclusive_run(), pytest.raises(ConcurrentRunError):
-        run_minute(lake, landing, at(4))
-
-
 @pytest.mark.parametrize(("module", "step"), [(silver, "in_table_order"), (gold, "without_personal_data")])
 def test_a_run_that_stopped_in_a_layer_is_completed_by_the_next(lake, landing, landing_root, monkeypatch, module, step):
     land(landing_root, at(0), event("a", 0, email="a@gmail.com"), event("b", 0))

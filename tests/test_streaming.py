@@ -3,9 +3,7 @@
 import os
 import random
 from datetime import date, timedelta
-from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -14,15 +12,19 @@ from annalake.plans.incremental import GOLD_VERSIONS, freshest_gold
 from annalake.plans.ingest import QUARANTINE_TABLE
 from annalake.plans.reports import top_domain_transitions
 from annalake.plans.upkeep import lay_out_by_date
-from annalake.sources.tables import SCHEMAS
+from annalake.sources.tables import read_bronze
 from annalake.storage.lake import BRONZE_TABLE
 from annalake.storage.layer import Commit
 from annalake.streaming import delivery, ingest, logins, monitoring, sessions, users
+from annalake.streaming.replay import replay, replay_in_order
+from annalake.streaming.runner import start_job
 from tests.awkward import awkward_tables
 from tests.builders import (
+    Feed,
     append_events,
     arrow_table,
     at,
+    bronze_frame,
     bronze_row,
     column,
     event,
@@ -37,23 +39,6 @@ TODAY = date(2026, 2, 5)
 TABLES = awkward_tables(seed=3)
 
 
-class Feed:
-    """A folder that a test drops rows into, read as a stream."""
-
-    def __init__(self, spark, parent: Path, table: str):
-        self.folder, self.table = parent / f"feed-{table}", table
-        self.folder.mkdir()
-        self.stream = spark.readStream.schema(SCHEMAS[table]).parquet(str(self.folder))
-
-    def add(self, rows: list[dict]) -> None:
-        pq.write_table(arrow_table(self.table, rows), self.folder / f"{len(os.listdir(self.folder))}.parquet")
-
-
-@pytest.fixture
-def feed(spark, tmp_path):
-    return Feed(spark, tmp_path, "users_cdc")
-
-
 @pytest.fixture
 def expected(tmp_path):
     return lambda name: run_sql(write_tables(tmp_path / "tables", **TABLES), reference_sql()[name])
@@ -116,6 +101,31 @@ def test_events_read_at_one_instant_do_not_make_each_other_late_across_batches(l
     assert rows_of(late) == [(at(39), at(100)), (at(339), at(400))]
 
 
+def test_late_routing_refuses_events_that_come_out_of_read_order(layer, feed):
+    feed.add([bronze_row(event("a", 10))])
+    delivery.start_late_routing(feed.stream, layer).awaitTermination()
+    feed.add([bronze_row(event("a", 9.99)), bronze_row(event("a", 11))])
+    with pytest.raises(StreamingQueryException, match="came after"):
+        delivery.start_late_routing(feed.stream, layer).awaitTermination()
+    assert layer.read(delivery.ON_TIME_TABLE).count() == 1
+
+
+def test_a_table_is_replayed_in_batches_and_on_request_in_order(spark, tmp_path, layer):
+    events = bronze_frame(spark, *(event("a", minute * 7 % 30 // 2) for minute in range(30)))
+    events.repartition(6).write.parquet(str(tmp_path / "users_cdc.parquet"))
+    batches = {"any order": [], "in order": []}
+
+    def noting(name: str):
+        return lambda rows: start_job(
+            name, rows, layer, lambda _, batch: batches[name].append(column(batch, "read_ts"))
+        )
+
+    noting("any order")(replay(spark, str(tmp_path), "users_cdc")).awaitTermination()
+    replay_in_order(read_bronze(spark, str(tmp_path)), "read_ts", noting("in order"))
+    assert list(map(len, batches.values())) == [3, 3]
+    assert sorted(sum(batches["any order"], [])) == sum(batches["in order"], []) == column(events, "read_ts")
+
+
 def test_a_late_event_joins_two_sessions(layer, feed):
     apart = (90.001, 90.001)
     for minutes, spans in [((0, 60, 90.001), [(0, 0), (60, 60), apart]), ((30,), [(0, 60), apart])]:

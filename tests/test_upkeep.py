@@ -5,6 +5,9 @@ from datetime import date
 import pytest
 
 from annalake.errors import DataError
+from annalake.plans import upkeep
+from annalake.plans.incremental import SILVER_VERSIONS, merge_batch
+from annalake.plans.refresh import refresh
 from annalake.plans.upkeep import compact_date, compact_log, deduplicate, lay_out_by_date, read_date
 from annalake.storage.lake import BRONZE_TABLE
 from annalake.storage.layer import Commit
@@ -38,6 +41,31 @@ def test_one_date_is_read_and_rewritten_without_touching_the_others(spark, lake)
     assert_same(after.read(BRONZE_TABLE), bronze_frame(spark, today, tomorrow, undated, late))
 
 
+def test_a_compaction_takes_only_new_parts_and_costs_the_layers_above_nothing(lake):
+    append_events(lake, event("a", 0), event("b", 1440))
+    merge_batch(lake)
+    refresh(lake)
+    assert lay_out_by_date(lake)["rows_rewritten"] == 2
+    assert (lay_out_by_date(lake), merge_batch(lake), refresh(lake)) == (None, None, {})
+
+    for user in "cd":
+        append_events(lake, event(user, 0))
+        assert lay_out_by_date(lake)["rows_rewritten"] == 1
+    compact_date(lake, date(2026, 2, 5))
+    append_events(lake, event("e", 0))
+    assert merge_batch(lake) == {"rows_inserted": 3, "rows_updated": 0}
+    assert column(SILVER_VERSIONS.read(lake.silver.snapshot()), "_id") == list("abcde")
+
+
+def test_late_additions_to_a_date_are_merged_without_its_first_part(lake, monkeypatch):
+    monkeypatch.setattr(upkeep, "MAX_PARTS_PER_DATE", 3)
+    rewritten = []
+    for minute in range(4):
+        append_events(lake, event("a", minute))
+        rewritten.append(lay_out_by_date(lake)["rows_rewritten"])
+    assert (rewritten, len(lake.bronze.snapshot().table(BRONZE_TABLE).parts)) == ([1, 1, 1, 3], 2)
+
+
 def test_a_rewrite_that_lost_rows_is_not_published(lake, monkeypatch):
     append_events(lake, event("a", 0), event("b", 0))
     monkeypatch.setattr(Commit, "added", lambda commit, name: commit.read(name).limit(1))
