@@ -66,13 +66,15 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is written to shared scratch space and read again."""
-    docs = read_corpus_table(spark, sf_dir)
+    docs, previous = read_corpus_table(spark, sf_dir), None
     for name, apply in STAGES:
         folder = scratch_folder(spark, name)
         with scratch_scope():
             result = apply(spark, docs, sf_dir)
             result.write.parquet(folder.uri)
-        docs = spark.read.schema(result.schema).parquet(folder.uri)
+        if previous:
+            previous.remove()
+        docs, previous = spark.read.schema(result.schema).parquet(folder.uri), folder
     return docs
 
 
