@@ -9,6 +9,7 @@ from struct import pack
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from annalake.llm.arrays import byte_strings, from_raw_bytes, raw_bytes
 from annalake.llm.columns import WHITE_SPACE
@@ -19,8 +20,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Token ids are stored end to end as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
-_MAX_REMEMBERED = 600_000
-_MAX_REMEMBERED_BYTES = 48
+_MAX_REMEMBERED_BYTES = 24 << 20
 
 _SPACE, _BREAK, _LETTER, _SIGN, _VISIBLE = (1 << bit for bit in range(5))
 
@@ -54,28 +54,34 @@ def chunk_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
 
 
 class ChunkMemory:
-    """Encodes texts through a function on chunks, and remembers a bounded number of its answers."""
+    """Encodes texts through a function on chunks, and remembers a bounded amount of its answers."""
 
     def __init__(self, encode_chunks: Callable[[list[str]], Iterable[Sequence[int]]]):
         self._encode_chunks = encode_chunks
-        self._known: dict[bytes, bytes] = {}
+        # Arrow holds them in a fifth of the room that a dictionary would take.
+        self._known = self._answers(pa.array([], pa.binary()))
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The packed ids of each non-null text."""
         data, text_bounds = raw_bytes(texts)
         bounds = chunk_bounds(data, text_bounds)
         chunks = from_raw_bytes(data, bounds).dictionary_encode()
-        encoded = pa.array(self._look_up(byte_strings(chunks.dictionary)), pa.large_binary())
-        ids, id_bounds = raw_bytes(encoded.take(chunks.indices))
+        ids, id_bounds = raw_bytes(self._look_up(chunks.dictionary).take(chunks.indices))
         return from_raw_bytes(ids, id_bounds[np.searchsorted(bounds, text_bounds)])
 
-    def _look_up(self, chunks: list[bytes]) -> list[bytes]:
-        found = list(map(self._known.get, chunks))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        if len(self._known) + len(missing) > _MAX_REMEMBERED:
-            self._known = {chunk: ids for chunk, ids in zip(chunks, found) if ids is not None}
-        for place, ids in zip(missing, self._encode_chunks([chunks[at].decode(errors="replace") for at in missing])):
-            found[place] = pack(f"<{len(ids)}I", *ids)
-            if len(chunks[place]) <= _MAX_REMEMBERED_BYTES:
-                self._known[chunks[place]] = found[place]
-        return found
+    def _look_up(self, distinct: pa.Array) -> pa.Array:
+        asked = pc.index_in(self._known["chunk"], distinct).fill_null(-1).to_numpy()
+        places = np.full(len(distinct), -1)
+        places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self._known) + np.arange(len(new))
+        self._known = pa.concat_batches([self._known, self._answers(distinct.take(new))])
+        ids = self._known["ids"].take(places)
+        if self._known.nbytes > _MAX_REMEMBERED_BYTES:
+            self._known = pa.record_batch({"chunk": distinct, "ids": ids})
+        return ids
+
+    def _answers(self, chunks: pa.Array) -> pa.RecordBatch:
+        encoded = self._encode_chunks([chunk.decode(errors="replace") for chunk in byte_strings(chunks)])
+        packed = pa.array([pack(f"<{len(ids)}I", *ids) for ids in encoded], pa.binary())
+        return pa.record_batch({"chunk": chunks, "ids": packed})

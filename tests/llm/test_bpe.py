@@ -100,7 +100,7 @@ def test_one_endless_word_takes_linear_time(codec, expected):
 
 
 def test_forgetting_chunks_changes_nothing(vocabulary, expected, monkeypatch):
-    monkeypatch.setattr(chunks, "_MAX_REMEMBERED", 50)
+    monkeypatch.setattr(chunks, "_MAX_REMEMBERED_BYTES", 2000)
     codec = Codec(vocabulary)
     for text in (prose(seed, 100) for seed in range(4)):
         assert encode(codec, [text]) == [expected(text)]
