@@ -1,11 +1,11 @@
 """Strict JSON parsing, and compaction that keeps values as their source wrote them."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
+from annalake.functions.binding import let
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _STRING_BODY = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
@@ -40,7 +40,7 @@ def parse_well_formed(text: Column, data_type: DataType) -> Column:
         is_clean = parsed["ended"] & parsed["fault"].isNull()
         return F.when(is_clean | _sole_value(text).isNotNull(), parsed["value"])
 
-    return _evaluated_once(outcome, checked)
+    return let(outcome, checked)
 
 
 def sole_object(text: Column) -> Column:
@@ -96,7 +96,7 @@ def skeleton(text: Column) -> Column:
     Documents with the same fields and types mostly share a skeleton, so they can be counted by it.
     """
     emptied = F.regexp_replace(text, rf'\G([^"]*+)"(?:({_STRING_BODY})(?="\s*:)|{_STRING_BODY})"', '$1"$2"')
-    return F.regexp_replace(_evaluated_once(emptied, sole_object), rf"{_UP_TO_NUMBER}-?\d++", r"$1\1")
+    return F.regexp_replace(let(emptied, sole_object), rf"{_UP_TO_NUMBER}-?\d++", r"$1\1")
 
 
 def _unquote_numbers(printed: Column, tag: Column) -> Column:
@@ -112,9 +112,4 @@ def _sole_value(text: Column) -> Column:
     """
     seal = F.xxhash64(text).cast("string")
     items = parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")), "array<string>")
-    return _evaluated_once(items, lambda parsed: F.when(F.get(parsed, 1) == seal, F.get(parsed, 0)))
-
-
-def _evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)`, without repeating the work behind `value` wherever it is mentioned."""
-    return F.transform(F.array(value), use)[0]
+    return let(items, lambda parsed: F.when(F.get(parsed, 1) == seal, F.get(parsed, 0)))
