@@ -12,6 +12,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from annalake.functions.binding import let
 from annalake.llm.columns import text_or_empty
 from annalake.operators.columns import with_columns_once
 
@@ -62,7 +63,7 @@ class ChatTemplate:
         def turns(pieces: Column) -> Column:
             return F.when(pieces[0] == self.begin, F.transform(F.slice(pieces, 2, F.size(pieces)), self._parse_turn))
 
-        return _let(F.split(formatted, f"(?={openings})"), turns)
+        return let(F.split(formatted, f"(?={openings})"), turns)
 
     def unescape(self, text: Column) -> Column:
         for character in [*self._first_characters, "&"]:
@@ -82,7 +83,7 @@ class ChatTemplate:
             return F.coalesce(*known, having(self.named, self.unescape(lexed["between"][1])))
 
         marks = F.regexp_extract_all(piece, F.lit(controls), 0)
-        return _let(F.struct(marks.alias("marks"), F.split(piece, controls).alias("between")), turn)
+        return let(F.struct(marks.alias("marks"), F.split(piece, controls).alias("between")), turn)
 
     def _escape(self, text: Column, level: int) -> Column:
         if level == _CONTROL_STRINGS:
@@ -146,7 +147,7 @@ def format_conversations(
 
     return conversations.select(
         "conv_id",
-        _let(F.concat(F.lit(template.begin), F.array_join("turns.whole", "")), verified).alias("formatted"),
+        let(F.concat(F.lit(template.begin), F.array_join("turns.whole", "")), verified).alias("formatted"),
         F.filter("turns", lambda turn: turn["role"] == trained_role)["span"].alias("loss_spans"),
         "n_escaped",
     )
@@ -163,7 +164,7 @@ def read_back(conversations: DataFrame, template: ChatTemplate = ChatTemplate())
 
     formatted = F.col("formatted")
     return conversations.withColumns(
-        {"turns": template.parse(formatted), "loss_text": _let(formatted.cast("binary"), covered)}
+        {"turns": template.parse(formatted), "loss_text": let(formatted.cast("binary"), covered)}
     )
 
 
@@ -172,15 +173,10 @@ def _first_faithful_rendering(template: ChatTemplate, role: Column, text: Column
         alone = F.concat(F.lit(template.begin), parts["opening"], parts["body"], parts["closing"])
         return F.when(template.parse(alone) == F.array(F.struct(role.alias("role"), text.alias("text"))), parts)
 
-    attempts = (_let(template.render(role, text, level), if_faithful) for level in _ESCAPE_LEVELS)
+    attempts = (let(template.render(role, text, level), if_faithful) for level in _ESCAPE_LEVELS)
     return F.coalesce(*attempts, _ambiguous_template())
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)`, with the value computed once however often it is named."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
-
-
 def _digest(role: Column, text: Column) -> Column:
     return F.xxhash64(role, text)
 
