@@ -2,8 +2,11 @@
 
 Each stage works on all that the one before it kept. All but the last return the columns they were given,
 whatever these are called. Nulls, repeated rows and empty tables are treated as each operator describes.
+
+    spark-submit --conf spark.checkpoint.dir=hdfs:///checkpoints corpus_pipeline.py hdfs:///corpus hdfs:///pieces
 """
 
+import argparse
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +19,7 @@ from annalake.llm.packing import ByteLevelTokenizer, pack_documents
 from annalake.llm.quality import judge_quality
 from annalake.llm.queries import read_corpus_table
 from annalake.llm.simhash import drop_near_duplicates
+from annalake.session import build_session
 from annalake.storage.scratch import scratch_folder, scratch_scope
 
 _USED_COLUMNS = ("doc_id", "text", "lang", "n_chars")
@@ -82,3 +86,16 @@ def _same_columns(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -
     """Apply an operator while the columns it does not use go by names that none of its results can replace."""
     aliases = [name if name in _USED_COLUMNS else f"carried_{place}" for place, name in enumerate(docs.columns)]
     return operator(docs.toDF(*aliases)).select(*aliases).toDF(*docs.columns)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    parser.add_argument("--local-cores", type=int, help="run on this machine instead of the configured cluster")
+    given = parser.parse_args()
+    run(build_session(given.local_cores), given.data_dir).write.parquet(given.output)
+
+
+if __name__ == "__main__":
+    main()
