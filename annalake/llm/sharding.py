@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from annalake.llm.columns import text_or_empty
+from annalake.llm.columns import columns_except
 from annalake.operators.windows import row_number, with_windows
 from annalake.session import shuffle_partitions
 from annalake.storage.scratch import stage, stage_and_measure
@@ -21,7 +21,7 @@ from annalake.workers import ship_package
 
 # Every task is sent a table of eight bytes per bucket.
 MAX_BUCKETS = 1 << 23
-# What a record is taken to need in memory besides its text.
+# What a record is taken to need in memory besides its texts and byte strings.
 _RECORD_OVERHEAD = 128
 
 
@@ -86,7 +86,8 @@ def _with_draws(docs: DataFrame, seed: int, bucket_bytes: int) -> tuple[DataFram
     one of its own; there can be only two such heaps for every bucket.
     """
     draw = F.xxhash64(F.lit(str(seed)), "doc_id", "text").alias("draw")
-    size = (F.octet_length(text_or_empty()).cast("long") + _RECORD_OVERHEAD).alias("size")
+    texts = [column for column, (_, kind) in zip(columns_except(docs), docs.dtypes) if kind in ("string", "binary")]
+    size = sum((F.zeroifnull(F.octet_length(text)) for text in texts), F.lit(_RECORD_OVERHEAD)).alias("size")
     sizes, figures = stage_and_measure(docs.select(draw, size), size=F.sum("size"))
     heaps = sizes.groupBy("draw").agg(F.count("*").alias("copies"), F.sum("size").alias("size"))
     large = heaps.where((F.col("copies") > 1) & (F.col("size") >= bucket_bytes / 2))
