@@ -22,7 +22,7 @@ from annalake.privacy.erasure import erase_deleted_users
 from annalake.privacy.release import audit_gold
 from annalake.session import build_session
 from annalake.sources.events import KeyOrder
-from annalake.sources.landing import Landing
+from annalake.sources.landing import ANY_FILE_AGE, Landing
 from annalake.storage.lake import BRONZE_TABLE, Lake
 from annalake.streaming.ingest import start_lake
 
@@ -45,6 +45,7 @@ _OPTIONS = {
     "strict": {"action": "store_true", "help": "fail on bad data instead of setting it aside"},
     "key_order": {"type": KeyOrder, "choices": list(KeyOrder), "help": "how sort keys compare"},
     "every": {"type": float, "help": "seconds between batches; without it, stop when all files are read"},
+    "retention": {"help": "after how long landed files expire, such as 7d; older ones are forgotten and not read"},
     "question": {"help": "a SQL query over users_without_pii"},
     "name": {"help": "a name that the 'queries' command lists"},
     "data_dir": {"help": "folder of the input tables"},
@@ -71,9 +72,16 @@ def tick(
     schedule.tick(lake, landing, start, now, reference_date, group, owner)
 
 
-def stream(lake: Lake, landing: Landing, reference_date: date | None = None, every: float | None = None) -> None:
+def stream(
+    lake: Lake,
+    landing: Landing,
+    reference_date: date | None = None,
+    every: float | None = None,
+    retention: str = ANY_FILE_AGE,
+) -> None:
     """Ingest files as they land and keep the incremental silver and gold histories up to date."""
-    start_lake(landing.watch(), lake, reference_date, timedelta(seconds=every) if every else None).awaitTermination()
+    lines = landing.watch(retention=retention)
+    start_lake(lines, lake, reference_date, timedelta(seconds=every) if every else None).awaitTermination()
 
 
 def ingest_minute(lake: Lake, landing: Landing, minute: datetime, strict: bool = False) -> None:

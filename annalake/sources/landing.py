@@ -106,9 +106,13 @@ class Landing:
         files = self.spark.read.options(**TEXT_OPTIONS, pathGlobFilter=name).text(folders)
         return self._lines(files).where(matches(F.col("file_path"), pattern))
 
-    def watch(self, files_per_batch: int = 10_000) -> DataFrame:
-        """A stream of the lines of every event file, whenever it lands and however old its folder is."""
-        options = {"pathGlobFilter": EVENT_FILES, "maxFilesPerTrigger": files_per_batch, "maxFileAge": ANY_FILE_AGE}
+    def watch(self, files_per_batch: int = 10_000, retention: str = ANY_FILE_AGE) -> DataFrame:
+        """A stream of the lines of every event file, whenever it lands and however old its folder is.
+
+        Spark remembers the name of each file that it has read. Given the `retention` after which the landing zone
+        expires its files, such as '7d', it forgets older ones, and would pass over any that are still there.
+        """
+        options = {"pathGlobFilter": EVENT_FILES, "maxFilesPerTrigger": files_per_batch, "maxFileAge": retention}
         reader = self.spark.readStream.options(**TEXT_OPTIONS, **options)
         return self._event_lines(reader.text(f"{self.root}/users/*/*/*/*/*"))
 

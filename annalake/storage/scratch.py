@@ -55,18 +55,17 @@ def observe(rows: DataFrame, **measures: Column) -> tuple[DataFrame, Observation
     return rows.observe(observation, F.count(F.lit(1)).alias("rows"), *named), observation
 
 
+def stage(rows: DataFrame) -> DataFrame:
+    """Compute the rows once into a scratch table and read them from there, which cuts their lineage."""
+    folder = scratch_folder(rows.sparkSession, "stage")
+    rows.write.parquet(folder.uri)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.uri)
+
+
 def stage_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like `stage`, and also return the row count and `measures`, taken during the write."""
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "stage")
     observed, observation = observe(rows, **measures)
-    observed.write.parquet(folder.uri)
-    return spark.read.schema(rows.schema).parquet(folder.uri), observation.get
-
-
-def stage(rows: DataFrame) -> DataFrame:
-    """Compute the rows once into a scratch table and read them from there, which cuts their lineage."""
-    return stage_and_measure(rows)[0]
+    return stage(observed), observation.get
 
 
 def _checkpoint_dir(spark: SparkSession) -> str:
