@@ -134,10 +134,12 @@ def _search(described: DataFrame, min_cosine: float, index: PivotIndex) -> DataF
     key = ["label", "width", "pivot"]
     entries = described.withColumn("pivot", F.explode(F.slice("pivots", 1, index.listed_under)))
     lists = entries.groupBy(*key).agg(F.ceil(F.count("*") / index.page_size).alias("pages"))
-    paged = salted_lookup(entries, lists, key, "node", "inner").select(
+    # Staged, the long lists have a known size, and Spark broadcasts them while they are few.
+    long_lists, pages = stage(lists.where(F.col("pages") > 1)), F.coalesce("pages", F.lit(1))
+    paged = salted_lookup(entries, long_lists, key, "node").select(
         *entries.columns,
-        F.pmod(F.xxhash64("node"), F.col("pages")).alias("page"),
-        F.explode(F.sequence(F.lit(0), F.col("pages") - 1)).alias("facing"),
+        F.pmod(F.xxhash64("node"), pages).alias("page"),
+        F.explode(F.sequence(F.lit(0), pages - 1)).alias("facing"),
     )
     units = paged.withColumns({"low": F.least("page", "facing"), "high": F.greatest("page", "facing")})
     return units.groupBy(*key, "low", "high").applyInArrow(
