@@ -9,6 +9,7 @@ look up each piece's place in that plan by the piece's rank in order of length.
 from __future__ import annotations
 
 import json
+import os
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -49,6 +50,8 @@ class ByteLevelTokenizer:
 
     @cached_property
     def _memory(self) -> ChunkMemory:
+        # A task has one core, but by default the library starts a thread for each core of the machine.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.encode_special_tokens = True
         tokenizer.no_truncation()
