@@ -58,12 +58,13 @@ class ChatTemplate:
 
     def parse(self, formatted: Column) -> Column:
         """The turns as structs of `role` and `text`. A malformed turn is null; without `begin`, the whole array is."""
-        openings = _any_of([self.named[0], *(opening for opening, _ in self.roles.values())])
+        openings = [self.named[0], *(opening for opening, _ in self.roles.values())]
 
         def turns(pieces: Column) -> Column:
-            return F.when(pieces[0] == self.begin, F.transform(F.slice(pieces, 2, F.size(pieces)), self._parse_turn))
+            rest = F.slice(pieces, 2, F.size(pieces))
+            return F.when(F.get(pieces, 0) == self.begin, F.transform(rest, self._parse_turn))
 
-        return let(F.split(formatted, f"(?={openings})"), turns)
+        return let(F.regexp_extract_all(formatted, F.lit(f"(?s).{_up_to(openings)}"), 0), turns)
 
     def unescape(self, text: Column) -> Column:
         for character in [*self._first_characters, "&"]:
@@ -71,19 +72,18 @@ class ChatTemplate:
         return text
 
     def _parse_turn(self, piece: Column) -> Column:
-        controls = _any_of(self.control_strings)
-
         def turn(lexed: Column) -> Column:
             def having(marks: tuple[str, ...], role: Column) -> Column:
-                text = self.unescape(lexed["between"][len(marks) - 1])
-                is_whole = (lexed["marks"] == F.lit(list(marks))) & (F.element_at(lexed["between"], -1) == "")
+                text = self.unescape(lexed["after"][len(marks) - 2])
+                is_whole = (lexed["marks"] == F.lit(list(marks))) & (F.get(lexed["after"], len(marks) - 1) == "")
                 return F.when(is_whole, F.struct(role.alias("role"), text.alias("text")))
 
             known = (having(marks, F.lit(role)) for role, marks in self.roles.items())
-            return F.coalesce(*known, having(self.named, self.unescape(lexed["between"][1])))
+            return F.coalesce(*known, having(self.named, self.unescape(lexed["after"][0])))
 
-        marks = F.regexp_extract_all(piece, F.lit(controls), 0)
-        return let(F.struct(marks.alias("marks"), F.split(piece, controls).alias("between")), turn)
+        token = F.lit(f"(?s)({_any_of(self.control_strings)})({_up_to(self.control_strings)})")
+        marks, after = (F.regexp_extract_all(piece, token, group) for group in (1, 2))
+        return let(F.struct(marks.alias("marks"), after.alias("after")), turn)
 
     def _escape(self, text: Column, level: int) -> Column:
         if level == _CONTROL_STRINGS:
@@ -189,5 +189,11 @@ def _any_of(marks: list[str]) -> str:
     return "|".join(re.escape(mark) for mark in sorted(set(marks), key=lambda mark: (-len(mark), mark)))
 
 
+def _up_to(marks: list[str]) -> str:
+    """A pattern for all text before the next mark. It looks only where one can begin, and never backtracks."""
+    first_characters = "".join(sorted({re.escape(mark[0]) for mark in marks}))
+    return f"(?:[^{first_characters}]++|(?!{_any_of(marks)}).)*+"
+
+
 def _entity(character: str) -> str:
     return f"&#{ord(character)};"
