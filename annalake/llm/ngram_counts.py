@@ -2,13 +2,15 @@
 
 Texts are tokenised into blocks of bounded size. Each block sends its distinct n-grams, as 64-bit hashes with
 their counts, to the shards that own them. A shard adds them up and answers each block with the totals in the
-order asked. However frequent an n-gram is, it takes one entry per block, and entries travel as packed arrays
-and not as rows. Blocks and answers are stored, so a task that is run again finds them unchanged.
+order asked. However frequent an n-gram is, it takes one entry per block. A block's entries for one shard
+travel as one packed row, so there are never more rows than entries, and far fewer while shards are few.
+Blocks and answers are stored, so a task that is run again finds them unchanged.
 """
 
 from __future__ import annotations
 
 import math
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
@@ -17,11 +19,11 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from annalake.llm.arrays import byte_strings, equal_runs, hash_range, hashes_of, sized_slices
+from annalake.llm.arrays import equal_runs, hash_range, hashes_of, sized_slices
+from annalake.llm.varints import pack_runs, unpack_runs
 from annalake.storage.scratch import stage_and_measure
 from annalake.workers import ship_package
 
@@ -30,10 +32,12 @@ RETAINED, DELETED, UNSEEN = range(3)
 
 # A shard gets at most about as many entries as a block of text has words.
 _BYTES_PER_ENTRY = 6
+# A block is tokenised and scored in about so many sections, as both take far more memory than holding it.
+_SECTIONS = 8
 
 _BLOCKS = "part long, n_tokens long, doc_ids array<long>, words binary, tokens binary"
 _REQUESTS = "order long, shard int, block long, part long, keys binary, counts binary"
-_ANSWERS = "block long, order long, shard int, trained binary, retained binary, vocabulary long"
+_ANSWERS = "block long, part long, order long, shard int, trained binary, retained binary, vocabulary long"
 
 
 @dataclass(frozen=True)
@@ -56,10 +60,18 @@ class Block:
         tokens = np.insert(words.indices.to_numpy() + 1, ends - np.searchsorted(np.flatnonzero(~is_word), ends), 0)
         return cls(part, docs["doc_id"], np.append(hashes_of(pa.array([""])), hashes_of(words.dictionary)), tokens)
 
+    @classmethod
+    def joined(cls, sections: list[Block]) -> Block:
+        words = pa.array(np.concatenate([section.words for section in sections])).dictionary_encode()
+        numbers = np.split(words.indices.to_numpy(), np.cumsum([len(section.words) for section in sections]))
+        tokens = np.concatenate([renumbered[section.tokens] for section, renumbered in zip(sections, numbers)])
+        doc_ids = pa.concat_arrays([section.doc_ids for section in sections])
+        return cls(sections[0].part, doc_ids, words.dictionary.to_numpy(), tokens)
+
     @classmethod
     def from_row(cls, rows: pa.Table | pa.RecordBatch, row: int) -> Block:
         words = np.frombuffer(rows["words"][row].as_py(), np.uint64)
-        tokens = _unpack(rows["tokens"][row].as_py()).astype(np.int32)
+        tokens = unpack_runs(rows["tokens"].slice(row, 1))[0].astype(np.int32)
         return cls(rows["part"][row].as_py(), rows["doc_ids"][row].values, words, tokens)
 
     def to_row(self) -> pa.RecordBatch:
@@ -69,7 +81,7 @@ class Block:
                 "n_tokens": [len(self.tokens)],
                 "doc_ids": pa.ListArray.from_arrays([0, len(self.doc_ids)], self.doc_ids),
                 "words": [self.words.tobytes()],
-                "tokens": [_pack(self.tokens)],
+                "tokens": pack_runs(self.tokens, np.array([0, len(self.tokens)])),
             }
         )
 
@@ -78,9 +90,16 @@ class Block:
         """The place of each document's first token."""
         return np.append(0, np.flatnonzero(self.tokens[:-1] == 0) + 1)
 
+    def sections(self) -> Iterator[tuple[Block, slice]]:
+        """Runs of whole documents, each with its place among this block's tokens."""
+        bounds = np.append(self.starts, len(self.tokens))
+        for first, end in pairwise(np.unique(np.searchsorted(bounds, np.linspace(0, bounds[-1], _SECTIONS + 1)))):
+            place = slice(bounds[first], bounds[end])
+            yield Block(self.part, self.doc_ids[first:end], self.words, self.tokens[place]), place
+
     def ngrams(self, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each order from 1, the sorted distinct hashes, and which of them ends at each token."""
-        distinct, places = np.unique(self.words, return_inverse=True)
+        distinct, places = _sort_distinct(self.words.copy())
         places = places[self.tokens]
         yield distinct, places
         for _ in range(1, order):
@@ -88,11 +107,11 @@ class Block:
             # No context reaches back into the document before.
             hashes[self.starts] = 0
             hashes += self.words[self.tokens]
-            distinct, places = np.unique(hashes, return_inverse=True)
+            distinct, places = _sort_distinct(hashes)
             yield distinct, places
 
 
-# Takes a block and, for each order, the count of the n-gram that ends at each of its tokens.
+# Takes some whole documents and, for each order, the count of the n-gram that ends at each of their tokens.
 BlockFunction = Callable[[Block, list[np.ndarray]], pa.Table]
 
 
@@ -126,37 +145,41 @@ class CorpusCounts:
         return cls(blocks, answers, order, tokens["trained"] or 0, tokens["retained"] or 0, found["vocabulary"] or 0)
 
     def map_blocks(self, compute: BlockFunction, result: str) -> DataFrame:
-        """Apply a function to every block, with the counts in all training texts."""
-        return self._map(self.blocks, "trained", compute, result)
+        """Apply a function to all documents, with the counts in all training texts."""
+        return self._map(F.lit(True), "trained", compute, result)
 
     def map_deleted_blocks(self, compute: BlockFunction, result: str) -> DataFrame:
-        """Apply a function to the blocks of the deleted part, with the counts in the retained part."""
-        return self._map(self.blocks.where(F.col("part") == DELETED), "retained", compute, result)
+        """Apply a function to the documents of the deleted part, with the counts in the retained part."""
+        return self._map(F.col("part") == DELETED, "retained", compute, result)
 
-    def _map(self, blocks: DataFrame, totals: str, compute: BlockFunction, result: str) -> DataFrame:
+    def _map(self, chosen: Column, totals: str, compute: BlockFunction, result: str) -> DataFrame:
         order = self.order
 
         def with_counts(row: pa.Table, answers: pa.Table) -> pa.Table:
             block, counts = Block.from_row(row, 0), []
             for level, (_, places) in enumerate(block.ngrams(order), 1):
                 packed = answers.filter(pc.field("order") == level).sort_by("shard")[totals]
-                counts.append(np.concatenate([_unpack(some) for some in byte_strings(packed)]).view(np.int64)[places])
-            return compute(block, counts)
+                counts.append(unpack_runs(packed)[0].view(np.int64)[places])
+            return pa.concat_tables(compute(some, [each[at] for each in counts]) for some, at in block.sections())
 
-        answers = self.answers.where(F.isnotnull(totals)).select("block", "order", "shard", totals)
+        blocks = self.blocks.where(chosen)
+        answers = self.answers.where(chosen).select("block", "order", "shard", totals)
         return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(with_counts, result)
 
 
 def _into_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
-    held: dict[int, list[pa.RecordBatch]] = {}
+    held, text_bytes = defaultdict(list), Counter()
     for batch in batches:
-        for docs in (batch[rows] for rows in sized_slices(batch["text"], block_bytes // 8)):
-            for part in docs["part"].unique().to_pylist():
-                held.setdefault(part, []).append(docs.filter(pc.equal(docs["part"], part)))
-                if sum(some.nbytes for some in held[part]) >= block_bytes:
-                    yield Block.tokenise(part, pa.concat_batches(held.pop(part))).to_row()
-    for part, rest in held.items():
-        yield Block.tokenise(part, pa.concat_batches(rest)).to_row()
+        for mixed in (batch[rows] for rows in sized_slices(batch["text"], block_bytes // _SECTIONS)):
+            for part in mixed["part"].unique().to_pylist():
+                docs = mixed.filter(pc.equal(mixed["part"], part))
+                held[part].append(Block.tokenise(part, docs))
+                text_bytes[part] += docs.nbytes
+                if text_bytes[part] >= block_bytes:
+                    yield Block.joined(held.pop(part)).to_row()
+                    del text_bytes[part]
+    for sections in held.values():
+        yield Block.joined(sections).to_row()
 
 
 def _requests(batches: Iterator[pa.RecordBatch], order: int, shards: int) -> Iterator[pa.RecordBatch]:
@@ -166,57 +189,60 @@ def _requests(batches: Iterator[pa.RecordBatch], order: int, shards: int) -> Ite
             for level, (hashes, places) in enumerate(block.ngrams(order), 1):
                 counts = np.bincount(places, minlength=len(hashes)) * (block.part != UNSEEN)
                 owners, bounds = equal_runs(hash_range(hashes, shards))
-                runs = [slice(*ends) for ends in pairwise(bounds)]
+                # Sorted hashes are sent as the steps between them, which are shorter. Each run starts from zero.
+                steps = np.diff(hashes, prepend=np.uint64(0))
+                steps[bounds[:-1]] = hashes[bounds[:-1]]
                 yield pa.record_batch(
                     {
-                        "order": [level] * len(runs),
+                        "order": np.full(len(owners), level),
                         "shard": owners,
-                        "block": [name] * len(runs),
-                        "part": [block.part] * len(runs),
-                        "keys": [_pack(np.diff(hashes[run], prepend=np.uint64(0))) for run in runs],
-                        "counts": [_pack(counts[run]) for run in runs],
+                        "block": np.full(len(owners), name),
+                        "part": np.full(len(owners), block.part),
+                        "keys": pack_runs(steps, bounds),
+                        "counts": pack_runs(counts, bounds),
                     }
                 )
 
 
 def _answer(requests: pa.Table) -> pa.Table:
     """The totals for each request to one shard; the first answer also has the shard's distinct training words."""
-    keys = [np.cumsum(_unpack(packed)) for packed in byte_strings(requests["keys"])]
-    sizes, parts = [len(some) for some in keys], requests["part"].to_numpy()
-    places = np.unique(np.concatenate(keys), return_inverse=True)[1]
-    counts = np.concatenate([_unpack(packed) for packed in byte_strings(requests["counts"])]).astype(np.float64)
+    places, bounds = _number_keys(requests["keys"])
+    sizes, parts = np.diff(bounds), requests["part"].to_numpy()
+    counts = unpack_runs(requests["counts"])[0].astype(np.float64)
     trained = np.bincount(places, counts)
     retained = np.bincount(places, counts * np.repeat(parts == RETAINED, sizes))
-    asked = np.split(places, np.cumsum(sizes)[:-1])
+
+    for_fitting = retained[places[np.repeat(parts == DELETED, sizes)]]
     words = np.count_nonzero(trained) if requests["order"][0].as_py() == 1 else 0
-    for_fitting = [_pack(retained[some]) if part == DELETED else None for some, part in zip(asked, parts)]
     return pa.table(
         {
-            **{name: requests[name] for name in ("block", "order", "shard")},
-            "trained": [_pack(trained[some]) for some in asked],
-            "retained": pa.array(for_fitting, pa.binary()),
-            "vocabulary": [words] + [0] * (len(asked) - 1),
+            **{name: requests[name] for name in ("block", "part", "order", "shard")},
+            "trained": pack_runs(trained[places], bounds),
+            "retained": pack_runs(for_fitting, np.append(0, np.cumsum(sizes * (parts == DELETED)))),
+            "vocabulary": words * (np.arange(len(sizes)) == 0),
         }
     )
 
 
+def _number_keys(packed: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """A number for each entry of some requests that equal n-grams share, and the offsets that bound the requests."""
+    keys, bounds = unpack_runs(packed)
+    np.cumsum(keys, out=keys)
+    keys[bounds[1] :] -= np.repeat(keys[bounds[1:-1] - 1], np.diff(bounds[1:]))
+    return _sort_distinct(keys)[1], bounds
+
+
+def _sort_distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Like `np.unique` with the inverse, in a third of the memory because it sorts `values` in place."""
+    order, places = np.argsort(values), np.empty(len(values), np.int32)
+    values.sort()
+    is_new = np.append(True, values[1:] != values[:-1])
+    places[order] = np.cumsum(is_new, dtype=np.int32) - 1
+    return values[is_new], places
+
+
 def _scramble(hashes: np.ndarray) -> np.ndarray:
     """A bijection that is not linear, so that the order of words matters: the finaliser of SplitMix64."""
     hashes = (hashes ^ hashes >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
     hashes = (hashes ^ hashes >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
     return hashes ^ hashes >> np.uint64(31)
-
-
-def _pack(numbers: np.ndarray) -> bytes:
-    """Compress whole numbers with their bytes grouped by significance, so that small ones take little room."""
-    width = max(1, (int(numbers.max()).bit_length() + 7) // 8)
-    planes = numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T[:width]
-    return bytes([width]) + zstandard.compress(planes.tobytes(), 1)
-
-
-def _unpack(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
-    numbers = np.zeros((planes.shape[1], 8), np.uint8)
-    for significance, plane in enumerate(planes):
-        numbers[:, significance] = plane
-    return numbers.view("<u8").ravel()

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from annalake.llm import lm_scoring
 from annalake.llm.lm_scoring import mixture_weights, score_documents
 from annalake.llm.queries import language_model_scores
+from annalake.llm.varints import pack_runs, unpack_runs
 from tests.llm.corpus import documents, lower_ascii, odd_rows, prose, words_of
 
 BEGIN, END = "<begin here>", "<end here>"
@@ -97,6 +98,13 @@ def test_expectation_maximisation_finds_each_buckets_own_mixture():
     assert weights[[130, 134, 135]] == pytest.approx(np.array([mixtures[130], *mixtures.values()]), abs=1e-3)
 
 
+def test_packed_runs_keep_every_number_and_every_empty_run():
+    numbers = np.array([(1 << bits) - less for bits in range(65) for less in (1, 0)][:-1], np.uint64)
+    packed = pack_runs(numbers, bounds := np.array([0, 0, 15, 15, 129, 129]))
+    assert [array.tolist() for array in unpack_runs(packed)] == [numbers.tolist(), bounds.tolist()]
+    assert len(packed[1].as_py()) == 15
+
+
 def test_without_training_texts_every_score_is_zero(spark):
     assert score_documents(documents(spark, [(1, "a b")]), F.lit(True)).collect() == [(1, True, 3, 0, 0, 0, 0, 1)]
 
