@@ -52,8 +52,10 @@ def drop_near_duplicates(
     """Exactly one row of each of the `simhash_groups`: that with the smallest id, or any of several such rows."""
     _, classes = _classes(docs, shingle_words, max_distance, page_size)
     key = spare_name(docs, "document")
-    chosen = classes.where(F.col("own") == F.col("smallest")).select(F.col("own.document").alias(key))
-    return docs.withColumn(key, document_key()).dropDuplicates([key]).join(chosen, key, "left_semi").drop(key)
+    # A stored struct differs in nullability, and the cast to it would shuffle the texts a second time.
+    chosen = classes.where(F.col("own") == F.col("smallest")).select(F.to_json("own.document").alias(key))
+    distinct = docs.withColumn(key, F.to_json(document_key())).dropDuplicates([key])
+    return distinct.join(chosen, key, "left_semi").drop(key)
 
 
 def fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:

@@ -69,3 +69,13 @@ def test_exactly_one_row_of_each_group_stays(spark):
     staying = [(3, near), (3, other), (None, "alone without an id"), (20, "")]
     rows = [*staying, (3, near), (None, text), *((number, f" {text}\n") for number in range(4, 9)), (21, None)]
     assert in_any_order(drop_near_duplicates(documents(spark, rows)).collect()) == in_any_order(staying)
+
+
+def test_dropping_shuffles_the_texts_once(spark, plan_of):
+    before = spark.conf.get(setting := "spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set(setting, "-1")
+    try:
+        plan = plan_of(drop_near_duplicates(documents(spark, [(1, "text")])))
+    finally:
+        spark.conf.set(setting, before)
+    assert plan.partition("Scan")[0].count("Exchange") == 1
