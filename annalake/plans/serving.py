@@ -104,10 +104,10 @@ def gold_ad_hoc_sql(spark: SparkSession, data_dir: str, question: str = AGE_GROU
 def gold_publish_under_readers(spark: SparkSession, data_dir: str, cut: datetime = datetime(2026, 2, 1)) -> DataFrame:
     """Replace silver and gold under a report that has them open, and return its answer beside that of a new one.
 
-    The first publication holds the events read before `cut`, and the second all of them.
+    The first publication holds the events read before `cut`, and the second, if there are more, all of them.
     """
     lake, events = scratch_lake(spark), read_bronze(spark, data_dir)
     is_early = (F.col("read_ts") < instant(cut)).eqNullSafe(True)
     opened = publish_events(lake, events.where(is_early), REFERENCE_DATE)
     replacement = publish_events(lake, events.where(~is_early), REFERENCE_DATE)
-    return opened.summary().union(replacement.summary())
+    return opened.summary().union(replacement.summary()).distinct()

@@ -67,8 +67,9 @@ def start_late_routing(
         for table in (ON_TIME_TABLE, LATE_TABLE):
             commit.record(table, rows_inserted=counts[table])
 
-    with layer.commit() as first:
-        first.create(LATE_TABLE, events.select(*BRONZE_COLUMNS, F.col("source_ts").alias("high_mark")).schema)
+    if LATE_TABLE not in layer.snapshot().tables:
+        with layer.commit() as first:
+            first.create(LATE_TABLE, events.select(*BRONZE_COLUMNS, F.col("source_ts").alias("high_mark")).schema)
     return start_job("late_routing", events, layer, route, every)
 
 
