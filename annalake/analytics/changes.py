@@ -15,6 +15,7 @@ from annalake.plans.gold import gold_of
 from annalake.plans.reports import moves
 from annalake.sources.events import TEXT_FIELDS, all_user_events, first_deliveries
 from annalake.sources.tables import read_bronze
+from annalake.storage.lake import lake_over
 
 
 def field_changes(bronze: DataFrame) -> DataFrame:
@@ -99,4 +100,4 @@ def report_email_address_changers(spark: SparkSession, data_dir: str) -> DataFra
 
 def country_net_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count users' moves into and out of each country, with the main origin of arrivals."""
-    return net_migration(gold_of(spark, data_dir))
+    return net_migration(gold_of(lake_over(spark, data_dir)))

@@ -15,6 +15,7 @@ from annalake.operators.history import is_live
 from annalake.plans.gold import gold_of
 from annalake.sources.events import user_events
 from annalake.sources.tables import read_bronze
+from annalake.storage.lake import lake_over
 from annalake.storage.scratch import stage
 
 
@@ -166,4 +167,4 @@ def signup_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def active_user_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count active users for every combination of country, age group and domain, with all subtotals."""
-    return user_cube(gold_of(spark, data_dir))
+    return user_cube(gold_of(lake_over(spark, data_dir)))

@@ -110,17 +110,11 @@ def collapse_unchanged(bronze: DataFrame, year: int) -> DataFrame:
     )
 
 
-def scratch_gold(spark: SparkSession, data_dir: str, reference_date: date = REFERENCE_DATE) -> Layer:
-    """The gold layer of a scratch lake over a data folder, whose silver holds only what gold needs."""
-    lake = lake_over(spark, data_dir)
+def gold_of(lake: Lake, reference_date: date = REFERENCE_DATE) -> DataFrame:
+    """Build and return gold in a lake that serves nothing else, so that its silver holds only what gold needs."""
     rebuild_silver(lake, attributes=_NEEDED_ATTRIBUTES)
     rebuild_gold(lake, reference_date)
-    return lake.gold
-
-
-def gold_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table that `scratch_gold` publishes, read back."""
-    return scratch_gold(spark, data_dir).read(GOLD_TABLE)
+    return lake.gold.read(GOLD_TABLE)
 
 
 def _replace_gold(commit: Commit, silver: Snapshot, year: int) -> int:

@@ -12,6 +12,7 @@ from annalake.operators.history import is_live
 from annalake.operators.shares import with_share
 from annalake.operators.windows import SlicedRows, preceding
 from annalake.plans.gold import gold_of
+from annalake.storage.lake import lake_over
 
 DEFAULT_PROVIDER = "gmail.com"
 
@@ -110,34 +111,34 @@ def _as_report_rows(report: str, answer: DataFrame) -> DataFrame:
 
 def report_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the distinct users who have a current version."""
-    return active_user_count(gold_of(spark, data_dir))
+    return active_user_count(gold_of(lake_over(spark, data_dir)))
 
 
 def report_provider_share(spark: SparkSession, data_dir: str, provider: str = PROVIDER) -> DataFrame:
     """Give the percentage of active users at one e-mail provider."""
-    return provider_share(gold_of(spark, data_dir), provider)
+    return provider_share(gold_of(lake_over(spark, data_dir)), provider)
 
 
 def report_domain_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the number and share of active users for every e-mail domain."""
-    return domain_distribution(gold_of(spark, data_dir))
+    return domain_distribution(gold_of(lake_over(spark, data_dir)))
 
 
 def report_top_provider_countries(spark: SparkSession, data_dir: str, provider: str = PROVIDER) -> DataFrame:
     """Name the three countries with the most active users at one e-mail provider."""
-    return top_provider_countries(gold_of(spark, data_dir), provider)
+    return top_provider_countries(gold_of(lake_over(spark, data_dir)), provider)
 
 
 def report_domain_changers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the users whose e-mail domain changed at least once."""
-    return domain_changer_count(gold_of(spark, data_dir))
+    return domain_changer_count(gold_of(lake_over(spark, data_dir)))
 
 
 def report_top_domain_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the five most frequent moves from one e-mail domain to another."""
-    return top_domain_transitions(gold_of(spark, data_dir))
+    return top_domain_transitions(gold_of(lake_over(spark, data_dir)))
 
 
 def report_average_event_span(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the mean minutes between the first and last event of users who have several."""
-    return average_event_span(gold_of(spark, data_dir))
+    return average_event_span(gold_of(lake_over(spark, data_dir)))

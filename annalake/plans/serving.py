@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from annalake.defaults import REFERENCE_DATE
 from annalake.functions.times import instant
-from annalake.plans.gold import BUILT_FROM, scratch_gold
+from annalake.plans.gold import BUILT_FROM, gold_of
 from annalake.plans.incremental import freshest_gold
 from annalake.plans.refresh import refresh
 from annalake.sources.tables import read_bronze
-from annalake.storage.lake import BRONZE_TABLE, GOLD_TABLE, SILVER_TABLE, Lake, scratch_lake
+from annalake.storage.lake import BRONZE_TABLE, GOLD_TABLE, SILVER_TABLE, Lake, lake_over, scratch_lake
 from annalake.storage.layer import Layer
 
 _INHERITED_SETTINGS = ("spark.sql.session.timeZone", "spark.sql.shuffle.partitions")
@@ -98,7 +98,9 @@ def _refuse_ways_out(node: dict) -> dict:
 
 def gold_ad_hoc_sql(spark: SparkSession, data_dir: str, question: str = AGE_GROUPS_BY_COUNTRY) -> DataFrame:
     """Answer an analyst's SQL question from the published gold table, with no way to silver or bronze."""
-    return ask_gold(scratch_gold(spark, data_dir), question)
+    lake = lake_over(spark, data_dir)
+    gold_of(lake)
+    return ask_gold(lake.gold, question)
 
 
 def gold_publish_under_readers(spark: SparkSession, data_dir: str, cut: datetime = datetime(2026, 2, 1)) -> DataFrame:

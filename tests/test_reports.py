@@ -12,7 +12,7 @@ from annalake.plans.gold import gold_of
 from annalake.plans.refresh import refresh
 from annalake.plans.serving import Publication, ask_gold, publish_events
 from annalake.storage.lake import SILVER_TABLE, Lake
-from tests.builders import append_events, bronze_frame, bronze_row, event, write_tables
+from tests.builders import append_events, bronze_frame, event
 
 TODAY = date(2026, 2, 5)
 
@@ -38,7 +38,9 @@ def gold(spark, tmp_path_factory):
         *user("leaves", "gmail.com"),
         event("leaves", 7.5, deleted=True),
     ]
-    return gold_of(spark, write_tables(tmp_path_factory.mktemp("reported"), users_cdc=list(map(bronze_row, events))))
+    lake = Lake(spark, tmp_path_factory.mktemp("reported"))
+    append_events(lake, *events)
+    return gold_of(lake)
 
 
 def test_deleted_users_are_not_active(gold):
