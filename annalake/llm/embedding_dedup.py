@@ -4,6 +4,10 @@ A vector is described by its nearest pivots in order, and entered in the inverte
 Two vectors that meet in a list are candidates if their descriptions share enough pivots, and candidates
 are verified by their cosine. Long lists are divided into pages, and each pair of pages is one unit of
 work. A unit returns a row per linked vector and never the pairs, so a heap of near copies stays small.
+
+The lists hold only a sketch of each vector: its rounded coordinates along a few perpendicular axes. Such a
+projection shortens every distance, so candidates whose sketches are too far apart cannot be linked, and a
+whole vector is sent only to the units in which it still has a candidate.
 """
 
 from __future__ import annotations
@@ -17,6 +21,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from annalake.llm.arrays import raw_bytes
+from annalake.llm.columns import with_fields
 from annalake.llm.groups import with_smallest_reachable
 from annalake.operators.components import smallest_connected
 from annalake.operators.joins import salted_lookup
@@ -24,6 +30,11 @@ from annalake.storage.scratch import stage, stage_and_measure
 from annalake.workers import ship_package
 
 _COSINES_AT_ONCE = 1 << 22
+# A sketch has a signed byte for every so many components, and this value stands for a coordinate of 1.
+_COMPONENTS_PER_AXIS, _SKETCH_SCALE = 4, 127
+
+_LIST = ("label", "width", "pivot")
+_UNIT = (*_LIST, "low", "high")
 
 
 @dataclass(frozen=True)
@@ -39,6 +50,28 @@ class PivotIndex:
     page_size: int = 1024
 
 
+@dataclass(frozen=True)
+class _Landmarks:
+    """The pivots and the sketch axes for the vectors of one length. Neither has more rows than their sample."""
+
+    pivots: np.ndarray
+    axes: np.ndarray
+
+    @classmethod
+    def of(cls, units: np.ndarray, max_cosine: float) -> _Landmarks:
+        principal_axes = np.linalg.svd(units - units.mean(0), full_matrices=False).Vh
+        return cls(_separated(units, max_cosine), principal_axes[: math.ceil(units.shape[1] / _COMPONENTS_PER_AXIS)])
+
+    def nearest(self, units: np.ndarray, count: int) -> np.ndarray:
+        distances, count = -units.astype(np.float32) @ self.pivots.T, min(count, len(self.pivots))
+        best = np.argpartition(distances, count - 1, axis=1)[:, :count]
+        order = np.argsort(np.take_along_axis(distances, best, 1), axis=1, kind="stable")
+        return np.take_along_axis(best, order, 1).astype(np.int32)
+
+    def sketch(self, units: np.ndarray) -> np.ndarray:
+        return np.rint(units @ self.axes.T * _SKETCH_SCALE).astype(np.int8)
+
+
 def embedding_groups(vectors: DataFrame, min_cosine: float = 0.98, index: PivotIndex = PivotIndex()) -> DataFrame:
     """Link the rows of `vec_id`, `embedding` and `label` that have equal labels and a cosine of `min_cosine` or more.
 
@@ -57,8 +90,8 @@ def embedding_groups(vectors: DataFrame, min_cosine: float = 0.98, index: PivotI
         .agg(F.min("vec_id").alias("smallest"), F.count("*").alias("copies")),
         width=F.max(F.size("embedding")),
     )
-    pivots = _choose_pivots(classes, figures["rows"], figures["width"] or 1, min_cosine, index)
-    found = stage(_search(_described(classes, pivots, index.described_by), min_cosine, index))
+    landmarks = _choose_landmarks(classes, figures["rows"], figures["width"] or 1, min_cosine, index)
+    found = stage(_search(_described(classes, landmarks, index.described_by), min_cosine, index))
 
     named = with_smallest_reachable(classes.select("node", "smallest", "copies"), found.select("node", "neighbour"))
     linked = named.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
@@ -80,10 +113,10 @@ def _node() -> Column:
     return F.when(usable, F.concat_ws("-", *halves))
 
 
-def _choose_pivots(
+def _choose_landmarks(
     classes: DataFrame, count: int, width: int, min_cosine: float, index: PivotIndex
-) -> dict[int, np.ndarray]:
-    """Unit vectors from a bounded sample, by their length."""
+) -> dict[int, _Landmarks]:
+    """The landmarks of a bounded sample, by the length of its vectors."""
     largest = classes.groupBy("label").count().agg(F.max("count")).first()[0] or 1
     size = min(math.ceil(index.listed_under * math.sqrt(largest)), max(1, index.max_sample_bytes // (4 * width)))
     drawn = classes.where(F.pmod(F.xxhash64("node"), max(count, 1)) < 2 * size).orderBy("node").limit(size)
@@ -91,7 +124,7 @@ def _choose_pivots(
     # Near copies would each rank the pivots in their midst differently, so pivots keep three thresholds apart.
     max_cosine = math.cos(min(3 * math.acos(min_cosine), math.pi / 3))
     widths = sample.value_lengths().to_numpy()
-    return {int(each): _separated(_unit(sample.filter(widths == each)), max_cosine) for each in np.unique(widths)}
+    return {int(each): _Landmarks.of(_unit(sample.filter(widths == each)), max_cosine) for each in np.unique(widths)}
 
 
 def _separated(candidates: np.ndarray, max_cosine: float) -> np.ndarray:
@@ -106,48 +139,80 @@ def _separated(candidates: np.ndarray, max_cosine: float) -> np.ndarray:
     return chosen[:count]
 
 
-def _described(classes: DataFrame, pivots: dict[int, np.ndarray], described_by: int) -> DataFrame:
-    """Store each distinct vector with its nearest `pivots` in order. A length without pivots has a single list."""
-    shared = classes.sparkSession.sparkContext.broadcast(pivots)
+def _described(classes: DataFrame, landmarks: dict[int, _Landmarks], described_by: int) -> DataFrame:
+    """Store each distinct vector with a short `number`, its nearest `pivots` in order and its `sketch`.
+
+    A length without landmarks has a single list and empty sketches, which rule out no candidate.
+    """
+    shared = classes.sparkSession.sparkContext.broadcast(landmarks)
 
-    @F.arrow_udf("array<int>")
-    def nearest_pivots(embeddings: pa.Array) -> pa.Array:
+    @F.arrow_udf("pivots array<int>, sketch binary")
+    def describe(embeddings: pa.Array) -> pa.Array:
         widths = embeddings.value_lengths().to_numpy()
-        nearest = [np.zeros(1, np.int32)] * len(embeddings)
-        for width, points in shared.value.items():
-            rows, keep = np.flatnonzero(widths == width), min(described_by, len(points))
-            step = max(1, _COSINES_AT_ONCE // len(points))
+        nearest, sketches = [np.zeros(1, np.int32)] * len(embeddings), [b""] * len(embeddings)
+        for width, marks in shared.value.items():
+            rows, step = np.flatnonzero(widths == width), max(1, _COSINES_AT_ONCE // len(marks.pivots))
             for some in (rows[start : start + step] for start in range(0, len(rows), step)):
-                distances = -_unit(embeddings.take(some)).astype(np.float32) @ points.T
-                best = np.argpartition(distances, keep - 1, axis=1)[:, :keep]
-                order = np.argsort(np.take_along_axis(distances, best, 1), axis=1, kind="stable")
-                for row, prefix in zip(some, np.take_along_axis(best, order, 1).astype(np.int32)):
-                    nearest[row] = prefix
-        return pa.array(nearest, pa.list_(pa.int32()))
+                units = _unit(embeddings.take(some))
+                for row, pivots, sketch in zip(some, marks.nearest(units, described_by), marks.sketch(units)):
+                    nearest[row], sketches[row] = pivots, sketch.tobytes()
+        fields = {"pivots": pa.array(nearest, pa.list_(pa.int32())), "sketch": pa.array(sketches, pa.binary())}
+        return pa.record_batch(fields).to_struct_array()
 
-    described = classes.withColumns({"width": F.size("embedding"), "pivots": nearest_pivots("embedding")})
-    return stage(described.drop("smallest"))
+    numbered = classes.withColumns({"number": F.monotonically_increasing_id(), "width": F.size("embedding")})
+    return stage(with_fields(numbered.drop("smallest"), describe("embedding")))
 
 
 def _search(described: DataFrame, min_cosine: float, index: PivotIndex) -> DataFrame:
     """For each pair of pages and each `node` linked there, its `links` and one `neighbour` in its component."""
-    key = ["label", "width", "pivot"]
-    entries = described.withColumn("pivot", F.explode(F.slice("pivots", 1, index.listed_under)))
-    lists = entries.groupBy(*key).agg(F.ceil(F.count("*") / index.page_size).alias("pages"))
+    units = _in_units(described.select("number", "label", "width", "pivots", "sketch"), index)
+    shortlist = units.groupBy(*_UNIT).applyInArrow(
+        lambda unit: _screen(unit, min_cosine, index), "number long, pivot int, page long, low long, high long"
+    )
+    fetched = described.drop("sketch").join(stage(shortlist), "number")
+    return fetched.groupBy(*_UNIT).applyInArrow(
+        lambda unit: _verify(unit, min_cosine, index), "node string, neighbour string, links long"
+    )
+
+
+def _in_units(vectors: DataFrame, index: PivotIndex) -> DataFrame:
+    """Each vector with its `page` in each of its lists, once for every pair of pages `low` and `high` it is in."""
+    entries = vectors.withColumn("pivot", F.explode(F.slice("pivots", 1, index.listed_under)))
+    lists = entries.groupBy(*_LIST).agg(F.ceil(F.count("*") / index.page_size).alias("pages"))
     # Staged, the long lists have a known size, and Spark broadcasts them while they are few.
     long_lists, pages = stage(lists.where(F.col("pages") > 1)), F.coalesce("pages", F.lit(1))
-    paged = salted_lookup(entries, long_lists, key, "node").select(
+    paged = salted_lookup(entries, long_lists, _LIST, "number").select(
         *entries.columns,
-        F.pmod(F.xxhash64("node"), pages).alias("page"),
+        F.pmod(F.xxhash64("number"), pages).alias("page"),
         F.explode(F.sequence(F.lit(0), pages - 1)).alias("facing"),
     )
-    units = paged.withColumns({"low": F.least("page", "facing"), "high": F.greatest("page", "facing")})
-    return units.groupBy(*key, "low", "high").applyInArrow(
-        lambda unit: _compare_pages(unit, min_cosine, index), "node string, neighbour string, links long"
-    )
+    return paged.withColumns({"low": F.least("page", "facing"), "high": F.greatest("page", "facing")}).drop("facing")
+
+
+def _screen(unit: pa.Table, min_cosine: float, index: PivotIndex) -> pa.Table:
+    """The rows of a unit that have a candidate whose sketch is near enough for a link."""
+    left, right, candidates = _candidates(unit, index)
+    sketches = raw_bytes(unit["sketch"].combine_chunks())[0].view(np.int8).reshape(len(unit), -1).astype(np.float32)
+    # Rounding moves two sketches apart by at most one step on each axis; one more covers floating-point error.
+    reach = _SKETCH_SCALE * math.sqrt(2 - 2 * min_cosine) + math.sqrt(sketches.shape[1]) + 1
+    squares = np.square(sketches).sum(1)
+    candidates &= squares[left, None] + squares[right] - 2 * sketches[left] @ sketches[right].T <= reach**2
+    remaining = np.union1d(left[candidates.any(1)], right[candidates.any(0)])
+    return unit.select(["number", "pivot", "page", "low", "high"]).take(remaining)
+
+
+def _verify(unit: pa.Table, min_cosine: float, index: PivotIndex) -> pa.Table:
+    left, right, candidates = _candidates(unit, index)
+    units = _unit(unit["embedding"])
+    ones, others = np.nonzero(candidates & (units[left] @ units[right].T >= min_cosine))
+    ones, others, copies = left[ones], right[others], unit["copies"].to_numpy()
+    links = np.bincount(ones, copies[others], len(unit)) + np.bincount(others, copies[ones], len(unit))
+    neighbours = unit["node"].take(smallest_connected(ones, others, len(unit)))
+    return pa.table({"node": unit["node"], "neighbour": neighbours, "links": links.astype(np.int64)}).filter(links > 0)
 
 
-def _compare_pages(unit: pa.Table, min_cosine: float, index: PivotIndex) -> pa.Table:
+def _candidates(unit: pa.Table, index: PivotIndex) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The rows of either page that have a candidate on the other, and which pairs of them are candidates."""
     pivot, low, high = (unit[name][0].as_py() for name in ("pivot", "low", "high"))
     left, right = (np.flatnonzero(unit["page"].to_numpy() == page) for page in (low, high))
     pivots = pc.list_flatten(unit["pivots"]).to_numpy().reshape(len(unit), -1)
@@ -157,14 +222,8 @@ def _compare_pages(unit: pa.Table, min_cosine: float, index: PivotIndex) -> pa.T
     candidates &= _shared_pivots(np.where(listed < pivot, listed, -1), left, right) == 0
     if low == high:
         candidates = np.triu(candidates, 1)
-
     rows, columns = candidates.any(1), candidates.any(0)
-    left, right, units = left[rows], right[columns], _unit(unit["embedding"])
-    ones, others = np.nonzero(candidates[rows][:, columns] & (units[left] @ units[right].T >= min_cosine))
-    ones, others, copies = left[ones], right[others], unit["copies"].to_numpy()
-    links = np.bincount(ones, copies[others], len(unit)) + np.bincount(others, copies[ones], len(unit))
-    neighbours = unit["node"].take(smallest_connected(ones, others, len(unit)))
-    return pa.table({"node": unit["node"], "neighbour": neighbours, "links": links.astype(np.int64)}).filter(links > 0)
+    return left[rows], right[columns], candidates[rows][:, columns]
 
 
 def _shared_pivots(pivots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:

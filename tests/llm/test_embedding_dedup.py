@@ -50,6 +50,23 @@ def test_recall_is_high_even_for_pairs_right_at_the_threshold(spark, common_dire
     assert (found <= true).all() and found.sum() >= 0.98 * true.sum()
 
 
+def test_sketches_lose_no_link_at_the_threshold_when_they_keep_all_of_each_distance(spark):
+    generator = np.random.default_rng(3)
+    flat = generator.normal(size=(300, 8))
+    # These vectors vary along fewer axes than a sketch has, so only the allowance for rounding saves their links.
+    vectors = np.vstack([flat, at_cosine(generator, flat, 0.98001)]) @ np.linalg.qr(generator.normal(size=(64, 8))).Q.T
+    rows = [(number, vector.tolist(), 0) for number, vector in enumerate(vectors)]
+    exhaustive = PivotIndex(described_by=16, listed_under=16, min_shared=1, max_sample_bytes=16 * 64 * 4)
+    found = embedding_groups(spark.createDataFrame(rows, SCHEMA), index=exhaustive).toArrow().sort_by("vec_id")
+    assert found["n_links"].to_pylist() == links_by_brute_force(rows).sum(1).tolist()
+
+
+def test_vectors_of_a_length_that_the_sample_lacks_are_linked_too(spark):
+    rows = [(1, [1.0, 2.0], 0), (2, [1.0, 2.1], 0), (3, [1.0, 2.0, 3.0], 0), (4, [1.0, 2.0, 3.1], 0)]
+    found = embedding_groups(spark.createDataFrame(rows, SCHEMA), index=PivotIndex(max_sample_bytes=1)).collect()
+    assert in_any_order(found) == in_any_order([(1, 1, 1, True), (2, 1, 1, False), (3, 1, 3, True), (4, 1, 3, False)])
+
+
 def test_unusable_rows_link_with_nothing_and_repeated_rows_with_each_other(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [
