@@ -9,13 +9,15 @@ the one before it. A place that led nowhere is never tried again, which keeps th
 from __future__ import annotations
 
 import base64
+import sys
 from collections.abc import Iterator
-from functools import cached_property, lru_cache
+from functools import cache, cached_property, lru_cache
 from pathlib import Path
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -76,13 +78,20 @@ class Vocabulary:
         raise ValueError(f"Token {self.ranks[token]} is not the merge of two tokens of lower rank.")
 
 
+@cache
+def _newer_characters() -> frozenset[str]:
+    """The letters and digits that `regex` knows from a later Unicode version than Arrow's."""
+    known = pa.array(regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode + 1)))))
+    return frozenset(known.filter(pc.invert(pc.utf8_is_alnum(known))).to_pylist())
+
+
 class _Backtracker:
-    """The search for a piece's tokens."""
+    """The search for a piece's tokens. Texts are split into pieces as if the characters in `signs` were signs."""
 
-    def __init__(self, vocabulary: Vocabulary):
+    def __init__(self, vocabulary: Vocabulary, signs: frozenset[str]):
         self._ranks = vocabulary.ranks
         self._compatible = lru_cache(_REMEMBERED_PAIRS)(vocabulary.compatible)
-        self._split = regex.compile(SPLIT_PATTERN).findall
+        self._pattern, self._signs = regex.compile(SPLIT_PATTERN), signs
         self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
         self._sizes = [0] * (max(self._ranks.values()) + 1)
         # For each token, the longest other token that it begins with.
@@ -101,6 +110,12 @@ class _Backtracker:
                 ids += self._encode_piece(piece.encode().decode("latin-1"))
             yield ids
 
+    def _split(self, text: str) -> list[str]:
+        if self._signs.isdisjoint(text):
+            return self._pattern.findall(text)
+        masked = "".join("?" if character in self._signs else character for character in text)
+        return [text[match.start() : match.end()] for match in self._pattern.finditer(masked)]
+
     def _encode_piece(self, piece: str) -> list[int]:
         sizes, shorter, compatible = self._sizes, self._shorter, self._compatible
         # Matches come in the order of their ends, so the last one to start at a place is the longest.
@@ -129,7 +144,7 @@ class Codec:
     """Encodes and decodes arrays. Its tables are built on first use, so each worker builds them once."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self._vocabulary = vocabulary
+        self._vocabulary, self._signs = vocabulary, _newer_characters()
 
     def encode(self, texts: pa.Array) -> pa.Array:
         return self._memory.encode(texts)
@@ -146,7 +161,7 @@ class Codec:
 
     @cached_property
     def _memory(self) -> ChunkMemory:
-        return ChunkMemory(_Backtracker(self._vocabulary).encode_all)
+        return ChunkMemory(_Backtracker(self._vocabulary, self._signs).encode_all)
 
     @cached_property
     def _tokens(self) -> pa.Array:
@@ -160,7 +175,7 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, decode: bool = Fal
 
     With `decode`, the same pass also adds the bytes `decoded` from those ids. There are no special tokens.
     Rows are treated one by one and without a shuffle; a null text is encoded as the empty text. What is a
-    letter or a digit goes by the Unicode version of the `regex` package, which may be newer than another encoder's.
+    letter or a digit goes by Arrow's Unicode version; characters that were assigned later count as signs.
     """
     codec = docs.sparkSession.sparkContext.broadcast(Codec(vocabulary))
 

@@ -2,8 +2,8 @@
 
 import base64
 import random
+import sys
 import time
-import unicodedata
 from hashlib import sha256
 from pathlib import Path
 
@@ -67,9 +67,10 @@ def test_any_text_gets_the_ids_of_the_library(codec, expected, texts):
     assert encode(codec, texts) == list(map(expected, texts))
 
 
-def test_every_long_assigned_character_is_classed_as_by_the_library(codec, expected):
+def test_every_assigned_character_is_classed_as_by_the_library(codec, expected):
     # An apostrophe begins a contraction after a letter, a digit or white space, but not after any other sign.
-    texts = [f"{chr(code)}'s" for code in range(0x34000) if unicodedata.category(chr(code)) not in ("Cn", "Cs")]
+    assigned = regex.findall(r"[^\p{Cn}\p{Cs}]", "".join(map(chr, range(sys.maxunicode + 1))))
+    texts = [f"{character}'s" for character in assigned]
     assert [text for text, ids in zip(texts, encode(codec, texts)) if ids != expected(text)] == []
 
 
