@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 
 from annalake.llm.arrays import equal_runs, from_raw_bytes, hash_range, raw_bytes, sized_slices
 from annalake.session import shuffle_partitions
+from annalake.storage.scratch import scratch_scope, stage_and_measure
 from annalake.workers import ship_package
 
 # A hash sets 4 bits of one 64-bit word. With 4 hashes to a word, about 1 in 200 is a false alarm.
@@ -36,21 +37,30 @@ class RepeatFilter:
     bounds: np.ndarray
 
     @classmethod
-    def build(
-        cls, texts: DataFrame, hashes_in: Callable[[pa.Array], np.ndarray], expected: int, max_bytes: int
-    ) -> RepeatFilter:
-        """The filter, of at most `max_bytes`, for about `expected` hashes drawn from a table's only column."""
+    def build(cls, texts: DataFrame, hashes_in: Callable[[pa.Array], np.ndarray], max_bytes: int) -> RepeatFilter:
+        """The filter, of at most `max_bytes`, for the hashes drawn in one pass from a table's only column."""
         ship_package(texts.sparkSession)
-        max_words = max(1, max_bytes // 8)
-        segments = min(max_words, max(shuffle_partitions(texts.sparkSession), math.ceil(expected / _SEGMENT_HASHES)))
-        words = 1 << (min(expected // segments, _SEGMENT_HASHES) // _HASHES_PER_WORD).bit_length()
 
-        def by_segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def sightings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 values = batch.column(0)
                 hashes = np.sort(np.concatenate([hashes_in(values[part]) for part in sized_slices(values)]))
                 # Two sightings say all there is to say, however hot a hash is.
                 hashes = np.append(hashes[:2], hashes[2:][hashes[2:] != hashes[:-2]])
+                yield pa.record_batch({"hash": hashes.view(np.int64)})
+
+        with scratch_scope():
+            hashes, figures = stage_and_measure(texts.mapInArrow(sightings, "hash long"))
+            return cls._of_hashes(hashes, figures["rows"], max(1, max_bytes // 8))
+
+    @classmethod
+    def _of_hashes(cls, stored: DataFrame, count: int, max_words: int) -> RepeatFilter:
+        segments = min(max_words, max(shuffle_partitions(stored.sparkSession), math.ceil(count / _SEGMENT_HASHES)))
+        words = 1 << (min(count // segments, _SEGMENT_HASHES) // _HASHES_PER_WORD).bit_length()
+
+        def by_segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                hashes = np.sort(batch["hash"].to_numpy().view(np.uint64))
                 numbers, bounds = equal_runs(hash_range(hashes, segments))
                 yield pa.record_batch({"segment": numbers, "hashes": from_raw_bytes(hashes, 8 * bounds)})
 
@@ -59,7 +69,7 @@ class RepeatFilter:
             folded = _fold(twice, max_words // segments).tobytes()
             yield pa.record_batch({"segment": pa.array(key, pa.int32()), "words": [folded]})
 
-        sent = texts.mapInArrow(by_segment, "segment int, hashes binary")
+        sent = stored.mapInArrow(by_segment, "segment int, hashes binary")
         filled = dict(sent.groupBy("segment").applyInArrow(fill, "segment int, words binary").collect())
         parts = [np.frombuffer(filled.get(segment, bytes(8)), np.uint64) for segment in range(segments)]
         return cls(np.concatenate(parts), np.cumsum([0, *map(len, parts)]))

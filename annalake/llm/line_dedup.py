@@ -1,14 +1,15 @@
 """Removing lines that many documents share, such as menus, notices and footers.
 
 Bloom filters over the hashes of all lines single out the suspected repeats. Only those are shuffled,
-to be confirmed on their text, and only documents that hold one are joined with the outcome.
+to be confirmed on their text. A filter over the ids of the documents that then lose a line lets nearly
+all others pass by the join with the outcome.
 """
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from annalake.llm.arrays import hashes_of, map_slices
@@ -34,7 +35,7 @@ def drop_repeated_lines(
     with A to Z in lower case. A key of at least `min_chars` code points that `min_documents` different
     ids hold stays only in the first of them, going by the 'largest' or 'smallest' `doc_id` as `keep` says.
 
-    `filter_bytes` bounds the filter that is sent to the executors. Allow a byte for each distinct repeated
+    `filter_bytes` bounds each filter that is sent to the executors. Allow a byte for each distinct repeated
     line; with less, more lines are shuffled for the same result.
 
     Every row comes back. A null or empty text is one empty line and stays as it is. Rows with the same
@@ -44,23 +45,18 @@ def drop_repeated_lines(
         raise ValueError("A line repeats in two or more documents, and the 'smallest' or 'largest' id keeps it.")
     spark = docs.sparkSession
     texts = docs.select(text_or_empty().alias("text"))
-    n_lines = F.size(F.split(text_or_empty(), "\n")).cast("long")
-    expected = texts.agg(F.sum(n_lines)).first()[0] or 0
     repeats = spark.sparkContext.broadcast(
-        RepeatFilter.build(texts, lambda part: hashes_of(_long_lines(part, min_chars)["key"]), expected, filter_bytes)
+        RepeatFilter.build(texts, lambda part: hashes_of(_long_lines(part, min_chars)["key"]), filter_bytes)
     )
-
-    def any_suspect(part: pa.Array) -> pa.Array:
-        return pc.greater(_suspects(part, min_chars, repeats).value_lengths(), 0)
-
     suspects = map_slices(
         spark, text_or_empty(), lambda part: _suspects(part, min_chars, repeats), "array<struct<line:int,key:string>>"
     )
     suspected_lines = stage(docs.select(document_key().alias("document"), F.inline(suspects)))
-    drops = _confirmed_drops(suspected_lines, min_documents, keep)
-    suspected = map_slices(spark, text_or_empty(), any_suspect, "boolean")
+    drops = stage(_confirmed_drops(suspected_lines, min_documents, keep))
+    affected = _may_lose_lines(drops, filter_bytes)
+    n_lines = F.size(F.split(text_or_empty(), "\n")).cast("long")
     counted = docs.withColumns({"n_lines": n_lines, "n_dropped": F.lit(0).cast("long")})
-    return counted.where(~suspected).union(_without_lines(counted.where(suspected), drops))
+    return counted.where(~affected).union(_without_lines(counted.where(affected), drops))
 
 
 def _long_lines(texts: pa.Array, min_chars: int) -> pa.RecordBatch:
@@ -90,7 +86,24 @@ def _confirmed_drops(suspects: DataFrame, min_documents: int, keep: str) -> Data
         .where(F.col("holders") >= min_documents)
     )
     confirmed = salted_lookup(suspects, repeated, ["key"], F.struct("document", "line"), "inner")
-    return confirmed.where(~holder.eqNullSafe(F.col("keeper"))).groupBy("document").agg(F.collect_set("line"))
+    dropped = confirmed.where(~holder.eqNullSafe(F.col("keeper")))
+    return dropped.groupBy("document").agg(F.collect_set("line").alias("lines"))
+
+
+def _may_lose_lines(drops: DataFrame, filter_bytes: int) -> Column:
+    """True for every row whose `doc_id` is among the drops, and for a few others."""
+
+    def written(doc_id: Column) -> Column:
+        return F.coalesce(doc_id.cast("long").cast("string"), F.lit(""))
+
+    spark, losers = drops.sparkSession, drops.select(written(F.col("document.doc_id")).alias("doc_id"))
+    # Shown each id twice, the filter holds them all.
+    held = spark.sparkContext.broadcast(RepeatFilter.build(losers, lambda ids: hashes_of(ids).repeat(2), filter_bytes))
+
+    def is_held(ids: pa.Array) -> pa.Array:
+        return pa.array(held.value.may_repeat(hashes_of(ids)))
+
+    return map_slices(spark, written(F.col("doc_id")), is_held, "boolean")
 
 
 def _without_lines(docs: DataFrame, drops: DataFrame) -> DataFrame:

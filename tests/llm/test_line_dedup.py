@@ -48,6 +48,12 @@ def test_lines_go_as_by_brute_force_even_if_the_filter_is_full(spark, options, k
     assert in_any_order(found) == in_any_order(brute_force(ROWS, keep))
 
 
+def test_a_corpus_without_repeats_comes_back_as_it_is(spark):
+    rows = [(1, prose(1, 30)), (2, "short\nshort"), (None, None)]
+    found = drop_repeated_lines(documents(spark, rows)).collect()
+    assert in_any_order(found) == in_any_order(brute_force(rows))
+
+
 def test_the_query_equals_its_sql(spark, sample_dir, as_data_dir, sql_over):
     docs = read_corpus_table(spark, sample_dir("sf0.01")).select("doc_id", "text").union(documents(spark, ROWS))
     assert_same(deduplicated_lines(spark, as_data_dir(docs)), sql_over(docs, DEDUPLICATED_LINES_SQL))
@@ -55,7 +61,7 @@ def test_the_query_equals_its_sql(spark, sample_dir, as_data_dir, sql_over):
 
 def test_the_filter_finds_every_repeat_and_few_others_in_little_room(spark):
     texts = spark.range(41_000).selectExpr("string(id % 40000) AS text")
-    repeats = RepeatFilter.build(texts, hashes_of, 41_000, max_bytes=1 << 20)
+    repeats = RepeatFilter.build(texts, hashes_of, max_bytes=1 << 20)
     suspected = repeats.may_repeat(hashes_of(texts.toArrow()["text"][:40_000]))
     assert suspected[:1000].all() and suspected[1000:].mean() < 0.02
     assert repeats.words.nbytes <= 8192
