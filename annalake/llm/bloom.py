@@ -14,13 +14,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from annalake.llm.arrays import equal_runs, from_raw_bytes, hash_range, raw_bytes, sized_slices
+from annalake.llm.arrays import equal_runs, from_raw_bytes, hash_range, hashes_of, map_slices, raw_bytes, sized_slices
 from annalake.session import shuffle_partitions
 from annalake.storage.scratch import scratch_scope, stage_and_measure
 from annalake.workers import ship_package
 
+# The usual bound on a filter that is sent to the executors.
+FILTER_BYTES = 64 << 20
+
 # A hash sets 4 bits of one 64-bit word. With 4 hashes to a word, about 1 in 200 is a false alarm.
 _BITS_PER_HASH = 4
 _HASHES_PER_WORD = 4
@@ -82,6 +86,18 @@ class RepeatFilter:
         return self.words[starts + places] & masks == masks
 
 
+def id_may_be_among(ids: DataFrame, max_bytes: int) -> Column:
+    """True for every row whose `doc_id`, null included, is in a table's only column, and for a few others.
+
+    All other rows can pass by a join with that table, so their texts are not shuffled.
+    """
+    spark, written = ids.sparkSession, F.coalesce(F.col("doc_id").cast("long").cast("string"), F.lit(""))
+    # Shown each id twice, the filter holds them all.
+    built = RepeatFilter.build(ids.toDF("doc_id").select(written), lambda some: hashes_of(some).repeat(2), max_bytes)
+    held = spark.sparkContext.broadcast(built)
+    return map_slices(spark, written, lambda some: pa.array(held.value.may_repeat(hashes_of(some))), "boolean")
+
+
 def twice_seen(batches: Iterator[np.ndarray], words: int) -> np.ndarray:
     """Pass hashes through two filters whose size is a power of two, and return the second."""
     once, twice = np.zeros(words, np.uint64), np.zeros(words, np.uint64)

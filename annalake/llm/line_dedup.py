@@ -9,11 +9,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from annalake.llm.arrays import hashes_of, map_slices
-from annalake.llm.bloom import RepeatFilter
+from annalake.llm.bloom import FILTER_BYTES, RepeatFilter, id_may_be_among
 from annalake.llm.columns import WHITE_SPACE, document_key, spare_name, text_or_empty
 from annalake.operators.columns import with_columns_once
 from annalake.operators.joins import salted_lookup
@@ -27,7 +27,7 @@ def drop_repeated_lines(
     min_chars: int = 20,
     min_documents: int = 3,
     keep: str = "largest",
-    filter_bytes: int = 64 << 20,
+    filter_bytes: int = FILTER_BYTES,
 ) -> DataFrame:
     """Rewrite `text` without its repeated lines, and add `n_lines` (before) and `n_dropped`.
 
@@ -53,7 +53,7 @@ def drop_repeated_lines(
     )
     suspected_lines = stage(docs.select(document_key().alias("document"), F.inline(suspects)))
     drops = stage(_confirmed_drops(suspected_lines, min_documents, keep))
-    affected = _may_lose_lines(drops, filter_bytes)
+    affected = id_may_be_among(drops.select("document.doc_id"), filter_bytes)
     n_lines = F.size(F.split(text_or_empty(), "\n")).cast("long")
     counted = docs.withColumns({"n_lines": n_lines, "n_dropped": F.lit(0).cast("long")})
     return counted.where(~affected).union(_without_lines(counted.where(affected), drops))
@@ -90,22 +90,6 @@ def _confirmed_drops(suspects: DataFrame, min_documents: int, keep: str) -> Data
     return dropped.groupBy("document").agg(F.collect_set("line").alias("lines"))
 
 
-def _may_lose_lines(drops: DataFrame, filter_bytes: int) -> Column:
-    """True for every row whose `doc_id` is among the drops, and for a few others."""
-
-    def written(doc_id: Column) -> Column:
-        return F.coalesce(doc_id.cast("long").cast("string"), F.lit(""))
-
-    spark, losers = drops.sparkSession, drops.select(written(F.col("document.doc_id")).alias("doc_id"))
-    # Shown each id twice, the filter holds them all.
-    held = spark.sparkContext.broadcast(RepeatFilter.build(losers, lambda ids: hashes_of(ids).repeat(2), filter_bytes))
-
-    def is_held(ids: pa.Array) -> pa.Array:
-        return pa.array(held.value.may_repeat(hashes_of(ids)))
-
-    return map_slices(spark, written(F.col("doc_id")), is_held, "boolean")
-
-
 def _without_lines(docs: DataFrame, drops: DataFrame) -> DataFrame:
     document, dropped, lines = (spare_name(docs, name) for name in ("document", "dropped", "lines"))
     joined = docs.join(drops.toDF(document, dropped), document_key() == F.col(document), "left")

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from annalake.llm.arrays import hashes_of
-from annalake.llm.bloom import RepeatFilter, twice_seen
+from annalake.llm.bloom import RepeatFilter, id_may_be_among, twice_seen
 from annalake.llm.line_dedup import drop_repeated_lines
 from annalake.llm.queries import DEDUPLICATED_LINES_SQL, deduplicated_lines, read_corpus_table
 from tests.compare import assert_same
@@ -67,6 +67,13 @@ def test_the_filter_finds_every_repeat_and_few_others_in_little_room(spark):
     assert repeats.words.nbytes <= 8192
 
 
+def test_the_filter_over_ids_holds_each_of_them_and_null_and_few_others(spark):
+    ids = spark.range(20_000).selectExpr("nullif(id, 0) AS doc_id")
+    listed = id_may_be_among(ids.where("doc_id < 500 OR doc_id IS NULL"), 1 << 20)
+    found = {row.doc_id for row in ids.where(listed).collect()}
+    assert found >= {None, *range(1, 500)} and len(found) < 900
+
+
 def test_a_second_sighting_counts_in_the_same_batch_or_a_later_one():
     hashes = np.random.default_rng(0).integers(1 << 64, size=300, dtype=np.uint64)
     twice = twice_seen([hashes[:200], hashes[100:], hashes[:0], hashes[[0, 0]]], 1024)
