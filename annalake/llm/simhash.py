@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from annalake.llm.arrays import map_slices, raw_bytes
+from annalake.llm.bloom import FILTER_BYTES, id_may_be_among
 from annalake.llm.columns import WHITE_SPACE, document_key, spare_name, text_or_empty
 from annalake.llm.groups import with_smallest_reachable
 from annalake.operators.components import smallest_connected
@@ -47,15 +48,21 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int =
 
 
 def drop_near_duplicates(
-    docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, page_size: int = 256
+    docs: DataFrame,
+    shingle_words: int = 3,
+    max_distance: int = 2,
+    page_size: int = 256,
+    filter_bytes: int = FILTER_BYTES,
 ) -> DataFrame:
-    """Exactly one row of each of the `simhash_groups`: that with the smallest id, or any of several such rows."""
-    _, classes = _classes(docs, shingle_words, max_distance, page_size)
-    key = spare_name(docs, "document")
-    # A stored struct differs in nullability, and the cast to it would shuffle the texts a second time.
-    chosen = classes.where(F.col("own") == F.col("smallest")).select(F.to_json("own.document").alias(key))
-    distinct = docs.withColumn(key, F.to_json(document_key())).dropDuplicates([key])
-    return distinct.join(chosen, key, "left_semi").drop(key)
+    """Exactly one row of each of the `simhash_groups`: that with the smallest id, or any of several such rows.
+
+    A Bloom filter over the ids that lose a row lets nearly all other texts through without a shuffle. Allow a
+    byte of `filter_bytes` for each such id; with less, more texts are shuffled for the same result.
+    """
+    members, classes = _classes(docs, shingle_words, max_distance, page_size)
+    chosen = stage(classes.where(F.col("own") == F.col("smallest")).select("own.document"))
+    affected = id_may_be_among(_ids_losing_rows(members, chosen), filter_bytes)
+    return docs.where(~affected).union(_once_each(docs.where(affected), chosen))
 
 
 def fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
@@ -110,6 +117,21 @@ def _classes(docs: DataFrame, shingle_words: int, max_distance: int, page_size:
     return members, with_smallest_reachable(classes.withColumn("smallest", F.col("own")), links)
 
 
+def _ids_losing_rows(members: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Each id that more members have than chosen documents."""
+    given = members.select("document.doc_id", F.lit(1).alias("rows"))
+    balances = given.union(chosen.select("document.doc_id", F.lit(-1))).groupBy("doc_id")
+    return balances.agg(F.sum("rows").alias("lost")).where(F.col("lost") > 0).select("doc_id")
+
+
+def _once_each(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """One row for each chosen `document` that is among the rows."""
+    key = spare_name(docs, "document")
+    # A stored struct differs in nullability, and the cast to it would shuffle the texts a second time.
+    distinct = docs.withColumn(key, F.to_json(document_key())).dropDuplicates([key])
+    return distinct.join(chosen.select(F.to_json("document").alias(key)), key, "left_semi").drop(key)
+
+
 def _bit_counts(hashes: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """For each row from 0, in how many of its hashes each bit is set, by way of a histogram of each byte."""
     cells, size = 256 * rows, 256 * (rows[-1] + 1)

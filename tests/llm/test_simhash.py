@@ -62,20 +62,25 @@ def test_the_query_groups_the_sample_and_odd_rows_as_brute_force_does(spark, sam
     assert in_any_order(found) == in_any_order(zip(ids, (f"{value:016x}" for value in values), groups))
 
 
-def test_exactly_one_row_of_each_group_stays(spark):
+@pytest.mark.parametrize("options", [{}, {"filter_bytes": 8}])
+def test_exactly_one_row_of_each_group_stays_even_if_the_filter_is_full(spark, options):
     text, other = prose(7, 3000), prose(8, 50)
     longer = (f"{text} {prose(seed, 6)}" for seed in range(50))
     near = next(copy for copy in longer if 0 < distance(fingerprint(text), fingerprint(copy)) <= 2)
     staying = [(3, near), (3, other), (None, "alone without an id"), (20, "")]
     rows = [*staying, (3, near), (None, text), *((number, f" {text}\n") for number in range(4, 9)), (21, None)]
-    assert in_any_order(drop_near_duplicates(documents(spark, rows)).collect()) == in_any_order(staying)
+    rows += [(number, other) for number in range(100, 300)]
+    found = drop_near_duplicates(documents(spark, rows), **options)
+    assert in_any_order(found.collect()) == in_any_order(staying)
 
 
-def test_dropping_shuffles_the_texts_once(spark, plan_of):
+def test_dropping_shuffles_only_the_suspected_texts_and_those_once(spark, plan_of):
     before = spark.conf.get(setting := "spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set(setting, "-1")
     try:
         plan = plan_of(drop_near_duplicates(documents(spark, [(1, "text")])))
     finally:
         spark.conf.set(setting, before)
-    assert plan.partition("Scan")[0].count("Exchange") == 1
+    passing, suspected, *_ = plan.split("Scan")
+    assert (passing.count("Exchange"), suspected.count("Exchange")) == (0, 1)
+    assert "ArrowEvalPython" in suspected.partition("Exchange")[2]
