@@ -12,6 +12,21 @@ from pyspark.sql import functions as F
 from annalake.workers import ship_package
 
 SLICE_BYTES = 4 << 20
+# Spark ends a batch with the row that passes this size, so most batches make a single slice.
+BATCH_BYTES = 3 << 20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prepare_for_texts(spark: SparkSession) -> None:
+    """Ship the package, and lower the session's size of Arrow batches to `BATCH_BYTES` if it is above that.
+
+    A batch is held several times over outside the Java heap, and allocators keep the room of the largest one
+    they have seen. The setting has to stay, because Spark reads it when a result is computed.
+    """
+    ship_package(spark)
+    if spark._jsparkSession.sessionState().conf().arrowMaxBytesPerBatch() > BATCH_BYTES:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
 
 
 def sized_slices(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
@@ -26,12 +41,15 @@ def sized_slices(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
 
 def map_slices(spark: SparkSession, values: Column, compute: Callable[[pa.Array], pa.Array], result: str) -> Column:
     """Apply a vectorised function to a column of texts or byte strings, a few megabytes at a time."""
-    ship_package(spark)
+    prepare_for_texts(spark)
 
     def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for part in sized_slices(batch):
                 yield compute(batch[part])
+        # The worker lives on, and what one allocator keeps is of no use to a later task that draws on the other.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
     return F.arrow_udf(in_slices, result)(values)
 

@@ -17,10 +17,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from annalake.llm.arrays import equal_runs, from_raw_bytes, hash_range, hashes_of, map_slices, raw_bytes, sized_slices
+from annalake.llm.arrays import (
+    equal_runs,
+    from_raw_bytes,
+    hash_range,
+    hashes_of,
+    map_slices,
+    prepare_for_texts,
+    raw_bytes,
+    sized_slices,
+)
 from annalake.session import shuffle_partitions
 from annalake.storage.scratch import scratch_scope, stage_and_measure
-from annalake.workers import ship_package
 
 # The usual bound on a filter that is sent to the executors.
 FILTER_BYTES = 64 << 20
@@ -43,7 +51,7 @@ class RepeatFilter:
     @classmethod
     def build(cls, texts: DataFrame, hashes_in: Callable[[pa.Array], np.ndarray], max_bytes: int) -> RepeatFilter:
         """The filter, of at most `max_bytes`, for the hashes drawn in one pass from a table's only column."""
-        ship_package(texts.sparkSession)
+        prepare_for_texts(texts.sparkSession)
 
         def sightings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:

@@ -20,10 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from annalake.errors import DataError
-from annalake.llm.arrays import map_slices, raw_bytes, sized_slices
+from annalake.llm.arrays import map_slices, prepare_for_texts, raw_bytes, sized_slices
 from annalake.llm.columns import text_or_empty, with_fields
 from annalake.storage.scratch import stage
-from annalake.workers import ship_package
 
 UNDETERMINED = "und"
 # With the number of features, this bounds the model that is sent to the executors, at 42 MB.
@@ -101,7 +100,7 @@ def train_language_model(docs: DataFrame, texts_per_language: int = 2000) -> Lan
 
     The sample goes by a hash of the text. Rows without a language or without a letter are left out.
     """
-    ship_package(docs.sparkSession)
+    prepare_for_texts(docs.sparkSession)
     labelled = docs.select(F.col("lang").cast("string"), text_or_empty().alias("text"))
     languages, sample = _sample(labelled.where(F.isnotnull("lang") & F.col("text").rlike(_LETTER)), texts_per_language)
     code = codewords(len(languages))
