Parse each bronze event once in lake_catch_up

Symptom: Every tick of lake_catch_up that loaded rows read all of bronze again, parsed its JSON and staged a fresh copy before rebuilding silver.
Evidence: On 0.08 GB the three parsing stages read 844,733 rows for a bronze table of 333,270, and took nearly half of the executors' CPU.
Fix: The ticks of a run share their parsed events in scratch space and add only bronze's new parts; each still replaces all of silver and gold, and a rewritten bronze, another key order or other columns are parsed anew.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2413 -> 1332 s, shuffle 2.46 -> 2.46 GB, spill 0.00 -> 0.00 GB, read 5.02 -> 4.38 GB, longest task 30 -> 17 s, peak JVM execution memory of a task 170 -> 170 MB; at 6 GB of input CPU 7558 -> 4325 s, shuffle 14.70 -> 14.72 GB, spill 0.00 -> 0.00 GB, read 29.46 -> 25.57 GB, longest task 38 -> 25 s, peak JVM execution memory of a task 243 -> 268 MB; with hot keys, at 1 GB of input CPU 2284 -> 2068 s, shuffle 2.46 -> 2.46 GB, spill 0.00 -> 0.00 GB, read 5.03 -> 4.38 GB, longest task 30 -> 27 s, peak JVM execution memory of a task 170 -> 170 MB.

@@ -37,9 +37,10 @@ def history_with_version_numbers(events: DataFrame, key: Sequence[str]) -> DataF
     return versions.withColumns(validity(F.col("_next.source_ts"))).drop("_next")
 
 
-def in_table_order(events: DataFrame, key: str) -> SlicedRows:
-    """Events sorted by key, with null as the last key, and then by position."""
-    return SlicedRows.sorted_by(events.withColumn("_no_key", F.isnull(key)), ["_no_key", key, "position"])
+def in_table_order(events: DataFrame, key: str, staged_count: int | None = None) -> SlicedRows:
+    """Events sorted by key, with null as the last key, and then by position. See `SlicedRows.sorted_by`."""
+    flagged = events.withColumn("_no_key", F.isnull(key))
+    return SlicedRows.sorted_by(flagged, ["_no_key", key, "position"], staged_count=staged_count)
 
 
 def history_with_surrogate_keys(events: SlicedRows, key: str) -> DataFrame:

@@ -14,12 +14,13 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from annalake.operators.joins import join_null_safe
 from annalake.operators.slices import Cuts
-from annalake.storage.scratch import stage_and_measure
+from annalake.storage.paths import OwnFolder
+from annalake.storage.scratch import scratch_folder, stage_and_measure
 
 _SLICE = "_slice"
 _ROW_ID = "_row_id"
@@ -94,6 +95,35 @@ def key_count(condition: Column | None = None) -> WindowFunction:
     return _over_whole_key(F.lit(True) if condition is None else condition, F.count_if, F.sum)
 
 
+class StagedRows:
+    """Rows that are staged for `SlicedRows` in several steps, so that none has to be computed or written twice.
+
+    They last as long as the `scratch_scope` in which this object was made, whichever scope they are added in.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._root = scratch_folder(spark, "stages")
+        self._folders: list[str] = []
+        self._next_id = 0
+        self.count = 0
+
+    def add(self, rows: DataFrame) -> DataFrame:
+        """Stage further rows, with the same columns as the earlier ones, and return all rows so far."""
+        folder = OwnFolder(self._root, "stage")
+        numbered = rows.withColumn(_ROW_ID, F.monotonically_increasing_id() + self._next_id)
+        added, figures = stage_and_measure(numbered, folder, next_id=F.max(_ROW_ID) + 1)
+        so_far = rows.sparkSession.read.schema(added.schema).parquet(*self._folders, folder.uri)
+        self._folders.append(folder.uri)
+        self._next_id = figures["next_id"] or self._next_id
+        self.count += figures["rows"]
+        return so_far
+
+    def clear(self) -> None:
+        """Remove all rows."""
+        self._root.remove()
+        self._folders, self._next_id, self.count = [], 0, 0
+
+
 @dataclass(frozen=True)
 class SlicedRows:
     """Rows cut into balanced, consecutive slices of one sort order, ready for any number of windows."""
@@ -106,14 +136,18 @@ class SlicedRows:
     shuffled: bool = False
 
     @classmethod
-    def sorted_by(cls, rows: DataFrame, order: Sequence[str], stored: bool = False) -> SlicedRows:
+    def sorted_by(
+        cls, rows: DataFrame, order: Sequence[str], stored: bool = False, staged_count: int | None = None
+    ) -> SlicedRows:
         """Slice rows by the `order` columns, ascending with nulls first; ties fall in some fixed order.
 
         The rows are staged first, as they are read three times. Pass `stored` to skip that for rows
-        that come straight from a table and have no ties.
+        that come straight from a table and have no ties, or `staged_count` for those of a `StagedRows`.
         """
         if stored:
             count = rows.count()
+        elif staged_count is not None:
+            order, count = [*order, _ROW_ID], staged_count
         else:
             rows, figures = stage_and_measure(rows.withColumn(_ROW_ID, F.monotonically_increasing_id()))
             order, count = [*order, _ROW_ID], figures["rows"]

@@ -14,14 +14,16 @@ from annalake.sources.landing import Landing
 from annalake.storage.lake import BRONZE_TABLE, GOLD_TABLE, SILVER_TABLE, Lake, scratch_lake
 
 
-def refresh(lake: Lake, reference_date: date | None = None) -> dict[str, int]:
+def refresh(
+    lake: Lake, reference_date: date | None = None, parsed: silver.ParsedEvents | None = None
+) -> dict[str, int]:
     """Rebuild silver and then gold, each only if it is out of date; return the size of each rebuilt table.
 
     Each layer notes what it was built from, so this also completes a run that stopped between layers.
     """
     rebuilt = {}
     if lake.bronze.snapshot().table(BRONZE_TABLE).changed_in > lake.silver.snapshot().marks.get(silver.BUILT_FROM, 0):
-        rebuilt[SILVER_TABLE] = with_retries(lambda _: silver.rebuild_silver(lake))["rows_inserted"]
+        rebuilt[SILVER_TABLE] = with_retries(lambda _: silver.rebuild_silver(lake, parsed=parsed))["rows_inserted"]
     marks = lake.gold.snapshot().marks
     behind = lake.silver.snapshot().table(SILVER_TABLE).changed_in > marks.get(gold.BUILT_FROM, 0)
     if behind or marks[gold.AGES_IN] != gold.reference_year(reference_date):

@@ -19,10 +19,12 @@ from annalake.plans.ingest import (
 )
 from annalake.plans.refresh import refresh
 from annalake.plans.retries import with_retries
+from annalake.plans.silver import ParsedEvents
 from annalake.sources.archive import archived_event_lines, restore_landing
 from annalake.sources.landing import Landing, minute_of
 from annalake.sources.tables import table_path
 from annalake.storage.lake import BRONZE_TABLE, GOLD_TABLE, SILVER_TABLE, Lake, lake_over
+from annalake.storage.scratch import scratch_scope
 
 LINEAGE_TABLE = "lineage"
 
@@ -38,11 +40,13 @@ def tick(
     reference_date: date | None = None,
     dataset_group: str | None = None,
     owner: str | None = None,
+    parsed: ParsedEvents | None = None,
 ) -> dict[str, int]:
     """Load every pending minute from `start` that ended by `now`, and after new rows replace silver and then gold.
 
     Returns the rows written per dataset; nothing if no events came. The tick's own minute is deferred to a later
     tick. Ticks run one at a time, and each also does what missed or interrupted ones left undone.
+    Ticks of one application can share `parsed`, so that each parses only the events that are new to it.
     """
     now = to_naive_utc(now or datetime.now(timezone.utc))
     lake = lake.labelled(tick_at=now, dataset_group=dataset_group, owner=owner)
@@ -51,7 +55,7 @@ def tick(
         report_deferred(minute_of(now))
         written = {BRONZE_TABLE: inserted} if inserted else {}
         if LAST_LOAD in lake.bronze.snapshot().marks:
-            written |= refresh(lake, reference_date)
+            written |= refresh(lake, reference_date, parsed)
         with_retries(lambda _: _extend_lineage(lake))
         return written
 
@@ -90,8 +94,10 @@ def lake_catch_up(
     adopt_ingest_log(lake, table_path(data_dir, "ingest_runs"))
     ended = archived_event_lines(spark, data_dir, SCHEDULE_START, max(ticks) - _MINUTE)
     landing = restore_landing(pending_lines(lake, ended))
-    for now in ticks:
-        tick(lake, landing, SCHEDULE_START, now, REFERENCE_DATE, dataset_group, owner)
+    with scratch_scope():
+        parsed = ParsedEvents(spark)
+        for now in ticks:
+            tick(lake, landing, SCHEDULE_START, now, REFERENCE_DATE, dataset_group, owner, parsed)
     return lake.lineage.read(LINEAGE_TABLE)
 
 

@@ -13,7 +13,7 @@ from annalake.operators.history import (
     in_table_order,
     with_valid_to_as_text,
 )
-from annalake.operators.windows import SlicedRows, following
+from annalake.operators.windows import SlicedRows, StagedRows, following
 from annalake.plans.ingest import LAST_GLOB
 from annalake.sources.events import (
     CONVERSIONS,
@@ -26,7 +26,7 @@ from annalake.sources.events import (
 )
 from annalake.sources.tables import BRONZE_COLUMNS
 from annalake.storage.lake import BRONZE_TABLE, SILVER_TABLE, Lake, lake_over
-from annalake.storage.layer import Commit, Figures, Snapshot
+from annalake.storage.layer import Commit, Figures, Part, Snapshot
 
 log = logging.getLogger(__name__)
 
@@ -55,8 +55,37 @@ _KEY_ORDER = "users_key_order"
 _ADDED_FIELDS = "users_added_fields"
 
 
+class ParsedEvents:
+    """Bronze's user events as typed columns. Rebuilds that share this object parse each part of bronze only once.
+
+    The events lie in scratch space until the `scratch_scope` in which the object was made ends.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._staged = StagedRows(spark)
+        self._parts: tuple[Part, ...] = ()
+        self._choices: tuple | None = None
+
+    def catch_up(
+        self, bronze: Snapshot, key_order: KeyOrder, attributes: Sequence[str], added: Mapping[str, str]
+    ) -> tuple[DataFrame, int]:
+        """All events of this version of bronze, and their number. Unless bronze only grew, all are parsed anew."""
+        parts, choices = bronze.table(BRONZE_TABLE).parts, (key_order, tuple(attributes), dict(added))
+        if choices != self._choices or parts[: len(self._parts)] != self._parts:
+            self._staged.clear()
+            self._parts, self._choices = (), choices
+        unparsed = bronze.read(BRONZE_TABLE, parts[len(self._parts) :])
+        events = self._staged.add(_parse_events(unparsed, key_order, attributes, added))
+        self._parts = parts
+        return events, self._staged.count
+
+
 def rebuild_silver(
-    lake: Lake, key_order: KeyOrder | None = None, strict: bool = False, attributes: Sequence[str] = ATTRIBUTES
+    lake: Lake,
+    key_order: KeyOrder | None = None,
+    strict: bool = False,
+    attributes: Sequence[str] = ATTRIBUTES,
+    parsed: ParsedEvents | None = None,
 ) -> Figures:
     """Replace silver with one version per user event in bronze, sorted by `_id` and `surrogate_key`.
 
@@ -64,12 +93,13 @@ def rebuild_silver(
     the old table stays. Without `key_order` the order of the last rebuild is kept, at first text order.
     In numeric order the sort keys are stored as numbers, and each version also names its event's `uuid`.
     A lake that serves only some `attributes` need not parse and store the others.
+    Given the `parsed` events of an earlier rebuild, it reads only what bronze has gained since.
     """
     with lake.silver.commit() as commit:
         bronze = lake.bronze.snapshot()
         key_order = KeyOrder(key_order or commit.marks.get(_KEY_ORDER, KeyOrder.TEXT))
         commit.marks |= {BUILT_FROM: bronze.version, _KEY_ORDER: key_order.value}
-        figures = _replace_silver(commit, bronze, attributes, strict)
+        figures = _replace_silver(commit, bronze, attributes, strict, parsed)
         commit.record(SILVER_TABLE, **figures, glob=bronze.marks.get(LAST_GLOB))
         return figures
 
@@ -108,20 +138,29 @@ def collection_history(lake: Lake, collection: str) -> DataFrame:
     return silver.read(DOCUMENT_HISTORY_TABLE, silver.division(DOCUMENT_HISTORY_TABLE, collection))
 
 
-def _replace_silver(commit: Commit, bronze: Snapshot, attributes: Sequence[str], strict: bool) -> Figures:
-    """Build the table in the key order and with the added fields that the commit's marks name."""
-    key_order, added = KeyOrder(commit.marks[_KEY_ORDER]), commit.marks.get(_ADDED_FIELDS, {})
-    numeric = key_order == KeyOrder.NUMERIC
-    extra = ["uuid", *added] if numeric else [*added]
-    compared = {"text_position": text_position()} if numeric else {}
-    events = all_user_events(
-        bronze.read(BRONZE_TABLE).withColumns(compared),
-        *dict.fromkeys(["position", "source_ts", *attributes, "is_deleted", *extra, *compared]),
+def _parse_events(
+    bronze_rows: DataFrame, key_order: KeyOrder, attributes: Sequence[str], added: Mapping[str, str]
+) -> DataFrame:
+    compared = {"text_position": text_position()} if key_order == KeyOrder.NUMERIC else {}
+    return all_user_events(
+        bronze_rows.withColumns(compared),
+        *dict.fromkeys(["position", "source_ts", *attributes, "is_deleted", *compared]),
         key_order=key_order,
         fields=USER_FIELDS | added,
         flag_unconvertible=True,
     )
-    ordered = in_table_order(events, "_id")
+
+
+def _replace_silver(
+    commit: Commit, bronze: Snapshot, attributes: Sequence[str], strict: bool, parsed: ParsedEvents | None = None
+) -> Figures:
+    """Build the table in the key order and with the added fields that the commit's marks name."""
+    key_order, added = KeyOrder(commit.marks[_KEY_ORDER]), commit.marks.get(_ADDED_FIELDS, {})
+    numeric = key_order == KeyOrder.NUMERIC
+    extra = ["uuid", *added] if numeric else [*added]
+    parsed = parsed or ParsedEvents(commit.layer.spark)
+    events, count = parsed.catch_up(bronze, key_order, [*attributes, *extra], added)
+    ordered = in_table_order(events, "_id", staged_count=count)
     flags = [f"unconvertible_{name}" for name in CONVERSIONS if name in attributes]
     figures = commit.replace(
         SILVER_TABLE,

@@ -55,17 +55,19 @@ def observe(rows: DataFrame, **measures: Column) -> tuple[DataFrame, Observation
     return rows.observe(observation, F.count(F.lit(1)).alias("rows"), *named), observation
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, folder: OwnFolder | None = None) -> DataFrame:
     """Compute the rows once into a scratch table and read them from there, which cuts their lineage."""
-    folder = scratch_folder(rows.sparkSession, "stage")
+    folder = folder or scratch_folder(rows.sparkSession, "stage")
     rows.write.parquet(folder.uri)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.uri)
 
 
-def stage_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+def stage_and_measure(
+    rows: DataFrame, folder: OwnFolder | None = None, **measures: Column
+) -> tuple[DataFrame, dict[str, Any]]:
     """Like `stage`, and also return the row count and `measures`, taken during the write."""
     observed, observation = observe(rows, **measures)
-    return stage(observed), observation.get
+    return stage(observed, folder), observation.get
 
 
 def _checkpoint_dir(spark: SparkSession) -> str:

@@ -1,5 +1,6 @@
 """The minutely schedule, and publishing beside ingestion and readers. The events are made up."""
 
+import json
 import logging
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, timezone
@@ -10,11 +11,13 @@ from annalake.errors import ConcurrentRunError
 from annalake.plans import gold, schedule, silver
 from annalake.plans.gold import expose_gold
 from annalake.plans.refresh import refresh
-from annalake.plans.schedule import LINEAGE_TABLE, tick
+from annalake.plans.schedule import LINEAGE_TABLE, lake_catch_up, tick
 from annalake.plans.serving import Publication
-from annalake.sources.landing import minute_glob
-from annalake.storage.lake import BRONZE_TABLE, GOLD_TABLE, Lake
-from tests.builders import append_events, at, column, event, fail_times, land
+from annalake.sources.events import KeyOrder
+from annalake.sources.landing import minute_folder, minute_glob
+from annalake.storage.lake import BRONZE_TABLE, GOLD_TABLE, SILVER_TABLE, Lake
+from annalake.storage.scratch import application_folder
+from tests.builders import append_events, at, bronze_frame, bronze_row, column, event, fail_times, land, write_tables
 from tests.compare import assert_same, rows_of
 
 TODAY = date(2026, 2, 5)
@@ -74,6 +77,60 @@ def test_the_next_tick_completes_the_tables_and_lineage_of_a_stopped_one(lake, l
     assert recorded == [(at(1), "users_cdc"), (at(2), "users"), (at(2), "users_without_pii")]
 
 
+def test_catching_up_parses_each_event_once_and_keeps_no_copy(spark, tmp_path, monkeypatch):
+    lines = [
+        {"file_path": f"{minute_folder(at(minute))}/events-0.jsonl", "line_no": 1, "line_text": json.dumps(change)}
+        for minute, change in [(300, event("a", 300)), (301, event(None, 301)), (302, event("b", -1))]
+    ]
+    data_dir = write_tables(tmp_path, users_cdc=[bronze_row(event(user, 0)) for user in "abcd"], cdc_lines=lines)
+    parse, parsed_rows = silver.all_user_events, []
+
+    def counting(bronze_rows, *names, **options):
+        parsed_rows.append(bronze_rows.count())
+        return parse(bronze_rows, *names, **options)
+
+    monkeypatch.setattr(silver, "all_user_events", counting)
+    staged_before = application_folder(spark).glob("stage*")
+    lineage = lake_catch_up(spark, data_dir, [at(301), at(302), at(303)])
+    assert column(lineage.where("dataset = 'users'"), "rows_inserted") == [5, 6, 7]
+    assert parsed_rows == [5, 1, 1]
+    assert application_folder(spark).glob("stage*") == staged_before
+
+
+def assert_equals_a_fresh_rebuild(lake, parsed, **options):
+    figures = silver.rebuild_silver(lake, parsed=parsed, **options)
+    table = lake.silver.read(SILVER_TABLE)
+    assert figures == silver.rebuild_silver(lake, **options)
+    assert_same(table, lake.silver.read(SILVER_TABLE))
+
+
+def test_shared_events_keep_empty_loads_nulls_and_repeats_and_a_failed_try_doubles_nothing(spark, lake, monkeypatch):
+    parsed = silver.ParsedEvents(spark)
+    append_events(lake, event("a", 0, envelope={"object": "settings"}))
+    assert_equals_a_fresh_rebuild(lake, parsed)
+
+    bare = dict.fromkeys(["uuid", "read_timestamp", "source_timestamp", "sort_keys", "source_metadata", "payload"])
+    odd = [event(None, 0), event("", 1), event("a", 2, birthday="unknown"), event("a", 3, envelope=bare)] * 2
+    append_events(lake, *odd)
+    silver.rebuild_silver(lake, parsed=parsed)
+    append_events(lake, *odd, event("a", -1))
+    monkeypatch.setattr(silver, "in_table_order", fail_times(silver.in_table_order, 1))
+    with pytest.raises(OSError):
+        silver.rebuild_silver(lake, parsed=parsed)
+    assert_equals_a_fresh_rebuild(lake, parsed)
+    assert column(lake.silver.read(SILVER_TABLE), "surrogate_key") == list(range(1, 18))
+
+
+def test_shared_events_follow_a_rewritten_bronze_and_another_key_order(spark, lake):
+    parsed = silver.ParsedEvents(spark)
+    kept = [event("a", 0, envelope={"sort_keys": [5, counter]}) for counter in (9, 10)]
+    append_events(lake, *kept, event("removed", 0))
+    silver.rebuild_silver(lake, parsed=parsed)
+    lake.bronze.publish(BRONZE_TABLE, bronze_frame(spark, *kept))
+    assert_equals_a_fresh_rebuild(lake, parsed)
+    assert_equals_a_fresh_rebuild(lake, parsed, key_order=KeyOrder.NUMERIC)
+
+
 def test_appends_and_reports_go_on_while_silver_and_gold_are_replaced(spark, lake, monkeypatch):
     append_events(lake, event("a", 0))
     refresh(lake, TODAY)
