@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from annalake.functions.ordering import all_of
 from annalake.operators.columns import with_columns_once
 from annalake.session import shuffle_partitions
 
@@ -41,13 +42,16 @@ def split_evenly(rows: DataFrame, place: Column, count: int) -> DataFrame:
 
 @dataclass(frozen=True)
 class Cuts:
-    """Quantiles of a sort order. The sample behind them decides only how even the slices are."""
+    """Quantiles of a sort order. The sample behind them decides only how even the slices are.
+
+    A cut falls between two keys unless the sampled rows on both sides of it belong to the same one.
+    """
 
     order: StructType
     # Each cut's values as a JSON object, ascending.
     values: Sequence[str] = ()
-    # For each cut, the hashes of its first value, of its first two, and so on.
-    prefix_hashes: Sequence[Sequence[int]] = ()
+    # For each cut, the hashes of its first value, of its first two, and so on; None for a key that it leaves whole.
+    prefix_hashes: Sequence[Sequence[int | None]] = ()
 
     @classmethod
     def sample(cls, sort_keys: DataFrame, count: int) -> Cuts:
@@ -57,11 +61,17 @@ class Cuts:
             return cls(sort_keys.schema)
         fraction = min(1.0, min(slices * _SAMPLES_PER_SLICE, _MAX_SAMPLES) / count)
         sample = sort_keys.sample(fraction, seed=0).select(F.struct("*").alias("key"))
-        tiles = sample.withColumn("tile", F.ntile(slices).over(Window.orderBy("key")))
-        firsts = tiles.where(F.col("tile") > 1).groupBy("tile").agg(F.min("key").alias("key"))
+        in_order = Window.orderBy("key")
+        tiles = sample.withColumns({"tile": F.ntile(slices).over(in_order), "before": F.lag("key").over(in_order)})
+        boundary = _boundary(F.col("before"), F.col("key"), names)
+        firsts = tiles.where(F.col("tile") > 1).groupBy("tile").agg(F.min(boundary).alias("key"))
         cuts = firsts.sortWithinPartitions("tile").select(F.to_json("key", _MICROSECONDS).alias("json"))
         read_back = cuts.withColumn("cut", F.from_json("json", sort_keys.schema, _MICROSECONDS))
-        hashes = [F.xxhash64(*(f"cut.{name}" for name in names[:length])) for length in range(1, len(names) + 1)]
+        fields = [f"cut.{name}" for name in names]
+        hashes = [
+            F.when(~all_of(map(F.isnull, fields[length:])), F.xxhash64(*fields[:length]))
+            for length in range(1, len(fields) + 1)
+        ]
         return cls(sort_keys.schema, *zip(*read_back.select("json", F.array(*hashes)).collect()))
 
     @property
@@ -85,8 +95,17 @@ class Cuts:
         return with_columns_once(rows, **{name: advanced(passed, 0)}).drop("_passed")
 
     def may_divide(self, key: Sequence[str]) -> Column:
-        """Whether a row's key, a prefix of the sort order, is that of a cut. No other key spans two slices."""
+        """Whether a cut lies inside a row's key, a prefix of the sort order. No other key spans two slices.
+
+        If there is no such key, this is a constant, and Spark drops a scan that is filtered by it from the plan.
+        """
         if not key or not self.values:
             return F.lit(bool(self.values))
-        hashes = sorted({of_cut[len(key) - 1] for of_cut in self.prefix_hashes})
-        return F.expr(f"xxhash64({', '.join(key)}) IN ({', '.join(map(str, hashes))})")
+        hashes = sorted({of_cut[len(key) - 1] for of_cut in self.prefix_hashes} - {None})
+        return F.expr(f"xxhash64({', '.join(key)}) IN ({', '.join(map(str, hashes))})") if hashes else F.lit(False)
+
+
+def _boundary(before: Column, after: Column, names: Sequence[str]) -> Column:
+    """`after` up to its first value that differs from `before`. The rest is null, which sorts before any value."""
+    same = [before[name].eqNullSafe(after[name]) for name in names]
+    return F.struct(*(F.when(all_of(same[:index]), after[name]).alias(name) for index, name in enumerate(names)))

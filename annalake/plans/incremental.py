@@ -3,7 +3,7 @@
 Silver's dense surrogate keys shift whenever an event is added, so the incremental history is a table
 of its own, in which a version is known by a `version_key` that never changes. A merge touches only
 the users with new events, and of those only the versions from the earliest new event's place on.
-It scans the stored history once, and only the buckets of those users.
+It reads its bronze rows once, and scans the stored history once, and only the buckets of those users.
 """
 
 from collections.abc import Sequence
@@ -18,7 +18,7 @@ from annalake.functions.ordering import differs
 from annalake.functions.times import instant, to_naive_utc
 from annalake.operators.history import validity, with_valid_to_as_text
 from annalake.operators.joins import hot_among, rows_of_a_hot_key, salted_lookup
-from annalake.operators.windows import SlicedRows, following, key_min, row_number, with_windows
+from annalake.operators.windows import SlicedRows, StagedRows, following, key_min, row_number, with_windows
 from annalake.plans.gold import reference_year, without_personal_data
 from annalake.plans.silver import ATTRIBUTES, VALIDITY_COLUMNS
 from annalake.sources.events import all_user_events, first_deliveries
@@ -59,18 +59,18 @@ class _Progress:
 def merge_events(commit: Commit, bronze_rows: DataFrame) -> Figures:
     """Place new events, however late, in the stored histories, and write only the versions that change."""
     events = all_user_events(bronze_rows, "position", "uuid", "source_ts", *ATTRIBUTES)
+    position = events.schema["position"].dataType.simpleString()
+    mutable = f"struct<version_no: long, valid_to: timestamp_ntz, is_current: boolean, next_position: {position}>"
+    not_stored = {"version_key": F.lit(None).cast("string"), "stored": F.lit(None).cast(mutable)}
+    staged = StagedRows(commit.layer.spark)
+    events = staged.add(events.withColumns(not_stored))
     if SILVER_VERSIONS.name in commit.tables:
-        unsettled = _unsettled_versions(commit, all_user_events(bronze_rows, "position"))
-        events = events.unionByName(unsettled, allowMissingColumns=True)
-    else:
-        position = events.schema["position"].dataType.simpleString()
-        mutable = f"struct<version_no: long, valid_to: timestamp_ntz, is_current: boolean, next_position: {position}>"
-        events = events.withColumns({"version_key": F.lit(None).cast("string"), "stored": F.lit(None).cast(mutable)})
+        events = staged.add(_unsettled_versions(commit, events))
 
     # Among copies of one event the stored ones stay first, so each copy keeps its number and its key.
     events = events.withColumns({BUCKET: SILVER_VERSIONS.bucket(), "is_new": F.isnull("stored")})
     placed = (
-        SlicedRows.sorted_by(events, [BUCKET, "_id", "position", "is_new", "stored"])
+        SlicedRows.sorted_by(events, [BUCKET, "_id", "position", "is_new", "stored"], staged_count=staged.count)
         .over(
             [BUCKET, "_id"],
             place=row_number(),

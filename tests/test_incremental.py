@@ -3,6 +3,7 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from annalake.plans import incremental
 from annalake.plans.incremental import GOLD_VERSIONS, SILVER_VERSIONS, merge_batch, merge_into_gold, merge_into_silver
@@ -11,7 +12,7 @@ from annalake.plans.silver import SILVER_COLUMNS, rebuild_silver
 from annalake.sources.tables import SCHEMAS
 from annalake.storage.lake import SILVER_TABLE, lake_over
 from tests.awkward import awkward_tables
-from tests.builders import append_events, arrow_table, at, column, event, fail_times, write_tables
+from tests.builders import append_events, arrow_table, at, bronze_frame, column, event, fail_times, write_tables
 from tests.compare import assert_same, rows_of
 
 DAY = 1440
@@ -59,6 +60,31 @@ def test_copies_that_come_in_later_loads_get_keys_of_their_own(lake):
     assert column(versions(lake), "is_current", "version_no") == [*[False] * 5, True]
 
 
+def test_a_merge_reads_each_new_row_once_and_takes_nulls_repeats_and_empty_batches(spark, lake):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted(_):
+        reads.add(1)
+        return True
+
+    bare = dict.fromkeys(["source_timestamp", "sort_keys", "source_metadata", "payload"])
+    odd = [event("a", 5), event(None, 0), event("", 1), event("b", 2, envelope=bare)]
+    batches = [odd, [event("a", 0, envelope={"object": "settings"})], [*odd, event("a", -1)], [event("new", 0)]]
+    for batch in batches:
+        append_events(lake, *batch)
+        with lake.silver.commit() as commit:
+            incremental.merge_events(commit, bronze_frame(spark, *batch).where(counted.asNondeterministic()("uuid")))
+    assert reads.value <= sum(map(len, batches))
+
+    in_batches = versions(lake)
+    with lake.silver.commit() as commit:
+        commit.drop(SILVER_VERSIONS.name)
+    merge_into_silver(lake)
+    assert_same(in_batches, versions(lake))
+    assert len(set(column(in_batches, "version_key"))) == 10
+
+
 def test_a_repeated_or_interrupted_batch_changes_nothing(lake, monkeypatch):
     append_events(lake, *(event("a", minute) for minute in range(6)))
     assert merge_batch(lake, at(3))["rows_inserted"] == 2

@@ -70,6 +70,20 @@ def test_identical_rows_of_one_key_are_spread_over_all_tasks(spark):
     assert numbered.agg(F.min("number"), F.max("number"), F.count_distinct("number")).first() == (1, 20_000, 20_000)
 
 
+def test_small_keys_stay_whole_and_need_no_second_scan(spark, capsys):
+    keys = [None, "", *"abcdef"]
+    rows = spark.createDataFrame([(key, step) for key in keys for step in (None, 1, 1)], "key string, step int")
+    numbered = with_windows(rows, ["key"], ["step"], number=row_number(), size=key_count())
+    numbered.collect()
+    numbered.explain()
+    plan = capsys.readouterr().out.split("Initial Plan")[0]
+    assert plan.count("FileScan") == 1 and "Join" not in plan
+    assert numbered.dtypes[2:] == [("number", "bigint"), ("size", "bigint")]
+    expected = [(key, step, number, 3) for key in keys for number, step in enumerate((None, 1, 1), 1)]
+    assert_same(numbered, spark.createDataFrame(expected, numbered.schema))
+    assert largest_task_share(numbered) == 0.25
+
+
 def test_windows_after_a_filter_see_only_the_kept_rows(spark):
     ordered = SlicedRows.sorted_by(spark.range(100), ["id"]).over([], number=row_number())
     kept = ordered.where("number IN (1, 2, 99)").over([], kept_no=row_number(), after=following(F.col("number")))
