@@ -77,6 +77,28 @@ def test_a_stored_table_survives_stops(layer, deliver, expected, name, start, ta
     assert_same(stored, expected(name).select(stored.columns))
 
 
+def test_alerts_stay_exact_without_counting_the_state_and_resume_from_a_counted_one(spark, layer, feed):
+    def run(*changes: dict) -> list[int]:
+        feed.add(list(map(bronze_row, changes)))
+        query = monitoring.start_busy_user_alerts(feed.stream, layer, min_events=2)
+        query.awaitTermination()
+        return [operator.numRowsTotal for operator in query.lastProgress.stateOperators]
+
+    first = event("a", 1)
+    counting = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
+    spark.conf.set(counting, "true")
+    try:
+        assert run(first, first, event(None, 1), event(None, 2)) == [2, 2]
+    finally:
+        spark.conf.unset(counting)
+
+    run()
+    redated, unnamed = (event("a", 6, envelope={"uuid": uuid}) for uuid in (first["uuid"], None))
+    undated = event("a", 2, envelope={"source_timestamp": None})
+    assert max(run(first, redated, unnamed, unnamed, undated)) <= 0
+    assert rows_of(monitoring.BUSY_USERS.read(layer.snapshot())) == [("a", at(0), at(10), 2), ("a", at(5), at(15), 2)]
+
+
 def test_each_event_passes_once_even_after_a_restart(layer, deliver):
     deliver(lambda stream: delivery.start_deduplication(stream, layer), TABLES["users_cdc"])
     passed = layer.read(delivery.UNIQUE_TABLE)
